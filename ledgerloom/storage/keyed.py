@@ -1,0 +1,90 @@
+"""A table that is upserted often, such as after every micro-batch."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.storage.parquet import Metrics
+from ledgerloom.storage.table import Folder, Step, Table, Version
+
+# How many upserts may pile up before the table is rewritten in one piece.
+MAX_PENDING_UPSERTS = 12
+
+
+class KeyedTable(Table):
+    """A table in which the rows last written for a key stand in for all earlier ones.
+
+    An upsert writes only the keys that changed, so its cost follows the micro-batch and not the
+    table. A key may have a few rows, such as an account's recent transactions; they are replaced
+    together. Null is a key like any other.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_pending: int = MAX_PENDING_UPSERTS,
+    ):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.max_pending = max_pending
+        self._written_here: list[Folder] = []
+        self._superseded: list[Folder] = []
+
+    def read(self, version: int | None = None) -> DataFrame:
+        chosen = self._published(version)
+        base, *upserts = chosen.folders
+        stored = self._scan(chosen, [base])
+        if not upserts:
+            return stored
+        changed = self._scan(chosen, upserts).select(*self.keys)
+        untouched = lookup_join(stored, changed, self.keys, "left_anti", null_safe=True)
+        return untouched.unionByName(self._newest(self._numbered(chosen, upserts)))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys that occur in ``wanted``."""
+        current = self._published()
+        keys = wanted.select(*self.keys).distinct()
+        candidates = self._numbered(current, current.folders)
+        found = lookup_join(candidates, keys, self.keys, "left_semi", null_safe=True)
+        return self._newest(found) if len(current.folders) > 1 else found.drop("_write")
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with what is stored under their keys, in the columns of ``rows``."""
+        if not self.exists():
+            return rows
+        return rows.unionByName(self.rows_for(rows).select(*rows.columns))
+
+    def upsert(self, rows: DataFrame, step: Step | None = None) -> Metrics:
+        """Replace the stored rows of every key in ``rows``, creating the table if it is missing."""
+        metrics = self.append(rows, step)
+        if metrics:
+            self._written_here.append(self._latest.folders[-1])
+        if len(self._latest.folders) > self.max_pending + 1:
+            self._compact()
+        return metrics
+
+    def _compact(self) -> None:
+        """Fold the upserts in, and free what this object wrote before the previous compaction.
+
+        Waiting one compaction gives readers of the superseded folders time to finish.
+        """
+        self.replace(self.read())
+        for folder in self._superseded:
+            self._files.remove(f"{self.path}/{folder.path}")
+        self._superseded, self._written_here = self._written_here, list(self._latest.folders)
+
+    def _numbered(self, version: Version, folders: list[Folder]) -> DataFrame:
+        scans = (
+            self._scan(version, [folder]).withColumn("_write", F.lit(position))
+            for position, folder in enumerate(folders)
+        )
+        return reduce(DataFrame.unionByName, scans)
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        newest = F.expr(f"_write = max(_write) OVER (PARTITION BY {', '.join(self.keys)})")
+        return numbered.withColumn("_newest", newest).where("_newest").drop("_write", "_newest")
