@@ -1,0 +1,43 @@
+"""Keeping the customer dimension's age bands current as people grow older."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.ages import AGE_BANDS, age_in_calendar_years, band
+from ledgerloom.plans import star
+from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.shaping import type_customers
+from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.schemas import DIM_CUSTOMER_COLUMNS
+from ledgerloom.storage.merge import merge_into
+from ledgerloom.storage.table import Table
+
+
+def refresh_age_bands(dimension: Table, customers: DataFrame, as_of: date) -> DataFrame:
+    """Update the bands that are outdated on ``as_of``, and return those changes.
+
+    The dimension holds no birth dates, so they come from the typed ``customers``.
+    """
+    ages = (
+        star.members(customers, "customer_id")
+        .where("dob IS NOT NULL")
+        .select("customer_id", age_in_calendar_years("dob", as_of).alias("age"))
+        .withColumn("new_band", band(F.col("age"), AGE_BANDS))
+    )
+    outdated = dimension.read().join(ages, "customer_id").where("NOT age_band <=> new_band")
+    changes = outdated.withColumn("age_band", F.col("new_band")).select(*DIM_CUSTOMER_COLUMNS)
+    merge_into(dimension, changes, "customer_id")
+    return outdated.selectExpr("customer_id", "age", "age_band AS old_band", "new_band")
+
+
+def age_band_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = date(2027, 4, 1)
+) -> DataFrame:
+    """Move the stored customers into the bands of their calendar age on a later date."""
+    ledger = Ledger(spark, data_dir)
+    dimension = Warehouse.under(spark, out_dir).gold("dim_customers")
+    if not dimension.exists():
+        dimension.replace(ledger.customers)
+    return refresh_age_bands(dimension, type_customers(ledger.feed("raw_customers"), as_of), as_of)

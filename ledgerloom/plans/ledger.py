@@ -12,7 +12,9 @@ from ledgerloom.plans import shaping, star
 from ledgerloom.quality.rules import RuleBook, load_rules
 from ledgerloom.sources.feeds import read_feed
 
-# The day on which the extracts are cut, unless a job is given another.
+# The days that the batch extract covers, and the day it is cut. Jobs take others as parameters.
+EXTRACT_START = date(2025, 10, 1)
+EXTRACT_END = date(2026, 3, 31)
 EXTRACT_DATE = date(2026, 4, 1)
 
 

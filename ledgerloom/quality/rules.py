@@ -110,16 +110,18 @@ def resolve_references(
     return transactions
 
 
+def default_rule_text() -> str:
+    """The rule file that ships with the package."""
+    return files(__package__).joinpath("default_rules.yaml").read_text(encoding="utf-8")
+
+
 def load_rules(path: str | None = None) -> RuleBook:
     """Read and validate a rule file; without a path, the one that ships with the package.
 
     The file either lists its ``rules`` in order, like ``default_rules.yaml``, or groups them into
     one section per family of checks (``null_checks``, ``domain_checks`` and so on).
     """
-    if path is None:
-        text = files(__package__).joinpath("default_rules.yaml").read_text(encoding="utf-8")
-    else:
-        text = read_document(path, "rule file")
+    text = default_rule_text() if path is None else read_document(path, "rule file")
     try:
         document = yaml.safe_load(text)
         listed = "rules" in document

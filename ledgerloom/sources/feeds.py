@@ -16,6 +16,13 @@ FEEDS = {
     "dq_rules": schemas.RULE,
 }
 
+# The feeds of the batch extract, each with its records' own id.
+BATCH_FEED_IDS = {
+    "raw_accounts": "account_id",
+    "raw_customers": "customer_id",
+    "raw_transactions": "transaction_id",
+}
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a feed under its declared schema, which also takes zoneless timestamps as UTC."""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import StreamSettings
 from ledgerloom.errors import IntegrityError
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.ordered import scan_groups, sum_before
 from ledgerloom.sources.export import export_json_lines
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.storage.filesystem import FileSystem
@@ -60,6 +62,19 @@ class Replay:
         staged = self.files.glob(f"{self.staging}/part-*")
         return sorted(staged, key=lambda path: int(path.rsplit("/", 1)[1].split("-")[1]))
 
+    def stage_by_file(self, records: DataFrame) -> list[list[str]]:
+        """Write the records back into one file per ``file_name``, and list those in name order.
+
+        A file too large for one task is written in parts, which must be delivered together.
+        """
+        names = records.select("file_name").distinct()
+        places = scan_groups(names, [], ["file_name"], place=sum_before("1"))
+        placed = lookup_join(records, places, ["file_name"])
+        export_json_lines(placed.hint("rebalance", "place"), self.staging, "place")
+        folders = self.files.glob(f"{self.staging}/place=*")
+        folders.sort(key=lambda path: int(path.rsplit("=", 1)[1]))
+        return [self.files.glob(f"{folder}/part-*") for folder in folders]
+
     def deliver(self, staged: Sequence[str]) -> None:
         """Move files to the inbox. Spark takes files by age, so each is dated after the last."""
         for path in staged:
