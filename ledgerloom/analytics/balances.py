@@ -13,7 +13,7 @@ from ledgerloom.functions.calendar import months_from, months_spanned
 from ledgerloom.functions.money import TOTAL_TYPE, signed_amount, total, total_of_type
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import scan_groups, sum_before, sum_of_group
-from ledgerloom.plans.ledger import EXTRACT_END, EXTRACT_START, Ledger
+from ledgerloom.plans.ledger import EXTRACT_END, EXTRACT_START, open_ledger
 
 
 def balance_after_each(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def daily_balance_summary(
 
 def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each account's statement lines: the balance after every transaction."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return balance_after_each(ledger.transactions, ledger.accounts)
 
 
@@ -134,7 +134,7 @@ def monthly_statements(
     spark: SparkSession, data_dir: str, first: date = EXTRACT_START, last: date = EXTRACT_END
 ) -> DataFrame:
     """Summarise every account's months, quiet ones too, from opening to closing balance."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return statements(ledger.transactions, ledger.accounts, first, last)
 
 
@@ -142,7 +142,7 @@ def average_daily_balances(
     spark: SparkSession, data_dir: str, first: date = date(2026, 1, 1), last: date = EXTRACT_END
 ) -> DataFrame:
     """Give the end-of-day figures on which a quarter's interest and overdraft charges rest."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return daily_balance_summary(ledger.transactions, ledger.accounts, first, last)
 
 

@@ -7,7 +7,7 @@ from ledgerloom.analytics.portfolio import holdings
 from ledgerloom.functions.money import total, total_of_type
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ranking import top_n
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.storage.parquet import concurrently
 from ledgerloom.storage.scratch import materialize
@@ -131,18 +131,18 @@ def category_pairs(facts: DataFrame, min_support_percent: int) -> DataFrame:
 
 def customer_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the single view of each customer: accounts, balances, activity, devices and channel."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     profiles = build_profiles(ledger.facts, ledger.accounts, ledger.customers)
     return published(Warehouse.under(spark, out_dir).gold("customer_profiles"), profiles)
 
 
 def top_spend_categories(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Show what each customer spends the most on."""
-    return largest_categories(Ledger(spark, data_dir).facts, n)
+    return largest_categories(open_ledger(spark, data_dir).facts, n)
 
 
 def category_affinity(
     spark: SparkSession, data_dir: str, min_support_percent: int = 2
 ) -> DataFrame:
     """Find the merchant categories that go together in a customer's month of spending."""
-    return category_pairs(Ledger(spark, data_dir).facts, min_support_percent)
+    return category_pairs(open_ledger(spark, data_dir).facts, min_support_percent)

@@ -9,7 +9,7 @@ from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import last_before, scan_groups
 from ledgerloom.operators.quantiles import distribution, percentile
 from ledgerloom.operators.sliding import trailing_sums
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.storage.scratch import materialize
 
 _IDS = ("seq_no", "transaction_id", "account_id")
@@ -77,7 +77,7 @@ def find_impossible_travel(
 
 
 def find_outliers(transactions: DataFrame, min_debits: int, spreads: int) -> DataFrame:
-    """The debits more than ``spreads`` interquartile ranges above their account's upper quartile."""
+    """The debits over ``spreads`` interquartile ranges above their account's upper quartile."""
     debits = materialize(_debits(transactions, "amount").select(*_IDS, "amount"))
     quartiles = (
         distribution(debits, ["account_id"], "amount")
@@ -98,28 +98,29 @@ def find_outliers(transactions: DataFrame, min_debits: int, spreads: int) -> Dat
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
     """Find purchases charged twice under different ids, which deduplication by id can't see."""
-    return find_double_charges(Ledger(spark, data_dir).transactions, within_seconds)
+    return find_double_charges(open_ledger(spark, data_dir).transactions, within_seconds)
 
 
 def debit_velocity(
     spark: SparkSession, data_dir: str, within_seconds: int = 600, min_debits: int = 5
 ) -> DataFrame:
     """Find bursts of debits, as when a stolen card is run down."""
-    return find_bursts(Ledger(spark, data_dir).transactions, within_seconds, min_debits)
+    return find_bursts(open_ledger(spark, data_dir).transactions, within_seconds, min_debits)
 
 
 def impossible_travel(
     spark: SparkSession, data_dir: str, beyond_km: float = 500, within_seconds: int = 3600
 ) -> DataFrame:
     """Find cards used in two places that no one could travel between in the time."""
-    return find_impossible_travel(Ledger(spark, data_dir).transactions, beyond_km, within_seconds)
+    transactions = open_ledger(spark, data_dir).transactions
+    return find_impossible_travel(transactions, beyond_km, within_seconds)
 
 
 def amount_outliers(
     spark: SparkSession, data_dir: str, min_debits: int = 20, spreads: int = 3
 ) -> DataFrame:
     """Find debits that are extreme for their own account, judged by its exact quartiles."""
-    return find_outliers(Ledger(spark, data_dir).transactions, min_debits, spreads)
+    return find_outliers(open_ledger(spark, data_dir).transactions, min_debits, spreads)
 
 
 def _debits(transactions: DataFrame, *needed: str) -> DataFrame:

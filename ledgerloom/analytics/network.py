@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components, nearest_sources
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 3
@@ -43,9 +43,18 @@ def group_customers(usage: DataFrame, customers: DataFrame) -> DataFrame:
 
 def hops_from(usage: DataFrame, sources: DataFrame) -> DataFrame:
     """The customers who can reach one of ``sources``, with the hops needed and the nearest one."""
-    shared = materialize(_with_user_counts(usage).where("users > 1"))
-    # A letter in front keeps a customer and a device with the same id apart.
-    edges = shared.selectExpr("concat('c', customer_id) AS a", "concat('d', device_id) AS b")
+    usage = materialize(usage)
+    # A letter in front keeps a customer and a device with the same id apart. All the devices of one
+    # pair of people become a single node, so that a chain of pairs is seen to be one.
+    pair = "concat('p', string(length(min(customer_id))), ':', min(customer_id), max(customer_id))"
+    shared = (
+        usage.groupBy("device_id")
+        .agg(F.expr("count(*) AS users"), F.expr(f"{pair} AS pair"))
+        .where("users > 1")
+        .selectExpr("device_id", "if(users = 2, pair, concat('d', device_id)) AS b")
+    )
+    uses = lookup_join(usage, shared, ["device_id"])
+    edges = materialize(uses.selectExpr("concat('c', customer_id) AS a", "b").distinct())
     routes = nearest_sources(edges, sources.selectExpr("concat('c', customer_id) AS node"))
     return routes.where("startswith(node, 'c')").selectExpr(
         "substr(node, 2) AS customer_id",
@@ -93,19 +102,19 @@ def spread_risk(usage: DataFrame, customers: DataFrame, iterations: int) -> Data
 
 def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers tied together by devices, from households to possible fraud rings."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return group_customers(device_usage(ledger.facts), ledger.customers)
 
 
 def hops_to_failed_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many shared devices separate customers from one who failed the identity check."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return hops_from(device_usage(ledger.facts), ledger.customers.where("kyc_status = 'FAILED'"))
 
 
 def device_risk_spread(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Let risk scores spread along shared devices, so that risky company raises a score."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return spread_risk(device_usage(ledger.facts), ledger.customers, iterations)
 
 

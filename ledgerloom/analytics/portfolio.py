@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.calendar import months_from, months_spanned
 from ledgerloom.functions.money import total
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.plans.ledger import EXTRACT_DATE, EXTRACT_END, EXTRACT_START, Ledger
+from ledgerloom.plans.ledger import EXTRACT_DATE, EXTRACT_END, EXTRACT_START, open_ledger
 
 
 def holdings(accounts: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def exposure_by_risk(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def find_dormant(
     transactions: DataFrame, accounts: DataFrame, as_of: date, quiet_days: int
 ) -> DataFrame:
-    """The active accounts, not newly opened, without a debit or credit in the days before a date."""
+    """The active accounts, not newly opened, with no debit or credit in the days before a date."""
     since = f"DATE '{as_of - timedelta(quiet_days)}'"
     last_movements = (
         transactions.where("transaction_type IN ('DEBIT', 'CREDIT')")
@@ -111,13 +111,13 @@ def cohort_activity(
 
 def accounts_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the bank's customers and their money are, by province and age band."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return spread_by_province(ledger.accounts, ledger.customers)
 
 
 def credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much credit is granted, drawn and overdrawn at each level of customer risk."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return exposure_by_risk(ledger.accounts, ledger.customers)
 
 
@@ -125,7 +125,7 @@ def dormant_accounts(
     spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE, quiet_days: int = 90
 ) -> DataFrame:
     """List the accounts whose status says active while their transactions say dormant."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return find_dormant(ledger.transactions, ledger.accounts, as_of, quiet_days)
 
 
@@ -133,5 +133,5 @@ def account_cohort_activity(
     spark: SparkSession, data_dir: str, first: date = EXTRACT_START, last: date = EXTRACT_END
 ) -> DataFrame:
     """Measure retention: how many of each month's new accounts go on being used."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return cohort_activity(ledger.transactions, ledger.accounts, first, last)

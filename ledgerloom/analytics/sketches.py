@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.ledger import EXTRACT_END, EXTRACT_START, Ledger
+from ledgerloom.plans.ledger import EXTRACT_END, EXTRACT_START, open_ledger
 from ledgerloom.plans.shaping import type_transactions
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.sources.feeds import read_feed
@@ -20,13 +20,21 @@ _QUANTILE_SKETCH_SIZE = 16384
 # Tracking this many values keeps every estimated count within 0.022% of the rows.
 _TRACKED_VALUES = 10_000
 
+# Tasks' sketches are first merged in lanes, so that no task has to merge one from every other.
+_LANE = "spark_partition_id() % 256"
+
 
 def daily_account_sketches(transactions: DataFrame) -> DataFrame:
     """One sketch of the accounts in use on each day. Repeated rows don't change a sketch."""
     # The ids are hashed first, because the sketch would ignore an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("account_id"), _REGISTER_BITS)
     dated = transactions.dropna(subset=["account_id", "transaction_date"])
-    return dated.groupBy(F.expr("transaction_date AS day")).agg(sketch.alias("accounts"))
+    return (
+        dated.groupBy(F.expr("transaction_date AS day"), F.expr(_LANE))
+        .agg(sketch.alias("accounts"))
+        .groupBy("day")
+        .agg(F.expr("hll_union_agg(accounts) AS accounts"))
+    )
 
 
 def active_accounts(sketches: DataFrame, first: date, last: date, days: int) -> DataFrame:
@@ -63,13 +71,20 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     )
     return (
         transactions.where("amount IS NOT NULL")
-        .groupBy("channel", "transaction_type")
+        .groupBy("channel", "transaction_type", F.expr(_LANE))
         .agg(
-            F.expr("count(*) AS amount_count"),
-            F.expr("min(amount) AS min_amount"),
-            F.expr("max(amount) AS max_amount"),
+            F.expr("count(*) AS amounts"),
+            F.expr("min(amount) AS least"),
+            F.expr("max(amount) AS greatest"),
             F.expr(f"kll_sketch_agg_bigint(bigint(amount * 100), {_QUANTILE_SKETCH_SIZE}) cents"),
         )
+        .groupBy("channel", "transaction_type")
+        .agg(
+            F.expr("sum(amounts) AS amount_count"),
+            F.expr("min(least) AS min_amount"),
+            F.expr("max(greatest) AS max_amount"),
+            F.expr(f"kll_merge_agg_bigint(cents, {_QUANTILE_SKETCH_SIZE}) AS cents"),
+        )
         .selectExpr("* EXCEPT (cents)", *quantiles)
     )
 
@@ -80,19 +95,23 @@ def frequent_values(rows: DataFrame, fields: Mapping[str, str], min_share: float
     ``fields`` maps names to columns. No more than ``1 / min_share`` values can have such a share.
     """
     most = int(1 / min_share) + 1
-    summaries = ", ".join(
-        f"""struct(
-            '{name}' AS field_name,
-            count({column}) AS field_rows,
-            approx_top_k({column}, {most}, {_TRACKED_VALUES}) AS top
-        )"""
-        for name, column in fields.items()
-    )
+    pairs = ", ".join(f"'{name}', {column}" for name, column in fields.items())
+    top = f"inline(approx_top_k_estimate(sketch, {most})) AS (field_value, estimated_rows)"
     return (
-        rows.selectExpr(f"array({summaries}) AS summaries")
-        .selectExpr("inline(summaries)")
-        .selectExpr("field_name", "inline(top) AS (field_value, estimated_rows)", "field_rows")
-        .where(f"field_value IS NOT NULL AND estimated_rows >= field_rows * {min_share}")
+        rows.selectExpr(f"stack({len(fields)}, {pairs}) AS (field_name, value)")
+        .where("value IS NOT NULL")
+        .groupBy("field_name", F.expr(_LANE))
+        .agg(
+            F.expr("count(*) AS field_rows"),
+            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
+        )
+        .groupBy("field_name")
+        .agg(
+            F.expr("sum(field_rows) AS field_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"),
+        )
+        .selectExpr("field_name", top, "field_rows")
+        .where(f"estimated_rows >= field_rows * {min_share}")
     )
 
 
@@ -111,7 +130,7 @@ def approx_active_accounts(
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the unusually large amount for each channel and type."""
-    return amount_quantiles(Ledger(spark, data_dir).transactions)
+    return amount_quantiles(open_ledger(spark, data_dir).transactions)
 
 
 def approx_frequent_values(

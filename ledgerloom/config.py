@@ -54,6 +54,8 @@ class StreamSettings:
     stop_when: str = "caught_up"
     max_files_per_batch: int | None = None
     state_partitions: int | None = None
+    remember_days: float | None = None
+    strict_json: bool = True
     tables: tuple[str, ...] = ("current_balances", "recent_transactions")
 
     def __post_init__(self) -> None:
@@ -61,6 +63,15 @@ class StreamSettings:
             raise ConfigError(f"stop_when must be one of {STOP_CONDITIONS}, not {self.stop_when!r}")
 
 
+@dataclass(frozen=True)
+class SparkSettings:
+    """The session that the command line starts."""
+
+    master: str | None = None
+    app_name: str = "ledgerloom"
+    conf: Mapping[str, Any] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class PipelineConfig:
     """Everything that one run needs to know."""
@@ -70,7 +81,7 @@ class PipelineConfig:
     as_of: date
     rules_path: str | None = None
     streaming: StreamSettings | None = None
-    spark: Mapping[str, Any] = field(default_factory=dict)
+    spark: SparkSettings = field(default_factory=SparkSettings)
 
     def to_yaml(self) -> str:
         """The text from which :func:`load_config` reads this configuration back."""
@@ -102,5 +113,5 @@ def _parse(document: Mapping[str, Any]) -> PipelineConfig:
         as_of=date.fromisoformat(str(document.get("as_of") or datetime.now(UTC).date())),
         rules_path=(document.get("dq") or {}).get("rules_path"),
         streaming=StreamSettings(**streaming) if streaming else None,
-        spark=document.get("spark") or {},
+        spark=SparkSettings(**(document.get("spark") or {})),
     )

@@ -1,8 +1,8 @@
 """Plain DuckDB statements of what the jobs return, for checking them on data that fits one machine.
 
-Each package keeps them in its ``sql`` folder, one file per result. A statement reads the feeds under
-their names, may select from another file by that file's name, and may use the typing shorthands
-below.
+Each package keeps them in its ``sql`` folder, one file per result. A statement reads the feeds
+under their names, may select from another file by that file's name, and may use the typing
+shorthands below.
 """
 
 import re
@@ -12,7 +12,9 @@ from pathlib import Path
 _SPACE = r"[ \t\n\x0B\f\r]*"
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _SHORTHANDS = {
-    "as_money": f"try_cast(regexp_extract(@, '^{_SPACE}({_NUMBER}){_SPACE}$', 1) AS DECIMAL(18, 2))",
+    "as_money": (
+        f"try_cast(regexp_extract(@, '^{_SPACE}({_NUMBER}){_SPACE}$', 1) AS DECIMAL(18, 2))"
+    ),
     "as_integer": rf"try_cast(regexp_extract(@, '^{_SPACE}([+-]?\d+){_SPACE}$', 1) AS INTEGER)",
     "as_date": (
         r"CASE WHEN regexp_full_match(@, '\d{4}-\d\d-\d\d') AND @ NOT LIKE '0000%'"

@@ -1,176 +1,130 @@
 """The catalogue of jobs. Each takes ``(spark, data_dir)`` and returns its result."""
 
-from ledgerloom.analytics.balances import (
-    average_daily_balances,
-    monthly_statements,
-    running_balances,
+from ledgerloom.analytics import balances, customers, fraud, network, payments, portfolio, sketches
+from ledgerloom.maintenance import accounts, age_bands, facts, recent
+from ledgerloom.models import anomalies, categories, forecast, habits, risk
+from ledgerloom.plans import batch, bronze, gold, pipeline, silver
+from ledgerloom.quality import (
+    audits,
+    conservation,
+    links,
+    profiling,
+    quarantine,
+    report,
+    rule_table,
 )
-from ledgerloom.analytics.customers import (
-    category_affinity,
-    customer_profiles,
-    top_spend_categories,
+from ledgerloom.streaming import accounts as live_accounts
+from ledgerloom.streaming import (
+    activity,
+    arrivals,
+    freshness,
+    intake,
+    overdrafts,
+    recovery,
+    reversals,
+    spending,
 )
-from ledgerloom.analytics.fraud import (
-    amount_outliers,
-    debit_velocity,
-    double_charges,
-    impossible_travel,
-)
-from ledgerloom.analytics.network import (
-    device_risk_spread,
-    hops_to_failed_kyc,
-    shared_device_groups,
-)
-from ledgerloom.analytics.payments import (
-    recurring_payments,
-    reversal_matching,
-    session_summaries,
-    volume_subtotals,
-)
-from ledgerloom.analytics.portfolio import (
-    account_cohort_activity,
-    accounts_by_province,
-    credit_exposure,
-    dormant_accounts,
-)
-from ledgerloom.analytics.sketches import (
-    approx_active_accounts,
-    approx_amount_quantiles,
-    approx_frequent_values,
+from ledgerloom.streaming import balances as live_balances
+from ledgerloom.streaming import recent as live_recent
+
+_LAYERS = (
+    bronze.bronze_accounts,
+    bronze.bronze_customers,
+    bronze.bronze_transactions,
+    silver.silver_accounts,
+    silver.silver_customers,
+    silver.silver_transactions,
+    gold.dim_accounts,
+    gold.dim_customers,
+    gold.fact_transactions,
+    batch.raw_lines_to_gold,
+    pipeline.batch_run,
+    pipeline.batch_then_stream_run,
 )
-from ledgerloom.maintenance.accounts import (
-    account_history,
-    dim_accounts_version_diff,
-    events_with_account_state,
-    upsert_dim_accounts,
+_QUALITY = (
+    report.dq_report,
+    report.dq_daily_trend,
+    report.dq_flags_after_typing,
+    rule_table.dq_rule_hits,
+    rule_table.dq_rule_change_impact,
+    quarantine.duplicate_quarantine,
+    quarantine.orphan_quarantine,
+    quarantine.malformed_line_quarantine,
+    profiling.source_column_profile,
+    profiling.date_format_violations,
+    profiling.domain_variants,
+    conservation.conservation_check,
+    links.dimension_link_check,
+    audits.surrogate_key_audit,
+    audits.batch_stream_reconciliation,
+    audits.audit_sample,
 )
-from ledgerloom.maintenance.customers import age_band_refresh
-from ledgerloom.maintenance.facts import fact_month_backfill, merge_fact_transactions, orphan_replay
-from ledgerloom.maintenance.recent import merge_recent_transactions
-from ledgerloom.models.anomalies import transaction_anomaly_scores
-from ledgerloom.models.categories import merchant_category_model
-from ledgerloom.models.forecast import daily_volume_forecast
-from ledgerloom.models.habits import customer_habit_clusters
-from ledgerloom.models.risk import risk_score_model
-from ledgerloom.plans.batch import raw_lines_to_gold
-from ledgerloom.plans.bronze import bronze_accounts, bronze_customers, bronze_transactions
-from ledgerloom.plans.gold import dim_accounts, dim_customers, fact_transactions
-from ledgerloom.plans.pipeline import batch_run, batch_then_stream_run
-from ledgerloom.plans.silver import silver_accounts, silver_customers, silver_transactions
-from ledgerloom.quality.audits import audit_sample, batch_stream_reconciliation, surrogate_key_audit
-from ledgerloom.quality.conservation import conservation_check
-from ledgerloom.quality.links import dimension_link_check
-from ledgerloom.quality.profiling import (
-    date_format_violations,
-    domain_variants,
-    source_column_profile,
+_MAINTENANCE = (
+    accounts.upsert_dim_accounts,
+    accounts.dim_accounts_version_diff,
+    accounts.account_history,
+    accounts.events_with_account_state,
+    age_bands.age_band_refresh,
+    facts.merge_fact_transactions,
+    facts.fact_month_backfill,
+    facts.orphan_replay,
+    recent.merge_recent_transactions,
 )
-from ledgerloom.quality.quarantine import (
-    duplicate_quarantine,
-    malformed_line_quarantine,
-    orphan_quarantine,
+_STREAMS = (
+    live_balances.stream_current_balances,
+    live_balances.stream_cold_start,
+    live_balances.current_balances,
+    live_recent.stream_recent_transactions,
+    live_recent.recent_transactions,
+    live_accounts.stream_account_upserts,
+    intake.stream_dedup,
+    intake.stream_dq_flags,
+    arrivals.stream_file_ledger,
+    arrivals.stream_late_events,
+    activity.stream_channel_windows,
+    activity.stream_activity_sessions,
+    overdrafts.stream_overdraft_alerts,
+    reversals.stream_reversal_matching,
+    spending.stream_segment_top_spend,
+    freshness.stream_live_freshness,
+    freshness.freshness_sla,
+    recovery.stream_restart,
 )
-from ledgerloom.quality.report import dq_daily_trend, dq_flags_after_typing, dq_report
-from ledgerloom.quality.rule_table import dq_rule_change_impact, dq_rule_hits
-from ledgerloom.streaming.accounts import stream_account_upserts
-from ledgerloom.streaming.activity import stream_activity_sessions, stream_channel_windows
-from ledgerloom.streaming.arrivals import stream_file_ledger, stream_late_events
-from ledgerloom.streaming.balances import (
-    current_balances,
-    stream_cold_start,
-    stream_current_balances,
+_ANALYTICS = (
+    balances.running_balances,
+    balances.monthly_statements,
+    balances.average_daily_balances,
+    portfolio.accounts_by_province,
+    portfolio.credit_exposure,
+    portfolio.dormant_accounts,
+    portfolio.account_cohort_activity,
+    customers.customer_profiles,
+    customers.top_spend_categories,
+    customers.category_affinity,
+    payments.volume_subtotals,
+    payments.recurring_payments,
+    payments.session_summaries,
+    payments.reversal_matching,
+    fraud.double_charges,
+    fraud.debit_velocity,
+    fraud.impossible_travel,
+    fraud.amount_outliers,
+    network.shared_device_groups,
+    network.hops_to_failed_kyc,
+    network.device_risk_spread,
+    sketches.approx_active_accounts,
+    sketches.approx_amount_quantiles,
+    sketches.approx_frequent_values,
 )
-from ledgerloom.streaming.freshness import freshness_sla, stream_live_freshness
-from ledgerloom.streaming.intake import stream_dedup, stream_dq_flags
-from ledgerloom.streaming.overdrafts import stream_overdraft_alerts
-from ledgerloom.streaming.recent import recent_transactions, stream_recent_transactions
-from ledgerloom.streaming.reversals import stream_reversal_matching
-from ledgerloom.streaming.spending import stream_segment_top_spend
-
-_CATALOGUE = (
-    bronze_accounts,
-    bronze_customers,
-    bronze_transactions,
-    silver_accounts,
-    silver_customers,
-    silver_transactions,
-    dim_accounts,
-    dim_customers,
-    fact_transactions,
-    batch_run,
-    raw_lines_to_gold,
-    batch_then_stream_run,
-    dq_report,
-    duplicate_quarantine,
-    orphan_quarantine,
-    dq_flags_after_typing,
-    dq_rule_hits,
-    dq_rule_change_impact,
-    date_format_violations,
-    domain_variants,
-    conservation_check,
-    surrogate_key_audit,
-    dq_daily_trend,
-    source_column_profile,
-    batch_stream_reconciliation,
-    dimension_link_check,
-    audit_sample,
-    malformed_line_quarantine,
-    upsert_dim_accounts,
-    merge_fact_transactions,
-    merge_recent_transactions,
-    fact_month_backfill,
-    orphan_replay,
-    dim_accounts_version_diff,
-    account_history,
-    events_with_account_state,
-    age_band_refresh,
-    volume_subtotals,
-    accounts_by_province,
-    running_balances,
-    monthly_statements,
-    average_daily_balances,
-    customer_profiles,
-    top_spend_categories,
-    dormant_accounts,
-    credit_exposure,
-    account_cohort_activity,
-    reversal_matching,
-    double_charges,
-    debit_velocity,
-    impossible_travel,
-    amount_outliers,
-    recurring_payments,
-    session_summaries,
-    category_affinity,
-    shared_device_groups,
-    hops_to_failed_kyc,
-    device_risk_spread,
-    approx_active_accounts,
-    approx_amount_quantiles,
-    approx_frequent_values,
-    customer_habit_clusters,
-    risk_score_model,
-    merchant_category_model,
-    daily_volume_forecast,
-    transaction_anomaly_scores,
-    stream_current_balances,
-    stream_recent_transactions,
-    stream_file_ledger,
-    stream_cold_start,
-    stream_live_freshness,
-    freshness_sla,
-    stream_dedup,
-    stream_dq_flags,
-    stream_late_events,
-    stream_channel_windows,
-    stream_overdraft_alerts,
-    stream_activity_sessions,
-    stream_reversal_matching,
-    stream_segment_top_spend,
-    stream_account_upserts,
-    current_balances,
-    recent_transactions,
+_MODELS = (
+    habits.customer_habit_clusters,
+    risk.risk_score_model,
+    categories.merchant_category_model,
+    forecast.daily_volume_forecast,
+    anomalies.transaction_anomaly_scores,
 )
 
-JOBS = {job.__name__: job for job in _CATALOGUE}
+JOBS = {
+    job.__name__: job
+    for job in (*_LAYERS, *_QUALITY, *_MAINTENANCE, *_STREAMS, *_ANALYTICS, *_MODELS)
+}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import scan_groups, sum_before
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.storage.scratch import materialize_measured
 
 # Each trait's value. A missing value is a value too: it is usual for some accounts only.
@@ -57,7 +57,7 @@ def score_events(events: DataFrame, habits: DataFrame) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every live event against its account's facts; ``anomaly_rank`` 1 is the strangest."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     scored = score_events(ledger.events, learn_habits(ledger.facts))
     descending = scored.withColumn("ordinariness", -F.col("anomaly_score"))
     ranked = scan_groups(descending, [], ["ordinariness", "seq_no"], stranger=sum_before("1"))

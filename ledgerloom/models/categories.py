@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.storage.scratch import materialize
 
 _SIZE = "floor(3 * log1p(abs(amount)))"
@@ -45,8 +45,9 @@ def predict_categories(training: DataFrame, debits: DataFrame) -> DataFrame:
     counts = training.groupBy("merchant_category").count()
     commonest = counts.selectExpr("min(struct(-count, merchant_category)).merchant_category")
     guesses = lookup_join(_in_contexts(debits), learn_categories(training), ["context"], "left")
-    best = guesses.groupBy(*debits.columns).agg(F.expr("min(guess).category AS predicted_category"))
-    return best.withColumn("predicted_category", F.coalesce("predicted_category", commonest.scalar()))
+    best = guesses.groupBy(*debits.columns).agg(F.expr("min(guess).category AS category"))
+    predicted = F.coalesce("category", commonest.scalar())
+    return best.withColumn("predicted_category", predicted).drop("category")
 
 
 def merchant_category_model(
@@ -60,7 +61,7 @@ def merchant_category_model(
     END AS data_split"""
     shown = ("seq_no", "transaction_id", split, "merchant_category")
     evidence = ("account_id", "amount", "channel", "transaction_time")
-    transactions = Ledger(spark, data_dir).transactions.where("transaction_type = 'DEBIT'")
+    transactions = open_ledger(spark, data_dir).transactions.where("transaction_type = 'DEBIT'")
     debits = materialize(transactions.selectExpr(*shown, *evidence))
     training, others = debits.where("data_split = 'TRAIN'"), debits.where("data_split != 'TRAIN'")
     return predict_categories(training, others).drop(*evidence)

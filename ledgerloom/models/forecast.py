@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.ledger import EXTRACT_START, Ledger
+from ledgerloom.plans.ledger import EXTRACT_START, open_ledger
 from ledgerloom.schemas import CHANNELS
 
 
@@ -64,6 +64,6 @@ def daily_volume_forecast(
     days: int = 28,
 ) -> DataFrame:
     """Forecast each channel's daily transactions, beside the actual counts where they are known."""
-    transactions = Ledger(spark, data_dir).transactions
+    transactions = open_ledger(spark, data_dir).transactions
     counts = daily_counts(transactions, learn_from, learn_until + timedelta(days))
     return forecast_counts(counts, learn_until)

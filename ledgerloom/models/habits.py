@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.schemas import CHANNELS
 from ledgerloom.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def cluster_habits(mix: DataFrame, max_iterations: int = 20, tolerance: float =
 
 def customer_habit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort customers into four kinds by the channels they use, and show how typical each is."""
-    return cluster_habits(channel_mix(Ledger(spark, data_dir).facts)).drop(*CHANNELS)
+    return cluster_habits(channel_mix(open_ledger(spark, data_dir).facts)).drop(*CHANNELS)
 
 
 def _describe(points: DataFrame, assignment: str) -> list[Row]:

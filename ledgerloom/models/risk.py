@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.storage.scratch import materialize_measured
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10
@@ -69,6 +69,6 @@ def predict_scores(features: DataFrame) -> DataFrame:
 
 def risk_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every customer's risk score, keeping a fifth of the scored ones aside as a test."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     scored = predict_scores(risk_features(ledger.facts, ledger.accounts, ledger.customers))
     return scored.select("customer_id", "data_split", "risk_score", "predicted_score")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ranking import top_n
+from ledgerloom.operators.skew import hot_keys
 
 DUPLICATE_FLAG = "DUPLICATE_DEDUPED"
 
@@ -52,6 +53,26 @@ def later_copies(rows: DataFrame, *ids: str) -> DataFrame:
     return repeat_rows(repeated_records(rows, *ids), "surplus")
 
 
+def mark_copies(rows: DataFrame, *ids: str) -> DataFrame:
+    """All rows: first copies with a null ``kept_seq_no``, later ones with that of their first.
+
+    One window labels both kinds in a single shuffle. It would put all copies of a record in one
+    task, so records with very many take the way of the two functions above instead.
+    """
+    key = [*ids, lone_seq_no(ids)]
+    over = "OVER (PARTITION BY xxhash64({0}), {0} ORDER BY seq_no".format(", ".join(key))
+    kept = F.expr(f"min(seq_no) {over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    is_hot = hot_keys(rows, key)
+    if is_hot is None:
+        return rows.withColumn("kept_seq_no", kept)
+    return (
+        rows.where(~is_hot)
+        .withColumn("kept_seq_no", kept)
+        .unionByName(first_copies(rows.where(is_hot), *ids), allowMissingColumns=True)
+        .unionByName(later_copies(rows.where(is_hot), *ids))
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. A huge count is shared out in chunks."""
     chunk = _REPEATS_PER_CHUNK

@@ -12,12 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.skew import task_rows
 from ledgerloom.storage.scratch import materialize_measured
 
-# Session setting: inputs of up to this many rows can't overload a task and are not sliced.
-SMALL_INPUT_SETTING = "spark.ledgerloom.smallInputRows"
-DEFAULT_SMALL_INPUT = 200_000
-
 # The hard limit on cut points, which bounds both of the broadcasts below.
 MAX_CUTS = 50_000
 
@@ -81,7 +78,7 @@ def scan_groups(
     counted and sampled, so select only the columns needed. A caller who knows that there are at
     most ``row_bound`` rows saves that write when they are few.
     """
-    small = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT)))
+    small = task_rows(rows.sparkSession)
     if row_bound is None or row_bound > small:
         rows, metrics = materialize_measured(rows)
         row_bound = metrics["rows"]

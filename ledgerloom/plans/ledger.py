@@ -1,4 +1,4 @@
-"""The cleaned ledger as lazy views over a folder of landed feeds."""
+"""The cleaned ledger as lazy views, over a folder of landed feeds or over the stored tables."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.dedup import first_copies
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans import shaping, star
+from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality.rules import RuleBook, load_rules
 from ledgerloom.sources.feeds import read_feed
 
@@ -17,6 +18,9 @@ EXTRACT_START = date(2025, 10, 1)
 EXTRACT_END = date(2026, 3, 31)
 EXTRACT_DATE = date(2026, 4, 1)
 
+# Session setting: the folder of a batch run. It spares each report the shuffle of the raw feed.
+WAREHOUSE_SETTING = "spark.ledgerloom.warehouse"
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -82,3 +86,37 @@ class Ledger:
     def facts(self) -> DataFrame:
         """The transactions whose account and customer exist, with the ``customer_id``."""
         return lookup_join(self.transactions, self.owners, ["account_id"])
+
+
+@dataclass(frozen=True, kw_only=True)
+class StoredLedger(Ledger):
+    """The same views over the tables of a batch run, which are already typed and deduplicated."""
+
+    warehouse: Warehouse
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return self.warehouse.gold("dim_accounts").read()
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.warehouse.gold("dim_customers").read()
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self.warehouse.silver("transactions").read()
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return self.transactions
+
+    @cached_property
+    def linked(self) -> DataFrame:
+        return star.link(self.transactions, self.accounts, self.customers)
+
+
+def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    """The ledger for a report: from the warehouse if the session names one, else from the feeds."""
+    if folder := spark.conf.get(WAREHOUSE_SETTING, None):
+        return StoredLedger(spark, data_dir, warehouse=Warehouse.under(spark, folder))
+    return Ledger(spark, data_dir)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.operators.dedup import DUPLICATE_FLAG, first_copies, later_copies
+from ledgerloom.operators.dedup import DUPLICATE_FLAG, mark_copies
 from ledgerloom.plans.ledger import EXTRACT_DATE
 from ledgerloom.plans.shaping import stamped, type_accounts, type_customers, type_transactions
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.quality.rules import RuleBook, load_rules
 from ledgerloom.sources.feeds import read_feed
-from ledgerloom.storage.parquet import concurrently
+from ledgerloom.storage.table import REJECTED
 
 
 def publish_accounts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -31,16 +31,16 @@ def publish_transactions(
     warehouse: Warehouse, raw: DataFrame, raw_accounts: DataFrame, rules: RuleBook
 ) -> DataFrame:
     """Replace the silver transactions by the flagged first copies, and quarantine later copies."""
-    typed = first_copies(type_transactions(raw), "transaction_id")
-    flagged = rules.flag(typed, raw_accounts.select("account_id").distinct())
-    rows = stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS)
-    duplicates = later_copies(raw, "transaction_id").withColumn("dq_flag", F.lit(DUPLICATE_FLAG))
-    stored, _ = concurrently(
-        warehouse.spark,
-        lambda: published(warehouse.silver("transactions"), rows, flagged="count(dq_flag)"),
-        lambda: warehouse.quarantine("duplicate_transactions").replace(duplicates),
+    copy = F.struct(*raw.columns, "kept_seq_no", F.lit(DUPLICATE_FLAG).alias("dq_flag"))
+    marked = mark_copies(raw, "transaction_id").withColumn(
+        REJECTED, F.when(F.isnotnull("kept_seq_no"), copy)
+    )
+    flagged = rules.flag(type_transactions(marked), raw_accounts.select("account_id").distinct())
+    return published(
+        warehouse.silver("transactions"),
+        stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS, REJECTED),
+        on_rejected=warehouse.quarantine("duplicate_transactions").replace,
     )
-    return stored
 
 
 def silver_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

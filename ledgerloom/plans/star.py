@@ -12,7 +12,9 @@ from ledgerloom.schemas import (
     FACT_COLUMNS,
     SILVER_TRANSACTION_COLUMNS,
 )
+from ledgerloom.storage.table import REJECTED
 
+_ORPHAN_COLUMNS = (*SILVER_TRANSACTION_COLUMNS, "customer_ref", "reason")
 _MISSING_LINK = """CASE
     WHEN account_id IS NULL THEN 'NO_ACCOUNT_ID'
     WHEN account_id_known IS NULL THEN 'UNKNOWN_ACCOUNT'
@@ -40,17 +42,26 @@ def customer_rows(customers: DataFrame) -> DataFrame:
 
 
 def account_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each account's ``customer_ref``, and ``customer_known``: true if that customer exists."""
-    owners = accounts.selectExpr("account_id", "customer_id AS customer_ref")
-    known = customers.selectExpr("customer_id AS customer_ref", "true AS customer_known")
-    return lookup_join(owners, known, ["customer_ref"], "left")
+    """Each account's key and ``customer_ref``; ``customer_known`` and its key if that exists.
+
+    Spark sizes a left join as the product of its sides, and would then shuffle the transactions to
+    meet even a tiny result. It sizes these two filtering joins by the accounts alone.
+    """
+    owners = accounts.selectExpr("account_id", "account_sk", "customer_id AS customer_ref")
+    known = customers.selectExpr("customer_id AS customer_ref")
+    owned = lookup_join(owners, known, ["customer_ref"], "left_semi").withColumns(
+        {"customer_known": F.lit(True), "customer_sk": surrogate_key("customer_ref")}
+    )
+    ownerless = lookup_join(owners, known, ["customer_ref"], "left_anti")
+    return owned.unionByName(ownerless, allowMissingColumns=True)
 
 
 def link(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Follow each transaction to its account's owner in the two dimensions.
 
-    Adds ``customer_ref``, and as ``reason`` the first link that is missing; null marks a fact. The
-    dimensions are joined to each other first, so the transactions are joined only once.
+    Adds ``customer_ref``, the dimensions' keys, and as ``reason`` the first link that is missing;
+    null marks a fact. The dimensions are joined to each other first, so the transactions are joined
+    only once.
     """
     links = account_links(accounts, customers).withColumn("account_id_known", F.lit(True))
     linked = lookup_join(transactions, links, ["account_id"], "left")
@@ -59,17 +70,22 @@ def link(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) ->
 
 def fact_rows(linked: DataFrame) -> DataFrame:
     """The linked transactions that have an account and a customer, in the fact table's layout."""
-    added = {
-        "transaction_sk": surrogate_key("transaction_id"),
-        "account_sk": surrogate_key("account_id"),
-        "customer_sk": surrogate_key("customer_ref"),
-    }
-    if "merchant_subcategory" not in linked.columns:
-        added["merchant_subcategory"] = F.expr("CAST(NULL AS STRING)")
-    return linked.where("reason IS NULL").withColumns(added).selectExpr(*FACT_COLUMNS)
+    return _fact_layout(linked.where("reason IS NULL"))
 
 
 def orphan_rows(linked: DataFrame) -> DataFrame:
     """The other linked transactions, whole, so that they can be replayed later."""
-    orphans = linked.where("reason IS NOT NULL")
-    return orphans.selectExpr(*SILVER_TRANSACTION_COLUMNS, "customer_ref", "reason")
+    return linked.where("reason IS NOT NULL").selectExpr(*_ORPHAN_COLUMNS)
+
+
+def facts_and_orphans(linked: DataFrame) -> DataFrame:
+    """Both of the above for a single write: fact rows, with each orphan marked as rejected."""
+    orphan = f"struct({', '.join(_ORPHAN_COLUMNS)})"
+    return _fact_layout(linked, f"if(reason IS NULL, NULL, {orphan}) AS {REJECTED}")
+
+
+def _fact_layout(linked: DataFrame, *extra: str) -> DataFrame:
+    added = {"transaction_sk": surrogate_key("transaction_id")}
+    if "merchant_subcategory" not in linked.columns:
+        added["merchant_subcategory"] = F.expr("CAST(NULL AS STRING)")
+    return linked.withColumns(added).selectExpr(*FACT_COLUMNS, *extra)

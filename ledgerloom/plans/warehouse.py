@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,7 @@ class Warehouse:
         return Table(self.spark, f"{self.paths.reports_path}/{name}")
 
 
-def published(table: Table, rows: DataFrame, **measures: str) -> DataFrame:
-    """Replace the table by ``rows`` and return it as stored."""
-    table.replace(rows, **measures)
+def published(table: Table, rows: DataFrame, **options: Any) -> DataFrame:
+    """Call :meth:`Table.replace` and return the table as stored."""
+    table.replace(rows, **options)
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.money import total
 from ledgerloom.operators.ordered import scan_groups, sum_before, sum_of_group
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.plans.shaping import type_transactions
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality.rules import CLEAN
@@ -38,7 +38,9 @@ def pair_feeds(batch: DataFrame, stream: DataFrame) -> DataFrame:
     values = "struct(account_id, transaction_type, amount, transaction_timestamp) AS values"
     sides = (
         rows.where("transaction_id IS NOT NULL").selectExpr(
-            "transaction_id", f"{live} AS live", f"struct(seq_no, transaction_date, {values}) AS row"
+            "transaction_id",
+            f"{live} AS live",
+            f"struct(seq_no, transaction_date, {values}) AS row",
         )
         for rows, live in ((batch, False), (stream, True))
     )
@@ -125,4 +127,4 @@ def batch_stream_reconciliation(
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
     """Draw a repeatable sample from every quality flag, with weights to scale findings back up."""
-    return stratified_sample(Ledger(spark, data_dir).flagged, one_in)
+    return stratified_sample(open_ledger(spark, data_dir).flagged, one_in)

@@ -30,7 +30,7 @@ def account_for_rows(ledger: Ledger) -> DataFrame:
         _entries(ledger.customers, "raw_customers", "'PUBLISHED'", "NULL"),
         _entries(ledger.linked, "raw_transactions", verdict, "amount"),
     ]
-    every_outcome = ledger.spark.sql(f"SELECT explode(array{OUTCOMES}) AS outcome")
+    every_outcome = ledger.spark.sql(f"SELECT explode(array{(*OUTCOMES, 'SOURCE')}) AS outcome")
     for feed, id_column in BATCH_FEED_IDS.items():
         money = parse_money(_MONEY[feed]) if feed in _MONEY else F.lit(0)
         rows = ledger.feed(feed).select("seq_no", id_column, money.alias("money"))

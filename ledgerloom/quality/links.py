@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
 from ledgerloom.plans import star
-from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.ledger import open_ledger
 
 
 def broken_links(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -34,5 +34,5 @@ def broken_links(transactions: DataFrame, accounts: DataFrame, customers: DataFr
 
 def dimension_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the breaks between accounts and customers, and what each keeps out of the facts."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     return broken_links(ledger.transactions, ledger.accounts, ledger.customers)

@@ -1,7 +1,6 @@
 """Trying out sets of rules that are kept in a table, before one of them goes into production."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Sessions and their settings. The library itself works with any session it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A task writes to a few partitions only, so it can keep them all open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording a Python call site for every column costs more than most small plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +22,19 @@ def build_session(
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply settings for a block, and then put the earlier ones back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

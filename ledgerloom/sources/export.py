@@ -6,7 +6,9 @@ from ledgerloom.sources.files import DeliveryFormat
 from ledgerloom.sources.lines import CSV_DIALECT
 
 # The format under which exported files read back exactly.
-EXPORT_FORMAT = DeliveryFormat(numbered=True, csv_multiline=True, csv_keeps_empty_text=True)
+EXPORT_FORMAT = DeliveryFormat(
+    numbered=True, csv_multiline=True, csv_keeps_empty_text=True, strict_json=False
+)
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 

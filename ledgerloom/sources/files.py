@@ -8,14 +8,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import IntegrityError
 from ledgerloom.operators.ordered import scan_groups, sum_before
 from ledgerloom.schemas import SEQ_NO, text_fields
-from ledgerloom.sources.lines import CORRUPT_RECORD, CSV_DIALECT, parse_json
+from ledgerloom.sources.lines import CORRUPT_RECORD, CSV_DIALECT, JSON_DIALECT, parse_json
 from ledgerloom.storage.filesystem import FileSystem
 from ledgerloom.storage.scratch import materialize
 
@@ -33,6 +34,9 @@ class DeliveryFormat:
     """Quoted CSV fields may hold line breaks. Each file is then read by a single task."""
     csv_keeps_empty_text: bool = False
     """A quoted empty CSV field is empty text, and only a bare one is null."""
+    strict_json: bool = True
+    """A JSON line with anything besides its one object is malformed. Without this check, Spark's
+    own reader is used, which is several times faster and ignores what follows the object."""
 
 
 def read_csv(
@@ -63,11 +67,28 @@ def read_json_lines(
 ) -> DataFrame:
     """The fields of a declared schema, so that no pass is spent on inferring one."""
     _require_input(spark, path)
-    lines = spark.read.text(path).selectExpr(
-        "value AS line_text", "_metadata.file_name", FILE_SPLIT
-    )
     declared = StructType([SEQ_NO, *schema]) if form.numbered else schema
-    return _positioned(parse_json(lines, declared), form)
+    origin = ("_metadata.file_name", FILE_SPLIT)
+    return _positioned(json_records(spark.read, path, declared, form.strict_json, origin), form)
+
+
+def json_records(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: StructType,
+    strict: bool,
+    origin: Sequence[str],
+) -> DataFrame:
+    """The records of JSON-lines files, with the ``origin`` expressions on their file's metadata."""
+    if strict:
+        return parse_json(reader.text(path).selectExpr("value AS line_text", *origin), schema)
+    records = (
+        reader.schema(StructType([*schema, *text_fields([CORRUPT_RECORD])]))
+        .options(**JSON_DIALECT, columnNameOfCorruptRecord=CORRUPT_RECORD)
+        .json(path)
+    )
+    fields = (f"if({CORRUPT_RECORD} IS NULL, {name}, NULL) AS {name}" for name in schema.names)
+    return records.selectExpr(*origin, *fields, CORRUPT_RECORD)
 
 
 def number_records(records: DataFrame) -> DataFrame:

@@ -28,11 +28,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+# RFC 8259, without the liberties that Spark allows by default.
+JSON_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _HAS_CONTENT = r"line_text RLIKE r'\S'"
 _CSV_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
@@ -82,15 +79,18 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
         ]
     )
     names = "|".join(_text_field_names(schema))
-    bare_number = rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
+    # Few quotes are followed by a number, so that is tested before the name in front of them.
+    name_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")'
+    bare_number = rf"({name_end}\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])"
     quoted = F.regexp_replace("line_text", bare_number, '$1"$2"')
     wrapped = F.concat(F.lit('{"records":['), quoted, F.lit('],"closed":true}'))
+    parsed = F.from_json(wrapped, envelope, {**JSON_DIALECT, "columnNameOfCorruptRecord": "error"})
     sound = "_parsed.closed AND _parsed.error IS NULL AND size(_parsed.records) = 1"
     others = [name for name in lines.columns if name != "line_text"]
     return (
         lines.where(_HAS_CONTENT)
         # As the output of a generator the parse is done once, whatever filters follow.
-        .withColumn("_parsed", F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
+        .withColumn("_parsed", F.explode(F.array(parsed)))
         .withColumn("_record", F.expr(f"CASE WHEN {sound} THEN get(_parsed.records, 0) END"))
         .selectExpr(
             *others,

@@ -49,6 +49,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def modified_millis(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 

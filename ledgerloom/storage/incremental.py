@@ -1,0 +1,132 @@
+"""Tables that are written to often, such as after every micro-batch."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.storage.parquet import Metrics
+from ledgerloom.storage.table import Folder, Handler, Step, Table
+
+# Small folders are left alone until this many of them can be rewritten as one.
+FOLDERS_PER_COMPACTION = 8
+
+
+class LogTable(Table):
+    """A table that grows by many small appends, and compacts them as it goes.
+
+    A folder is only rewritten once the newer ones have outgrown it. Both the number of folders and
+    the times a row is rewritten therefore stay logarithmic in the size of the table. Earlier
+    versions stay readable until the second compaction after them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = FOLDERS_PER_COMPACTION):
+        super().__init__(spark, path)
+        self.fan_in = fan_in
+        self._written_here: set[Folder] = set()
+        self._superseded: set[Folder] = set()
+
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        on_rejected: Handler | None = None,
+        **measures: str,
+    ) -> Metrics:
+        before = len(self.latest().folders)
+        metrics = super().append(rows, step, on_rejected, **measures)
+        self._written_here.update(self._latest.folders[before:])
+        sizes = [folder.row_bound for folder in self._latest.folders]
+        for start in range(len(sizes) - self.fan_in + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                self._compact(start)
+                break
+        return metrics
+
+    def _compact(self, start: int) -> None:
+        """Unite the folders from ``start`` on. Only those this object wrote are ever removed."""
+        older, united = self._latest.folders[:start], self._latest.folders[start:]
+        self._write(self._combine(self._latest.schema, united), older)
+        for folder in self._superseded:
+            self._files.remove(f"{self.path}/{folder.path}")
+        self._superseded = self._written_here.intersection(united)
+        self._written_here = self._written_here.difference(united) | {self._latest.folders[-1]}
+
+    def _combine(self, schema: dict, folders: list[Folder]) -> DataFrame:
+        return self._scan(schema, folders)
+
+
+class KeyedTable(LogTable):
+    """A table in which the rows last written for a key stand in for all earlier ones.
+
+    An upsert writes only the keys that changed, so its cost follows the micro-batch and not the
+    table. A key may have a few rows, such as an account's recent transactions; they are replaced
+    together. Null is a key like any other.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fan_in: int = FOLDERS_PER_COMPACTION,
+    ):
+        super().__init__(spark, path, fan_in)
+        self.keys = list(keys)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        chosen = self._published(version)
+        return self._combine(chosen.schema, chosen.folders)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys that occur in ``wanted``."""
+        current = self._published()
+        keys = wanted.select(*self.keys).distinct()
+        candidates = self._numbered(current.schema, current.folders)
+        found = lookup_join(candidates, keys, self.keys, "left_semi", null_safe=True)
+        return self._newest(found) if len(current.folders) > 1 else found.drop("_write")
+
+    def with_stored(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+        """``rows`` together with what is stored under their keys, in the columns of ``rows``.
+
+        ``touched`` may give those keys, and a few more, where that is cheaper than computing
+        ``rows`` a second time.
+        """
+        if not self.exists():
+            return rows
+        stored = self.rows_for(rows if touched is None else touched)
+        return rows.unionByName(stored.select(*rows.columns))
+
+    def upsert(self, rows: DataFrame, step: Step | None = None) -> Metrics:
+        """Replace the stored rows of every key in ``rows``, creating the table if it is missing."""
+        return self.append(rows, step)
+
+    def _combine(self, schema: dict, folders: list[Folder]) -> DataFrame:
+        """The oldest folder, which is the large one, is only filtered and never ranked."""
+        oldest, *upserts = folders
+        stored = self._scan(schema, [oldest])
+        if not upserts:
+            return stored
+        changed = self._scan(schema, upserts).select(*self.keys)
+        untouched = lookup_join(stored, changed, self.keys, "left_anti", null_safe=True)
+        return untouched.unionByName(self._newest(self._numbered(schema, upserts)))
+
+    def _numbered(self, schema: dict, folders: list[Folder]) -> DataFrame:
+        scans = (
+            self._scan(schema, [folder]).withColumn("_write", F.lit(position))
+            for position, folder in enumerate(folders)
+        )
+        return reduce(DataFrame.unionByName, scans)
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        newest = F.expr(f"_write = max(_write) OVER (PARTITION BY {', '.join(self.keys)})")
+        return numbered.withColumn("_newest", newest).where("_newest").drop("_write", "_newest")
+
+
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of any table that Ledgerloom has published, now or at an earlier version."""
+    table = Table(spark, path)
+    keys = table.latest().keys
+    return (KeyedTable(spark, path, keys) if keys else table).read(version)

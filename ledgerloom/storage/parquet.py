@@ -13,7 +13,7 @@ Metrics = dict[str, Any]
 
 
 def write_measured(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: str
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), /, **measures: str
 ) -> Metrics:
     """Write a new folder and return ``rows`` (the count) and the named SQL aggregates.
 

@@ -24,6 +24,11 @@ from ledgerloom.storage.parquet import Metrics, write_measured
 
 log = logging.getLogger(__name__)
 
+# A struct column that is null on the rows meant for the table. See ``on_rejected`` below.
+REJECTED = "rejected"
+
+Handler = Callable[[DataFrame], object]
+
 
 class Step(NamedTuple):
     """A numbered unit of work, such as a micro-batch. A table takes each step only once."""
@@ -37,6 +42,7 @@ class Folder(NamedTuple):
 
     path: str
     partition: str | None
+    row_bound: int
 
 
 @dataclass(frozen=True)
@@ -44,12 +50,15 @@ class Version:
     """What a table consists of after one write. Number 0 stands for "not yet written"."""
 
     number: int = 0
-    schema: str = ""
+    schema: dict = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
     folders: list[Folder] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
-    rows_written: int = 0
-    row_bound: int = 0
-    """The table holds no more rows than this."""
+
+    @property
+    def row_bound(self) -> int:
+        """The table holds no more rows than this."""
+        return sum(folder.row_bound for folder in self.folders)
 
 
 class Table:
@@ -57,12 +66,20 @@ class Table:
 
     ``partition_by`` is a SQL expression giving each row a short non-null label, such as its month.
     Rows of one label can then be read or replaced without touching the others.
+
+    Every write returns its number of ``rows`` and the SQL aggregates given as further keywords. It
+    may also be given:
+
+    - ``step``: the write is skipped, and returns nothing, if the table has already taken this step.
+    - ``on_rejected``: the rows carry the column ``rejected``, and where it is not null its fields
+      go to this function instead of the table. One pass thus fills a table and its quarantine.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.keys: list[str] = []
         self._files = FileSystem(spark, path)
         self._latest = Version()
 
@@ -96,12 +113,27 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or at an earlier version. Later writes don't change the result."""
         chosen = self._published(version)
-        return self._scan(chosen, chosen.folders)
+        return self._scan(chosen.schema, chosen.folders)
 
     def read_partitions(self, labels: Collection[str]) -> DataFrame:
         """The rows of the named partitions."""
         current = self._published()
-        return self._scan(current, [each for each in current.folders if each.partition in labels])
+        named = [each for each in current.folders if each.partition in labels]
+        return self._scan(current.schema, named)
+
+    def stale_folders(self, versions_kept: int) -> list[str]:
+        """The data folders, of old versions and failed writes, that the newest versions don't use.
+
+        They are only listed, since only the table's owner knows whether someone still reads them.
+        """
+        if versions_kept < 1:
+            raise ValueError("the current version must be kept")
+        newest = self.latest().number
+        kept = (self.version(number) for number in range(newest, 0, -1)[:versions_kept])
+        used = {folder.path.split("/")[1] for version in kept for folder in version.folders}
+        found = {path.rsplit("/", 1)[1]: path for path in self._files.glob(f"{self.path}/data/*")}
+        finished = (name for name in found if int(name.split("-")[0]) <= newest)
+        return [found[name] for name in finished if name not in used]
 
     def has_taken(self, step: Step) -> bool:
         """Whether the step is already part of the table, as after a crash just behind its write."""
@@ -117,15 +149,22 @@ class Table:
         self,
         rows: DataFrame,
         step: Step | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        on_rejected: Handler | None = None,
+        check: Handler | None = None,
         **measures: str,
     ) -> Metrics:
         """Make ``rows`` the whole table. ``check`` sees them as written, and raises to refuse."""
-        return self._write(rows, [], step, check, **measures)
+        return self._write(rows, [], step, on_rejected, check, **measures)
 
-    def append(self, rows: DataFrame, step: Step | None = None, **measures: str) -> Metrics:
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        on_rejected: Handler | None = None,
+        **measures: str,
+    ) -> Metrics:
         """Add rows, creating the table if it is missing."""
-        return self._write(rows, self.latest().folders, step, **measures)
+        return self._write(rows, self.latest().folders, step, on_rejected, **measures)
 
     def replace_partitions(self, rows: DataFrame, labels: Collection[str]) -> Metrics:
         """Drop the named partitions and add ``rows``, leaving all other files as they are."""
@@ -137,51 +176,69 @@ class Table:
         rows: DataFrame,
         kept: list[Folder],
         step: Step | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        on_rejected: Handler | None = None,
+        check: Handler | None = None,
         **measures: str,
     ) -> Metrics:
-        """Publish the kept folders together with ``rows``. A repeated step yields no figures."""
+        """Publish the kept folders together with ``rows``."""
         if step and self.has_taken(step):
             log.info("%s: already has %s %d", self.path, *step)
             return {}
         previous = self.latest()
-        added, metrics = self._write_folders(rows, previous.number + 1, measures)
-        version = Version(
-            number=previous.number + 1,
-            schema=rows.schema.json(),
-            folders=kept + added,
-            steps=previous.steps | ({step.writer: step.number} if step else {}),
-            rows_written=metrics["rows"],
-            row_bound=metrics["rows"] + (previous.row_bound if kept else 0),
-        )
+        target = f"data/{previous.number + 1:08d}-{uuid4().hex[:8]}"
+        if on_rejected:
+            added, metrics = self._write_accepted(rows, target, on_rejected, measures)
+            rows = rows.drop(REJECTED)
+        else:
+            added, metrics = self._write_folders(rows, target, self.partition_by, measures)
+        schema = rows.schema.jsonValue()
         if check:
-            check(self._scan(version, added))
-        pending = f"{self.path}/_versions/{uuid4().hex}.pending"
-        self._files.write_text(pending, json.dumps(asdict(version)))
-        self._files.move(pending, self._version_file(version.number))
-        self._latest = version
-        log.info("%s: published version %d, %s", self.path, version.number, metrics)
+            check(self._scan(schema, added))
+        steps = previous.steps | ({step.writer: step.number} if step else {})
+        self._publish(Version(previous.number + 1, schema, self.keys, kept + added, steps))
+        log.info("%s: published version %d, %s", self.path, previous.number + 1, metrics)
         return metrics
 
     def _write_folders(
-        self, rows: DataFrame, number: int, measures: dict[str, str]
+        self, rows: DataFrame, target: str, label: str | None, measures: dict[str, str]
     ) -> tuple[list[Folder], Metrics]:
-        relative = f"data/{number:08d}-{uuid4().hex[:8]}"
-        folder = f"{self.path}/{relative}"
-        if not self.partition_by:
-            return [Folder(relative, None)], write_measured(rows, folder, **measures)
-        labelled = rows.withColumn("part", F.expr(self.partition_by))
+        folder = f"{self.path}/{target}"
+        if not label:
+            metrics = write_measured(rows, folder, **measures)
+            return [Folder(target, None, metrics["rows"])], metrics
+        labelled = rows.withColumn("part", F.expr(label))
         metrics = write_measured(labelled, folder, ["part"], **measures)
         labels = [path.rsplit("=", 1)[1] for path in self._files.glob(f"{folder}/part=*")]
-        return [Folder(f"{relative}/part={label}", label) for label in labels], metrics
+        return [Folder(f"{target}/part={each}", each, metrics["rows"]) for each in labels], metrics
+
+    def _write_accepted(
+        self, rows: DataFrame, target: str, on_rejected: Handler, measures: dict[str, str]
+    ) -> tuple[list[Folder], Metrics]:
+        """Write the rejected rows as one more partition, which is handed over and not kept."""
+        own_label = self.partition_by or "'all'"
+        label = f"if({REJECTED} IS NULL, {own_label}, '{REJECTED}')"
+        counts = {"rows": f"count_if({REJECTED} IS NULL)", REJECTED: f"count({REJECTED})"}
+        written, metrics = self._write_folders(rows, target, label, counts | measures)
+        aside = [each for each in written if each.partition == REJECTED]
+        on_rejected(self._scan(rows.schema.jsonValue(), aside).select(f"{REJECTED}.*"))
+        self._files.remove(f"{self.path}/{target}/part={REJECTED}")
+        return [each for each in written if each not in aside], metrics
+
+    def _publish(self, version: Version) -> None:
+        pending = f"{self.path}/_versions/{uuid4().hex}.pending"
+        self._files.write_text(pending, json.dumps(asdict(version)))
+        self._files.move(pending, self._version_file(version.number))
+        self._latest = version
 
     def _published(self, number: int | None = None) -> Version:
         if not self.exists():
             raise FileNotFoundError(f"table not found: {self.path}")
+        if self._latest.keys != self.keys:
+            raise IntegrityError(f"{self.path} has the keys {self._latest.keys}; use read_table")
         return self._latest if number is None else self.version(number)
 
-    def _scan(self, version: Version, folders: list[Folder]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(version.schema)))
+    def _scan(self, schema: dict, folders: list[Folder]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*(f"{self.path}/{folder.path}" for folder in folders))
 
     def _has_version(self, number: int) -> bool:

@@ -9,9 +9,8 @@ from ledgerloom.maintenance.accounts import (
     update_versions,
 )
 from ledgerloom.plans.ledger import Ledger
-from ledgerloom.storage.keyed import KeyedTable
+from ledgerloom.storage.incremental import KeyedTable, LogTable
 from ledgerloom.storage.parquet import concurrently
-from ledgerloom.storage.table import Table
 from ledgerloom.streaming.replay import Replay
 from ledgerloom.streaming.runner import MicroBatch, Sink
 
@@ -27,7 +26,7 @@ class LiveAccounts(Sink):
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
         self.table = KeyedTable(spark, f"{folder}/dim_accounts", ["account_id"])
-        self.rejected = Table(spark, f"{folder}/rejected_updates")
+        self.rejected = LogTable(spark, f"{folder}/rejected_updates")
         self.accounts = accounts
 
     def open(self) -> None:
@@ -35,10 +34,10 @@ class LiveAccounts(Sink):
             self.table.upsert(extract_versions(self.accounts))
 
     def apply(self, batch: MicroBatch) -> None:
-        winners = newest_versions(self.table.with_stored(update_versions(batch.records)))
+        versions = self.table.with_stored(update_versions(batch.records))
         concurrently(
             self.table.spark,
-            lambda: self.table.upsert(winners, batch.step),
+            lambda: self.table.upsert(newest_versions(versions), batch.step),
             lambda: self.rejected.append(unusable_updates(batch.records), batch.step),
         )
 
@@ -46,7 +45,7 @@ class LiveAccounts(Sink):
 def stream_account_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the account updates into the dimension, the newest change winning over the last sent."""
+    """Stream the account updates into the dimension; the newest change beats the last sent."""
     replay = Replay(spark, out_dir)
     sink = LiveAccounts(spark, replay.tables, Ledger(spark, data_dir).accounts)
     replay.run(data_dir, sink, feed="account_updates")

@@ -1,0 +1,83 @@
+"""A recovery drill: does the stream survive a crash at the worst moment, on this storage?
+
+Exactly-once rests on the storage renaming files and listing them as it should, which no unit test
+can vouch for. The drill runs on the real feed in a folder of its own, beside production.
+"""
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.errors import IntegrityError
+from ledgerloom.functions.money import total
+from ledgerloom.maintenance.accounts import account_dimension
+from ledgerloom.plans.ledger import Ledger
+from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.streaming.balances import CurrentBalances
+from ledgerloom.streaming.recent import RecentTransactions
+from ledgerloom.streaming.replay import Replay
+from ledgerloom.streaming.runner import MicroBatch, Sink, run_stream
+
+
+class Interrupted(Sink):
+    """Stands in for a sink, and fails the stream when that is about to take one micro-batch."""
+
+    def __init__(self, sink: Sink, batch_id: int):
+        self.sink = sink
+        self.ids = sink.ids
+        self.batch_id = batch_id
+        self.reached = False
+
+    def open(self) -> None:
+        self.sink.open()
+
+    def apply(self, batch: MicroBatch) -> None:
+        if batch.step.number == self.batch_id:
+            self.reached = True
+            raise InterruptedError(f"the drill stops the stream in micro-batch {self.batch_id}")
+        self.sink.apply(batch)
+
+
+def stream_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Crash the stream when only one of its tables has a micro-batch, restart, and show both.
+
+    The rest of the feed arrives while it is down. A last start without new files must change
+    nothing. Each start gets new sinks, so only stored progress carries over.
+    """
+    replay, ledger = Replay(spark, out_dir), Ledger(spark, data_dir)
+    dimension = account_dimension(Warehouse.under(spark, replay.out_dir), ledger)
+    staged = replay.stage(ledger.feed("stream_events"))
+    settings = replay.settings(staged)
+
+    def new_sinks() -> tuple[CurrentBalances, RecentTransactions]:
+        folder = replay.tables
+        return CurrentBalances(spark, folder, dimension), RecentTransactions(spark, folder)
+
+    fatal_batch = 1 if len(staged) > settings.max_files_per_batch else 0
+    before_crash = (fatal_batch + 1) * settings.max_files_per_batch
+    replay.deliver(staged[:before_crash])
+    balances, recent = new_sinks()
+    interrupted = Interrupted(recent, fatal_batch)
+    try:
+        run_stream(spark, settings, [balances, interrupted])
+    except StreamingQueryException:
+        if not interrupted.reached:
+            raise
+
+    replay.deliver(staged[before_crash:])
+    run_stream(spark, settings, new_sinks())
+
+    versions = (balances.table.latest(), recent.table.latest())
+    run_stream(spark, settings, new_sinks())
+    if versions != (balances.table.latest(), recent.table.latest()):
+        raise IntegrityError("a start without new files changed a table")
+    return _side_by_side(balances.table.read(), recent.table.read())
+
+
+def _side_by_side(balances: DataFrame, recent: DataFrame) -> DataFrame:
+    lists = recent.groupBy("account_id").agg(
+        F.expr("count(*) AS recent_rows"),
+        total("amount").alias("recent_amount"),
+        F.expr("min_by(transaction_id, recency) AS newest_transaction_id"),
+    )
+    return balances.drop("updated_at").join(lists, "account_id", "left").fillna(0)

@@ -11,7 +11,7 @@ from ledgerloom.config import StreamSettings
 from ledgerloom.errors import IntegrityError
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import scan_groups, sum_before
-from ledgerloom.sources.export import export_json_lines
+from ledgerloom.sources.export import EXPORT_FORMAT, export_json_lines
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.storage.filesystem import FileSystem
 from ledgerloom.storage.scratch import output_folder
@@ -21,6 +21,9 @@ from ledgerloom.streaming.runner import FILE_SUFFIX, Sink, run_stream
 BATCHES_SETTING = "spark.ledgerloom.replayBatches"
 DEFAULT_BATCHES = 3
 
+# Every state partition commits files in every micro-batch, so a small feed is given few of them.
+_FEED_BYTES_PER_STATE_PARTITION = 8 * 2**20
+
 
 @dataclass
 class Replay:
@@ -28,6 +31,7 @@ class Replay:
 
     spark: SparkSession
     out_dir: str | None = None
+    _feed_bytes: int = field(default=0, init=False)
     _delivered: int = field(default=0, init=False)
     _last_arrival: int = field(default=0, init=False)
 
@@ -58,7 +62,7 @@ class Replay:
         """Write the records as files that hold consecutive ranges of ``order``, and list them."""
         batches = self._batches()
         count = batches * math.ceil(self.spark.sparkContext.defaultParallelism / batches)
-        export_json_lines(records.repartitionByRange(count, *order), self.staging)
+        self._export(records.repartitionByRange(count, *order))
         staged = self.files.glob(f"{self.staging}/part-*")
         return sorted(staged, key=lambda path: int(path.rsplit("/", 1)[1].split("-")[1]))
 
@@ -70,7 +74,7 @@ class Replay:
         names = records.select("file_name").distinct()
         places = scan_groups(names, [], ["file_name"], place=sum_before("1"))
         placed = lookup_join(records, places, ["file_name"])
-        export_json_lines(placed.hint("rebalance", "place"), self.staging, "place")
+        self._export(placed.hint("rebalance", "place"), "place")
         folders = self.files.glob(f"{self.staging}/place=*")
         folders.sort(key=lambda path: int(path.rsplit("=", 1)[1]))
         return [self.files.glob(f"{folder}/part-*") for folder in folders]
@@ -89,12 +93,18 @@ class Replay:
 
     def settings(self, staged: Sequence[str] = ()) -> StreamSettings:
         """Settings that spread the staged files over the micro-batches; else take all at once."""
+        wanted = math.ceil(self._feed_bytes / _FEED_BYTES_PER_STATE_PARTITION) or 1
         return StreamSettings(
             stream_input_path=self.inbox,
             stream_gold_path=self.tables,
             max_files_per_batch=math.ceil(len(staged) / self._batches()) or None,
-            state_partitions=self.spark.sparkContext.defaultParallelism,
+            state_partitions=min(wanted, self.spark.sparkContext.defaultParallelism),
+            strict_json=EXPORT_FORMAT.strict_json,
         )
 
+    def _export(self, records: DataFrame, *partition_by: str) -> None:
+        export_json_lines(records, self.staging, *partition_by)
+        self._feed_bytes = self.files.size(self.staging)
+
     def _batches(self) -> int:
         return int(self.spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))

@@ -1,18 +1,19 @@
 """One stream of JSON-lines files feeding any number of tables, each exactly once.
 
-Spark's checkpoint remembers which files were taken, and its state store counts how often each
-record has been seen. Every micro-batch is written once to scratch space together with those counts
-and then offered to each :class:`Sink`. A sink's tables record the micro-batch with each write, so
-after a crash the repeated micro-batch changes only the tables that had not yet taken it.
+Spark's checkpoint remembers which files were taken, and its state store which records. Every
+micro-batch is written once to scratch space, together with the keys of its resends, and then
+offered to each :class:`Sink`. A sink's tables record the micro-batch with each write, so after a
+crash the repeated micro-batch changes only the tables that had not yet taken it.
 """
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,33 +21,44 @@ from pyspark.sql.types import StructType
 from ledgerloom import schemas
 from ledgerloom.config import StreamSettings
 from ledgerloom.operators import dedup
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.shaping import type_transactions
-from ledgerloom.sources.files import FILE_SPLIT, number_records
-from ledgerloom.sources.lines import CORRUPT_RECORD, parse_json
-from ledgerloom.storage.parquet import write_measured
+from ledgerloom.session import session_settings
+from ledgerloom.sources.files import FILE_SPLIT, json_records, number_records
+from ledgerloom.sources.lines import CORRUPT_RECORD
+from ledgerloom.storage.filesystem import FileSystem
+from ledgerloom.storage.incremental import LogTable
+from ledgerloom.storage.parquet import concurrently, write_measured
 from ledgerloom.storage.scratch import new_folder, scratch_scope
 from ledgerloom.storage.table import Step, Table
+from ledgerloom.streaming.copies import copy_key, resent_keys
 
 log = logging.getLogger(__name__)
 
 FILE_SUFFIX = ".jsonl"
 BY_TRANSACTION = ("transaction_id",)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a local disk, the default manager starts several processes for each file that it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Records that come without a seq_no get one from a block of this size per micro-batch.
 _POSITIONS_PER_BATCH = 2**36
 
-
-def _copy_key(ids: Sequence[str]) -> Column:
-    """One text that is equal for exactly the copies of a record."""
-    return F.expr(f"to_json(array({', '.join(ids)}, string({dedup.lone_seq_no(ids)})))")
+# Streams start one at a time, so that none sees the settings meant for another.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -56,38 +68,34 @@ class MicroBatch:
     step: Step
     records: DataFrame
     record_count: int
-    repeats: DataFrame | None = None
-    """``copy_key`` and ``copies`` since the stream began, for records here seen more than once."""
+    resent: DataFrame | None = None
+    """The ``copy_key`` of each record here that an earlier micro-batch had; None if none did."""
 
     def first_copies(self, ids: Sequence[str] = BY_TRANSACTION) -> DataFrame:
         """The records whose first copy in the whole stream is in this micro-batch."""
-        return self._earliest(ids).where("NOT seen_before").select("record.*")
+        return dedup.first_copies(self._unseen(ids), *ids)
 
     def later_copies(self, ids: Sequence[str] = BY_TRANSACTION) -> DataFrame:
         """All the records that :meth:`first_copies` leaves out."""
-        resent = self._earliest(ids).where("seen_before").select("record.*")
-        return dedup.later_copies(self.records, *ids).drop("kept_seq_no").unionByName(resent)
+        copies = dedup.later_copies(self._unseen(ids), *ids).drop("kept_seq_no")
+        if self.resent is None:
+            return copies
+        return copies.unionByName(self._against_resent(ids, "left_semi"))
 
     def transactions(self, ids: Sequence[str] = BY_TRANSACTION) -> DataFrame:
         """The first copies, typed."""
         return type_transactions(self.first_copies(ids))
 
-    def _earliest(self, ids: Sequence[str]) -> DataFrame:
-        """Each record's first copy here. It was seen before if it has more copies than are here."""
-        keyed = self.records.select(_copy_key(ids).alias("copy_key"), F.expr("struct(*) AS record"))
-        return (
-            keyed.unionByName(self.repeats, allowMissingColumns=True)
-            .groupBy(F.xxhash64("copy_key"), "copy_key")
-            .agg(
-                F.expr("min_by(record, record.seq_no) AS record"),
-                F.expr("coalesce(max(copies), 0) > count(record) AS seen_before"),
-            )
-            .where("record IS NOT NULL")
-        )
+    def _unseen(self, ids: Sequence[str]) -> DataFrame:
+        return self.records if self.resent is None else self._against_resent(ids, "left_anti")
+
+    def _against_resent(self, ids: Sequence[str], how: str) -> DataFrame:
+        keyed = self.records.withColumn("copy_key", copy_key(ids))
+        return lookup_join(keyed, self.resent, ["copy_key"], how).drop("copy_key")
 
 
 class Sink:
-    """Keeps one or more tables up to date from the micro-batches of a stream."""
+    """Keeps tables up to date from the micro-batches of a stream, independently of other sinks."""
 
     ids: tuple[str, ...] | None = BY_TRANSACTION
     """What the sink deduplicates by, and the stream must therefore remember; None for nothing."""
@@ -109,32 +117,18 @@ def read_records(spark: SparkSession, settings: StreamSettings, schema: StructTy
     reader = spark.readStream.options(pathGlobFilter=f"*{FILE_SUFFIX}", maxFileAge="36500d")
     if settings.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.max_files_per_batch)
-    lines = reader.text(settings.stream_input_path).selectExpr(
-        "value AS line_text",
+    origin = (
         "_metadata.file_name AS source_file",
         "_metadata.file_modification_time AS received_at",
         FILE_SPLIT,
     )
+    records = json_records(reader, settings.stream_input_path, schema, settings.strict_json, origin)
     of_file = {
         "file_name": f"left(source_file, length(source_file) - {len(FILE_SUFFIX)})",
         "landed_at": "received_at",
     }
     stated = [name for name in of_file if name in schema.names]
-    return parse_json(lines, schema).withColumns(
-        {name: F.expr(f"coalesce({name}, {of_file[name]})") for name in stated}
-    )
-
-
-def count_copies(records: DataFrame, id_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """The running number of copies of each repeated record.
-
-    The state is one key and one count per record. It has no watermark, because a resend must be
-    recognised however late it comes. Being an aggregate, it combines a hot key before the shuffle.
-    """
-    keys = F.explode(F.array(*map(_copy_key, id_sets))).alias("copy_key")
-    sound = records.where(f"{CORRUPT_RECORD} IS NULL")
-    counts = sound.select(keys).groupBy("copy_key").agg(F.expr("count(*) AS copies"))
-    return counts.where("copies > 1")
+    return records.withColumns({name: F.coalesce(name, F.expr(of_file[name])) for name in stated})
 
 
 def run_stream(
@@ -164,28 +158,40 @@ def start_stream(
     for sink in sinks:
         sink.open()
     records = read_records(spark, settings, schema)
-    stream = records.selectExpr("struct(*) AS record")
+    stream = records.selectExpr("struct(*) AS record", "string(NULL) AS copy_key")
     if id_sets := sorted({sink.ids for sink in sinks if sink.ids}):
-        stream = stream.unionByName(count_copies(records, id_sets), allowMissingColumns=True)
-    malformed = Table(spark, f"{settings.stream_gold_path}/malformed_lines")
+        # No row is null throughout. Asking makes Spark read every field, so that a mistyped one
+        # marks the line as malformed here just as it does among the records.
+        sound = records.dropna(how="all").where(f"{CORRUPT_RECORD} IS NULL")
+        resent = resent_keys(sound, id_sets, settings.remember_days)
+        stream = stream.unionByName(resent, allowMissingColumns=True)
+    malformed = LogTable(spark, f"{settings.stream_gold_path}/malformed_lines")
 
     def take(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             batch = _land(spark, rows, Step("micro-batch", batch_id), malformed)
             log.info("micro-batch %d: %d records", batch_id, batch.record_count)
-            for sink in sinks:
-                sink.apply(batch)
+            concurrently(spark, *(partial(sink.apply, batch) for sink in sinks))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(take)
     if settings.stop_when == "caught_up":
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.poll_interval_seconds} seconds")
-    options = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    # A stream copies the session's settings as it starts, so they need not last.
+    with _starting, session_settings(spark, _stream_options(spark, settings)):
+        return writer.start(checkpointLocation=f"{settings.stream_gold_path}/_checkpoint")
+
+
+def _stream_options(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    """Spark settings for the stream. What the session has set for itself takes precedence."""
+    defaults, folder = _STREAM_DEFAULTS, settings.stream_gold_path
+    if FileSystem(spark, folder).qualified(folder).startswith("file:"):
+        defaults = defaults | _LOCAL_DISK_DEFAULTS
+    options = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     if settings.state_partitions:
         options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _session_settings(spark, options):
-        return writer.start(checkpointLocation=f"{settings.stream_gold_path}/_checkpoint")
+    return options
 
 
 def _land(spark: SparkSession, rows: DataFrame, step: Step, malformed: Table) -> MicroBatch:
@@ -201,6 +207,7 @@ def _land(spark: SparkSession, rows: DataFrame, step: Step, malformed: Table) ->
         lines="count(record)",
         malformed=f"count(record.{CORRUPT_RECORD})",
         numbered="count(record.seq_no)",
+        resent="count(copy_key)",
     )
     landed = spark.read.schema(StructType([*rows.schema]).add("_row", "long")).parquet(folder)
     lines = landed.where("record IS NOT NULL").select("record.*", "_row")
@@ -211,14 +218,12 @@ def _land(spark: SparkSession, rows: DataFrame, step: Step, malformed: Table) ->
         broken = lines.where(f"{CORRUPT_RECORD} IS NOT NULL")
         malformed.append(broken.select("source_file", "received_at", CORRUPT_RECORD), step)
     sound = lines.where(f"{CORRUPT_RECORD} IS NULL")
-    repeats = None
-    if "copies" in rows.columns:
-        repeats = landed.where("copies IS NOT NULL").select("copy_key", "copies")
+    resent = landed.select("copy_key").dropna()
     return MicroBatch(
         step=step,
         records=sound.drop(CORRUPT_RECORD, "source_file", "_split", "_row", "_number"),
         record_count=counts["lines"] - counts["malformed"],
-        repeats=repeats,
+        resent=resent if counts["resent"] else None,
     )
 
 
@@ -234,19 +239,3 @@ def _await_quiet(query: StreamingQuery, settings: StreamSettings) -> None:
         elif time.monotonic() - quiet_since >= settings.quiesce_timeout_seconds:
             log.info("no new files for %s seconds", settings.quiesce_timeout_seconds)
             return
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a block. A stream copies them as it starts, so they need not last."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

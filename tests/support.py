@@ -2,13 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import build_session
 from ledgerloom.sources.feeds import FEEDS
@@ -24,31 +27,55 @@ def feeds_at(scale: str) -> str:
 def local_session(folder: Path) -> SparkSession:
     """A small session that keeps its files in ``folder``."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", "ledgerloom-tests", settings)
+    session = build_session("local[*]", "ledgerloom-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Session settings that last for a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
+def with_settings(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
+    """A separate session on the same cluster, with some settings of its own."""
+    session = spark.newSession()
     for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
+
+
+def write_feeds(folder: Path, **feeds: list[dict]) -> str:
+    """A folder with all the feeds. Those not given are empty, and fields not given are null."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in FEEDS.items():
+        table = pa.Table.from_pylist(feeds.get(name, []), _arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def feed_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a feed."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def transaction(number: int, **changes: object) -> dict:
+    """A sound debit of 10.00 on account A1, with ``number`` in its position and its id."""
+    return {
+        "seq_no": number,
+        "transaction_id": f"T{number}",
+        "account_id": "A1",
+        "transaction_date": "2026-03-02",
+        "transaction_time": "08:00:00",
+        "transaction_type": "DEBIT",
+        "amount": "10.00",
+        "currency": "ZAR",
+        "channel": "POS",
+        **changes,
+    }
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -94,6 +121,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def _arrow_schema(schema: StructType) -> pa.Schema:
+    return to_arrow_schema(schema, timestamp_utc=False)
+
+
 def _plain(value: object) -> object:
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
