@@ -102,6 +102,8 @@ def load_config(path: str) -> PipelineConfig:
 
 
 def _parse(document: Mapping[str, Any]) -> PipelineConfig:
+    if unknown := set(document) - {"input", "output", "as_of", "dq", "streaming", "spark"}:
+        raise ValueError(f"unknown sections {sorted(unknown)}")
     inputs, outputs = document["input"], document["output"]
     beside_gold = OutputPaths.under(posixpath.dirname(outputs["gold_path"].rstrip("/")))
     streaming = document.get("streaming")

@@ -65,9 +65,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         if not metrics["improved"]:
             break
-        frontier = best.where("is_new").drop("is_new")
         if number == _PASSES_BEFORE_SHORTCUTS:
-            arcs = _skip_chains(edges, sources)
+            # No node has been followed along the new arcs yet.
+            arcs, frontier = _skip_chains(edges, sources), best.drop("is_new")
+        else:
+            frontier = best.where("is_new").drop("is_new")
     return best.select("node", "route.*")
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,18 @@ def with_settings(spark: SparkSession, values: Mapping[str, object]) -> SparkSes
     return session
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of the rows, handed over through Arrow so that it needs no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, _arrow_schema(schema)), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution has left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     """A folder with all the feeds. Those not given are empty, and fields not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -78,9 +90,9 @@ def transaction(number: int, **changes: object) -> dict:
     }
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str | Column) -> list[tuple]:
     """The rows as sorted tuples, with times as zoneless UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return in_order(tuple(map(_plain, row.values())) for row in table.to_pylist())
 
 

@@ -7,7 +7,7 @@ import pytest
 from ledgerloom.crosscheck import has_sql, sql_for
 from ledgerloom.jobs import JOBS
 from ledgerloom.operators.skew import TASK_ROWS_SETTING
-from tests.support import assert_matches_sql, with_settings
+from tests.support import assert_matches_sql, plan_of, with_settings
 
 # Makes the small odd feeds take the ways meant for large ones: sliced groups and shuffled joins.
 AS_IF_LARGE = {TASK_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -17,7 +17,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 def compare(session, data_dir, job):
     result = JOBS[job](session, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_matches_sql(result, data_dir, sql_for(job))
 
