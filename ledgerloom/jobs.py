@@ -1,12 +1,14 @@
 """The catalogue of jobs. Each takes ``(spark, data_dir)`` and returns its result."""
 
 from ledgerloom.analytics import balances, customers, fraud, network, payments, portfolio, sketches
-from ledgerloom.maintenance import accounts, age_bands, facts, recent
+from ledgerloom.maintenance import accounts, age_bands, facts, increments, recent
 from ledgerloom.models import anomalies, categories, forecast, habits, risk
 from ledgerloom.plans import batch, bronze, gold, pipeline, silver
 from ledgerloom.quality import (
     audits,
     conservation,
+    deliveries,
+    lifecycle,
     links,
     profiling,
     quarantine,
@@ -54,6 +56,8 @@ _QUALITY = (
     profiling.date_format_violations,
     profiling.domain_variants,
     conservation.conservation_check,
+    deliveries.delivery_file_report,
+    lifecycle.account_date_conflicts,
     links.dimension_link_check,
     audits.surrogate_key_audit,
     audits.batch_stream_reconciliation,
@@ -68,6 +72,7 @@ _MAINTENANCE = (
     facts.merge_fact_transactions,
     facts.fact_month_backfill,
     facts.orphan_replay,
+    increments.incremental_load,
     recent.merge_recent_transactions,
 )
 _STREAMS = (

@@ -21,6 +21,7 @@ def lookup_join(
     which fails whenever a neighbouring step groups by the same key. Joining on the key's hash as
     well gives the join a layout of its own, so the split is always open to it.
 
+    The columns of ``rows`` keep their order, and those gained follow.
     With ``null_safe``, null is a key like any other; without, it matches nothing.
     """
     names = ", ".join(keys)
@@ -30,4 +31,6 @@ def lookup_join(
         other, on = other.withColumns(added).drop(*keys), list(added)
     else:
         other, on = other.withColumns(added), [*added, *keys]
-    return rows.withColumns(added).join(other, on, how).drop(*added)
+    joined = rows.withColumns(added).join(other, on, how)
+    gained = [name for name in joined.columns if name not in (*rows.columns, *added)]
+    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *gained)))

@@ -18,6 +18,12 @@ _LINE_FEEDS = {
 }
 
 
+def line_feed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """A source's delivered lines, unparsed."""
+    feed, *_ = _LINE_FEEDS[source]
+    return read_feed(spark, data_dir, feed)
+
+
 def parse_line_feed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """A source's records from its feed of lines, each with the line's file name and position."""
     feed, parse, layout = _LINE_FEEDS[source]

@@ -67,12 +67,12 @@ class Ledger:
     @cached_property
     def flagged(self) -> DataFrame:
         """The transactions with their ``dq_flag``."""
-        return self.rules.flag(self.transactions, self.accounts)
+        return self.rules.flag(self._screened, self.accounts)
 
     @cached_property
     def linked(self) -> DataFrame:
         """The flagged transactions with their owner, or the ``reason`` why they have none."""
-        linked = star.link(self.transactions, self.accounts, self.customers)
+        linked = star.link(self._screened, self.accounts, self.customers)
         return self.rules.flag(linked, self.accounts)
 
     @cached_property
@@ -87,6 +87,11 @@ class Ledger:
         """The transactions whose account and customer exist, with the ``customer_id``."""
         return lookup_join(self.transactions, self.owners, ["account_id"])
 
+    @cached_property
+    def _screened(self) -> DataFrame:
+        typed = shaping.type_transactions(self.feed("raw_transactions"))
+        return first_copies(self.rules.screen(typed), "transaction_id")
+
 
 @dataclass(frozen=True, kw_only=True)
 class StoredLedger(Ledger):

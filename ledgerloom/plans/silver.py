@@ -27,18 +27,22 @@ def publish_customers(warehouse: Warehouse, raw: DataFrame, as_of: date) -> Data
     return published(warehouse.silver("customers"), rows)
 
 
+def firsts_and_copies(marked: DataFrame, accounts: DataFrame, rules: RuleBook) -> DataFrame:
+    """Rows for a single write: first copies typed and flagged, later ones rejected as they came."""
+    copy = F.struct(*marked.columns, F.lit(DUPLICATE_FLAG).alias("dq_flag"))
+    routed = marked.withColumn(REJECTED, F.when(F.isnotnull("kept_seq_no"), copy))
+    flagged = rules.flag(type_transactions(routed), accounts)
+    return stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS, REJECTED)
+
+
 def publish_transactions(
     warehouse: Warehouse, raw: DataFrame, raw_accounts: DataFrame, rules: RuleBook
 ) -> DataFrame:
     """Replace the silver transactions by the flagged first copies, and quarantine later copies."""
-    copy = F.struct(*raw.columns, "kept_seq_no", F.lit(DUPLICATE_FLAG).alias("dq_flag"))
-    marked = mark_copies(raw, "transaction_id").withColumn(
-        REJECTED, F.when(F.isnotnull("kept_seq_no"), copy)
-    )
-    flagged = rules.flag(type_transactions(marked), raw_accounts.select("account_id").distinct())
+    accounts = raw_accounts.select("account_id").distinct()
     return published(
         warehouse.silver("transactions"),
-        stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS, REJECTED),
+        firsts_and_copies(mark_copies(raw, "transaction_id"), accounts, rules),
         on_rejected=warehouse.quarantine("duplicate_transactions").replace,
     )
 

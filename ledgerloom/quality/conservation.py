@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import IntegrityError
-from ledgerloom.functions.money import total
+from ledgerloom.functions.money import TOTAL_TYPE, total
 from ledgerloom.functions.parsing import parse_money
-from ledgerloom.operators.dedup import repeated_records
+from ledgerloom.operators.dedup import lone_seq_no
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.sources.feeds import BATCH_FEED_IDS
@@ -21,8 +21,8 @@ _MONEY = {"raw_accounts": "current_balance", "raw_transactions": "amount"}
 def account_for_rows(ledger: Ledger) -> DataFrame:
     """The rows and money of each feed's three outcomes, beside those of the whole feed.
 
-    No figure is derived from another: each is measured with the operator that the pipeline uses for
-    it, so a join that multiplies rows or a filter that loses them shows as an imbalance.
+    No figure is derived from another. What is published is measured on the pipeline's own steps,
+    so a join that multiplies rows or a filter that loses them shows as an imbalance.
     """
     verdict = "if(reason IS NULL, 'PUBLISHED', 'REJECTED')"
     entries = [
@@ -34,23 +34,24 @@ def account_for_rows(ledger: Ledger) -> DataFrame:
     for feed, id_column in BATCH_FEED_IDS.items():
         money = parse_money(_MONEY[feed]) if feed in _MONEY else F.lit(0)
         rows = ledger.feed(feed).select("seq_no", id_column, money.alias("money"))
-        entries.append(_entries(every_outcome, feed, "outcome", "NULL", times="0L"))
+        entries.append(_entries(every_outcome, feed, "outcome", "NULL", row_count="0L"))
         entries.append(_entries(rows, feed, "'SOURCE'"))
         if feed != "raw_transactions":
             entries.append(_entries(rows.where(f"{id_column} IS NULL"), feed, "'REJECTED'"))
             rows = rows.where(f"{id_column} IS NOT NULL")
-        repeated = repeated_records(rows, id_column)
-        entries.append(_entries(repeated, feed, "'DUPLICATE'", times="surplus"))
+        surplus = rows.groupBy(id_column, F.expr(lone_seq_no([id_column]))).agg(
+            F.expr("count(*) - 1 AS copies"),
+            F.expr("sum(money) - coalesce(min_by(money, seq_no), 0) AS money"),
+        )
+        entries.append(_entries(surplus, feed, "'DUPLICATE'", row_count="copies"))
 
     of_source = "max(if(outcome = 'SOURCE', {}, NULL)) OVER (PARTITION BY source_table)"
     return (
         reduce(DataFrame.union, entries)
         .groupBy("source_table", "outcome")
         .agg(
-            F.expr("sum(times) AS row_count"),
-            F.when(F.col("source_table").isin(*_MONEY), total("money * times")).alias(
-                "total_amount"
-            ),
+            F.expr("sum(row_count) AS row_count"),
+            F.when(F.col("source_table").isin(*_MONEY), total("money")).alias("total_amount"),
         )
         .selectExpr(
             "*",
@@ -78,11 +79,11 @@ def conservation_check(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _entries(
-    rows: DataFrame, feed: str, outcome: str, money: str = "money", times: str = "1L"
+    rows: DataFrame, feed: str, outcome: str, money: str = "money", row_count: str = "1L"
 ) -> DataFrame:
     return rows.selectExpr(
         f"'{feed}' AS source_table",
         f"{outcome} AS outcome",
-        f"CAST({money} AS DECIMAL(18, 2)) AS money",
-        f"{times} AS times",
+        f"CAST({money} AS {TOTAL_TYPE}) AS money",
+        f"{row_count} AS row_count",
     )

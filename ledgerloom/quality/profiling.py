@@ -1,29 +1,20 @@
 """What the source text really looks like, for those who write rules and those who mend feeds."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from ledgerloom.errors import ConfigError
 from ledgerloom.functions.parsing import parse_date
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.quality.rules import Rule
+from ledgerloom.schemas import text_paths
 from ledgerloom.sources.feeds import BATCH_FEED_IDS, read_feed
 
 
-def text_paths(schema: StructType) -> Iterator[str]:
-    """The dotted names of all text fields, those inside structs included."""
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            yield field.name
-        elif isinstance(field.dataType, StructType):
-            yield from (f"{field.name}.{path}" for path in text_paths(field.dataType))
-
-
 def profile_text(rows: DataFrame) -> DataFrame:
     """Exact counts, the greatest length and the most frequent value of every text field.
 

@@ -74,19 +74,33 @@ class RuleBook:
     rules: tuple[Rule, ...]
     date_fields: tuple[str, ...] = ()
 
-    def strict_flag(self) -> Column:
-        """The flag of the first rule that the source values break."""
-        return first_match((rule.broken(), rule.flag) for rule in self.rules)
-
     def lenient_flag(self) -> Column:
         """The flag of the first lenient rule that the typed and standardised values break."""
         lenient = (rule for rule in self.rules if rule.lenient)
         return first_match((rule.broken(after_typing=True), rule.flag) for rule in lenient)
 
+    def screen(self, transactions: DataFrame) -> DataFrame:
+        """Add ``first_fault``: the place of the first rule broken, of those that need no lookup.
+
+        Done ahead of a shuffle, this one number travels in place of all the source text.
+        """
+        faults = (
+            F.when(rule.broken(), place)
+            for place, rule in enumerate(self.rules)
+            if rule.kind != "reference"
+        )
+        return transactions.withColumn("first_fault", F.coalesce(*faults, F.expr("int(NULL)")))
+
     def flag(self, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-        """Add the strict flag as ``dq_flag``."""
-        resolved = resolve_references(transactions, self.rules, accounts)
-        return resolved.withColumn("dq_flag", self.strict_flag())
+        """Add ``dq_flag``: the flag of the first rule that the source values break."""
+        if "first_fault" not in transactions.columns:
+            transactions = self.screen(transactions)
+        first = F.col("first_fault")
+        for place, rule in enumerate(self.rules):
+            if rule.kind == "reference":
+                first = F.least(first, F.when(rule.broken(), place))
+        flag = F.get(F.lit([rule.flag for rule in self.rules]), first)
+        return resolve_references(transactions, self.rules, accounts).withColumn("dq_flag", flag)
 
 
 def first_match(cases: Iterable[tuple[Column, str]]) -> Column:

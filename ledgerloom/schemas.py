@@ -3,7 +3,7 @@
 Source fields are all text, so that a value is judged in silver exactly as it was sent.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql.types import (
     ArrayType,
@@ -59,6 +59,15 @@ def text_fields(names: Iterable[str]) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]
 
 
+def text_paths(schema: StructType) -> Iterator[str]:
+    """The dotted names of all text fields, those inside structs included."""
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            yield field.name
+        elif isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{path}" for path in text_paths(field.dataType))
+
+
 SEQ_NO = StructField("seq_no", LongType())
 
 _LOCATION = StructType(text_fields(["province", "city", "coordinates"]))

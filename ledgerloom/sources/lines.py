@@ -4,7 +4,7 @@ Both functions take a DataFrame with a ``line_text`` column, keep its other colu
 line by its fields and ``corrupt_record``: the whole line if it is malformed, else null.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ledgerloom.schemas import text_fields
+from ledgerloom.schemas import text_fields, text_paths
 
 CORRUPT_RECORD = "corrupt_record"
 
@@ -78,7 +78,7 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
             StructField("error", StringType()),
         ]
     )
-    names = "|".join(_text_field_names(schema))
+    names = "|".join(path.rpartition(".")[2] for path in text_paths(schema))
     # Few quotes are followed by a number, so that is tested before the name in front of them.
     name_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")'
     bare_number = rf"({name_end}\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])"
@@ -86,31 +86,25 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     wrapped = F.concat(F.lit('{"records":['), quoted, F.lit('],"closed":true}'))
     parsed = F.from_json(wrapped, envelope, {**JSON_DIALECT, "columnNameOfCorruptRecord": "error"})
     sound = "_parsed.closed AND _parsed.error IS NULL AND size(_parsed.records) = 1"
+    has_container = " OR ".join(_is_container(f"_record.{path}") for path in text_paths(schema))
+    # Inside a lambda this rare case gets no generated code, which would be too long for the JIT.
+    restored = f"transform(array(_record), parsed -> {_as_written([], schema)})[0]"
     others = [name for name in lines.columns if name != "line_text"]
     return (
         lines.where(_HAS_CONTENT)
         # As the output of a generator the parse is done once, whatever filters follow.
         .withColumn("_parsed", F.explode(F.array(parsed)))
         .withColumn("_record", F.expr(f"CASE WHEN {sound} THEN get(_parsed.records, 0) END"))
+        .withColumn("_record", F.expr(f"if({has_container}, {restored}, _record)"))
         .selectExpr(
-            *others,
-            *(f"{_as_written([each.name], each.dataType)} AS {each.name}" for each in schema),
-            f"if(_record IS NULL, line_text, NULL) AS {CORRUPT_RECORD}",
+            *others, "_record.*", f"if(_record IS NULL, line_text, NULL) AS {CORRUPT_RECORD}"
         )
     )
 
 
-def _text_field_names(schema: StructType) -> Iterator[str]:
-    for each in schema:
-        if isinstance(each.dataType, StructType):
-            yield from _text_field_names(each.dataType)
-        elif isinstance(each.dataType, StringType):
-            yield each.name
-
-
 def _as_written(path: list[str], data_type: DataType) -> str:
-    """SQL for a parsed field; an object or array in a text field is cut from the line itself."""
-    parsed = ".".join(["_record", *path])
+    """SQL for a field of ``parsed``; an object or array in a text field is cut from the line."""
+    parsed = ".".join(["parsed", *path])
     if isinstance(data_type, StructType):
         members = ", ".join(
             f"'{each.name}', {_as_written([*path, each.name], each.dataType)}" for each in data_type
@@ -119,8 +113,11 @@ def _as_written(path: list[str], data_type: DataType) -> str:
     if not isinstance(data_type, StringType):
         return parsed
     verbatim = f"regexp_extract(line_text, r'{_container_at(path)}', 1)"
-    nested = f"startswith({parsed}, '{{') OR startswith({parsed}, '[')"
-    return f"if({nested}, coalesce(nullif({verbatim}, ''), {parsed}), {parsed})"
+    return f"if({_is_container(parsed)} AND {verbatim} != '', {verbatim}, {parsed})"
+
+
+def _is_container(text: str) -> str:
+    return f"(startswith({text}, '{{') OR startswith({text}, '['))"
 
 
 def _container_at(path: list[str]) -> str:

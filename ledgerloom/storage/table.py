@@ -16,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.errors import IntegrityError
 from ledgerloom.storage.filesystem import FileSystem
@@ -121,6 +121,12 @@ class Table:
         named = [each for each in current.folders if each.partition in labels]
         return self._scan(current.schema, named)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the current version brought."""
+        current = self._published()
+        own = f"data/{current.number:08d}-"
+        return self._scan(current.schema, [f for f in current.folders if f.path.startswith(own)])
+
     def stale_folders(self, versions_kept: int) -> list[str]:
         """The data folders, of old versions and failed writes, that the newest versions don't use.
 
@@ -154,7 +160,7 @@ class Table:
         **measures: str,
     ) -> Metrics:
         """Make ``rows`` the whole table. ``check`` sees them as written, and raises to refuse."""
-        return self._write(rows, [], step, on_rejected, check, **measures)
+        return self._write(rows, None, step, on_rejected, check, **measures)
 
     def append(
         self,
@@ -166,21 +172,23 @@ class Table:
         """Add rows, creating the table if it is missing."""
         return self._write(rows, self.latest().folders, step, on_rejected, **measures)
 
-    def replace_partitions(self, rows: DataFrame, labels: Collection[str]) -> Metrics:
+    def replace_partitions(
+        self, rows: DataFrame, labels: Collection[str], on_rejected: Handler | None = None
+    ) -> Metrics:
         """Drop the named partitions and add ``rows``, leaving all other files as they are."""
         kept = [each for each in self._published().folders if each.partition not in labels]
-        return self._write(rows, kept)
+        return self._write(rows, kept, on_rejected=on_rejected)
 
     def _write(
         self,
         rows: DataFrame,
-        kept: list[Folder],
+        kept: list[Folder] | None,
         step: Step | None = None,
         on_rejected: Handler | None = None,
         check: Handler | None = None,
         **measures: str,
     ) -> Metrics:
-        """Publish the kept folders together with ``rows``."""
+        """Publish the kept folders together with ``rows``. None also forgets the steps taken."""
         if step and self.has_taken(step):
             log.info("%s: already has %s %d", self.path, *step)
             return {}
@@ -192,10 +200,12 @@ class Table:
         else:
             added, metrics = self._write_folders(rows, target, self.partition_by, measures)
         schema = rows.schema.jsonValue()
+        if kept:
+            schema = self._widened(previous.schema, schema)
         if check:
             check(self._scan(schema, added))
-        steps = previous.steps | ({step.writer: step.number} if step else {})
-        self._publish(Version(previous.number + 1, schema, self.keys, kept + added, steps))
+        steps = ({} if kept is None else previous.steps) | dict([step] if step else [])
+        self._publish(Version(previous.number + 1, schema, self.keys, (kept or []) + added, steps))
         log.info("%s: published version %d, %s", self.path, previous.number + 1, metrics)
         return metrics
 
@@ -224,6 +234,15 @@ class Table:
         self._files.remove(f"{self.path}/{target}/part={REJECTED}")
         return [each for each in written if each not in aside], metrics
 
+    def _widened(self, stored: dict, added: dict) -> dict:
+        """The stored columns followed by the new ones. Files that lack a column read it as null."""
+        fields = {each.name: each.dataType for each in StructType.fromJson(stored)}
+        for each in StructType.fromJson(added):
+            held = fields.setdefault(each.name, each.dataType).simpleString()
+            if held != each.dataType.simpleString():
+                raise IntegrityError(f"{self.path} holds {each.name} as {held}; it can't change")
+        return StructType([StructField(*column) for column in fields.items()]).jsonValue()
+
     def _publish(self, version: Version) -> None:
         pending = f"{self.path}/_versions/{uuid4().hex}.pending"
         self._files.write_text(pending, json.dumps(asdict(version)))

@@ -72,6 +72,19 @@ def test_malformed_lines_are_quarantined_with_their_place(spark, data_dir):
     assert rows_of(quarantined, "source", "seq_no", "corrupt_record") == sorted(expected)
 
 
+def test_every_delivered_line_is_accounted_for(spark, data_dir):
+    expected = []
+    for source, records in parsed_plainly(data_dir).items():
+        lines = feed_rows(data_dir, f"{source[:-1]}_lines")
+        for name in {line["file_name"] for line in lines}:
+            positions = {line["seq_no"] for line in lines if line["file_name"] == name}
+            own = [record for record in records if record["seq_no"] in positions]
+            bad = [record["seq_no"] for record in own if record["corrupt_record"]]
+            counts = (len(positions), len(own) - len(bad), len(bad))
+            expected.append((source, name, *counts, min(bad, default=None), counts[0] - len(own)))
+    assert rows_of(JOBS["delivery_file_report"](spark, data_dir)) == sorted(expected)
+
+
 def test_exported_feeds_read_back_exactly(spark, data_dir, tmp_path):
     feeds = [read_feed(spark, data_dir, f"raw_{source}") for source in SOURCES]
     delivery = read_delivery(spark, redeliver(*feeds, str(tmp_path)))

@@ -58,6 +58,8 @@ def test_a_step_is_taken_once(spark, path):
     assert rows_of(read_table(spark, path)) == [("a", 0), ("a", 1)]
     with pytest.raises(IntegrityError, match="lost its progress"):
         Table(spark, path).append(pairs(spark), Step("feed", 0))
+    Table(spark, path).replace(pairs(spark))
+    assert not Table(spark, path).has_taken(Step("feed", 1))
 
 
 def test_one_write_fills_a_table_and_its_quarantine(spark, path):
@@ -71,6 +73,15 @@ def test_one_write_fills_a_table_and_its_quarantine(spark, path):
     assert rows_of(quarantine.read()) == [(1, "odd")]
 
 
+def test_an_append_may_bring_a_column_but_not_retype_one(spark, path):
+    table = Table(spark, path)
+    table.append(pairs(spark, ("a", 1)))
+    table.append(frame(spark, [("new", "b")], "note string, key string"))
+    with pytest.raises(IntegrityError, match="value as int"):
+        table.append(frame(spark, [("c", "3")], "key string, value string"))
+    assert rows_of(table.read()) == [("a", 1, None), ("b", None, "new")]
+
+
 def test_a_missing_table_differs_from_an_unreadable_one(spark, path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, path)
