@@ -35,10 +35,10 @@ def account_rows(accounts: DataFrame, *extra: str) -> DataFrame:
     return renamed.selectExpr(*DIM_ACCOUNT_COLUMNS, *extra)
 
 
-def customer_rows(customers: DataFrame) -> DataFrame:
+def customer_rows(customers: DataFrame, *extra: str) -> DataFrame:
     """Typed customers in the layout of the customer dimension, which has no birth date."""
     keyed = customers.withColumn("customer_sk", surrogate_key("customer_id"))
-    return keyed.selectExpr(*DIM_CUSTOMER_COLUMNS)
+    return keyed.selectExpr(*DIM_CUSTOMER_COLUMNS, *extra)
 
 
 def account_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:

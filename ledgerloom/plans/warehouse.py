@@ -10,12 +10,21 @@ from ledgerloom.config import OutputPaths
 from ledgerloom.storage.scratch import output_folder
 from ledgerloom.storage.table import Table
 
-_FACT_PARTITION = "coalesce(left(string(transaction_date), 7), 'undated')"
+# Facts are partitioned by month. Those without a date in these years share one partition, so that
+# a feed of garbled dates can't scatter the table over thousands.
+_FIRST_YEAR, _LAST_YEAR = 1990, 2069
+_FACT_PARTITION = f"""if(
+    year(transaction_date) BETWEEN {_FIRST_YEAR} AND {_LAST_YEAR},
+    year(transaction_date) * 100 + month(transaction_date),
+    0
+)"""
 
 
 def fact_partition(day: date) -> str:
-    """The label of the fact table's partition that holds a day: its month."""
-    return day.isoformat()[:7]
+    """The label of the fact table's partition that holds a day's month and nothing else."""
+    if not _FIRST_YEAR <= day.year <= _LAST_YEAR:
+        raise ValueError(f"only months from {_FIRST_YEAR} to {_LAST_YEAR} have their own partition")
+    return f"{day:%Y%m}"
 
 
 @dataclass(frozen=True)

@@ -1,32 +1,33 @@
 """Tables that are written to often, such as after every micro-batch."""
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.skew import task_rows
 from ledgerloom.storage.parquet import Metrics
-from ledgerloom.storage.table import Folder, Handler, Step, Table
-
-# Small folders are left alone until this many of them can be rewritten as one.
-FOLDERS_PER_COMPACTION = 8
+from ledgerloom.storage.table import Folder, Handler, Step, Table, Version
 
 
 class LogTable(Table):
     """A table that grows by many small appends, and compacts them as it goes.
 
     A folder is only rewritten once the newer ones have outgrown it. Both the number of folders and
-    the times a row is rewritten therefore stay logarithmic in the size of the table. Earlier
-    versions stay readable until the second compaction after them.
+    the times a row is rewritten therefore stay logarithmic in the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fan_in: int = FOLDERS_PER_COMPACTION):
+    fan_in = 8
+    """Small folders are left alone until this many of them can be rewritten as one."""
+    grace_seconds = 3600.0
+    """How long readers have to finish with a folder that the table no longer uses."""
+
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.fan_in = fan_in
-        self._written_here: set[Folder] = set()
-        self._superseded: set[Folder] = set()
+        self._last_used: dict[Folder, float] = {}
 
     def append(
         self,
@@ -35,24 +36,26 @@ class LogTable(Table):
         on_rejected: Handler | None = None,
         **measures: str,
     ) -> Metrics:
-        before = len(self.latest().folders)
         metrics = super().append(rows, step, on_rejected, **measures)
-        self._written_here.update(self._latest.folders[before:])
-        sizes = [folder.row_bound for folder in self._latest.folders]
+        folders = self._latest.folders
+        sizes = [folder.row_bound for folder in folders]
         for start in range(len(sizes) - self.fan_in + 1):
             if sizes[start] <= sum(sizes[start + 1 :]):
-                self._compact(start)
+                self._write(self._combine(self._latest.schema, folders[start:]), folders[:start])
                 break
         return metrics
 
-    def _compact(self, start: int) -> None:
-        """Unite the folders from ``start`` on. Only those this object wrote are ever removed."""
-        older, united = self._latest.folders[:start], self._latest.folders[start:]
-        self._write(self._combine(self._latest.schema, united), older)
-        for folder in self._superseded:
-            self._files.remove(f"{self.path}/{folder.path}")
-        self._superseded = self._written_here.intersection(united)
-        self._written_here = self._written_here.difference(united) | {self._latest.folders[-1]}
+    def _publish(self, version: Version) -> None:
+        """Publish, and free the folders that this very object wrote and that are long unused."""
+        now, before = time.monotonic(), self._latest.folders
+        super()._publish(version)
+        for folder in (*before, *version.folders):
+            if folder in self._last_used or folder not in before:
+                self._last_used[folder] = now
+        for folder, used_at in list(self._last_used.items()):
+            if now - used_at > self.grace_seconds:
+                self._files.remove(f"{self.path}/{folder.path}")
+                del self._last_used[folder]
 
     def _combine(self, schema: dict, folders: list[Folder]) -> DataFrame:
         return self._scan(schema, folders)
@@ -66,43 +69,54 @@ class KeyedTable(LogTable):
     together. Null is a key like any other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        fan_in: int = FOLDERS_PER_COMPACTION,
-    ):
-        super().__init__(spark, path, fan_in)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
         self.keys = list(keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         chosen = self._published(version)
         return self._combine(chosen.schema, chosen.folders)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in ``wanted``."""
-        current = self._published()
-        keys = wanted.select(*self.keys).distinct()
-        candidates = self._numbered(current.schema, current.folders)
-        found = lookup_join(candidates, keys, self.keys, "left_semi", null_safe=True)
-        return self._newest(found) if len(current.folders) > 1 else found.drop("_write")
-
     def with_stored(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """``rows`` together with what is stored under their keys, in the columns of ``rows``.
+        """``rows`` together with the stored rows of their keys; of all keys, if the table is small.
 
         ``touched`` may give those keys, and a few more, where that is cheaper than computing
         ``rows`` a second time.
         """
         if not self.exists():
             return rows
-        stored = self.rows_for(rows if touched is None else touched)
-        return rows.unionByName(stored.select(*rows.columns))
+        wanted = rows if touched is None else touched
+        stored = self.read() if self._is_small() else self._rows_for(wanted)
+        return rows.unionByName(stored, allowMissingColumns=True).selectExpr(*rows.columns)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> Metrics:
         """Replace the stored rows of every key in ``rows``, creating the table if it is missing."""
         return self.append(rows, step)
 
+    def fold(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        step: Step | None = None,
+        touched: DataFrame | None = None,
+    ) -> Metrics:
+        """Store for each key what ``combine`` makes of its new and its stored rows together.
+
+        A small table is rewritten whole, which costs less than picking out its changed keys.
+        """
+        combined = combine(self.with_stored(rows, touched))
+        return self._write(combined, [], step) if self._is_small() else self.upsert(combined, step)
+
+    def _is_small(self) -> bool:
+        return self._latest.row_bound <= task_rows(self.spark)
+
+    def _rows_for(self, wanted: DataFrame) -> DataFrame:
+        current = self._published()
+        keys = wanted.select(*self.keys).distinct()
+        candidates = self._numbered(current.schema, current.folders)
+        found = lookup_join(candidates, keys, self.keys, "left_semi", null_safe=True)
+        return self._newest(found) if len(current.folders) > 1 else found.drop("_write")
+
     def _combine(self, schema: dict, folders: list[Folder]) -> DataFrame:
         """The oldest folder, which is the large one, is only filtered and never ranked."""
         oldest, *upserts = folders

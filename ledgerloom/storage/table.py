@@ -225,7 +225,7 @@ class Table:
         self, rows: DataFrame, target: str, on_rejected: Handler, measures: dict[str, str]
     ) -> tuple[list[Folder], Metrics]:
         """Write the rejected rows as one more partition, which is handed over and not kept."""
-        own_label = self.partition_by or "'all'"
+        own_label = f"string({self.partition_by})" if self.partition_by else "'all'"
         label = f"if({REJECTED} IS NULL, {own_label}, '{REJECTED}')"
         counts = {"rows": f"count_if({REJECTED} IS NULL)", REJECTED: f"count({REJECTED})"}
         written, metrics = self._write_folders(rows, target, label, counts | measures)

@@ -34,10 +34,9 @@ class LiveAccounts(Sink):
             self.table.upsert(extract_versions(self.accounts))
 
     def apply(self, batch: MicroBatch) -> None:
-        versions = self.table.with_stored(update_versions(batch.records))
         concurrently(
             self.table.spark,
-            lambda: self.table.upsert(newest_versions(versions), batch.step),
+            lambda: self.table.fold(update_versions(batch.records), newest_versions, batch.step),
             lambda: self.rejected.append(unusable_updates(batch.records), batch.step),
         )
 

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConfigError, IntegrityError
+from ledgerloom.operators.skew import TASK_ROWS_SETTING
 from ledgerloom.storage.incremental import KeyedTable, LogTable, read_table
 from ledgerloom.storage.merge import merge_into
 from ledgerloom.storage.parquet import concurrently
 from ledgerloom.storage.scratch import materialize, scratch_scope, shared_root
 from ledgerloom.storage.table import Step, Table
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, with_settings
 
 
 @pytest.fixture
@@ -106,7 +108,9 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, path):
 
 
 def test_upserts_equal_a_dictionary_and_spare_the_large_folder(spark, path):
-    random, table = Random(2), KeyedTable(spark, path, ["key"], fan_in=3)
+    spark = with_settings(spark, {TASK_ROWS_SETTING: 10})
+    random, table = Random(2), KeyedTable(spark, path, ["key"])
+    table.fan_in = 3
     expected = {f"k{number}": [number] for number in range(100)}
     table.upsert(pairs(spark, *((key, values[0]) for key, values in expected.items())))
     large = table.latest().folders[0]
@@ -117,17 +121,29 @@ def test_upserts_equal_a_dictionary_and_spare_the_large_folder(spark, path):
         expected |= changes
     rows = in_order((key, value) for key, values in expected.items() for value in values)
     assert rows_of(read_table(spark, path)) == rows
-    wanted = pairs(spark, (None, 0), ("k1", 0), ("k1", 1))
-    assert rows_of(table.rows_for(wanted)) == [row for row in rows if row[0] in (None, "k1")]
+    stored = table.with_stored(pairs(spark, (None, -1), ("k1", -1), ("k1", -2))).where("value >= 0")
+    assert rows_of(stored) == [row for row in rows if row[0] in (None, "k1")]
     assert table.latest().folders[0] == large
     assert len(table.latest().folders) <= 4
     with pytest.raises(IntegrityError, match="use read_table"):
         Table(spark, path).read()
 
 
+def test_folding_gives_the_same_totals_while_a_table_outgrows_being_rewritten(spark, path):
+    spark = with_settings(spark, {TASK_ROWS_SETTING: 2})
+    table = KeyedTable(spark, path, ["key"])
+    for keys in ("ab", "bc", "cd"):
+        rows = pairs(spark, *((key, 1) for key in keys))
+        table.fold(rows, lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 2), ("d", 1)]
+    assert rows_of(table.read(version=1)) == [("a", 1), ("b", 1)]
+    assert [folder.row_bound for folder in table.latest().folders] == [3, 2]
+
+
 def test_compaction_keeps_all_rows_and_removes_only_its_own_folders(spark, path):
     Table(spark, path).append(pairs(spark, ("earlier run", 0)))
-    table = LogTable(spark, path, fan_in=2)
+    table = LogTable(spark, path)
+    table.fan_in, table.grace_seconds = 2, 0
     for number in range(1, 8):
         table.append(pairs(spark, ("this run", number)), Step("feed", number))
     assert rows_of(table.read(), "value") == list(zip(range(8)))
