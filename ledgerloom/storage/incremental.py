@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.skew import task_rows
 from ledgerloom.storage.parquet import Metrics
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import Folder, Handler, Step, Table, Version
 
 
@@ -85,8 +86,10 @@ class KeyedTable(LogTable):
         """
         if not self.exists():
             return rows
-        wanted = rows if touched is None else touched
-        stored = self.read() if self._is_small() else self._rows_for(wanted)
+        touched = rows if touched is None else touched
+        wanted = None if self._is_small() else touched
+        current = self._published()
+        stored = self._combine(current.schema, current.folders, wanted)
         return rows.unionByName(stored, allowMissingColumns=True).selectExpr(*rows.columns)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> Metrics:
@@ -110,33 +113,28 @@ class KeyedTable(LogTable):
     def _is_small(self) -> bool:
         return self._latest.row_bound <= task_rows(self.spark)
 
-    def _rows_for(self, wanted: DataFrame) -> DataFrame:
-        current = self._published()
-        keys = wanted.select(*self.keys).distinct()
-        candidates = self._numbered(current.schema, current.folders)
-        found = lookup_join(candidates, keys, self.keys, "left_semi", null_safe=True)
-        return self._newest(found) if len(current.folders) > 1 else found.drop("_write")
+    def _combine(
+        self, schema: dict, folders: list[Folder], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's rows from the last folder that has it; only ``wanted`` keys, if given.
 
-    def _combine(self, schema: dict, folders: list[Folder]) -> DataFrame:
-        """The oldest folder, which is the large one, is only filtered and never ranked."""
-        oldest, *upserts = folders
-        stored = self._scan(schema, [oldest])
-        if not upserts:
-            return stored
-        changed = self._scan(schema, upserts).select(*self.keys)
-        untouched = lookup_join(stored, changed, self.keys, "left_anti", null_safe=True)
-        return untouched.unionByName(self._newest(self._numbered(schema, upserts)))
-
-    def _numbered(self, schema: dict, folders: list[Folder]) -> DataFrame:
-        scans = (
+        The oldest folder is the large one. It is only filtered, by what the others hold.
+        """
+        oldest, *upserts = (
             self._scan(schema, [folder]).withColumn("_write", F.lit(position))
             for position, folder in enumerate(folders)
         )
-        return reduce(DataFrame.unionByName, scans)
-
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        newest = F.expr(f"_write = max(_write) OVER (PARTITION BY {', '.join(self.keys)})")
-        return numbered.withColumn("_newest", newest).where("_newest").drop("_write", "_newest")
+        rows = reduce(DataFrame.union, upserts, oldest)
+        if wanted is not None:
+            # Written out, the keys show Spark their size; if it is small, no rows are shuffled.
+            keys = materialize(wanted.select(*self.keys).distinct())
+            rows = lookup_join(rows, keys, self.keys, "left_semi", null_safe=True)
+        if upserts:
+            changed = reduce(DataFrame.union, upserts).groupBy(*self.keys)
+            last_writes = changed.agg(F.expr("max(_write) AS _last"))
+            rows = lookup_join(rows, last_writes, self.keys, "left", null_safe=True)
+            rows = rows.where("_write = coalesce(_last, 0)")
+        return rows.drop("_write", "_last")
 
 
 def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.config import StreamSettings
 from ledgerloom.errors import IntegrityError
@@ -62,7 +63,8 @@ class Replay:
         """Write the records as files that hold consecutive ranges of ``order``, and list them."""
         batches = self._batches()
         count = batches * math.ceil(self.spark.sparkContext.defaultParallelism / batches)
-        self._export(records.repartitionByRange(count, *order))
+        # The counter only parts the identical repeats of one record, should there be very many.
+        self._export(records.repartitionByRange(count, *order, F.monotonically_increasing_id()))
         staged = self.files.glob(f"{self.staging}/part-*")
         return sorted(staged, key=lambda path: int(path.rsplit("/", 1)[1].split("-")[1]))
 
