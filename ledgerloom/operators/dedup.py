@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ranking import top_n
 from ledgerloom.operators.skew import hot_keys
+from ledgerloom.session import parallelism
 
 DUPLICATE_FLAG = "DUPLICATE_DEDUPED"
 
@@ -79,7 +80,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return (
         rows.where(f"{times} > 0")
         .withColumn("_start", F.expr(f"explode(sequence(0L, {times} - 1, {chunk}L))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(parallelism(rows.sparkSession))
         .withColumn("_copy", F.expr(f"explode(sequence(1L, least({times} - _start, {chunk})))"))
         .drop(times, "_start", "_copy")
     )

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A task writes to a few partitions only, so it can keep them all open instead of sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording a Python call site for every column costs more than most small plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +22,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to give a step that adaptive execution can't size.
+
+    A cluster's present cores may be few because it is idle, so its shuffle partitions count too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply settings for a block, and then put the earlier ones back."""

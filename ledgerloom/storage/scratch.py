@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import ConfigError
+from ledgerloom.session import is_local
 from ledgerloom.storage.filesystem import FileSystem
 from ledgerloom.storage.parquet import Metrics, write_measured
 
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ConfigError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 

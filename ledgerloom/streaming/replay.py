@@ -12,6 +12,7 @@ from ledgerloom.config import StreamSettings
 from ledgerloom.errors import IntegrityError
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import scan_groups, sum_before
+from ledgerloom.session import parallelism
 from ledgerloom.sources.export import EXPORT_FORMAT, export_json_lines
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.storage.filesystem import FileSystem
@@ -62,7 +63,7 @@ class Replay:
     def stage(self, records: DataFrame, order: Sequence[str] = ("seq_no",)) -> list[str]:
         """Write the records as files that hold consecutive ranges of ``order``, and list them."""
         batches = self._batches()
-        count = batches * math.ceil(self.spark.sparkContext.defaultParallelism / batches)
+        count = batches * math.ceil(parallelism(self.spark) / batches)
         # The counter only parts the identical repeats of one record, should there be very many.
         self._export(records.repartitionByRange(count, *order, F.monotonically_increasing_id()))
         staged = self.files.glob(f"{self.staging}/part-*")
@@ -100,7 +101,7 @@ class Replay:
             stream_input_path=self.inbox,
             stream_gold_path=self.tables,
             max_files_per_batch=math.ceil(len(staged) / self._batches()) or None,
-            state_partitions=min(wanted, self.spark.sparkContext.defaultParallelism),
+            state_partitions=min(wanted, parallelism(self.spark)),
             strict_json=EXPORT_FORMAT.strict_json,
         )
 

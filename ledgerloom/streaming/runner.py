@@ -23,7 +23,7 @@ from ledgerloom.config import StreamSettings
 from ledgerloom.operators import dedup
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.shaping import type_transactions
-from ledgerloom.session import session_settings
+from ledgerloom.session import parallelism, session_settings
 from ledgerloom.sources.files import FILE_SPLIT, json_records, number_records
 from ledgerloom.sources.lines import CORRUPT_RECORD
 from ledgerloom.storage.filesystem import FileSystem
@@ -189,8 +189,7 @@ def _stream_options(spark: SparkSession, settings: StreamSettings) -> dict[str,
     if FileSystem(spark, folder).qualified(folder).startswith("file:"):
         defaults = defaults | _LOCAL_DISK_DEFAULTS
     options = {key: spark.conf.get(key, value) for key, value in defaults.items()}
-    if settings.state_partitions:
-        options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    options["spark.sql.shuffle.partitions"] = str(settings.state_partitions or parallelism(spark))
     return options
 
 
