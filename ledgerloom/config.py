@@ -61,6 +61,8 @@ class StreamSettings:
     def __post_init__(self) -> None:
         if self.stop_when not in STOP_CONDITIONS:
             raise ConfigError(f"stop_when must be one of {STOP_CONDITIONS}, not {self.stop_when!r}")
+        if not self.tables:
+            raise ConfigError("a stream needs at least one table")
 
 
 @dataclass(frozen=True)

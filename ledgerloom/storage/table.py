@@ -70,7 +70,7 @@ class Table:
     Every write returns its number of ``rows`` and the SQL aggregates given as further keywords. It
     may also be given:
 
-    - ``step``: the write is skipped, and returns nothing, if the table has already taken this step.
+    - ``step``: it is recorded. Adding a step that the table already has does nothing.
     - ``on_rejected``: the rows carry the column ``rejected``, and where it is not null its fields
       go to this function instead of the table. One pass thus fills a table and its quarantine.
     """
@@ -189,7 +189,7 @@ class Table:
         **measures: str,
     ) -> Metrics:
         """Publish the kept folders together with ``rows``. None also forgets the steps taken."""
-        if step and self.has_taken(step):
+        if step and kept is not None and self.has_taken(step):
             log.info("%s: already has %s %d", self.path, *step)
             return {}
         previous = self.latest()
