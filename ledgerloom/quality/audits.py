@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.money import total
-from ledgerloom.operators.ordered import scan_groups, sum_before, sum_of_group
 from ledgerloom.plans.ledger import open_ledger
 from ledgerloom.plans.shaping import type_transactions
 from ledgerloom.plans.warehouse import Warehouse
@@ -15,6 +14,9 @@ from ledgerloom.quality.rules import CLEAN
 from ledgerloom.sources.feeds import BATCH_FEED_IDS, read_feed
 from ledgerloom.storage.scratch import materialize
 
+# Keys are bucketed by this many leading bits. With the rule file's flags, that bounds a broadcast.
+_BUCKET_BITS = 16
+
 
 def audit_keys(keyed: DataFrame) -> DataFrame:
     """One row on the collisions, range and checksum of the ``key`` of each distinct ``id``."""
@@ -66,25 +68,34 @@ def pair_feeds(batch: DataFrame, stream: DataFrame) -> DataFrame:
 def stratified_sample(flagged: DataFrame, one_in: int) -> DataFrame:
     """From each flag, the one in ``one_in`` transactions with the lowest surrogate keys.
 
-    The key is a hash, so the choice is as good as random, yet the same on every run.
+    The key is a hash, so the choice is as good as random, yet the same on every run. It also
+    spreads evenly over buckets, whose sizes tell which few are needed; only those are sorted.
     """
-    candidates = flagged.where("transaction_id IS NOT NULL").select(
-        "transaction_id",
-        surrogate_key("transaction_id").alias("transaction_sk"),
-        F.expr(f"coalesce(dq_flag, '{CLEAN}') AS dq_flag"),
-        "account_id",
-        "amount",
+    shown = ("transaction_id", "transaction_sk", "dq_flag", "account_id", "amount")
+    keyed = flagged.where("transaction_id IS NOT NULL").withColumn(
+        "transaction_sk", surrogate_key("transaction_id")
     )
-    ranked = scan_groups(
-        candidates,
-        ["dq_flag"],
-        ["transaction_sk", "transaction_id"],
-        rows_before=sum_before("1"),
-        stratum_rows=sum_of_group("1"),
+    candidates = materialize(keyed.select(*shown).fillna(CLEAN, "dq_flag")).withColumn(
+        "bucket", F.shiftright("transaction_sk", 63 - _BUCKET_BITS)
     )
     drawn = f"((stratum_rows + {one_in - 1}) DIV {one_in})"
-    return ranked.where(f"rows_before < {drawn}").selectExpr(
-        *candidates.columns, "stratum_rows", f"stratum_rows / {drawn} AS sample_weight"
+    needed = (
+        candidates.groupBy("dq_flag", "bucket")
+        .count()
+        .selectExpr(
+            "dq_flag",
+            "bucket",
+            "sum(count) OVER (PARTITION BY dq_flag ORDER BY bucket) - count AS rows_before",
+            "sum(count) OVER (PARTITION BY dq_flag) AS stratum_rows",
+        )
+        .where(f"rows_before < {drawn}")
+    )
+    in_bucket = "PARTITION BY bucket, dq_flag ORDER BY transaction_sk, transaction_id"
+    return (
+        candidates.join(F.broadcast(needed), ["dq_flag", "bucket"])
+        .withColumn("place", F.expr(f"rows_before + row_number() OVER ({in_bucket})"))
+        .where(f"place <= {drawn}")
+        .selectExpr(*shown, "stratum_rows", f"stratum_rows / {drawn} AS sample_weight")
     )
 
 

@@ -20,8 +20,9 @@ class Merge(NamedTuple):
 
     def with_actions(self) -> DataFrame:
         """The merged table, with ``merge_action`` INSERTED, UPDATED or KEPT on each row."""
-        found = self.matched.withColumn("merge_action", F.lit("UPDATED"))
-        actions = self.offered.join(found, self.key, "left").fillna("INSERTED", "merge_action")
+        offered = self.offered.withColumn("action", F.lit("INSERTED"))
+        both = offered.unionByName(self.matched.withColumn("action", F.lit("UPDATED")))
+        actions = both.groupBy(self.key).agg(F.expr("max(action) AS merge_action"))
         labelled = lookup_join(self.merged, actions, [self.key], "left")
         return labelled.fillna("KEPT", "merge_action").select(*self.merged.columns, "merge_action")
 

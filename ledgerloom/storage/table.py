@@ -78,7 +78,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = partition_by
+        self.partition_by = f"string({partition_by})" if partition_by else None
         self.keys: list[str] = []
         self._files = FileSystem(spark, path)
         self._latest = Version()
@@ -225,7 +225,7 @@ class Table:
         self, rows: DataFrame, target: str, on_rejected: Handler, measures: dict[str, str]
     ) -> tuple[list[Folder], Metrics]:
         """Write the rejected rows as one more partition, which is handed over and not kept."""
-        own_label = f"string({self.partition_by})" if self.partition_by else "'all'"
+        own_label = self.partition_by or "'all'"
         label = f"if({REJECTED} IS NULL, {own_label}, '{REJECTED}')"
         counts = {"rows": f"count_if({REJECTED} IS NULL)", REJECTED: f"count({REJECTED})"}
         written, metrics = self._write_folders(rows, target, label, counts | measures)

@@ -93,7 +93,7 @@ def test_a_missing_table_differs_from_an_unreadable_one(spark, path):
 
 
 def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, path):
-    table = Table(spark, path, partition_by="string(value)")
+    table = Table(spark, path, partition_by="value")
     table.replace(pairs(spark, ("a", 1), (None, 1), ("b", 2), ("c", 3)))
     untouched = set(table.read_partitions(["2", "3"]).inputFiles())
     merge = merge_into(table, pairs(spark, ("a", 2), ("d", 4)), "key")
