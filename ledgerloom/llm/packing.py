@@ -1,6 +1,6 @@
 """Packing pieces of documents into as few training sequences as can be found.
 
-The pieces are dealt at random into shards of a few thousand, each a fair sample of the lengths.
+The pieces are dealt in order of length into shards of a few thousand, so all get the same mix.
 Every shard is bred on several islands, which are separate Spark groups. Between epochs a shuffle
 carries each island's best packing to the next island of its shard. The sequences that the winning
 packings leave loose are then dealt out anew, so that the odd ends of different shards meet.
@@ -23,6 +23,7 @@ from ledgerloom.llm.corpus import lookup_table, store_measured
 from ledgerloom.llm.genetic import Island
 from ledgerloom.llm.tokens import ID_TYPE
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.ordered import scan_groups, sum_before
 
 _PACKINGS = "shard long, island int, items binary, sizes binary, packing binary"
 _PLACES = "item long, length long, sequence_id long, offset long, fill long"
@@ -98,8 +99,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _breed(places: DataFrame, count: int, capacity: int, breeding: Breeding) -> DataFrame:
     """Better places for the pieces. Sequences are dealt whole, so no shard can come out worse."""
     shards = max(math.ceil(count / breeding.shard_pieces), 1)
-    packings = places.selectExpr(
-        f"pmod(xxhash64(sequence_id, fill), {shards}) AS shard",
+    ended = sum_before("int(offset + length = fill)")
+    ranked = scan_groups(places, [], ["fill", "sequence_id", "offset"], count, rank=ended)
+    # Dealing to and fro, no shard always gets the longer ones.
+    packings = ranked.selectExpr(
+        f"least(pmod(rank, {2 * shards}), pmod(-1 - rank, {2 * shards})) AS shard",
         f"explode(sequence(0, {breeding.islands - 1})) AS island",
         "item",
         "length",
