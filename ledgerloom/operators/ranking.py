@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark's default for the largest rank limit that it applies ahead of the shuffle.
-MAX_TOP_N = 1000
+from ledgerloom.session import parallelism
 
 
 def top_n(
@@ -15,12 +14,20 @@ def top_n(
     """Each group's first ``n`` rows in the SQL ``order``, numbered in column ``rank`` if given.
 
     Spark plans this form as a partial ``WindowGroupLimit``: every map task cuts each group to ``n``
-    rows before the shuffle, so a hot group arrives already reduced. The leading hash lets the sorts
-    decide on one number instead of on ids that all begin alike.
+    rows before the shuffle, so a hot group arrives already reduced. For an ``n`` too large for that,
+    the groups are first cut in salted parts. The leading hash lets the sorts decide on one number
+    instead of on ids that all begin alike.
     """
-    if not 1 <= n <= MAX_TOP_N:
-        raise ValueError(f"n must be from 1 to {MAX_TOP_N}; number deeper groups with scan_groups")
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    spark = rows.sparkSession
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {parallelism(spark)})"))
+        rows = _first_rows(salted, [*keys, "_salt"], order, n, "_rank").drop("_salt")
+    return _first_rows(rows, keys, order, n, rank or "_rank")
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
     group = ", ".join(keys)
-    column = rank or "_rank"
     number = f"row_number() OVER (PARTITION BY xxhash64({group}), {group} ORDER BY {order})"
-    return rows.withColumn(column, F.expr(number)).where(f"{column} <= {n}").drop("_rank")
+    return rows.withColumn(rank, F.expr(number)).where(f"{rank} <= {n}").drop("_rank")

@@ -1,20 +1,21 @@
 """Trying out sets of rules that are kept in a table, before one of them goes into production."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import ConfigError
 from ledgerloom.functions.money import total
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.quality.rules import CLEAN, Rule, allowed_values, first_match, resolve_references
+from ledgerloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Rules become expressions in one plan, so a table beyond this size is refused.
-MAX_RULES = 5000
+# Rules become expressions, and one plan takes only so many.
+RULES_PER_PASS = 500
 
 
 class StoredRule(NamedTuple):
@@ -27,11 +28,8 @@ class StoredRule(NamedTuple):
 
 def usable_rules(table: DataFrame) -> list[StoredRule]:
     """The rules that can be applied, by ``rule_id``. The others are logged with their problem."""
-    rows = table.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ConfigError(f"the rule table has more than {MAX_RULES} rules")
     usable = []
-    for row in rows:
+    for row in sorted(table.toLocalIterator(), key=lambda row: row.rule_id):
         rule = Rule(row.rule_kind, row.field_name, row.dq_flag, allowed_values(row.allowed))
         if problem := rule.problem():
             log.warning("rule %d of set %s is unusable: %s", row.rule_id, row.rule_set, problem)
@@ -43,12 +41,16 @@ def usable_rules(table: DataFrame) -> list[StoredRule]:
 def count_hits(table: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """For every rule, the transactions that break it, and those for which it is its set's first.
 
-    One pass reduces the transactions to the few combinations of rules that are broken together.
+    The transactions are reduced to the few combinations of rules that are broken together.
     """
     rules = usable_rules(table)
-    resolved = resolve_references(transactions, [each.rule for each in rules], accounts)
-    marks = [F.when(each.rule.broken(), each.rule_id) for each in rules]
-    combinations = resolved.groupBy(F.array(*marks).cast("array<bigint>").alias("broken")).count()
+
+    def mark(rows: DataFrame, some: list[StoredRule]) -> DataFrame:
+        marks = F.array(*(F.when(each.rule.broken(), each.rule_id) for each in some))
+        return rows.withColumn("broken", F.concat("broken", F.array_compact(marks)))
+
+    unmarked = transactions.withColumn("broken", F.array().cast("array<bigint>"))
+    combinations = _in_passes(unmarked, accounts, rules, mark).groupBy("broken").count()
     names = table.select("rule_id", "rule_set")
     hits = (
         combinations.withColumn("rule_id", F.explode("broken"))
@@ -75,13 +77,18 @@ def compare_rule_sets(
 ) -> DataFrame:
     """The transactions and money for each pair of flags that the two rule sets give."""
     rules = [each for each in usable_rules(table) if each.rule_set in (current, proposed)]
-    flags = []
-    for column, rule_set in {"current_flag": current, "proposed_flag": proposed}.items():
-        members = (each.rule for each in rules if each.rule_set == rule_set)
-        flag = first_match((rule.broken(), rule.flag) for rule in members)
-        flags.append(F.coalesce(flag, F.lit(CLEAN)).alias(column))
-    resolved = resolve_references(transactions, [each.rule for each in rules], accounts)
-    return resolved.groupBy(*flags).agg(
+    columns = {"current_flag": current, "proposed_flag": proposed}
+
+    def flag(rows: DataFrame, some: list[StoredRule]) -> DataFrame:
+        for column, rule_set in columns.items():
+            members = (each.rule for each in some if each.rule_set == rule_set)
+            first = first_match((rule.broken(), rule.flag) for rule in members)
+            rows = rows.withColumn(column, F.coalesce(column, first))
+        return rows
+
+    unflagged = transactions.withColumns(dict.fromkeys(columns, F.expr("string(NULL)")))
+    flagged = _in_passes(unflagged, accounts, rules, flag).fillna(CLEAN, list(columns))
+    return flagged.groupBy(*columns).agg(
         F.expr("count(*) AS transaction_count"), total("amount").alias("total_amount")
     )
 
@@ -99,3 +106,15 @@ def dq_rule_change_impact(
     ledger = Ledger(spark, data_dir)
     table = ledger.feed("dq_rules")
     return compare_rule_sets(table, ledger.transactions, ledger.accounts, current, proposed)
+
+
+def _in_passes(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    rules: list[StoredRule],
+    apply: Callable[[DataFrame, list[StoredRule]], DataFrame],
+) -> DataFrame:
+    rows = resolve_references(transactions, [each.rule for each in rules], accounts)
+    for start in range(0, len(rules), RULES_PER_PASS):
+        rows = apply(materialize(rows) if start else rows, rules[start : start + RULES_PER_PASS])
+    return rows

@@ -5,16 +5,18 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerloom.crosscheck import sql_for
 from ledgerloom.errors import ConfigError, IntegrityError
 from ledgerloom.plans import star
 from ledgerloom.plans.gold import dim_accounts
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.quality import rule_table
 from ledgerloom.quality.audits import audit_keys
 from ledgerloom.quality.conservation import require_balanced
 from ledgerloom.quality.report import dq_report
 from ledgerloom.quality.rules import load_rules
-from tests.support import frame, rows_of, transaction, write_feeds
+from tests.support import assert_matches_sql, frame, rows_of, transaction, write_feeds
 
 SECTIONED_RULES = """
 referential_integrity:
@@ -76,6 +78,12 @@ def test_a_faulty_rule_file_is_refused(tmp_path, text, complaint):
         load_rules(str(tmp_path / "rules.yaml"))
 
 
+def test_a_rule_table_too_long_for_one_plan_is_applied_in_passes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(rule_table, "RULES_PER_PASS", 3)
+    for job in (rule_table.dq_rule_hits, rule_table.dq_rule_change_impact):
+        assert_matches_sql(job(spark, odd_dir), odd_dir, sql_for(job.__name__))
+
+
 def test_a_missing_rule_file_is_named(tmp_path):
     with pytest.raises(FileNotFoundError, match="rule file not found"):
         load_rules(str(tmp_path / "rules.yaml"))
