@@ -8,15 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from ledgerloom.config import load_config
+from ledgerloom.config import CONFIG_VARIABLE, load_config
 from ledgerloom.errors import ConfigError, IntegrityError
 from ledgerloom.jobs import JOBS
 from ledgerloom.plans.ledger import WAREHOUSE_SETTING
 from ledgerloom.plans.pipeline import MODES, run_pipeline
 from ledgerloom.plans.warehouse import published
 from ledgerloom.session import build_session, session_settings
-from ledgerloom.storage.incremental import read_table
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.table import Table, read_table
 
 _READERS: dict[Any, Callable[[str], Any]] = {date: date.fromisoformat, int: int, float: float}
 
@@ -51,7 +50,7 @@ def job_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
 def _run(arguments: argparse.Namespace) -> int:
     config = load_config(arguments.config)
     spark = build_session(config.spark.master, config.spark.app_name, config.spark.conf)
-    report = run_pipeline(spark, config, arguments.mode)
+    report = run_pipeline(spark, config, arguments.mode, delivery_no=arguments.number)
     for stage in report.stages:
         print(f"{stage.name:<8}{stage.status:<11}{stage.seconds:8.1f} s  {stage.detail}".rstrip())
     print(f"{'run':<8}{'succeeded' if report.succeeded else 'failed':<11}{report.seconds:8.1f} s")
@@ -82,6 +81,12 @@ def _show(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(arguments: argparse.Namespace) -> int:
+    table = Table(build_session(), arguments.table)
+    table.rewrite(table.read())
+    return 0
+
+
 def _list_stale(arguments: argparse.Namespace) -> int:
     for folder in Table(build_session(), arguments.table).stale_folders(arguments.keep):
         print(folder)
@@ -98,8 +103,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, "run the batch layers, the stream, or both")
-    run.add_argument("--config", required=True, help="the pipeline's YAML file")
+    run.add_argument("--config", help=f"the pipeline's YAML file; by default ${CONFIG_VARIABLE}")
     run.add_argument("--mode", choices=MODES, default="both")
+    run.add_argument("--number", type=int, help="in the mode delivery, the delivery's number")
 
     add("jobs", _list_jobs, "list the jobs and what each is for")
 
@@ -116,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--version", type=int)
     show.add_argument("--rows", type=int, default=20)
 
+    compact = add("compact", _compact, "rewrite the many small files of a stopped stream's table")
+    compact.add_argument("table")
+
     stale = add("stale", _list_stale, "list the folders that a table's newest versions don't use")
     stale.add_argument("table")
     stale.add_argument("--keep", type=int, default=2, help="how many versions to keep readable")

@@ -1,5 +1,6 @@
 """The pipeline's configuration file. ``examples/pipeline.yaml`` shows every setting."""
 
+import os
 import posixpath
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -14,6 +15,10 @@ from ledgerloom.storage.filesystem import read_document
 
 STOP_CONDITIONS = ("caught_up", "quiet", "never")
 
+# Where the configuration is looked for when no path is given.
+CONFIG_VARIABLE = "LEDGERLOOM_CONFIG"
+DEFAULT_PLACES = ("ledgerloom.yaml", "/etc/ledgerloom/pipeline.yaml")
+
 
 @dataclass(frozen=True)
 class InputPaths:
@@ -27,7 +32,7 @@ class InputPaths:
 
 @dataclass(frozen=True)
 class OutputPaths:
-    """The folders of the batch tables, and the file of the quality report."""
+    """The folders of the batch tables, the file of the quality report, and gold's catalog name."""
 
     bronze_path: str
     silver_path: str
@@ -35,6 +40,7 @@ class OutputPaths:
     quarantine_path: str
     reports_path: str
     dq_report_path: str
+    catalog_database: str | None = None
 
     @classmethod
     def under(cls, folder: str) -> "OutputPaths":
@@ -54,8 +60,6 @@ class StreamSettings:
     stop_when: str = "caught_up"
     max_files_per_batch: int | None = None
     state_partitions: int | None = None
-    remember_days: float | None = None
-    strict_json: bool = True
     tables: tuple[str, ...] = ("current_balances", "recent_transactions")
 
     def __post_init__(self) -> None:
@@ -92,8 +96,18 @@ class PipelineConfig:
         return yaml.safe_dump(document, sort_keys=False)
 
 
-def load_config(path: str) -> PipelineConfig:
-    """Read a configuration file, naming any setting that is missing or unknown."""
+def load_config(
+    path: str | None = None, environment: Mapping[str, str] = os.environ
+) -> PipelineConfig:
+    """Read a configuration file, naming any setting that is missing or unknown.
+
+    Without a path, it is the file that the environment names, or the first in a default place.
+    """
+    found = filter(os.path.isfile, DEFAULT_PLACES)
+    path = path or environment.get(CONFIG_VARIABLE) or next(found, None)
+    if not path:
+        places = " or ".join(DEFAULT_PLACES)
+        raise ConfigError(f"no configuration: name a file, set {CONFIG_VARIABLE}, or write {places}")
     text = read_document(path, "configuration file")
     try:
         return _parse(yaml.safe_load(text))

@@ -1,7 +1,7 @@
 """The catalogue of jobs. Each takes ``(spark, data_dir)`` and returns its result."""
 
 from ledgerloom.analytics import balances, customers, fraud, network, payments, portfolio, sketches
-from ledgerloom.maintenance import accounts, age_bands, facts, increments, recent
+from ledgerloom.maintenance import accounts, age_bands, cycle, facts, increments, recent
 from ledgerloom.models import anomalies, categories, forecast, habits, risk
 from ledgerloom.plans import batch, bronze, gold, pipeline, silver
 from ledgerloom.quality import (
@@ -12,6 +12,7 @@ from ledgerloom.quality import (
     links,
     profiling,
     quarantine,
+    reconciliation,
     report,
     rule_table,
 )
@@ -22,8 +23,8 @@ from ledgerloom.streaming import (
     freshness,
     intake,
     overdrafts,
-    recovery,
     reversals,
+    rollover,
     spending,
 )
 from ledgerloom.streaming import balances as live_balances
@@ -61,6 +62,7 @@ _QUALITY = (
     links.dimension_link_check,
     audits.surrogate_key_audit,
     audits.batch_stream_reconciliation,
+    reconciliation.daily_balance_reconciliation,
     audits.audit_sample,
 )
 _MAINTENANCE = (
@@ -74,6 +76,8 @@ _MAINTENANCE = (
     facts.orphan_replay,
     increments.incremental_load,
     recent.merge_recent_transactions,
+    cycle.gold_catalog_publish,
+    cycle.warehouse_maintenance_cycle,
 )
 _STREAMS = (
     live_balances.stream_current_balances,
@@ -93,7 +97,7 @@ _STREAMS = (
     spending.stream_segment_top_spend,
     freshness.stream_live_freshness,
     freshness.freshness_sla,
-    recovery.stream_restart,
+    rollover.stream_extract_rollover,
 )
 _ANALYTICS = (
     balances.running_balances,

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.compare import differing_fields
 from ledgerloom.operators.asof import asof_join
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import last_before, next_value, scan_groups, sum_before
 from ledgerloom.operators.ranking import top_n
 from ledgerloom.plans import star
 from ledgerloom.plans.ledger import Ledger
-from ledgerloom.plans.shaping import type_accounts
+from ledgerloom.plans.shaping import type_accounts, with_defaults
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.schemas import DIM_ACCOUNT_COLUMNS
 from ledgerloom.storage.merge import Merge, merge_into
@@ -46,21 +47,43 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return top_n(versions, ["account_id"], "changed_at DESC NULLS LAST, seq_no DESC", 1)
 
 
+def with_versions(dimension: DataFrame) -> DataFrame:
+    """The stored dimension with what it notes of each row's origin; null for the first extract.
+
+    An update leaves its ``changed_at`` and ``seq_no``, a daily extract its ``delivery_no`` and, as
+    ``changed_at``, the time at which it was cut.
+    """
+    return with_defaults(dimension, changed_at="timestamp", seq_no="long", delivery_no="long")
+
+
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> Merge:
-    """Merge each account's newest update into ``dim_accounts``, and quarantine unusable ones."""
-    changes = newest_versions(update_versions(updates)).drop("changed_at", "seq_no")
+    """Merge each account's newest update into ``dim_accounts``, unless the stored row is newer.
+
+    Unusable updates are added to their quarantine, each once however often it is offered.
+    """
+    table, quarantine = warehouse.gold("dim_accounts"), warehouse.quarantine("rejected_updates")
+    stored = with_versions(table.read()).selectExpr("account_id", "struct(changed_at, seq_no) held")
+    changes = (
+        lookup_join(newest_versions(update_versions(updates)), stored, ["account_id"], "left")
+        .where("held IS NULL OR struct(changed_at, seq_no) >= held")
+        .drop("held")
+    )
+    unusable = unusable_updates(updates)
+    if quarantine.exists():
+        unusable = unusable.exceptAll(quarantine.read())
     merge, _ = concurrently(
         warehouse.spark,
-        lambda: merge_into(warehouse.gold("dim_accounts"), changes, "account_id"),
-        lambda: warehouse.quarantine("rejected_updates").replace(unusable_updates(updates)),
+        lambda: merge_into(table, changes, "account_id"),
+        lambda: quarantine.append(unusable),
     )
+    warehouse.publish_names()
     return merge
 
 
 def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The accounts that one version of the dimension adds to another, or changes."""
-    before = old.selectExpr("account_id", "struct(*) AS old")
-    after = new.selectExpr("account_id", "struct(*) AS new")
+    before = old.select("account_id", F.struct(*DIM_ACCOUNT_COLUMNS).alias("old"))
+    after = new.select("account_id", F.struct(*DIM_ACCOUNT_COLUMNS).alias("new"))
     return (
         after.join(before, "account_id", "left")
         .where("NOT old <=> new")
@@ -133,7 +156,8 @@ def upsert_dim_accounts(
     """Merge new and changed accounts into the stored dimension, showing what befell each row."""
     warehouse, ledger = Warehouse.under(spark, out_dir), Ledger(spark, data_dir)
     account_dimension(warehouse, ledger)
-    return apply_updates(warehouse, ledger.feed("account_updates")).with_actions()
+    merge = apply_updates(warehouse, ledger.feed("account_updates"))
+    return merge.with_actions().select(*DIM_ACCOUNT_COLUMNS, "merge_action")
 
 
 def dim_accounts_version_diff(

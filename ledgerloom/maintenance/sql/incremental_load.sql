@@ -1,8 +1 @@
-SELECT as_key(transaction_id) AS transaction_sk, transaction_id, account_sk, customer_sk,
-    transaction_date, transaction_timestamp, transaction_type, merchant_category,
-    NULL::VARCHAR AS merchant_subcategory, amount, currency, channel, t.province, dq_flag
-FROM flagged_copies t
-JOIN dim_accounts USING (account_id)
-JOIN dim_customers USING (customer_id)
-WHERE NOT live
-    OR NOT EXISTS (SELECT 1 FROM raw_transactions r WHERE r.transaction_id = t.transaction_id)
+SELECT * EXCLUDE (load_no) FROM loaded_facts

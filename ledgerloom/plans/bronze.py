@@ -1,15 +1,21 @@
 """Bronze: every delivered record as text, malformed ones included, with the time of its load."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
-from ledgerloom.plans.shaping import stamped
+from ledgerloom.plans.shaping import present, stamped, with_defaults
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.sources.lines import CORRUPT_RECORD, parse_csv, parse_json
 
 SOURCES = ("accounts", "customers", "transactions")
 
+# The step under which a table records the last daily delivery that it has taken.
+DELIVERY = "delivery"
+
 # For each source: its feed of unparsed lines, their parser, and the layout to read them under.
 _LINE_FEEDS = {
     "accounts": ("account_lines", parse_csv, schemas.ACCOUNT_FIELDS),
@@ -32,7 +38,34 @@ def parse_line_feed(spark: SparkSession, data_dir: str, source: str) -> DataFram
 
 def land(warehouse: Warehouse, source: str, records: DataFrame) -> DataFrame:
     """Replace a source's bronze table, logging how many rows were loaded and were corrupt."""
-    return published(warehouse.bronze(source), stamped(records), corrupt=f"count({CORRUPT_RECORD})")
+    corrupt = f"count({CORRUPT_RECORD})"
+    return published(warehouse.bronze(source), as_landed(records), corrupt=corrupt)
+
+
+def as_landed(records: DataFrame) -> DataFrame:
+    """The records with the time of their load. Those of an archived feed are all sound."""
+    if CORRUPT_RECORD not in records.columns:
+        records = with_defaults(records, file_name="string", **{CORRUPT_RECORD: "string"})
+    return stamped(records)
+
+
+def sound_records(landed: DataFrame) -> DataFrame:
+    """The records that could be read."""
+    return landed.where(f"{CORRUPT_RECORD} IS NULL").drop(CORRUPT_RECORD)
+
+
+def malformed_records(delivery: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines that could not be read, and where each was found."""
+    per_source = (
+        records.where(f"{CORRUPT_RECORD} IS NOT NULL").selectExpr(
+            f"'{source}' AS source",
+            "file_name",
+            f"coalesce({', '.join(present(records, 'sent_seq_no', 'seq_no'))}) AS seq_no",
+            CORRUPT_RECORD,
+        )
+        for source, records in delivery.items()
+    )
+    return reduce(DataFrame.unionByName, per_source)
 
 
 def bronze_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -101,11 +101,11 @@ class StoredLedger(Ledger):
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return self.warehouse.gold("dim_accounts").read()
+        return self.warehouse.dimensions()[0]
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self.warehouse.gold("dim_customers").read()
+        return self.warehouse.dimensions()[1]
 
     @cached_property
     def transactions(self) -> DataFrame:

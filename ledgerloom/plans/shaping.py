@@ -19,6 +19,17 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingestion_timestamp", F.current_timestamp())
 
 
+def with_defaults(rows: DataFrame, **types: str) -> DataFrame:
+    """Add, as nulls of these types, the columns that a table only gains with a later load."""
+    missing = (name for name in types if name not in rows.columns)
+    return rows.selectExpr("*", *(f"CAST(NULL AS {types[name]}) AS {name}" for name in missing))
+
+
+def present(rows: DataFrame, *names: str) -> list[str]:
+    """Those of such columns that the rows have."""
+    return [name for name in names if name in rows.columns]
+
+
 def type_accounts(raw: DataFrame) -> DataFrame:
     """Turn money and dates into typed values; an invalid one becomes null."""
     money = {name: parse_money(name) for name in ("credit_limit", "current_balance")}

@@ -1,6 +1,7 @@
 """Silver: typed accounts and customers, and each transaction once with its quality flag."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,42 +9,70 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.operators.dedup import DUPLICATE_FLAG, mark_copies
 from ledgerloom.plans.ledger import EXTRACT_DATE
-from ledgerloom.plans.shaping import stamped, type_accounts, type_customers, type_transactions
+from ledgerloom.plans.shaping import (
+    present,
+    stamped,
+    type_accounts,
+    type_customers,
+    type_transactions,
+)
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.quality.rules import RuleBook, load_rules
 from ledgerloom.sources.feeds import read_feed
-from ledgerloom.storage.table import REJECTED
+from ledgerloom.storage.table import REJECTED, Handler, Step
 
 
-def publish_accounts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def account_rows(raw: DataFrame) -> DataFrame:
+    """The rows of ``raw`` typed, in the layout of the silver accounts."""
+    columns = (*schemas.SILVER_ACCOUNT_COLUMNS, *present(raw, "delivery_no"))
+    return stamped(type_accounts(raw)).selectExpr(*columns)
+
+
+def customer_rows(raw: DataFrame, as_of: date) -> DataFrame:
+    """The rows of ``raw`` typed and banded, in the layout of the silver customers."""
+    columns = (*schemas.SILVER_CUSTOMER_COLUMNS, *present(raw, "delivery_no"))
+    return stamped(type_customers(raw, as_of)).selectExpr(*columns)
+
+
+def publish_accounts(warehouse: Warehouse, raw: DataFrame, step: Step | None = None) -> DataFrame:
     """Replace the silver accounts by the typed rows of ``raw``."""
-    rows = stamped(type_accounts(raw)).selectExpr(*schemas.SILVER_ACCOUNT_COLUMNS)
-    return published(warehouse.silver("accounts"), rows)
+    return published(warehouse.silver("accounts"), account_rows(raw), step=step)
 
 
-def publish_customers(warehouse: Warehouse, raw: DataFrame, as_of: date) -> DataFrame:
+def publish_customers(
+    warehouse: Warehouse, raw: DataFrame, as_of: date, step: Step | None = None
+) -> DataFrame:
     """Replace the silver customers by the typed and banded rows of ``raw``."""
-    rows = stamped(type_customers(raw, as_of)).selectExpr(*schemas.SILVER_CUSTOMER_COLUMNS)
-    return published(warehouse.silver("customers"), rows)
+    return published(warehouse.silver("customers"), customer_rows(raw, as_of), step=step)
 
 
 def firsts_and_copies(marked: DataFrame, accounts: DataFrame, rules: RuleBook) -> DataFrame:
     """Rows for a single write: first copies typed and flagged, later ones rejected as they came."""
     copy = F.struct(*marked.columns, F.lit(DUPLICATE_FLAG).alias("dq_flag"))
     routed = marked.withColumn(REJECTED, F.when(F.isnotnull("kept_seq_no"), copy))
+    if "delivery_no" in routed.columns:
+        routed = routed.withColumn("origin", F.when(F.isnotnull("delivery_no"), "DAILY"))
     flagged = rules.flag(type_transactions(routed), accounts)
-    return stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS, REJECTED)
+    later = present(routed, *schemas.LATER_LOAD_COLUMNS)
+    return stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS, *later, REJECTED)
 
 
 def publish_transactions(
-    warehouse: Warehouse, raw: DataFrame, raw_accounts: DataFrame, rules: RuleBook
+    warehouse: Warehouse,
+    raw: DataFrame,
+    raw_accounts: DataFrame,
+    rules: RuleBook,
+    step: Step | None = None,
+    check: Handler | None = None,
 ) -> DataFrame:
     """Replace the silver transactions by the flagged first copies, and quarantine later copies."""
     accounts = raw_accounts.select("account_id").distinct()
     return published(
         warehouse.silver("transactions"),
         firsts_and_copies(mark_copies(raw, "transaction_id"), accounts, rules),
-        on_rejected=warehouse.quarantine("duplicate_transactions").replace,
+        step=step,
+        on_rejected=partial(warehouse.quarantine("duplicate_transactions").replace, step=step),
+        check=check,
     )
 
 

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.operators.dedup import first_copies
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.plans.shaping import present
 from ledgerloom.schemas import (
     DIM_ACCOUNT_COLUMNS,
     DIM_CUSTOMER_COLUMNS,
     FACT_COLUMNS,
+    LATER_LOAD_COLUMNS,
     SILVER_TRANSACTION_COLUMNS,
 )
 from ledgerloom.storage.table import REJECTED
 
-_ORPHAN_COLUMNS = (*SILVER_TRANSACTION_COLUMNS, "customer_ref", "reason")
 _MISSING_LINK = """CASE
     WHEN account_id IS NULL THEN 'NO_ACCOUNT_ID'
     WHEN account_id_known IS NULL THEN 'UNKNOWN_ACCOUNT'
@@ -75,17 +76,22 @@ def fact_rows(linked: DataFrame) -> DataFrame:
 
 def orphan_rows(linked: DataFrame) -> DataFrame:
     """The other linked transactions, whole, so that they can be replayed later."""
-    return linked.where("reason IS NOT NULL").selectExpr(*_ORPHAN_COLUMNS)
+    return linked.where("reason IS NOT NULL").selectExpr(*_orphan_columns(linked))
 
 
 def facts_and_orphans(linked: DataFrame) -> DataFrame:
     """Both of the above for a single write: fact rows, with each orphan marked as rejected."""
-    orphan = f"struct({', '.join(_ORPHAN_COLUMNS)})"
+    orphan = f"struct({', '.join(_orphan_columns(linked))})"
     return _fact_layout(linked, f"if(reason IS NULL, NULL, {orphan}) AS {REJECTED}")
 
 
+def _orphan_columns(linked: DataFrame) -> tuple[str, ...]:
+    later = present(linked, *LATER_LOAD_COLUMNS)
+    return (*SILVER_TRANSACTION_COLUMNS, *later, "customer_ref", "reason")
+
+
 def _fact_layout(linked: DataFrame, *extra: str) -> DataFrame:
     added = {"transaction_sk": surrogate_key("transaction_id")}
     if "merchant_subcategory" not in linked.columns:
         added["merchant_subcategory"] = F.expr("CAST(NULL AS STRING)")
-    return linked.withColumns(added).selectExpr(*FACT_COLUMNS, *extra)
+    return linked.withColumns(added).selectExpr(*FACT_COLUMNS, *present(linked, "origin"), *extra)

@@ -1,30 +1,22 @@
 """Where the batch tables live."""
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import OutputPaths
+from ledgerloom.schemas import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
+from ledgerloom.storage.catalog import publish_view
+from ledgerloom.storage.filesystem import FileSystem
 from ledgerloom.storage.scratch import output_folder
 from ledgerloom.storage.table import Table
 
-# Facts are partitioned by month. Those without a date in these years share one partition, so that
-# a feed of garbled dates can't scatter the table over thousands.
-_FIRST_YEAR, _LAST_YEAR = 1990, 2069
-_FACT_PARTITION = f"""if(
-    year(transaction_date) BETWEEN {_FIRST_YEAR} AND {_LAST_YEAR},
-    year(transaction_date) * 100 + month(transaction_date),
-    0
-)"""
-
-
-def fact_partition(day: date) -> str:
-    """The label of the fact table's partition that holds a day's month and nothing else."""
-    if not _FIRST_YEAR <= day.year <= _LAST_YEAR:
-        raise ValueError(f"only months from {_FIRST_YEAR} to {_LAST_YEAR} have their own partition")
-    return f"{day:%Y%m}"
+_STAR = {
+    "dim_customers": DIM_CUSTOMER_COLUMNS,
+    "dim_accounts": DIM_ACCOUNT_COLUMNS,
+    "fact_transactions": FACT_COLUMNS,
+}
 
 
 @dataclass(frozen=True)
@@ -35,18 +27,22 @@ class Warehouse:
     paths: OutputPaths
 
     @classmethod
-    def under(cls, spark: SparkSession, out_dir: str | None = None) -> "Warehouse":
+    def under(
+        cls, spark: SparkSession, out_dir: str | None = None, database: str | None = None
+    ) -> "Warehouse":
         """The usual layout inside one folder; in scratch space if none is given."""
-        return cls(spark, OutputPaths.under(output_folder(spark, out_dir)))
+        paths = OutputPaths.under(output_folder(spark, out_dir))
+        return cls(spark, replace(paths, catalog_database=database))
 
     def bronze(self, name: str) -> Table:
         return Table(self.spark, f"{self.paths.bronze_path}/{name}")
 
     def silver(self, name: str) -> Table:
-        return Table(self.spark, f"{self.paths.silver_path}/{name}")
+        partition_by = "transaction_date" if name == "transactions" else None
+        return Table(self.spark, f"{self.paths.silver_path}/{name}", partition_by)
 
     def gold(self, name: str) -> Table:
-        partition_by = _FACT_PARTITION if name == "fact_transactions" else None
+        partition_by = "transaction_date" if name == "fact_transactions" else None
         return Table(self.spark, f"{self.paths.gold_path}/{name}", partition_by)
 
     def quarantine(self, name: str) -> Table:
@@ -55,6 +51,25 @@ class Warehouse:
     def report(self, name: str) -> Table:
         return Table(self.spark, f"{self.paths.reports_path}/{name}")
 
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The accounts and the customers as they stand."""
+        accounts = self.gold("dim_accounts").read().select(*DIM_ACCOUNT_COLUMNS)
+        return accounts, self.gold("dim_customers").read()
+
+    def publish_names(self) -> None:
+        """Point the catalog at the current star, if this or an earlier run has named a database.
+
+        The dimensions go first, so a fact that can be seen always has its account and customer.
+        """
+        note = f"{self.paths.gold_path}/_catalog_database"
+        files, database = FileSystem(self.spark, note), self.paths.catalog_database
+        if database:
+            files.replace_text(note, database)
+        elif files.exists(note):
+            database = files.read_text(note)
+        for name, columns in _STAR.items() if database else ():
+            publish_view(self.gold(name), database, name, columns)
+
 
 def published(table: Table, rows: DataFrame, **options: Any) -> DataFrame:
     """Call :meth:`Table.replace` and return the table as stored."""

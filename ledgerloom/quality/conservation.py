@@ -1,4 +1,4 @@
-"""The proof that every source row, and all its money, ends up in exactly one place."""
+"""The proof that every source row, and all its money, ends up in exactly one stored place."""
 
 from functools import reduce
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import IntegrityError
 from ledgerloom.functions.money import TOTAL_TYPE, total
 from ledgerloom.functions.parsing import parse_money
-from ledgerloom.operators.dedup import lone_seq_no
+from ledgerloom.maintenance.facts import build_missing
+from ledgerloom.operators.dedup import DUPLICATE_FLAG, lone_seq_no
+from ledgerloom.plans.bronze import sound_records
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.plans.warehouse import Warehouse, published
 from ledgerloom.sources.feeds import BATCH_FEED_IDS
@@ -18,33 +20,31 @@ OUTCOMES = ("PUBLISHED", "DUPLICATE", "REJECTED")
 _MONEY = {"raw_accounts": "current_balance", "raw_transactions": "amount"}
 
 
-def account_for_rows(ledger: Ledger) -> DataFrame:
+def account_for_rows(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
     """The rows and money of each feed's three outcomes, beside those of the whole feed.
 
-    No figure is derived from another. What is published is measured on the pipeline's own steps,
-    so a join that multiplies rows or a filter that loses them shows as an imbalance.
+    No figure is derived from another. Each outcome is measured on the table that holds it, so a row
+    that was lost or doubled on the way there, or since, shows as an imbalance.
     """
-    verdict = "if(reason IS NULL, 'PUBLISHED', 'REJECTED')"
-    entries = [
-        _entries(ledger.accounts, "raw_accounts", "'PUBLISHED'", "current_balance"),
-        _entries(ledger.customers, "raw_customers", "'PUBLISHED'", "NULL"),
-        _entries(ledger.linked, "raw_transactions", verdict, "amount"),
+    gold, quarantine = warehouse.gold, warehouse.quarantine
+    refusal = f"if(reason = '{DUPLICATE_FLAG}', 'DUPLICATE', 'REJECTED')"
+    places = [
+        ("raw_accounts", gold("dim_accounts").read(), "'PUBLISHED'"),
+        ("raw_accounts", quarantine("rejected_accounts").read(), refusal),
+        ("raw_customers", gold("dim_customers").read(), "'PUBLISHED'"),
+        ("raw_customers", quarantine("rejected_customers").read(), refusal),
+        ("raw_transactions", gold("fact_transactions").read(), "'PUBLISHED'"),
+        ("raw_transactions", quarantine("duplicate_transactions").read(), "'DUPLICATE'"),
+        ("raw_transactions", quarantine("orphan_transactions").read(), "'REJECTED'"),
+        *((feed, ledger.feed(feed), "'SOURCE'") for feed in BATCH_FEED_IDS),
     ]
-    every_outcome = ledger.spark.sql(f"SELECT explode(array{(*OUTCOMES, 'SOURCE')}) AS outcome")
-    for feed, id_column in BATCH_FEED_IDS.items():
-        money = parse_money(_MONEY[feed]) if feed in _MONEY else F.lit(0)
-        rows = ledger.feed(feed).select("seq_no", id_column, money.alias("money"))
-        entries.append(_entries(every_outcome, feed, "outcome", "NULL", row_count="0L"))
-        entries.append(_entries(rows, feed, "'SOURCE'"))
-        if feed != "raw_transactions":
-            entries.append(_entries(rows.where(f"{id_column} IS NULL"), feed, "'REJECTED'"))
-            rows = rows.where(f"{id_column} IS NOT NULL")
-        surplus = rows.groupBy(id_column, F.expr(lone_seq_no([id_column]))).agg(
-            F.expr("count(*) - 1 AS copies"),
-            F.expr("sum(money) - coalesce(min_by(money, seq_no), 0) AS money"),
-        )
-        entries.append(_entries(surplus, feed, "'DUPLICATE'", row_count="copies"))
-
+    # An entry that counts for nothing keeps an outcome without rows in the result.
+    blanks = ", ".join(
+        f"('{feed}', '{outcome}', NULL, 0)"
+        for feed in BATCH_FEED_IDS
+        for outcome in (*OUTCOMES, "SOURCE")
+    )
+    entries = [*(_entries(*place) for place in places), ledger.spark.sql(f"VALUES {blanks}")]
     of_source = "max(if(outcome = 'SOURCE', {}, NULL)) OVER (PARTITION BY source_table)"
     return (
         reduce(DataFrame.union, entries)
@@ -70,20 +70,46 @@ def require_balanced(figures: DataFrame) -> None:
         raise IntegrityError(f"rows or money are unaccounted for in {', '.join(failed)}")
 
 
+def require_each_transaction_once(warehouse: Warehouse) -> None:
+    """Fail unless every delivered or merged transaction is one silver row, and one fact or orphan.
+
+    This holds after any sequence of jobs. Transactions without an id are compared in number.
+    """
+    delivered = sound_records(warehouse.bronze("transactions").read())
+    gold = (warehouse.gold("fact_transactions"), warehouse.quarantine("orphan_transactions"))
+    sightings = [
+        delivered.selectExpr("transaction_id", lone_seq_no(["transaction_id"]))
+        .distinct()
+        .selectExpr("transaction_id", "'bronze' AS layer"),
+        warehouse.silver("transactions").read().selectExpr("transaction_id", "'silver'"),
+        *(table.read().selectExpr("transaction_id", "'gold'") for table in gold),
+    ]
+    counts = (F.expr(f"count_if(layer = '{name}') AS {name}") for name in ("bronze", "silver", "gold"))
+    wrong = (
+        reduce(DataFrame.union, sightings)
+        .groupBy("transaction_id")
+        .agg(*counts)
+        .where("silver != if(transaction_id IS NULL, bronze, 1) OR gold != silver")
+        .first()
+    )
+    if wrong:
+        raise IntegrityError(f"a transaction is lost or doubled: {wrong.asDict()}")
+
+
 def conservation_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store how each feed divides into published, duplicate and rejected rows; fail on a gap."""
-    table = Warehouse.under(spark, out_dir).report("conservation")
-    figures = published(table, account_for_rows(Ledger(spark, data_dir)))
-    require_balanced(figures)
-    return figures
-
-
-def _entries(
-    rows: DataFrame, feed: str, outcome: str, money: str = "money", row_count: str = "1L"
-) -> DataFrame:
-    return rows.selectExpr(
-        f"'{feed}' AS source_table",
-        f"{outcome} AS outcome",
-        f"CAST({money} AS {TOTAL_TYPE}) AS money",
-        f"{row_count} AS row_count",
+    warehouse, ledger = Warehouse.under(spark, out_dir), Ledger(spark, data_dir)
+    build_missing(warehouse, ledger)
+    figures = account_for_rows(warehouse, ledger)
+    return published(warehouse.report("conservation"), figures, check=require_balanced)
+
+
+def _entries(feed: str, rows: DataFrame, outcome: str) -> DataFrame:
+    name = _MONEY.get(feed)
+    money = parse_money(name) if dict(rows.dtypes).get(name) == "string" else F.expr(name or "0")
+    return rows.select(
+        F.lit(feed).alias("source_table"),
+        F.expr(outcome).alias("outcome"),
+        money.cast(TOTAL_TYPE).alias("money"),
+        F.expr("1L AS row_count"),
     )

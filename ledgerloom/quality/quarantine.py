@@ -7,8 +7,7 @@ from ledgerloom.functions.compare import differing_fields
 from ledgerloom.operators.dedup import DUPLICATE_FLAG, repeat_rows, repeated_records
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans import star
-from ledgerloom.plans.batch import malformed_records
-from ledgerloom.plans.bronze import SOURCES, parse_line_feed
+from ledgerloom.plans.bronze import SOURCES, malformed_records, parse_line_feed
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.plans.shaping import stamped
 from ledgerloom.plans.warehouse import Warehouse, published

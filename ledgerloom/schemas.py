@@ -99,6 +99,14 @@ EVENT = StructType(
 ACCOUNT_UPDATE = StructType(
     [SEQ_NO, StructField("changed_at", TimestampType()), *text_fields(ACCOUNT_FIELDS)]
 )
+
+# The archive of the deliveries that follow the first extract.
+DELIVERY_NO = StructField("delivery_no", LongType())
+DELIVERED_TRANSACTION = StructType([*TRANSACTION, *text_fields(["merchant_subcategory"])])
+DAILY_TRANSACTION = StructType([SEQ_NO, DELIVERY_NO, *DELIVERED_TRANSACTION])
+DAILY_ACCOUNT = StructType([SEQ_NO, DELIVERY_NO, *text_fields(ACCOUNT_FIELDS)])
+DAILY_CUSTOMER = StructType([SEQ_NO, DELIVERY_NO, *text_fields(CUSTOMER_FIELDS)])
+
 LINE = StructType([SEQ_NO, *text_fields(["file_name", "line_text"])])
 RULE = StructType(
     [
@@ -133,6 +141,10 @@ SILVER_TRANSACTION_COLUMNS = (
     "dq_flag",
     "ingestion_timestamp",
 )
+
+# What silver and the facts gain with their first daily load or merge. Earlier rows have nulls.
+LATER_LOAD_COLUMNS = ("merchant_subcategory", "origin")
+
 DIM_ACCOUNT_COLUMNS = ("account_sk", "account_id", "customer_id", *ACCOUNT_FIELDS[2:])
 DIM_CUSTOMER_COLUMNS = ("customer_sk", *CUSTOMER_FIELDS[:-1], "age_band")
 FACT_COLUMNS = (

@@ -13,12 +13,16 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One machine lists a table's folders sooner than it can start a job to do so.
+_LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 
 def build_session(
     master: str | None = None, app_name: str = "ledgerloom", conf: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -14,6 +14,9 @@ FEEDS = {
     "customer_lines": schemas.LINE,
     "transaction_lines": schemas.LINE,
     "dq_rules": schemas.RULE,
+    "daily_transactions": schemas.DAILY_TRANSACTION,
+    "daily_accounts": schemas.DAILY_ACCOUNT,
+    "daily_customers": schemas.DAILY_CUSTOMER,
 }
 
 # The feeds of the batch extract, each with its records' own id.

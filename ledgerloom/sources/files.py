@@ -1,27 +1,31 @@
-"""Reading a delivery of CSV or JSON-lines files.
+"""Reading a delivery of CSV or JSON-lines files, in one pass.
 
 Every record comes with ``file_name``, ``corrupt_record`` and ``seq_no``, its position in the
-delivery. A delivery may state the positions itself; otherwise they follow file name and line order.
+delivery. A delivery may state the positions itself. Otherwise they rise, with gaps, by file name and
+then by line; in a single small file they are the line numbers.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import IntegrityError
-from ledgerloom.operators.ordered import scan_groups, sum_before
-from ledgerloom.schemas import SEQ_NO, text_fields
-from ledgerloom.sources.lines import CORRUPT_RECORD, CSV_DIALECT, JSON_DIALECT, parse_json
+from ledgerloom.schemas import SEQ_NO
+from ledgerloom.sources.lines import CSV_DIALECT, HAS_CONTENT, parse_csv, parse_json
 from ledgerloom.storage.filesystem import FileSystem
-from ledgerloom.storage.scratch import materialize
 
-# The piece of a file that one task reads from start to end.
-FILE_SPLIT = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
+# Spark gives names and paths with URI escapes, which sort differently.
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+FILE_NAME = _DECODED.format("_metadata.file_name")
+
+_POSITIONS_PER_FILE = 2**42
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -34,31 +38,30 @@ class DeliveryFormat:
     """Quoted CSV fields may hold line breaks. Each file is then read by a single task."""
     csv_keeps_empty_text: bool = False
     """A quoted empty CSV field is empty text, and only a bare one is null."""
-    strict_json: bool = True
-    """A JSON line with anything besides its one object is malformed. Without this check, Spark's
-    own reader is used, which is several times faster and ignores what follows the object."""
 
 
 def read_csv(
     spark: SparkSession, path: str, required: Sequence[str], form: DeliveryFormat = DeliveryFormat()
 ) -> DataFrame:
-    """All columns that the files' header names, as text. It must name the ``required`` ones."""
+    """All columns that the files' common header names, as text. It must name the ``required``."""
     _require_input(spark, path)
-    options = {**CSV_DIALECT, "header": True, "multiLine": form.csv_multiline}
-    if form.csv_keeps_empty_text:
-        # Spark reads a bare empty field as the null marker, and a quoted one as empty text.
-        options["nullValue"] = uuid4().hex
-    header = spark.read.options(**options).csv(path).columns
+    texts = _quoted_records(spark, path) if form.csv_multiline else spark.read.text(path)
+    first = texts.selectExpr("value AS line_text").where(HAS_CONTENT).first()
+    header = first.line_text if first else ""
+    columns = next(csv.reader(io.StringIO(header)), [])
     expected = [*required, "seq_no"] if form.numbered else required
-    if missing := [name for name in expected if name not in header]:
+    if missing := [name for name in expected if name not in columns]:
         raise IntegrityError(f"the header of {path} lacks {', '.join(missing)}")
-    fields = text_fields([*header, CORRUPT_RECORD])
-    records = (
-        spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=CORRUPT_RECORD)
-        .schema(StructType([SEQ_NO if each.name == "seq_no" else each for each in fields]))
-        .csv(path)
-        .selectExpr("*", "_metadata.file_name", FILE_SPLIT)
+
+    # Under another header, a file's values would silently land in the wrong columns.
+    line = F.col("line_text")
+    unnamed = F.array_except(F.lit(list(required)), F.split(F.translate(line, '"', ""), ","))
+    other_header = line.contains(required[0]) & (line != header) & (F.size(unnamed) == 0)
+    complaint = F.concat(F.lit(f"the files of {path} have different headers: "), line)
+    lines = _lines(texts, form).withColumn(
+        "line_text", F.when(other_header, F.raise_error(complaint)).otherwise(line)
     )
+    records = parse_csv(lines, columns, header, form.csv_multiline, form.csv_keeps_empty_text)
     return _positioned(records, form)
 
 
@@ -68,48 +71,50 @@ def read_json_lines(
     """The fields of a declared schema, so that no pass is spent on inferring one."""
     _require_input(spark, path)
     declared = StructType([SEQ_NO, *schema]) if form.numbered else schema
-    origin = ("_metadata.file_name", FILE_SPLIT)
-    return _positioned(json_records(spark.read, path, declared, form.strict_json, origin), form)
+    return _positioned(parse_json(_lines(spark.read.text(path), form), declared), form)
 
 
-def json_records(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    schema: StructType,
-    strict: bool,
-    origin: Sequence[str],
-) -> DataFrame:
-    """The records of JSON-lines files, with the ``origin`` expressions on their file's metadata."""
-    if strict:
-        return parse_json(reader.text(path).selectExpr("value AS line_text", *origin), schema)
-    records = (
-        reader.schema(StructType([*schema, *text_fields([CORRUPT_RECORD])]))
-        .options(**JSON_DIALECT, columnNameOfCorruptRecord=CORRUPT_RECORD)
-        .json(path)
-    )
-    fields = (f"if({CORRUPT_RECORD} IS NULL, {name}, NULL) AS {name}" for name in schema.names)
-    return records.selectExpr(*origin, *fields, CORRUPT_RECORD)
+def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each CSV record, as ``value``, where a record can span lines.
+
+    Spark's CSV reader only finds their ends. It shows the text of a record that doesn't fit the
+    schema, which only a lone truth value does.
+    """
+    options = {**CSV_DIALECT, "multiLine": True, "columnNameOfCorruptRecord": "value"}
+    records = spark.read.options(**options).schema("lone boolean, value string").csv(path)
+    return records.withColumn("value", F.expr("coalesce(value, string(lone))"))
 
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Number records from 1 in ``_number``, by file name and then by place in the file.
+def _lines(texts: DataFrame, form: DeliveryFormat) -> DataFrame:
+    """``line_text`` and ``file_name``, and unless the records are numbered a ``_position``.
 
-    They carry their ``_split`` and a ``_row`` counter that rises by one within it. Only one row per
-    split is ordered; the records just add their split's offset.
+    That adds up the file's place, the byte at which the task's piece of the file starts, and the
+    task's row counter. Only a file's last piece can share a task, so the sums never overlap.
     """
-    splits = records.groupBy("_split").agg(F.expr("min(_row) AS first"), F.expr("count(*) AS size"))
-    offsets = scan_groups(splits, [], ["_split"], before=sum_before("size"))
-    offsets = materialize(offsets.selectExpr("_split", "before - first + 1 AS _offset"))
-    numbered = records.join(offsets, "_split").withColumn("_number", F.expr("_offset + _row"))
-    return numbered.drop("_split", "_row", "_offset")
+    columns = ("value AS line_text", f"{FILE_NAME} AS file_name")
+    if form.numbered:
+        return texts.selectExpr(*columns)
+    paths = sorted(unquote(urlparse(uri).path) for uri in texts.inputFiles())
+    files = texts.sparkSession.range(1).select(
+        F.posexplode(F.split(F.lit("\0".join(paths)), "\0")).alias("_place", "_path")
+    )
+    bare_path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
+    row = f"pmod(monotonically_increasing_id(), {_ROWS_PER_TASK})"
+    return (
+        texts.selectExpr(
+            *columns,
+            f"{_DECODED.format(bare_path)} AS _path",
+            f"_metadata.file_block_start + {row} + 1 AS _position",
+        )
+        .join(files, "_path", "left")
+        .withColumn("_position", F.expr(f"_place * {_POSITIONS_PER_FILE} + _position"))
+        .drop("_path", "_place")
+    )
 
 
 def _positioned(records: DataFrame, form: DeliveryFormat) -> DataFrame:
-    if form.numbered:
-        return records.drop("_split")
-    # The counter depends on how Spark packs splits into tasks, so it is fixed before it is reused.
-    counted = materialize(records.withColumn("_row", F.monotonically_increasing_id()))
-    return number_records(counted).drop("seq_no").withColumnRenamed("_number", "seq_no")
+    position = F.col("seq_no").try_cast("long") if form.numbered else F.col("_position")
+    return records.withColumn("seq_no", position).drop("_position")
 
 
 def _require_input(spark: SparkSession, path: str) -> None:

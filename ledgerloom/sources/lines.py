@@ -1,25 +1,21 @@
 """Parsing CSV and JSON lines without losing or altering any.
 
 Both functions take a DataFrame with a ``line_text`` column, keep its other columns, and replace the
-line by its fields and ``corrupt_record``: the whole line if it is malformed, else null.
+line by its fields and ``corrupt_record``: the whole line if it is malformed, else null. Files, tables
+of lines and streams all go through them, so a record is judged alike however it comes.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from ledgerloom.schemas import text_fields, text_paths
 
 CORRUPT_RECORD = "corrupt_record"
+HAS_CONTENT = r"line_text RLIKE r'\S'"
 
 # RFC 4180: a quote inside a quoted field is doubled, and white space belongs to the value.
 CSV_DIALECT = {
@@ -29,30 +25,43 @@ CSV_DIALECT = {
 }
 
 # RFC 8259, without the liberties that Spark allows by default.
-JSON_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_HAS_CONTENT = r"line_text RLIKE r'\S'"
-_CSV_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A name that no sender can know, and so no line can hold.
+_SEAL = f"seal_{uuid4().hex}"
+
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_JSON_TOKEN = rf'{_JSON_STRING}|[{{}}\[\],:]|[^"{{}}\[\],:]++'
 
-# Objects and arrays nested deeper than this in a text field are kept in Spark's spelling.
-_VERBATIM_DEPTH = 6
+# Each match goes on where the last ended and passes over whole strings, so it never looks into one.
+_UP_TO_A_NUMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+[-\d]))*+:\s*+)({_JSON_NUMBER})'
 
 
-def parse_csv(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split CSV lines into text columns, skipping header lines and blank lines.
+def parse_csv(
+    lines: DataFrame,
+    columns: Sequence[str],
+    header: str | None = None,
+    line_breaks: bool = False,
+    empty_text: bool = False,
+) -> DataFrame:
+    """Split CSV records into text columns, skipping blank lines and those equal to the header.
 
-    An empty field is null. A record is malformed if it has too few or too many fields, a misplaced
-    quote or a line break; it still shows the fields that could be read.
+    A record is malformed if it has too few or too many fields, a misplaced quote, or a line break
+    that ``line_breaks`` doesn't allow inside quotes; it still shows the fields that could be read.
+    An empty field is null, except that with ``empty_text`` a quoted one is empty text.
     """
-    schema = StructType(text_fields(columns)).simpleString()
-    well_formed = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(columns) - 1}}}\z"
+    schema = StructType(text_fields(columns))
+    breaks = "" if line_breaks else r"\r\n"
+    field = rf'(?:"(?:[^"{breaks}]++|"")*+"|[^",\r\n]*+)'
+    well_formed = rf"^{field}(?:,{field}){{{len(columns) - 1}}}\z"
+    # Spark reads a bare empty field as the null marker, and a quoted one as empty text.
+    options = CSV_DIALECT | ({"nullValue": _SEAL} if empty_text else {})
     others = [name for name in lines.columns if name != "line_text"]
     return (
-        lines.where(_HAS_CONTENT)
-        .where(F.col("line_text") != ",".join(columns))
-        .withColumn("_record", F.from_csv("line_text", schema, CSV_DIALECT))
+        lines.where(HAS_CONTENT)
+        .where(F.col("line_text") != (header or ",".join(columns)))
+        .withColumn("_record", F.from_csv("line_text", schema.toDDL(), options))
         .selectExpr(
             *others,
             "_record.*",
@@ -67,65 +76,90 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is malformed unless it is exactly one object whose members fit the schema; all its fields
     are then null. A text field takes any JSON value as it was written, so ``1.50`` stays ``1.50``.
 
-    ``from_json`` alone does neither: it ignores whatever follows the first value, and respells
-    numbers. So the line is parsed inside an envelope that only closes if the line is one value, and
-    bare numbers in text fields are quoted first.
+    Spark's JSON readers ignore whatever follows the first value, and ``from_json`` respells numbers.
+    So the line is parsed as the first element of an array, which has the seal as its second only if
+    the line is one value. And the numbers of members are handed over as strings.
     """
-    envelope = StructType(
-        [
-            StructField("records", ArrayType(schema)),
-            StructField("closed", BooleanType()),
-            StructField("error", StringType()),
-        ]
-    )
-    names = "|".join(path.rpartition(".")[2] for path in text_paths(schema))
-    # Few quotes are followed by a number, so that is tested before the name in front of them.
-    name_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")'
-    bare_number = rf"({name_end}\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])"
-    quoted = F.regexp_replace("line_text", bare_number, '$1"$2"')
-    wrapped = F.concat(F.lit('{"records":['), quoted, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, envelope, {**JSON_DIALECT, "columnNameOfCorruptRecord": "error"})
-    sound = "_parsed.closed AND _parsed.error IS NULL AND size(_parsed.records) = 1"
+    integers = [field.name for field in schema if isinstance(field.dataType, LongType)]
+    fields = [StructField(f.name, StringType()) if f.name in integers else f for f in schema]
+    sealed = ArrayType(StructType(fields).add(_SEAL, "boolean"))
+    envelope = StructType().add("records", sealed).add(_SEAL, "string")
+    quoted = F.regexp_replace("line_text", _UP_TO_A_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit('{"records":['), quoted, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(wrapped, envelope, {**_JSON_DIALECT, "columnNameOfCorruptRecord": _SEAL})
+
+    first = "get(_parsed.records, 0)"
+    sound = [
+        f"_parsed.{_SEAL} IS NULL AND get(_parsed.records, 1).{_SEAL}",
+        *(f"isnull({first}.{n}) = isnull(try_cast({first}.{n} AS BIGINT))" for n in integers),
+    ]
     has_container = " OR ".join(_is_container(f"_record.{path}") for path in text_paths(schema))
     # Inside a lambda this rare case gets no generated code, which would be too long for the JIT.
-    restored = f"transform(array(_record), parsed -> {_as_written([], schema)})[0]"
+    as_written = _as_written("parsed", "line_text", sealed.elementType)
+    restored = f"transform(array(_record), parsed -> {as_written})[0]"
     others = [name for name in lines.columns if name != "line_text"]
     return (
-        lines.where(_HAS_CONTENT)
+        lines.where(HAS_CONTENT)
         # As the output of a generator the parse is done once, whatever filters follow.
         .withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_record", F.expr(f"CASE WHEN {sound} THEN get(_parsed.records, 0) END"))
+        .withColumn("_record", F.expr(f"CASE WHEN {' AND '.join(sound)} THEN {first} END"))
         .withColumn("_record", F.expr(f"if({has_container}, {restored}, _record)"))
         .selectExpr(
-            *others, "_record.*", f"if(_record IS NULL, line_text, NULL) AS {CORRUPT_RECORD}"
+            *others,
+            *(f"bigint(_record.{n}) {n}" if n in integers else f"_record.{n}" for n in schema.names),
+            f"if(_record IS NULL, line_text, NULL) AS {CORRUPT_RECORD}",
         )
     )
 
 
-def _as_written(path: list[str], data_type: DataType) -> str:
-    """SQL for a field of ``parsed``; an object or array in a text field is cut from the line."""
-    parsed = ".".join(["parsed", *path])
-    if isinstance(data_type, StructType):
-        members = ", ".join(
-            f"'{each.name}', {_as_written([*path, each.name], each.dataType)}" for each in data_type
-        )
-        return f"if({parsed} IS NULL, NULL, named_struct({members}))"
-    if not isinstance(data_type, StringType):
+def _as_written(parsed: str, written: str, data_type: DataType) -> str:
+    """SQL for a parsed value in which an object or array in a text field is spelt as ``written``."""
+    if isinstance(data_type, StringType):
+        return f"if({_is_container(written)}, {written}, {parsed})"
+    if not isinstance(data_type, StructType):
         return parsed
-    verbatim = f"regexp_extract(line_text, r'{_container_at(path)}', 1)"
-    return f"if({_is_container(parsed)} AND {verbatim} != '', {verbatim}, {parsed})"
+    members = f"members_{parsed.count('.')}"
+    fields = []
+    for each in data_type:
+        member = f"try_element_at(filter({members}, m -> m.name = '{each.name}'), -1).text"
+        fields.append(f"'{each.name}', {_as_written(f'{parsed}.{each.name}', member, each.dataType)}")
+    rebuilt = f"transform(array({_members(written)}), {members} -> named_struct({', '.join(fields)}))"
+    return f"if({parsed} IS NULL, NULL, {rebuilt}[0])"
+
+
+def _members(written: str) -> str:
+    """SQL for the decoded ``name`` and the ``text`` of each member of a well-formed object.
+
+    Counting brackets along its tokens finds the object's own punctuation, at any depth of nesting.
+    """
+    cuts = """aggregate(
+        tokens,
+        struct(0 AS depth, 1 AS place, array_repeat(0, 0) AS cuts),
+        (seen, token) -> struct(
+            seen.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')) AS depth,
+            seen.place + 1 AS place,
+            if(
+                seen.depth = 0 AND token = '{' OR seen.depth = 1 AND token IN (':', ',', '}'),
+                array_append(seen.cuts, seen.place),
+                seen.cuts
+            ) AS cuts
+        ),
+        seen -> seen.cuts
+    )"""
+
+    def after(cut: str) -> str:
+        return f"array_join(slice(tokens, cuts[{cut}] + 1, cuts[{cut} + 1] - cuts[{cut}] - 1), '')"
+
+    members = rf"""transform(
+        array_repeat(0, int((size(cuts) - 1) DIV 2)),
+        (unused, n) -> struct(
+            get_json_object('[' || {after("2 * n")} || ']', '$[0]') AS name,
+            btrim({after("2 * n + 1")}, ' \t\r\n') AS text
+        )
+    )"""
+    tokens = f"regexp_extract_all({written}, r'{_JSON_TOKEN}', 0)"
+    return f"transform(array({tokens}), tokens -> transform(array({cuts}), cuts -> {members})[0])[0]"
 
 
 def _is_container(text: str) -> str:
-    return f"(startswith({text}, '{{') OR startswith({text}, '['))"
-
-
-def _container_at(path: list[str]) -> str:
-    """A pattern that captures the object or array at a member path of a well-formed line."""
-    flat = rf'[^"{{}}\[\]]++|{_JSON_STRING}'
-    container = rf"[{{\[](?:{flat})*+[}}\]]"
-    for _ in range(_VERBATIM_DEPTH - 1):
-        container = rf"[{{\[](?:{flat}|{container})*+[}}\]]"
-    member = rf'(?:[^"{{}}\[\],]++|{_JSON_STRING}|{container})++,'
-    steps = (rf'\s*+\{{(?:(?!\s*+"{name}"){member})*+\s*+"{name}"\s*+:' for name in path)
-    return rf"^{''.join(steps)}\s*+({container})"
+    return f"left({text}, 1) IN ('{{', '[')"

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def qualified(self, path: str) -> str:
         """The path as a full URI."""
@@ -42,6 +44,18 @@ class FileSystem:
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a file so that readers see the earlier one or the new, and never a part."""
+        pending = f"{path}.{uuid4().hex}.pending"
+        self.write_text(pending, text)
+        # A local disk renames over an existing file; HDFS does so only when asked to.
+        if not self._fs.rename(self._path(pending), self._path(path)):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path(pending), self._path(path), overwrite)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; never replaces an existing target."""
         if self.exists(target):
@@ -53,12 +67,6 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def modified_millis(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
-    def set_modified_millis(self, path: str, millis: int) -> None:
-        self._fs.setTimes(self._path(path), millis, -1)
-
     def remove(self, path: str) -> None:
         """Remove a folder that this process made."""
         self._fs.delete(self._path(path), True)

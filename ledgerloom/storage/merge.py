@@ -1,13 +1,18 @@
-"""Merging changed rows into a published table by key."""
+"""Changing a published table by key, reading and replacing only the partitions concerned."""
 
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.session import parallelism
 from ledgerloom.storage.scratch import materialize, materialize_measured
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.table import Step, Table
+
+# Session setting: the partitions of a new keyed table. By default, one for each task of a shuffle.
+BUCKETS_SETTING = "spark.ledgerloom.keyBuckets"
 
 
 class Merge(NamedTuple):
@@ -27,23 +32,50 @@ class Merge(NamedTuple):
         return labelled.fillna("KEPT", "merge_action").select(*self.merged.columns, "merge_action")
 
 
-def merge_into(table: Table, changes: DataFrame, key: str) -> Merge:
+def merge_into(table: Table, changes: DataFrame, key: str, step: Step | None = None) -> Merge:
     """Replace whole the stored row of each key in ``changes``, or insert it, in one version.
 
-    ``changes`` holds each non-null key at most once. Of a partitioned table only the partitions
+    ``changes`` holds each non-null key at most once, and may bring new columns. Only the partitions
     that hold a replaced row are rewritten; a row may move to another partition. Merging the same
     changes again leaves the same rows.
     """
     changes = materialize(changes)
     offered = changes.select(key)
-    located = table.read().selectExpr(key, f"{table.partition_by or '0'} AS part")
+    located = table.read().selectExpr(key, f"{table.label} AS part")
     matched, found = materialize_measured(
         lookup_join(located, offered, [key], "left_semi"), labels="collect_set(part)"
     )
-    stored = table.read_partitions(found["labels"]) if table.partition_by else table.read()
-    rows = changes.unionByName(lookup_join(stored, offered, [key], "left_anti"))
-    if table.partition_by:
-        table.replace_partitions(rows, found["labels"])
-    else:
-        table.replace(rows)
+    labels = set(found["labels"])
+    unchanged = lookup_join(table.read_partitions(labels), offered, [key], "left_anti")
+    table.replace_partitions(unchanged.unionByName(changes, allowMissingColumns=True), labels, step)
     return Merge(key, table.read(), offered, matched.select(key))
+
+
+def key_buckets(spark: SparkSession) -> int:
+    """How many hash buckets a new keyed table gets."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or parallelism(spark))
+
+
+def keyed_table(spark: SparkSession, path: str, key: str) -> Table:
+    """A table partitioned by the hash of ``key``, so that all rows of a key lie together."""
+    return Table(spark, path, f"pmod(xxhash64({key}), {key_buckets(spark)})")
+
+
+def fold_into(
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    step: Step | None = None,
+    labels: Collection[str] | None = None,
+) -> None:
+    """Replace the partitions of ``rows`` by what ``combine`` makes of them and the stored rows.
+
+    ``combine`` also gets the other keys of those partitions, and must give them back as they are.
+    ``labels`` may name the partitions, and a few more, where that saves computing ``rows`` twice.
+    """
+    if step and table.has_taken(step):
+        return
+    if table.exists():
+        labels = table.labels_of(rows) if labels is None else labels
+        rows = table.read_partitions(labels).unionByName(rows, allowMissingColumns=True)
+    table.replace_partitions(combine(rows), labels or (), step)

@@ -9,8 +9,9 @@ before a rerun. A table has one writer at a time.
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 # A struct column that is null on the rows meant for the table. See ``on_rejected`` below.
 REJECTED = "rejected"
 
+# Spark's folder name for the partition of null.
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
 Handler = Callable[[DataFrame], object]
 
 
@@ -41,31 +45,39 @@ class Folder(NamedTuple):
     """Parquet files of one write and one partition; ``path`` is relative to the table."""
 
     path: str
-    partition: str | None
+    partition: str
     row_bound: int
 
+    @property
+    def write(self) -> str:
+        """The name of the write that made it, which starts with the version's number."""
+        return self.path.split("/")[1].removeprefix("write=")
+
 
 @dataclass(frozen=True)
 class Version:
     """What a table consists of after one write. Number 0 stands for "not yet written"."""
 
     number: int = 0
+    base: int = 0
+    """The version that last replaced the whole table."""
     schema: dict = field(default_factory=dict)
-    keys: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     folders: list[Folder] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
     @property
     def row_bound(self) -> int:
         """The table holds no more rows than this."""
-        return sum(folder.row_bound for folder in self.folders)
+        return sum({folder.write: folder.row_bound for folder in self.folders}.values())
 
 
 class Table:
     """The table stored at ``path``.
 
-    ``partition_by`` is a SQL expression giving each row a short non-null label, such as its month.
-    Rows of one label can then be read or replaced without touching the others.
+    ``partition_by`` is a date or number, fixed by the first write. If it is a column, Spark prunes
+    partitions by any filter on it. It may also be a SQL expression, such as a key's hash bucket.
+    Either way, the rows of some *labels* can be read or replaced without touching the others.
 
     Every write returns its number of ``rows`` and the SQL aggregates given as further keywords. It
     may also be given:
@@ -78,10 +90,21 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = f"string({partition_by})" if partition_by else None
-        self.keys: list[str] = []
         self._files = FileSystem(spark, path)
-        self._latest = Version()
+        self._latest = Version(partition_by=partition_by)
+
+    @property
+    def partition_by(self) -> str | None:
+        return self.latest().partition_by
+
+    @property
+    def label(self) -> str:
+        """SQL for the label of a row's partition."""
+        return f"coalesce(string({self.partition_by or 'NULL'}), '{NULL_LABEL}')"
+
+    def labels_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which these rows would lie."""
+        return set(rows.agg(F.expr(f"collect_set({self.label})")).first()[0])
 
     def latest(self) -> Version:
         """The current version, found by probing so that a long history is never listed."""
@@ -124,8 +147,8 @@ class Table:
     def read_last_write(self) -> DataFrame:
         """The rows that the current version brought."""
         current = self._published()
-        own = f"data/{current.number:08d}-"
-        return self._scan(current.schema, [f for f in current.folders if f.path.startswith(own)])
+        own = [each for each in current.folders if each.write.startswith(f"{current.number:08d}-")]
+        return self._scan(current.schema, own)
 
     def stale_folders(self, versions_kept: int) -> list[str]:
         """The data folders, of old versions and failed writes, that the newest versions don't use.
@@ -136,15 +159,28 @@ class Table:
             raise ValueError("the current version must be kept")
         newest = self.latest().number
         kept = (self.version(number) for number in range(newest, 0, -1)[:versions_kept])
-        used = {folder.path.split("/")[1] for version in kept for folder in version.folders}
-        found = {path.rsplit("/", 1)[1]: path for path in self._files.glob(f"{self.path}/data/*")}
-        finished = (name for name in found if int(name.split("-")[0]) <= newest)
-        return [found[name] for name in finished if name not in used]
+        used = {folder.path for version in kept for folder in version.folders}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+
+        def unused(folder: str) -> Iterator[str]:
+            for path in self._files.glob(f"{self.path}/{folder}/*=*"):
+                inner = f"{folder}/{path.rsplit('/', 1)[1]}"
+                if inner in partly_used:
+                    yield from unused(inner)
+                elif inner not in used and inner < f"data/write={newest + 1:08d}":
+                    yield path
+
+        return list(unused("data"))
+
+    def last_step(self, writer: str) -> Step | None:
+        """The newest step that the table has taken from a writer."""
+        steps = self.latest().steps
+        return Step(writer, steps[writer]) if writer in steps else None
 
     def has_taken(self, step: Step) -> bool:
         """Whether the step is already part of the table, as after a crash just behind its write."""
-        last = self.latest().steps.get(step.writer, -1)
-        if step.number < last:
+        last = self.latest().steps.get(step.writer)
+        if last is not None and step.number < last:
             raise IntegrityError(
                 f"{self.path} has taken {step.writer} {last} and is now offered {step.number}: "
                 "the writer has lost its progress"
@@ -173,11 +209,19 @@ class Table:
         return self._write(rows, self.latest().folders, step, on_rejected, **measures)
 
     def replace_partitions(
-        self, rows: DataFrame, labels: Collection[str], on_rejected: Handler | None = None
+        self,
+        rows: DataFrame,
+        labels: Collection[str],
+        step: Step | None = None,
+        on_rejected: Handler | None = None,
     ) -> Metrics:
         """Drop the named partitions and add ``rows``, leaving all other files as they are."""
-        kept = [each for each in self._published().folders if each.partition not in labels]
-        return self._write(rows, kept, on_rejected=on_rejected)
+        kept = [each for each in self.latest().folders if each.partition not in labels]
+        return self._write(rows, kept, step, on_rejected)
+
+    def rewrite(self, rows: DataFrame, step: Step | None = None) -> Metrics:
+        """Make ``rows`` the whole table, as a change to it: the steps taken stay on record."""
+        return self._write(rows, [], step)
 
     def _write(
         self,
@@ -193,46 +237,46 @@ class Table:
             log.info("%s: already has %s %d", self.path, *step)
             return {}
         previous = self.latest()
-        target = f"data/{previous.number + 1:08d}-{uuid4().hex[:8]}"
-        if on_rejected:
-            added, metrics = self._write_accepted(rows, target, on_rejected, measures)
-            rows = rows.drop(REJECTED)
-        else:
-            added, metrics = self._write_folders(rows, target, self.partition_by, measures)
-        schema = rows.schema.jsonValue()
+        number = previous.number + 1
+        target = f"data/write={number:08d}-{uuid4().hex[:8]}"
+        added, metrics = self._write_folders(rows, target, on_rejected, measures)
+        schema = (rows.drop(REJECTED) if on_rejected else rows).schema.jsonValue()
         if kept:
             schema = self._widened(previous.schema, schema)
         if check:
             check(self._scan(schema, added))
         steps = ({} if kept is None else previous.steps) | dict([step] if step else [])
-        self._publish(Version(previous.number + 1, schema, self.keys, (kept or []) + added, steps))
-        log.info("%s: published version %d, %s", self.path, previous.number + 1, metrics)
+        base = number if kept is None else previous.base
+        folders = (kept or []) + added
+        self._publish(Version(number, base, schema, previous.partition_by, folders, steps))
+        log.info("%s: published version %d, %s", self.path, number, metrics)
         return metrics
 
     def _write_folders(
-        self, rows: DataFrame, target: str, label: str | None, measures: dict[str, str]
+        self, rows: DataFrame, target: str, on_rejected: Handler | None, measures: dict[str, str]
     ) -> tuple[list[Folder], Metrics]:
-        folder = f"{self.path}/{target}"
-        if not label:
-            metrics = write_measured(rows, folder, **measures)
-            return [Folder(target, None, metrics["rows"])], metrics
-        labelled = rows.withColumn("part", F.expr(label))
-        metrics = write_measured(labelled, folder, ["part"], **measures)
-        labels = [path.rsplit("=", 1)[1] for path in self._files.glob(f"{folder}/part=*")]
-        return [Folder(f"{target}/part={each}", each, metrics["rows"]) for each in labels], metrics
-
-    def _write_accepted(
-        self, rows: DataFrame, target: str, on_rejected: Handler, measures: dict[str, str]
-    ) -> tuple[list[Folder], Metrics]:
-        """Write the rejected rows as one more partition, which is handed over and not kept."""
-        own_label = self.partition_by or "'all'"
-        label = f"if({REJECTED} IS NULL, {own_label}, '{REJECTED}')"
-        counts = {"rows": f"count_if({REJECTED} IS NULL)", REJECTED: f"count({REJECTED})"}
-        written, metrics = self._write_folders(rows, target, label, counts | measures)
-        aside = [each for each in written if each.partition == REJECTED]
-        on_rejected(self._scan(rows.schema.jsonValue(), aside).select(f"{REJECTED}.*"))
-        self._files.remove(f"{self.path}/{target}/part={REJECTED}")
-        return [each for each in written if each not in aside], metrics
+        """Write the rows. Rejected ones get a folder too, which is handed over and not kept."""
+        folder, partition_by = f"{self.path}/{target}", self._latest.partition_by
+        routed, levels = rows, []
+        if on_rejected or partition_by:
+            routed = rows.withColumn("accepted", F.isnull(REJECTED) if on_rejected else F.lit(True))
+            target, levels = f"{target}/accepted=true", ["accepted"]
+        if partition_by:
+            levels.append(partition_by if partition_by in rows.columns else "part")
+            routed = routed.withColumn(levels[-1], F.expr(f"if(accepted, {partition_by}, NULL)"))
+            # Otherwise every task writes a file into every partition. Spark splits large ones.
+            routed = routed.hint("rebalance", levels[-1])
+        if on_rejected:
+            measures = {"rows": "count_if(accepted)", REJECTED: f"count({REJECTED})"} | measures
+        metrics = write_measured(routed, folder, levels, **measures)
+        if on_rejected:
+            aside = self._files.glob(f"{folder}/accepted=false{'/*=*' if partition_by else ''}")
+            on_rejected(self.spark.read.schema(rows.schema).parquet(*aside).select(f"{REJECTED}.*"))
+            self._files.remove(f"{folder}/accepted=false")
+        if not partition_by:
+            return [Folder(target, NULL_LABEL, metrics["rows"])] if metrics["rows"] else [], metrics
+        names = (path.rsplit("/", 1)[1] for path in self._files.glob(f"{self.path}/{target}/*=*"))
+        return [Folder(f"{target}/{n}", n.partition("=")[2], metrics["rows"]) for n in names], metrics
 
     def _widened(self, stored: dict, added: dict) -> dict:
         """The stored columns followed by the new ones. Files that lack a column read it as null."""
@@ -252,16 +296,23 @@ class Table:
     def _published(self, number: int | None = None) -> Version:
         if not self.exists():
             raise FileNotFoundError(f"table not found: {self.path}")
-        if self._latest.keys != self.keys:
-            raise IntegrityError(f"{self.path} has the keys {self._latest.keys}; use read_table")
         return self._latest if number is None else self.version(number)
 
     def _scan(self, schema: dict, folders: list[Folder]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(f"{self.path}/{folder.path}" for folder in folders))
+        columns = StructType.fromJson(schema)
+        reader = self.spark.read.schema(columns)
+        paths = [f"{self.path}/{folder.path}" for folder in folders]
+        if not paths or self._latest.partition_by not in columns.names:
+            return reader.parquet(*paths)
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*columns.names)
 
     def _has_version(self, number: int) -> bool:
         return self._files.exists(self._version_file(number))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
+
+
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of any table that Ledgerloom has published, now or at an earlier version."""
+    return Table(spark, path).read(version)

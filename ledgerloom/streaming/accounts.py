@@ -9,8 +9,9 @@ from ledgerloom.maintenance.accounts import (
     update_versions,
 )
 from ledgerloom.plans.ledger import Ledger
-from ledgerloom.storage.incremental import KeyedTable, LogTable
+from ledgerloom.storage.merge import fold_into, keyed_table
 from ledgerloom.storage.parquet import concurrently
+from ledgerloom.storage.table import Table
 from ledgerloom.streaming.replay import Replay
 from ledgerloom.streaming.runner import MicroBatch, Sink
 
@@ -25,18 +26,19 @@ class LiveAccounts(Sink):
     ids = None
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
-        self.table = KeyedTable(spark, f"{folder}/dim_accounts", ["account_id"])
-        self.rejected = LogTable(spark, f"{folder}/rejected_updates")
+        self.table = keyed_table(spark, f"{folder}/dim_accounts", "account_id")
+        self.rejected = Table(spark, f"{folder}/rejected_updates")
         self.accounts = accounts
 
     def open(self) -> None:
         if not self.table.exists():
-            self.table.upsert(extract_versions(self.accounts))
+            self.table.replace(extract_versions(self.accounts))
 
     def apply(self, batch: MicroBatch) -> None:
+        versions = update_versions(batch.records)
         concurrently(
             self.table.spark,
-            lambda: self.table.fold(update_versions(batch.records), newest_versions, batch.step),
+            lambda: fold_into(self.table, versions, newest_versions, batch.step),
             lambda: self.rejected.append(unusable_updates(batch.records), batch.step),
         )
 

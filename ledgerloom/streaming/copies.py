@@ -13,28 +13,23 @@ def copy_key(ids: Sequence[str]) -> Column:
     return F.expr(f"'{initials}' || coalesce(concat({delimited}), '#' || string(seq_no))")
 
 
-def resent_keys(
-    records: DataFrame, id_sets: Sequence[Sequence[str]], remember_days: float | None
-) -> DataFrame:
-    """A stream, for update mode, of the ``copy_key`` values that an earlier micro-batch has had.
+def copy_keys(id_sets: Sequence[Sequence[str]]) -> Column:
+    """A row with the ``copy_key`` of a record under each set of ids."""
+    return F.explode(F.array(*map(copy_key, id_sets))).alias("copy_key")
+
 
-    The state holds a key and two times per record, never the record. ``dropDuplicates`` would do
-    with less, but it keeps an arbitrary one of the copies in a micro-batch, and sends them all to
-    one task. An aggregate combines them before the shuffle.
+def resent_keys(records: DataFrame, id_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """A stream, for update mode, of the ``copy_key`` values that an earlier micro-batch has had.
 
-    Without ``remember_days`` no key is forgotten. With it, a watermark evicts a key between one and
-    two such spans after it was last seen. It runs on the time of taking, so nothing is ever late.
+    The state holds a key and two times per record, never the record, and forgets none.
+    ``dropDuplicates`` would do with less, but it keeps an arbitrary one of the copies in a
+    micro-batch, and sends them all to one task. An aggregate combines them before the shuffle.
     """
     # Within a stream this is the micro-batch's time, which a retry takes from the checkpoint.
     taken_at = F.current_timestamp().alias("taken_at")
-    keys = F.explode(F.array(*map(copy_key, id_sets))).alias("copy_key")
-    sightings, periods = records.select(keys, taken_at), []
-    if remember_days:
-        span = max(round(remember_days * 86400), 1)
-        sightings = sightings.withWatermark("taken_at", "0 seconds")
-        periods = [F.window("taken_at", f"{2 * span} seconds", f"{span} seconds")]
     return (
-        sightings.groupBy("copy_key", *periods)
+        records.select(copy_keys(id_sets), taken_at)
+        .groupBy("copy_key")
         .agg(F.expr("min(taken_at) < max(taken_at) AS resent"))
         .where("resent")
         .select("copy_key")

@@ -1,23 +1,21 @@
 """Replaying an archived feed through a stream, to rebuild the stream's tables from history."""
 
 import math
-import time
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import StreamSettings
-from ledgerloom.errors import IntegrityError
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordered import scan_groups, sum_before
 from ledgerloom.session import parallelism
-from ledgerloom.sources.export import EXPORT_FORMAT, export_json_lines
+from ledgerloom.sources.export import export_json_lines
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.storage.filesystem import FileSystem
 from ledgerloom.storage.scratch import output_folder
-from ledgerloom.streaming.runner import FILE_SUFFIX, Sink, run_stream
+from ledgerloom.streaming.runner import FILE_SUFFIX, MicroBatch, Sink, Stream
 
 # Session setting: how many micro-batches a replay is cut into. Results don't depend on it.
 BATCHES_SETTING = "spark.ledgerloom.replayBatches"
@@ -33,12 +31,13 @@ class Replay:
 
     spark: SparkSession
     out_dir: str | None = None
+    batches: int = field(init=False)
     _feed_bytes: int = field(default=0, init=False)
     _delivered: int = field(default=0, init=False)
-    _last_arrival: int = field(default=0, init=False)
 
     def __post_init__(self) -> None:
         self.out_dir = output_folder(self.spark, self.out_dir)
+        self.batches = int(self.spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
         self.inbox = f"{self.out_dir}/inbox"
         self.staging = f"{self.out_dir}/staging"
         self.tables = f"{self.out_dir}/stream_gold"
@@ -56,14 +55,18 @@ class Replay:
     ) -> None:
         """Stream the whole of a feed into the sinks."""
         records = read_feed(self.spark, data_dir, feed)
-        staged = self.stage(records, order)
-        self.deliver(staged)
-        run_stream(self.spark, self.settings(staged), sinks, records.schema)
+        first, *later = self.waves(self.stage(records, order))
+        self.deliver(first)
+        settings = replace(self.settings(), stop_when="never", poll_interval_seconds=0)
+        query = Stream(self.spark, settings, [*sinks, _Refill(self, later)], records.schema).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def stage(self, records: DataFrame, order: Sequence[str] = ("seq_no",)) -> list[str]:
         """Write the records as files that hold consecutive ranges of ``order``, and list them."""
-        batches = self._batches()
-        count = batches * math.ceil(parallelism(self.spark) / batches)
+        count = self.batches * math.ceil(parallelism(self.spark) / self.batches)
         # The counter only parts the identical repeats of one record, should there be very many.
         self._export(records.repartitionByRange(count, *order, F.monotonically_increasing_id()))
         staged = self.files.glob(f"{self.staging}/part-*")
@@ -82,17 +85,16 @@ class Replay:
         folders.sort(key=lambda path: int(path.rsplit("=", 1)[1]))
         return [self.files.glob(f"{folder}/part-*") for folder in folders]
 
+    def waves(self, staged: Sequence[str]) -> list[Sequence[str]]:
+        """The staged files, in one run for each micro-batch."""
+        size = math.ceil(len(staged) / self.batches)
+        return [staged[start : start + size] for start in range(0, len(staged), size)]
+
     def deliver(self, staged: Sequence[str]) -> None:
-        """Move files to the inbox. Spark takes files by age, so each is dated after the last."""
+        """Move files to the inbox, under names that keep their order."""
         for path in staged:
-            target = f"{self.inbox}/{self._delivered:08d}{FILE_SUFFIX}"
-            self.files.move(path, target)
-            now = time.time_ns() // 1_000_000
-            self.files.set_modified_millis(target, max(now, self._last_arrival + 1))
-            arrival = self.files.modified_millis(target)
-            if arrival < self._last_arrival:
-                raise IntegrityError(f"{self.inbox} can't date files, so it can't keep their order")
-            self._delivered, self._last_arrival = self._delivered + 1, arrival
+            self.files.move(path, f"{self.inbox}/{self._delivered:08d}{FILE_SUFFIX}")
+            self._delivered += 1
 
     def settings(self, staged: Sequence[str] = ()) -> StreamSettings:
         """Settings that spread the staged files over the micro-batches; else take all at once."""
@@ -100,14 +102,23 @@ class Replay:
         return StreamSettings(
             stream_input_path=self.inbox,
             stream_gold_path=self.tables,
-            max_files_per_batch=math.ceil(len(staged) / self._batches()) or None,
+            max_files_per_batch=math.ceil(len(staged) / self.batches) or None,
             state_partitions=min(wanted, parallelism(self.spark)),
-            strict_json=EXPORT_FORMAT.strict_json,
         )
 
     def _export(self, records: DataFrame, *partition_by: str) -> None:
         export_json_lines(records, self.staging, *partition_by)
         self._feed_bytes = self.files.size(self.staging)
 
-    def _batches(self) -> int:
-        return int(self.spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+
+class _Refill(Sink):
+    """Delivers the next wave of a replay while the stream works on the last."""
+
+    ids = None
+
+    def __init__(self, replay: Replay, waves: list[Sequence[str]]):
+        self.replay = replay
+        self.waves = iter(waves)
+
+    def apply(self, batch: MicroBatch) -> None:
+        self.replay.deliver(next(self.waves, ()))

@@ -1,14 +1,17 @@
 """One stream of JSON-lines files feeding any number of tables, each exactly once.
 
-Spark's checkpoint remembers which files were taken, and its state store which records. Every
-micro-batch is written once to scratch space, together with the keys of its resends, and then
-offered to each :class:`Sink`. A sink's tables record the micro-batch with each write, so after a
-crash the repeated micro-batch changes only the tables that had not yet taken it.
+Spark's checkpoint remembers which files were taken, and its state store which records. Left to pick
+among waiting files, Spark goes by their age. So it is made to take them all, and they are passed on
+from here in name order, in portions if the settings ask for that.
+
+Every micro-batch is written once to scratch space, together with the keys of its resends, and then
+offered to each :class:`Sink`. A sink's tables record the step with each write, so after a crash the
+repeated one changes only the tables that had not yet taken it.
 """
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -20,23 +23,26 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.config import StreamSettings
+from ledgerloom.errors import ConfigError
 from ledgerloom.operators import dedup
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.ordered import scan_groups, sum_before
 from ledgerloom.plans.shaping import type_transactions
-from ledgerloom.session import parallelism, session_settings
-from ledgerloom.sources.files import FILE_SPLIT, json_records, number_records
-from ledgerloom.sources.lines import CORRUPT_RECORD
+from ledgerloom.session import is_local, parallelism, session_settings
+from ledgerloom.sources.files import FILE_NAME
+from ledgerloom.sources.lines import CORRUPT_RECORD, parse_json
 from ledgerloom.storage.filesystem import FileSystem
-from ledgerloom.storage.incremental import LogTable
-from ledgerloom.storage.parquet import concurrently, write_measured
-from ledgerloom.storage.scratch import new_folder, scratch_scope
+from ledgerloom.storage.parquet import Metrics, concurrently, write_measured
+from ledgerloom.storage.scratch import materialize, new_folder, scratch_scope
 from ledgerloom.storage.table import Step, Table
-from ledgerloom.streaming.copies import copy_key, resent_keys
+from ledgerloom.streaming.copies import copy_key, copy_keys, resent_keys
+from ledgerloom.streaming.progress import Checkpoint, TakenFile
 
 log = logging.getLogger(__name__)
 
 FILE_SUFFIX = ".jsonl"
 BY_TRANSACTION = ("transaction_id",)
+MICRO_BATCH = "micro-batch"
 
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,17 +63,21 @@ _LOCAL_DISK_DEFAULTS = {
 # Records that come without a seq_no get one from a block of this size per micro-batch.
 _POSITIONS_PER_BATCH = 2**36
 
+# A step is numbered by Spark's micro-batch and by the place in it of the step's first file.
+_STEPS_PER_BATCH = 10**8
+
 # Streams start one at a time, so that none sees the settings meant for another.
 _starting = Lock()
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The well-formed records of one micro-batch, repeats included, as they were sent."""
+    """Some files, and their well-formed records, repeats included, as they were sent."""
 
     step: Step
+    files: Sequence[TakenFile]
     records: DataFrame
-    record_count: int
+    row_bound: int
     resent: DataFrame | None = None
     """The ``copy_key`` of each record here that an earlier micro-batch had; None if none did."""
 
@@ -103,32 +113,158 @@ class Sink:
     def open(self) -> None:
         """Prepare the tables. Called at every start of the stream."""
 
+    def refresh(self) -> None:
+        """Follow changes in other tables. Called between micro-batches, also while none come."""
+
     def apply(self, batch: MicroBatch) -> None:
         """Take a micro-batch, passing its ``step`` with every write."""
         raise NotImplementedError
 
 
-def read_records(spark: SparkSession, settings: StreamSettings, schema: StructType) -> DataFrame:
-    """The stream of records in the input folder's ``.jsonl`` files.
+class InOrder(Sink):
+    """Sinks that build on each other, and so take a micro-batch one after another."""
 
-    A record that doesn't state its ``file_name`` and ``landed_at`` takes those of its file.
-    """
-    # By default Spark silently skips a file that is a week older than the newest.
-    reader = spark.readStream.options(pathGlobFilter=f"*{FILE_SUFFIX}", maxFileAge="36500d")
-    if settings.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", settings.max_files_per_batch)
-    origin = (
-        "_metadata.file_name AS source_file",
-        "_metadata.file_modification_time AS received_at",
-        FILE_SPLIT,
-    )
-    records = json_records(reader, settings.stream_input_path, schema, settings.strict_json, origin)
-    of_file = {
-        "file_name": f"left(source_file, length(source_file) - {len(FILE_SUFFIX)})",
-        "landed_at": "received_at",
-    }
-    stated = [name for name in of_file if name in schema.names]
-    return records.withColumns({name: F.coalesce(name, F.expr(of_file[name])) for name in stated})
+    def __init__(self, *sinks: Sink):
+        self.sinks = sinks
+        (self.ids,) = {sink.ids for sink in sinks}
+
+    def open(self) -> None:
+        for sink in self.sinks:
+            sink.open()
+
+    def refresh(self) -> None:
+        for sink in self.sinks:
+            sink.refresh()
+
+    def apply(self, batch: MicroBatch) -> None:
+        for sink in self.sinks:
+            sink.apply(batch)
+
+
+class Stream:
+    """A stream and its sinks. The checkpoint lies beside the tables, so the two stay in step."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        sinks: Sequence[Sink],
+        schema: StructType = schemas.EVENT,
+    ):
+        self.spark, self.settings, self.sinks, self.schema = spark, settings, sinks, schema
+        self._options = _stream_options(spark, settings)
+        self._id_sets = sorted({sink.ids for sink in sinks if sink.ids})
+        self._checkpoint = Checkpoint(spark, f"{settings.stream_gold_path}/_checkpoint")
+        self._malformed = Table(spark, f"{settings.stream_gold_path}/malformed_lines")
+        self._writing = Lock()
+
+    def run(self) -> None:
+        """Feed the sinks from where the last run left off, until the settings say to stop."""
+        query = self.start()
+        try:
+            self._watch(query)
+        finally:
+            query.stop()
+        self._refresh()
+
+    def start(self) -> StreamingQuery:
+        """Start taking files in the background."""
+        for sink in self.sinks:
+            sink.open()
+        self._refresh()
+        records = read_records(self.spark, self.settings.stream_input_path, self.schema)
+        stream = records.selectExpr("struct(*) AS record", "string(NULL) AS copy_key")
+        if self._id_sets:
+            resent = resent_keys(records.where(f"{CORRUPT_RECORD} IS NULL"), self._id_sets)
+            stream = stream.unionByName(resent, allowMissingColumns=True)
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._take)
+        if self.settings.stop_when == "caught_up":
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.settings.poll_interval_seconds} seconds")
+        # A stream copies the session's settings as it starts, so they need not last.
+        with _starting, session_settings(self.spark, self._options):
+            return writer.start(checkpointLocation=self._checkpoint.path)
+
+    def _watch(self, query: StreamingQuery) -> None:
+        """Wait until the query ends, or until nothing has run or been waiting for the quiet time."""
+        quiet_seconds = self.settings.quiesce_timeout_seconds
+        quiet_since, last_offset = time.monotonic(), None
+        while not query.awaitTermination(min(self.settings.poll_interval_seconds, 1) or 1):
+            self._refresh()
+            progress = query.lastProgress
+            offset = progress.sources[0].endOffset if progress else None
+            if not progress or offset != last_offset or query.status["isDataAvailable"]:
+                quiet_since, last_offset = time.monotonic(), offset
+            if self.settings.stop_when == "quiet" and time.monotonic() - quiet_since > quiet_seconds:
+                log.info("no new files for %s seconds", quiet_seconds)
+                return
+
+    def _refresh(self) -> None:
+        with self._writing, scratch_scope(self.spark):
+            for sink in self.sinks:
+                sink.refresh()
+
+    def _take(self, rows: DataFrame, batch_id: int) -> None:
+        self._refresh()
+        with self._writing, scratch_scope(self.spark):
+            for batch in self._portions(batch_id, *self._land(rows, batch_id)):
+                log.info("micro-batch %d: %d files", batch_id, len(batch.files))
+                concurrently(self.spark, *(partial(sink.apply, batch) for sink in self.sinks))
+
+    def _land(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, Metrics]:
+        """Evaluate a micro-batch once, and quarantine its malformed lines.
+
+        Reading it back in the caller's session also restores adaptive execution, which Spark turns
+        off within a stateful stream and which the sinks need to split hot keys.
+        """
+        folder = new_folder(self.spark, "batch")
+        counted = rows.withColumn("_row", F.monotonically_increasing_id())
+        counts = write_measured(
+            counted,
+            folder,
+            lines="count(record)",
+            malformed=f"count(record.{CORRUPT_RECORD})",
+            numbered="count(record.seq_no)",
+            resent="count(copy_key)",
+        )
+        landed = self.spark.read.schema(counted.schema).parquet(folder)
+        lines = landed.where("record IS NOT NULL").select("record.*", "_row")
+        if counts["numbered"] < counts["lines"]:
+            position = F.expr(f"coalesce(seq_no, {batch_id * _POSITIONS_PER_BATCH} + _number)")
+            lines = _number_lines(lines).withColumn("seq_no", position)
+        if counts["malformed"]:
+            broken = lines.where(f"{CORRUPT_RECORD} IS NOT NULL")
+            kept = broken.select("source_file", "received_at", CORRUPT_RECORD)
+            self._malformed.append(kept, Step(MICRO_BATCH, batch_id))
+        sound = lines.where(f"{CORRUPT_RECORD} IS NULL")
+        resent = landed.select("copy_key").dropna()
+        return sound.drop(CORRUPT_RECORD, "_split", "_row", "_number"), resent, counts
+
+    def _portions(
+        self, batch_id: int, records: DataFrame, resent: DataFrame, counts: Metrics
+    ) -> Iterator[MicroBatch]:
+        taken = self._checkpoint.files_of(batch_id)
+        across_files = None
+        for part in self._checkpoint.portions(batch_id, len(taken), self.settings.max_files_per_batch):
+            files = taken[part]
+            known = resent if counts["resent"] else None
+            if part.start and self._id_sets:
+                across_files = across_files or self._copies_across_files(records)
+                earlier = across_files.where(F.col("first_file") < files[0].name)
+                known = resent.union(earlier.select("copy_key"))
+            own = records.where(F.col("source_file").between(files[0].name, files[-1].name))
+            step = Step(MICRO_BATCH, batch_id * _STEPS_PER_BATCH + part.start)
+            yield MicroBatch(step, files, own, counts["lines"], known)
+
+    def _copies_across_files(self, records: DataFrame) -> DataFrame:
+        """The ``first_file`` of each key that has copies in several files of one micro-batch."""
+        return materialize(
+            records.select(copy_keys(self._id_sets), "source_file")
+            .groupBy("copy_key")
+            .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
+            .where("first_file < last_file")
+        )
 
 
 def run_stream(
@@ -138,103 +274,49 @@ def run_stream(
     schema: StructType = schemas.EVENT,
 ) -> None:
     """Feed the sinks from where the last run left off, until the settings say to stop."""
-    query = start_stream(spark, settings, sinks, schema)
-    try:
-        if settings.stop_when == "quiet":
-            _await_quiet(query, settings)
-        else:
-            query.awaitTermination()
-    finally:
-        query.stop()
+    Stream(spark, settings, sinks, schema).run()
 
 
-def start_stream(
-    spark: SparkSession,
-    settings: StreamSettings,
-    sinks: Sequence[Sink],
-    schema: StructType = schemas.EVENT,
-) -> StreamingQuery:
-    """Start the stream. Its checkpoint lies beside the tables, so the two stay in step."""
-    for sink in sinks:
-        sink.open()
-    records = read_records(spark, settings, schema)
-    stream = records.selectExpr("struct(*) AS record", "string(NULL) AS copy_key")
-    if id_sets := sorted({sink.ids for sink in sinks if sink.ids}):
-        # No row is null throughout. Asking makes Spark read every field, so that a mistyped one
-        # marks the line as malformed here just as it does among the records.
-        sound = records.dropna(how="all").where(f"{CORRUPT_RECORD} IS NULL")
-        resent = resent_keys(sound, id_sets, settings.remember_days)
-        stream = stream.unionByName(resent, allowMissingColumns=True)
-    malformed = LogTable(spark, f"{settings.stream_gold_path}/malformed_lines")
-
-    def take(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            batch = _land(spark, rows, Step("micro-batch", batch_id), malformed)
-            log.info("micro-batch %d: %d records", batch_id, batch.record_count)
-            concurrently(spark, *(partial(sink.apply, batch) for sink in sinks))
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(take)
-    if settings.stop_when == "caught_up":
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.poll_interval_seconds} seconds")
-    # A stream copies the session's settings as it starts, so they need not last.
-    with _starting, session_settings(spark, _stream_options(spark, settings)):
-        return writer.start(checkpointLocation=f"{settings.stream_gold_path}/_checkpoint")
+def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The stream of records in a folder's ``.jsonl`` files.
+
+    A record that doesn't state its ``file_name`` and ``landed_at`` takes those of its file.
+    """
+    # By default Spark silently skips a file that is a week older than the newest.
+    reader = spark.readStream.options(pathGlobFilter=f"*{FILE_SUFFIX}", maxFileAge="36500d")
+    lines = reader.text(folder).selectExpr(
+        "value AS line_text",
+        f"{FILE_NAME} AS source_file",
+        "_metadata.file_modification_time AS received_at",
+        f"struct({FILE_NAME} AS name, _metadata.file_block_start) AS _split",
+    )
+    of_file = {
+        "file_name": f"left(source_file, length(source_file) - {len(FILE_SUFFIX)})",
+        "landed_at": "received_at",
+    }
+    stated = {name: F.coalesce(name, F.expr(of_file[name])) for name in of_file.keys() & schema.names}
+    return parse_json(lines, schema).withColumns(stated)
 
 
 def _stream_options(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     """Spark settings for the stream. What the session has set for itself takes precedence."""
     defaults, folder = _STREAM_DEFAULTS, settings.stream_gold_path
     if FileSystem(spark, folder).qualified(folder).startswith("file:"):
+        if not is_local(spark):
+            raise ConfigError(f"{folder} is on one machine; a stream needs storage that all share")
         defaults = defaults | _LOCAL_DISK_DEFAULTS
     options = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     options["spark.sql.shuffle.partitions"] = str(settings.state_partitions or parallelism(spark))
     return options
 
 
-def _land(spark: SparkSession, rows: DataFrame, step: Step, malformed: Table) -> MicroBatch:
-    """Evaluate a micro-batch once, and quarantine its malformed lines.
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Number lines from 1 in ``_number``, by file name and then by place in the file.
 
-    Reading it back in the caller's session also restores adaptive execution, which Spark turns off
-    within a stateful stream and which the sinks need to split hot keys.
+    They carry their ``_split`` and a ``_row`` counter that rises by one within it. Only one row per
+    split is ordered; the lines just add their split's offset.
     """
-    folder = new_folder(spark, "batch")
-    counts = write_measured(
-        rows.withColumn("_row", F.monotonically_increasing_id()),
-        folder,
-        lines="count(record)",
-        malformed=f"count(record.{CORRUPT_RECORD})",
-        numbered="count(record.seq_no)",
-        resent="count(copy_key)",
-    )
-    landed = spark.read.schema(StructType([*rows.schema]).add("_row", "long")).parquet(folder)
-    lines = landed.where("record IS NOT NULL").select("record.*", "_row")
-    if counts["numbered"] < counts["lines"]:
-        position = F.expr(f"coalesce(seq_no, {step.number * _POSITIONS_PER_BATCH} + _number)")
-        lines = number_records(lines).withColumn("seq_no", position)
-    if counts["malformed"]:
-        broken = lines.where(f"{CORRUPT_RECORD} IS NOT NULL")
-        malformed.append(broken.select("source_file", "received_at", CORRUPT_RECORD), step)
-    sound = lines.where(f"{CORRUPT_RECORD} IS NULL")
-    resent = landed.select("copy_key").dropna()
-    return MicroBatch(
-        step=step,
-        records=sound.drop(CORRUPT_RECORD, "source_file", "_split", "_row", "_number"),
-        record_count=counts["lines"] - counts["malformed"],
-        resent=resent if counts["resent"] else None,
-    )
-
-
-def _await_quiet(query: StreamingQuery, settings: StreamSettings) -> None:
-    """Return once no micro-batch has run or been waiting for the quiet time."""
-    quiet_since, last_offset = time.monotonic(), None
-    pause = min(settings.poll_interval_seconds, settings.quiesce_timeout_seconds, 1) or 1
-    while not query.awaitTermination(pause):
-        progress = query.lastProgress
-        offset = progress.sources[0].endOffset if progress else None
-        if not progress or offset != last_offset or query.status["isDataAvailable"]:
-            quiet_since, last_offset = time.monotonic(), offset
-        elif time.monotonic() - quiet_since >= settings.quiesce_timeout_seconds:
-            log.info("no new files for %s seconds", settings.quiesce_timeout_seconds)
-            return
+    splits = lines.groupBy("_split").agg(F.expr("min(_row) AS first"), F.expr("count(*) AS size"))
+    offsets = scan_groups(splits, [], ["_split"], before=sum_before("size"))
+    offsets = materialize(offsets.selectExpr("_split", "before - first + 1 AS _offset"))
+    return lines.join(offsets, "_split").withColumn("_number", F.expr("_offset + _row")).drop("_offset")

@@ -43,6 +43,13 @@ ODD_JSON_LINES = [
     '{"transaction_id": "J7", "metadata": []}',
     '{"transaction_id": "J8", "metadata": {"retry_flag": "true"}}',
     '{"transaction_id": "J9", "location": {}, "metadata": null}',
+    '{"transaction_id":"J10"}],"closed":true}',
+    '{"transaction_id":"J11"}],"x":[1',
+    '{"transaction_id":"J12"},{}]}',
+    '{1: 2}',
+    '{"\\u0061mount": 1234567890123456.78, "\\u0063hannel" : [ 1.0, "]\\\\" ] }',
+    '{"amount": ' + "[" * 40 + " 1.50 " + "]" * 40 + "}",
+    ' {"x": [[[[[[[[{"amount": 2}]]]]]]]], "amount": {"amount": 1.50}, "location": {} } ',
 ]
 
 _TYPES = ["DEBIT"] * 5 + ["CREDIT", "CREDIT", "FEE", "REVERSAL"]
@@ -155,6 +162,12 @@ class _Drawer:
             "merchant_subcategory": self.pick("abcdefg"),
         }
 
+    def deliveries(self, draw: Callable[[], dict], count: int, *numbers: int) -> list[dict]:
+        return [row | {"delivery_no": number} for number in numbers for row in self.feed(draw, count)]
+
+    def booking(self) -> dict:
+        return {**self.transaction(), "merchant_subcategory": self.pick("abcdefg")}
+
     def lines(self, texts: list[str]) -> list[dict]:
         return [
             {"seq_no": position, "file_name": f"part{position % 3}", "line_text": text}
@@ -182,6 +195,9 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
         "account_lines": drawer.csv_lines(drawer.account, ACCOUNT_FIELDS),
         "customer_lines": drawer.csv_lines(drawer.customer, CUSTOMER_FILE_FIELDS),
         "transaction_lines": drawer.json_lines(),
+        "daily_transactions": drawer.deliveries(drawer.booking, 400, -1, 7),
+        "daily_accounts": drawer.deliveries(drawer.account, 40, -1, 7),
+        "daily_customers": drawer.deliveries(drawer.customer, 20, 7),
         "dq_rules": [
             {"rule_id": number - 2, **dict(zip(rule_fields, rule, strict=True))}
             for number, rule in enumerate(_RULES)

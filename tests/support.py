@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ PROCESSING_TIMES = ("ingestion_timestamp", "updated_at")
 
 def feeds_at(scale: str) -> str:
     """The folder of sample feeds at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -2,19 +2,21 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 import yaml
 
 from ledgerloom import cli, schemas
-from ledgerloom.config import load_config
+from ledgerloom.config import CONFIG_VARIABLE, load_config
 from ledgerloom.crosscheck import sql_for
 from ledgerloom.errors import ConfigError
 from ledgerloom.jobs import JOBS
+from ledgerloom.plans import star
 from ledgerloom.plans.ledger import WAREHOUSE_SETTING
 from ledgerloom.plans.pipeline import batch_run
-from ledgerloom.storage.incremental import read_table
+from ledgerloom.storage.table import read_table
 from tests.support import assert_matches_sql, rows_of, transaction, with_settings
 
 # The truncated record and the cut-off line below are made up for these tests.
@@ -53,9 +55,9 @@ class Site:
             },
         }
 
-    def run(self, mode):
+    def run(self, mode, *more):
         (self.folder / "config.yaml").write_text(yaml.safe_dump(self.config))
-        return cli.main(["run", "--config", f"{self.folder}/config.yaml", "--mode", mode])
+        return cli.main(["run", "--config", f"{self.folder}/config.yaml", "--mode", mode, *more])
 
     def rows(self, table, *columns):
         return rows_of(read_table(self.spark, f"{self.folder}/{table}"), *columns)
@@ -80,11 +82,11 @@ def test_a_run_publishes_every_record_or_quarantines_it(site):
         ("T2", "UNKNOWN_CUSTOMER")
     ]
     assert site.rows("quarantine/rejected_accounts", "seq_no", "reason") == [
-        (2, "DUPLICATE_DEDUPED"),
-        (4, "NO_ID"),
+        (3, "DUPLICATE_DEDUPED"),
+        (5, "NO_ID"),
     ]
     assert site.rows("quarantine/malformed_lines", "file_name", "seq_no") == [
-        ("accounts", 5),
+        ("accounts", 6),
         ("transactions", 4),
     ]
     balances = site.rows("live/current_balances", "account_id", "current_balance")
@@ -99,11 +101,64 @@ def test_layers_run_alone_and_again(site, capsys):
 
     capsys.readouterr()
     assert cli.main(["stale", f"{site.folder}/gold/fact_transactions", "--keep", "1"]) == 0
-    assert "data/00000001-" in capsys.readouterr().out
+    assert "data/write=00000001-" in capsys.readouterr().out
     assert cli.main(["show", f"{site.folder}/gold/dim_accounts", "--version", "1"]) == 0
     assert "CHEQUE" in capsys.readouterr().out
 
 
+def test_a_stream_moves_onto_a_second_batch_run(site):
+    def send(name, *events):
+        (site.folder / name).write_text("\n".join(json.dumps(e | {"seq_no": None}) for e in events))
+
+    (site.folder / "events").mkdir()
+    site.config["streaming"]["tables"] = ["current_balances", "overdraft_alerts"]
+    send("events/1.jsonl", transaction(7, amount="60"), transaction(8, amount="1"))
+    assert site.run("both") == 0
+
+    accounts = [ACCOUNTS[0], "A1,C1,,,,,,,40,", "A5,C1,,,,,,,500,"]
+    (site.folder / "accounts").write_text("\n".join(accounts))
+    send("transactions", transaction(7, amount="60"), transaction(9, amount="0"))
+    later = [transaction(9), transaction(10, amount="39"), transaction(11, amount="0.01")]
+    send("events/2.jsonl", *later, transaction(12, account_id="A5"))
+    assert site.run("both") == 0
+
+    balances = site.rows("live/current_balances", "account_id", "current_balance", "pending_events")
+    assert balances == [("A1", Decimal("-0.01"), 3), ("A2", 5, 0), ("A5", 490, 1)]
+    alerts = site.rows("live/overdraft_alerts", "transaction_id", "balance_after")
+    assert alerts == [("T11", Decimal("-0.01"))]
+
+
+def test_a_delivery_of_files_shows_in_the_catalog_and_survives_a_rebuild(site, capsys):
+    def seen():
+        return rows_of(site.spark.table("site.fact_transactions"), "transaction_id", "merchant_subcategory")
+
+    site.config["output"]["catalog_database"] = "site"
+    assert site.run("batch") == 0
+    assert seen() == [("T1", None)]
+    delivered = [transaction(1, amount="3"), transaction(4, merchant_subcategory="BAKERY")]
+    (site.folder / "transactions").write_text("\n".join(map(json.dumps, delivered)))
+    del site.config["output"]["catalog_database"]
+    assert site.run("delivery") == 1
+    assert site.run("delivery", "--number", "1") == 0
+    assert seen() == [("T1", None), ("T4", "BAKERY")]
+    assert [site.run("silver"), site.run("gold"), site.run("delivery", "--number", "1")] == [0] * 3
+    assert seen() == [("T1", None), ("T4", "BAKERY")]
+
+    (site.folder / "transactions").write_text(json.dumps(transaction(5)))
+    assert site.run("delivery", "--number", "1") == 1
+    assert "needs a number above 1" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("fault", [lambda rows: rows.limit(1), lambda rows: rows.union(rows)])
+def test_a_lost_or_doubled_fact_fails_the_run(site, capsys, monkeypatch, fault):
+    divide = star.facts_and_orphans
+    monkeypatch.setattr(star, "facts_and_orphans", lambda linked: fault(divide(linked)))
+    assert site.run("batch") == 1
+    assert "don't add up" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError):
+        site.rows("gold/fact_transactions")
+
+
 def test_a_missing_input_stops_the_run_before_any_table_changes(site, capsys):
     site.config["input"]["customers_path"] += ".missing"
     assert site.run("both") == 1
@@ -142,6 +197,16 @@ def test_a_missing_configuration_is_explained(capsys):
     assert "configuration file not found" in capsys.readouterr().err
 
 
+def test_the_configuration_is_found_by_the_environment_or_in_its_default_place(site, monkeypatch):
+    monkeypatch.chdir(site.folder)
+    with pytest.raises(ConfigError, match=CONFIG_VARIABLE):
+        load_config(environment={})
+    for name, year in (("ledgerloom.yaml", 2030), ("other.yaml", 2031)):
+        (site.folder / name).write_text(yaml.safe_dump(site.config | {"as_of": date(year, 1, 1)}))
+    assert load_config(environment={}).as_of.year == 2030
+    assert load_config(environment={CONFIG_VARIABLE: "other.yaml"}).as_of.year == 2031
+
+
 def test_the_example_configuration_loads_and_writes_back(tmp_path):
     config = load_config(str(Path(__file__).parents[1] / "examples/pipeline.yaml"))
     assert config.streaming.poll_interval_seconds == 10

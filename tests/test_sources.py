@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerloom import schemas
 from ledgerloom.crosscheck import sql_for
@@ -14,6 +15,7 @@ from ledgerloom.plans.pipeline import redeliver
 from ledgerloom.quality.quarantine import malformed_line_quarantine
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.sources.files import DeliveryFormat, read_csv, read_json_lines
+from tests.odd_feeds import ODD_JSON_LINES
 from tests.plain_parsers import csv_records, json_records
 from tests.support import (
     assert_matches_sql,
@@ -92,39 +94,40 @@ def test_exported_feeds_read_back_exactly(spark, data_dir, tmp_path):
         assert rows_of(records, *feed.columns) == rows_of(feed)
 
 
-@pytest.mark.parametrize("strict", [True, False])
-def test_records_are_numbered_by_file_name_and_line_across_splits(spark, tmp_path, strict):
-    for name in "ba":
+def test_records_are_ordered_by_file_name_and_line_across_splits(spark, tmp_path):
+    names = ["a b", "a+%", "z", "é"]
+    for name in reversed(names):
         lines = [json.dumps({"transaction_id": f"{name}{line:03d}"}) for line in range(200)]
         (tmp_path / f"{name}.jsonl").write_text("\n".join(lines))
     session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000})
-    form = DeliveryFormat(strict_json=strict)
-    records = read_json_lines(session, str(tmp_path), schemas.TRANSACTION, form)
-    ids = [f"{name}{line:03d}" for name in "ab" for line in range(200)]
-    assert rows_of(records, "seq_no", "transaction_id") == list(enumerate(ids, start=1))
-
-
-@pytest.mark.parametrize("strict", [True, False])
-def test_json_files_keep_number_spellings_and_broken_lines(spark, tmp_path, strict):
-    # The broken lines are made up for this test.
-    broken = ['{"amount": 2, "location": 5}', '{"amount": 3']
-    (tmp_path / "t.jsonl").write_text("\n".join(['{"amount": 1.50}', "", *broken]))
-    form = DeliveryFormat(strict_json=strict)
-    records = read_json_lines(spark, str(tmp_path), schemas.TRANSACTION, form)
-    assert rows_of(records, "seq_no", "amount", "corrupt_record") == [
-        (1, "1.50", None),
-        (2, None, broken[0]),
-        (3, None, broken[1]),
-    ]
-
-
-def test_csv_files_are_read_by_their_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('note,id\n" x,""y""",1\nshort\n,3,long\n')
-    records = read_csv(spark, str(tmp_path), ["id"])
+    records = read_json_lines(session, str(tmp_path), schemas.TRANSACTION)
+    positions, ids = zip(*rows_of(records, "seq_no", "transaction_id"), strict=True)
+    assert list(ids) == [f"{name}{line:03d}" for name in names for line in range(200)]
+    assert len(set(positions) - {None}) == len(ids)
+    assert all(path.endswith(".jsonl") for path in records.inputFiles())
+
+
+def test_json_files_are_read_exactly_like_tables_of_lines(spark, tmp_path):
+    (tmp_path / "t.jsonl").write_text("\n".join(ODD_JSON_LINES))
+    lines = [{"seq_no": n, "line_text": text} for n, text in enumerate(ODD_JSON_LINES, start=1)]
+    records = read_json_lines(spark, str(tmp_path), schemas.TRANSACTION).drop("file_name")
+    assert records.orderBy("seq_no").toArrow().to_pylist() == json_records(lines, schemas.TRANSACTION)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_files_are_read_by_their_header(spark, tmp_path, multiline):
+    # The broken records are made up for this test.
+    (tmp_path / "a.csv").write_text('"note",id\r\n" x,""y""",1\r\nshort\r\n,3,long\r\nmid"quote,4')
+    form = DeliveryFormat(csv_multiline=multiline)
+    records = read_csv(spark, str(tmp_path), ["id"], form)
     assert rows_of(records, "seq_no", "id", "note", "corrupt_record") == [
-        (1, "1", ' x,"y"', None),
-        (2, None, "short", "short"),
-        (3, "3", None, ",3,long"),
+        (2, "1", ' x,"y"', None),
+        (3, None, "short", "short"),
+        (4, "3", None, ",3,long"),
+        (5, "4", 'mid"quote', 'mid"quote,4'),
     ]
     with pytest.raises(IntegrityError, match="lacks owner"):
-        read_csv(spark, str(tmp_path), ["id", "owner"])
+        read_csv(spark, str(tmp_path), ["id", "owner"], form)
+    (tmp_path / "b.csv").write_text("id,note\n5,swapped")
+    with pytest.raises(PySparkException, match="different headers"):
+        read_csv(spark, str(tmp_path), ["id"], form).collect()

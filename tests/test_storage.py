@@ -1,21 +1,23 @@
 """Tables change atomically and exactly once, and scratch space stays where it belongs."""
 
+import re
+from collections import Counter
+from datetime import date
 from pathlib import Path
-from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerloom import cli
 from ledgerloom.errors import ConfigError, IntegrityError
-from ledgerloom.operators.skew import TASK_ROWS_SETTING
-from ledgerloom.storage.incremental import KeyedTable, LogTable, read_table
-from ledgerloom.storage.merge import merge_into
+from ledgerloom.storage.catalog import publish_view
+from ledgerloom.storage.merge import BUCKETS_SETTING, fold_into, keyed_table, merge_into
 from ledgerloom.storage.parquet import concurrently
 from ledgerloom.storage.scratch import materialize, scratch_scope, shared_root
-from ledgerloom.storage.table import Step, Table
-from tests.support import frame, in_order, rows_of, with_settings
+from ledgerloom.storage.table import Step, Table, read_table
+from tests.support import frame, in_order, plan_of, rows_of, with_settings
 
 
 @pytest.fixture
@@ -107,50 +109,57 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, path):
     assert untouched < set(table.read().inputFiles())
 
 
-def test_upserts_equal_a_dictionary_and_spare_the_large_folder(spark, path):
-    spark = with_settings(spark, {TASK_ROWS_SETTING: 10})
-    random, table = Random(2), KeyedTable(spark, path, ["key"])
-    table.fan_in = 3
-    expected = {f"k{number}": [number] for number in range(100)}
-    table.upsert(pairs(spark, *((key, values[0]) for key, values in expected.items())))
-    large = table.latest().folders[0]
-    for number in range(9):
-        keys = random.sample([None, "k1", "k2", "new"], number % 3)
-        changes = {key: random.sample(range(9), random.randint(1, 3)) for key in keys}
-        table.upsert(pairs(spark, *((key, v) for key, values in changes.items() for v in values)))
-        expected |= changes
-    rows = in_order((key, value) for key, values in expected.items() for value in values)
-    assert rows_of(read_table(spark, path)) == rows
-    stored = table.with_stored(pairs(spark, (None, -1), ("k1", -1), ("k1", -2))).where("value >= 0")
-    assert rows_of(stored) == [row for row in rows if row[0] in (None, "k1")]
-    assert table.latest().folders[0] == large
-    assert len(table.latest().folders) <= 4
-    with pytest.raises(IntegrityError, match="use read_table"):
-        Table(spark, path).read()
-
-
-def test_folding_gives_the_same_totals_while_a_table_outgrows_being_rewritten(spark, path):
-    spark = with_settings(spark, {TASK_ROWS_SETTING: 2})
-    table = KeyedTable(spark, path, ["key"])
-    for keys in ("ab", "bc", "cd"):
-        rows = pairs(spark, *((key, 1) for key in keys))
-        table.fold(rows, lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
-    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 2), ("d", 1)]
-    assert rows_of(table.read(version=1)) == [("a", 1), ("b", 1)]
-    assert [folder.row_bound for folder in table.latest().folders] == [3, 2]
-
-
-def test_compaction_keeps_all_rows_and_removes_only_its_own_folders(spark, path):
-    Table(spark, path).append(pairs(spark, ("earlier run", 0)))
-    table = LogTable(spark, path)
-    table.fan_in, table.grace_seconds = 2, 0
-    for number in range(1, 8):
-        table.append(pairs(spark, ("this run", number)), Step("feed", number))
-    assert rows_of(table.read(), "value") == list(zip(range(8)))
-    assert len(table.latest().folders) == 1
-    assert table.has_taken(Step("feed", 7))
-    assert rows_of(table.read(version=1)) == [("earlier run", 0)]
-    assert not Path(path, table.version(2).folders[-1].path).exists()
+def test_a_fold_reads_and_rewrites_only_the_buckets_of_its_keys(spark, path):
+    table = keyed_table(with_settings(spark, {BUCKETS_SETTING: 20}), path, "key")
+    expected, read = Counter(), []
+
+    def add_up(rows):
+        read.append(rows.count())
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    for step, keys in enumerate([[f"k{number}" for number in range(2000)], [], [None], ["k7"], [None]]):
+        before = set(table.latest().folders)
+        for _ in range(2):
+            fold_into(table, pairs(spark, *((key, 1) for key in keys)), add_up, Step("feed", step))
+        expected.update(keys)
+        assert not step or len(before - set(table.latest().folders)) == len(keys)
+        table = keyed_table(spark, path, "key")
+    assert len(read) == 5 and max(read[1:]) < 200
+    assert rows_of(read_table(spark, path)) == in_order(expected.items())
+
+
+def dated(spark):
+    day = "if(id = 0, NULL, date_add('2026-03-01', int(id % 5))) AS day"
+    return spark.range(0, 1000, numPartitions=16).selectExpr(day, "id")
+
+
+def test_dates_are_pruned_and_files_do_not_multiply_with_tasks(spark, path):
+    spark = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    Table(spark, path, partition_by="day").replace(dated(spark))
+    stored = read_table(spark, path)
+    assert rows_of(stored) == rows_of(dated(spark))
+    assert len(stored.inputFiles()) == 6
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >", plan_of(stored.where("day > '2026-03-03'")))
+
+
+def test_a_catalog_name_shows_one_whole_version(spark, path):
+    table = Table(spark, path, partition_by="day")
+    table.replace(dated(spark))
+    publish_view(table, "storage", "dated", ["day", "id"])
+    table.replace_partitions(frame(spark, [(date(1, 1, 1), 7)], "day date, id long"), ["2026-03-02"])
+    assert rows_of(spark.table("storage.dated")) == rows_of(dated(spark))
+    publish_view(table, "storage", "dated", ["day", "id"])
+    assert rows_of(spark.newSession().sql("SELECT * FROM storage.dated")) == rows_of(table.read())
+    assert [folder.rpartition("/")[2] for folder in table.stale_folders(1)] == ["day=2026-03-02"]
+
+
+def test_compacting_keeps_the_rows_and_the_steps(spark, path):
+    table = Table(spark, path)
+    for number in range(3):
+        table.append(pairs(spark, ("a", number)), Step("feed", number))
+    assert cli.main(["compact", path]) == 0
+    assert rows_of(table.read(), "value") == [(0,), (1,), (2,)]
+    assert len(table.latest().folders) == 1 and table.has_taken(Step("feed", 2))
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_freed(spark):
