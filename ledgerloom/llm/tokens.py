@@ -4,9 +4,11 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,7 +25,13 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 1_000
+
+# Such words keep their ids when they are joined by line feeds, and are short enough to remember.
+_PLAIN_WORD = r"^ ?[^\x00-\x20\x85\p{Z}%s]{1,40}$"
+
+_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
+_STOPS = bytes(byte in b".," for byte in range(256))
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -52,8 +60,9 @@ def tokenize_into_pieces(
 class Encoder:
     """A tokenizer that encodes each distinct word once, and gives the ids of encoding whole texts.
 
-    Plain byte-level BPE never merges across a space that stands before a visible character, so a
-    text can be cut there. Any other kind of tokenizer is given whole texts.
+    Plain byte-level BPE never merges a letter with a full stop or comma after it, nor a visible
+    character with white space after it or with a line feed before it, so a text can be cut there.
+    Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -64,13 +73,11 @@ class Encoder:
         settings = json.loads(definition)
         self._by_words = _is_plain_byte_level(settings)
         if self._by_words:
-            added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-            sizes |= {number: len(content) for number, content in added.items()}
-            self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-            self._token_bytes[list(sizes)] = list(sizes.values())
-            unsafe = {*_WIDE_SPACE_LEADS, *(content[0] for content in added.values())}
+            added = {token["content"][0] for token in settings["added_tokens"]}
+            unsafe = {*_WIDE_SPACE_LEADS, *(sign.encode()[0] for sign in added)}
+            self._plain = _PLAIN_WORD % "".join(rf"\x{{{ord(sign):x}}}" for sign in added)
             self._visible = bytes(byte > 32 and byte not in unsafe for byte in range(256))
+            [self._line_feed] = self._ids("\n")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
@@ -78,46 +85,50 @@ class Encoder:
             encoded = [self._ids(text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         data, text_offsets = joined_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (np.frombuffer(data, np.uint8) == 32)[:-1] & byte_mask(data, self._visible)[1:]
-        cut[text_offsets] = True
-        cuts = np.flatnonzero(cut)
+        cuts = self._cuts(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        spellings = self._spell(words.dictionary.to_numpy(False).tolist())
+        spellings = self._spell(words.dictionary.to_numpy(False))
         sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // ID_TYPE.itemsize
         which = words.indices.to_numpy()
         counts = sizes[which]
         ids = np.frombuffer(b"".join(spellings), ID_TYPE)[ranges(offsets_of(sizes)[which], counts)]
         return ids, sums_between(counts, np.searchsorted(cuts, text_offsets))
 
+    def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        signs, visible = np.frombuffer(data, np.uint8), byte_mask(data, self._visible)
+        after_ascii = visible[:-1] & (signs[:-1] < 128)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (signs[:-1] == ord(" ")) & visible[1:]
+        cut[1:-1] |= byte_mask(data, _LETTERS)[:-1] & byte_mask(data, _STOPS)[1:]
+        cut[2:-1] |= after_ascii[:-1] & (signs[1:-1] == ord("\n")) & visible[2:]
+        cut[text_offsets] = True
+        return np.flatnonzero(cut)
+
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _spell(self, words: list[bytes]) -> list[bytes]:
+    def _spell(self, words: np.ndarray) -> list[bytes]:
         """The packed ids of each word. New words are joined, so that one call encodes many."""
         known = self._known
         if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        spellings = list(map(known.get, words))
-        joinable = []
-        for place in [place for place, spelling in enumerate(spellings) if spelling is None]:
-            word = words[place]
-            if 1 < len(word) <= 64 and word[0] == 32 and self._visible[word[1]]:
-                joinable.append(place)
-            else:
-                spellings[place] = self._ids(word.decode()).tobytes()
-        for first in range(0, len(joinable), _WORDS_PER_CALL):
-            places = joinable[first : first + _WORDS_PER_CALL]
-            joined = [words[place] for place in places]
-            ids = self._ids(b"".join(joined).decode())
-            word_offsets = offsets_of(np.fromiter(map(len, joined), np.int64))
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-            packed, bounds = ids.tobytes(), (bounds * ID_TYPE.itemsize).tolist()
-            for place, start, stop in zip(places, bounds, bounds[1:], strict=False):
-                spellings[place] = known[words[place]] = packed[start:stop]
-        return spellings
+            # The words that came first are, by and large, the frequent ones.
+            known = self._known = dict(islice(known.items(), _REMEMBERED_WORDS // 2))
+        spellings = np.array(list(map(known.get, words)), object)
+        missing = np.flatnonzero(np.equal(spellings, None))
+        plain = pc.match_substring_regex(pa.array(words[missing], pa.string()), self._plain)
+        plain = plain.to_numpy(False)
+        for place in missing[~plain]:
+            spellings[place] = self._ids(words[place].decode()).tobytes()
+        for places in np.array_split(missing[plain], len(missing) // _WORDS_PER_CALL + 1):
+            ids = self._ids(b"\n".join([*words[places], b""]).decode())
+            stops = (np.flatnonzero(ids == self._line_feed) * ID_TYPE.itemsize).tolist()
+            packed, starts = ids.tobytes(), [0, *(stop + ID_TYPE.itemsize for stop in stops)]
+            spelt = [packed[start:stop] for start, stop in zip(starts, stops, strict=False)]
+            spellings[places] = np.array(spelt, object)
+            known.update(zip(words[places], spelt, strict=True))
+        return spellings.tolist()
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -130,7 +141,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and "merges" in model
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
             for token in settings["added_tokens"]
         )
     )
