@@ -52,6 +52,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return first
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in any order, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Runs of values as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

@@ -30,7 +30,12 @@ LEVEL_COUNTS = np.array([math.sqrt(2**level // 2 * (2**level - 1)) for level in
 
 # These give about one false answer in a hundred probes.
 _BITS_PER_INSERTION = 12
-_HASHES = 5
+_BITS_PER_PATTERN = 5
+
+# A key at a level sets one of these patterns in one word, so a probe reads memory once.
+_DRAWS = mix(GOLDEN * np.arange(1, 2**14 + 1, dtype=np.uint64))
+_PATTERNS = np.bitwise_or.reduce([1 << (_DRAWS >> 6 * n & 63) for n in range(_BITS_PER_PATTERN)])
+_MULTIPLIERS = _DRAWS[: MAX_LEVEL + 1] | 1
 
 _MIN_SHARDS = 64
 _KEYS_PER_SHARD = 1 << 20
@@ -106,7 +111,7 @@ def read_levels(
 ) -> np.ndarray:
     """The level of each key in a gathered filter; 0 if it is absent."""
     shard = shard_of(keys, len(starts))
-    starts, sizes = starts[shard], sizes[shard]
+    keys, starts, sizes = mix(keys), starts[shard], sizes[shard]
     levels = np.zeros(len(keys), np.uint8)
     climbing = np.arange(len(keys))
     for level in range(1, MAX_LEVEL + 1):
@@ -120,12 +125,10 @@ def read_levels(
 
 
 def _bits(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bits in it that stand for a key at a level: one memory read per probe."""
-    hashes = mix(keys + np.uint64(level * int(GOLDEN) % 2**64))
-    mask = np.zeros(len(keys), np.uint64)
-    for nth in range(_HASHES):
-        mask |= np.uint64(1) << (hashes >> 6 * nth & 63)
-    return (hashes >> 33).view(np.int64) * sizes >> 31, mask
+    """The word and the pattern that stand for a mixed key at a level."""
+    hashes = keys * _MULTIPLIERS[level]
+    pattern = _PATTERNS[(hashes >> 19).view(np.int64) & len(_PATTERNS) - 1]
+    return (hashes >> 33).view(np.int64) * sizes >> 31, pattern
 
 
 def _deal(
@@ -167,7 +170,7 @@ def _build_shard(
     levels = level_of(counts)
     words = np.zeros(int(levels.sum()) * _BITS_PER_INSERTION // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
-        np.bitwise_or.at(words, *_bits(keys[levels >= level], level, len(words)))
+        np.bitwise_or.at(words, *_bits(mix(keys[levels >= level]), level, len(words)))
     keys, counts = pass_on(keys, counts) if pass_on else (keys[:0], counts[:0])
     return {
         "shard": [blocks["shard"][0].as_py()],

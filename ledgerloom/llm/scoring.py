@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import (
+    factorize,
     from_lists,
     offsets_of,
     owners_of,
@@ -37,6 +38,9 @@ _PROBES = "number int, shard int, row_id long, places array<int>, keys array<lon
 _ANSWERS = "number int, row_id long, places array<int>, levels array<tinyint>"
 _PROBES_PER_TASK = 1 << 24
 
+# Their keys repeat so often that it pays to probe each only once.
+_FILTERS_OF_SINGLE_TOKENS = (0, 2)
+
 
 def score_documents(
     documents: DataFrame,
@@ -133,7 +137,9 @@ def _score_in_place(smoothing: Smoothing, filters: list[Broadcast], texts: pa.Ar
     keys = filter_keys(tokens, smoothing.order)
 
     def read(number: int, wanted: np.ndarray) -> np.ndarray:
-        distinct, which = np.unique(keys[number][wanted], return_inverse=True)
+        if number not in _FILTERS_OF_SINGLE_TOKENS:
+            return read_levels(*filters[number].value, keys[number][wanted])
+        distinct, which = factorize(keys[number][wanted])
         return read_levels(*filters[number].value, distinct)[which]
 
     return log_probabilities(smoothing, places, read)
