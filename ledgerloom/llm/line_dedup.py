@@ -29,11 +29,17 @@ from ledgerloom.llm.corpus import (
 )
 from ledgerloom.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.ranking import top_n
 
 # A line of this many characters takes the room of one more line in a block.
 _CHARS_PER_SLOT = 2048
 
+# Sending a line to this many blocks costs about as much as probing with finer segments.
+_VISITED_BLOCKS = 12
+_FINE_SEGMENTS = 32
+
 _SKETCHED_BYTES = 1 << 18
+_PLACE = ["doc", "line_no"]
 
 
 def find_repeated_lines(
@@ -74,8 +80,8 @@ def find_repeated_lines(
         "copies IS NULL OR NOT array_contains(copies, line_no)"
     )
     candidates = lookup_table(_sharing_a_segment(originals, max_edits, block_lines))
-    candidate_lines = lookup_join(lines.drop("chars"), candidates, ["doc", "line_no"])
-    near = _near_copies(candidate_lines, max_edits)
+    candidate_lines = lookup_join(lines.drop("chars"), candidates, _PLACE)
+    near = _near_copies(candidate_lines, max_edits, block_lines)
     exact = copies.select("doc", F.explode("copies").alias("line_no"), F.lit(True).alias("exact"))
     return exact.unionByName(near.withColumn("exact", F.lit(False)))
 
@@ -174,46 +180,90 @@ def _sharing_a_segment(originals: DataFrame, max_edits: int, block_lines: int) -
     )
 
 
-def _near_copies(candidates: DataFrame, max_edits: int) -> DataFrame:
+def _near_copies(candidates: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
     """The candidates that have an earlier line within reach in one of their buckets.
 
     One such line is enough. So each line first looks in its own block of a bucket, which settles
-    nearly all of a crowd of near copies, and only the lines left over visit the other blocks.
+    nearly all of a crowd of near copies, and only the lines left over visit the other blocks. Where
+    those are many, the lines are first given better buckets.
     """
     candidates, found = store_measured(
-        candidates.dropDuplicates(["doc", "line_no"]), blocks="max(array_max(buckets.blocks))"
-    )
-    members = candidates.select("doc", "line_no", "line", F.inline("buckets")).withColumn(
-        "block", F.expr("pmod(xxhash64(doc, line_no), blocks)")
+        candidates.dropDuplicates(_PLACE), blocks="coalesce(max(array_max(buckets.blocks)), 0)"
     )
-    settled = _search_blocks(members.withColumn("probing", F.lit(True)), ["block"], max_edits)
-    if (found["blocks"] or 0) <= 1:
+    members = candidates.select(*_PLACE, "line", F.inline("buckets"))
+    at_home = {"block": F.expr("pmod(xxhash64(doc, line_no), blocks)"), "probing": F.lit(True)}
+    settled = _search_blocks(members.withColumns(at_home), ["block"], max_edits)
+    if found["blocks"] <= 1:
         return settled
 
-    settled = lookup_table(settled)
-    crowded = members.where("blocks > 1")
-    waiting = lookup_join(crowded, settled, ["doc", "line_no"], "left_anti")
-    share = F.count_if("waits") / F.count_if(~F.col("waits"))
-    parties = lookup_table(
-        waiting.select("key", "blocks", F.lit(True).alias("waits"))
-        .unionByName(crowded.select("key", "blocks", F.lit(False).alias("waits")))
-        .groupBy("key")
-        .agg(F.ceil(F.max("blocks") * share).alias("parties"))
-        .where("parties > 0")
-    )
-    visitors = lookup_join(waiting, parties, ["key"]).withColumns(
+    settled = lookup_table(settled.withColumn("probing", F.lit(False)))
+    crowded = lookup_join(members.where("blocks > 1"), settled, _PLACE, "left").fillna(True)
+    if found["blocks"] > _VISITED_BLOCKS:
+        many = F.col("blocks") > _VISITED_BLOCKS
+        regrouped = _by_rare_segments(crowded.where(many), max_edits)
+        crowded = store(regrouped.unionByName(crowded.where(~many).drop("blocks")))
+    return settled.select(_PLACE).union(_visit_all_blocks(crowded, max_edits, block_lines))
+
+
+def _by_rare_segments(members: DataFrame, max_edits: int) -> DataFrame:
+    """New buckets for lines that share a common passage, from the parts in which they differ.
+
+    Any ``max_edits + 1`` disjoint segments will do to index a line. So it is cut much finer, and
+    indexed under its rarest segments. That takes many more probes, but only of these lines.
+    """
+    segments = max_edits + 1
+
+    def keys(reach: int) -> Column:
+        lengths = (f"length(line) + {change}" for change in (-reach, reach))
+        rounded = (f"{each} - pmod({each} - {segments}, {2 * segments})" for each in lengths)
+        size = f"int(least(greatest(span DIV {_FINE_SEGMENTS}, 4), span DIV {segments}))"
+        key = f"xxhash64(span, start, substring(line, start + shift, {size}))"
+        shifted = f"transform(sequence({-reach}, {reach}), shift -> {key})"
+        placed = f"flatten(transform(sequence(1, span - {size} + 1, {size}), start -> {shifted}))"
+        spans = f"filter(array_distinct(array({', '.join(rounded)})), span -> span > 0)"
+        return F.expr(f"explode(flatten(transform({spans}, span -> {placed}))) AS key")
+
+    lines = store(
+        members.groupBy(*_PLACE, "line")
+        .agg(F.max("indexed").alias("indexed"), F.max("probing").alias("probing"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    own = lines.where("indexed").select("id", keys(0))
+    counted = lookup_join(own, own.groupBy("key").count(), ["key"])
+    rarest = store(top_n(counted, ["id"], "count, key", segments).drop("count"))
+    probes = lines.where("probing").select("id", keys(max_edits))
+    probes = lookup_join(probes, lookup_table(rarest.select("key").distinct()), ["key"])
+    entries = store(rarest.selectExpr("*", "true AS indexed").union(probes.selectExpr("*", "false")))
+    shared = entries.groupBy("key").agg(F.expr("min(id) < max(id) AS shared")).where("shared")
+    entries = lookup_join(entries, shared, ["key"], "left_semi")
+    return entries.join(lines.select("id", *_PLACE, "line"), "id").select(
+        *_PLACE, "line", "key", "indexed", F.expr("NOT indexed AS probing")
+    )
+
+
+def _visit_all_blocks(members: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+    """Let every party of a bucket's probing lines meet every block of its indexed ones."""
+    parts = f"ceil(sum(1 + length(line) DIV {_CHARS_PER_SLOT}) FILTER (WHERE {{}}) / {block_lines})"
+    sizes = members.groupBy("key").agg(
+        F.expr(parts.format("indexed")).alias("blocks"),
+        F.expr(parts.format("probing")).alias("parties"),
+    )
+    members = lookup_join(members.drop("blocks"), lookup_table(sizes.dropna()), ["key"])
+    hosts = members.where("indexed").withColumns(
         {
-            "party": F.expr("pmod(xxhash64(line_no, doc), parties)"),
-            "block": F.expr("explode(array_remove(sequence(0, blocks - 1), block))"),
-            "indexed": F.lit(False),
-            "probing": F.lit(True),
+            "block": F.expr("pmod(xxhash64(doc, line_no), blocks)"),
+            "party": F.expr("explode(sequence(0, parties - 1))"),
+            "probing": F.lit(False),
         }
     )
-    hosts = lookup_join(crowded.where("indexed"), parties, ["key"]).withColumns(
-        {"party": F.expr("explode(sequence(0, parties - 1))"), "probing": F.lit(False)}
+    visitors = members.where("probing").withColumns(
+        {
+            "block": F.expr("explode(sequence(0, blocks - 1))"),
+            "party": F.expr("pmod(xxhash64(doc, line_no), parties)"),
+            "indexed": F.lit(False),
+        }
     )
-    visits = hosts.unionByName(visitors)
-    return settled.unionByName(_search_blocks(visits, ["block", "party"], max_edits))
+    return _search_blocks(hosts.unionByName(visitors), ["block", "party"], max_edits)
 
 
 def _search_blocks(members: DataFrame, block: list[str], max_edits: int) -> DataFrame:
@@ -246,4 +296,4 @@ def _verify(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]
                 line, earlier = lines[later], lines[later - back]
                 # A line that probes its own segment is in the block twice.
                 repeats[later] = line != earlier and within_edits(line, earlier, max_edits)
-        yield {name: members.field(name).filter(repeats) for name in ("doc", "line_no")}
+        yield {name: members.field(name).filter(repeats) for name in _PLACE}

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import line_dedup
 from ledgerloom.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
 from ledgerloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import corpus, odd_rows, prose, with_clashes, without_broadcasts
@@ -79,17 +80,35 @@ def test_no_near_copy_is_missed_at_any_length(spark, max_edits):
     assert rows_of(result, *RESULT) == plain_dedup(rows, max_edits)
 
 
-def test_crowded_buckets_are_split_without_losing_a_match(spark):
+@pytest.mark.parametrize("block_lines", [40, 4])
+def test_crowded_buckets_are_split_without_losing_a_match(spark, block_lines):
     chance = random.Random(5)
     template = "All rights reserved by the publisher of this very page, number {} {}"
     lines = [template.format(number, "here") for number in range(150)]
     tails = [prose(chance, 9)[:12] for _ in range(100)]
     lines += [template.format(7, tail) for tail in [*tails, *(edited(chance, t, 3) for t in tails)]]
     rows = as_documents(chance, lines)
-    result = remove_repeated_lines(corpus(without_broadcasts(spark), rows), block_lines=16)
+    result = remove_repeated_lines(corpus(without_broadcasts(spark), rows), block_lines=block_lines)
     assert rows_of(result, *RESULT) == plain_dedup(rows, 3)
 
 
+def test_lines_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    compared, search = [], line_dedup._search_blocks
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return search(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_search_blocks", counting)
+    chance = random.Random(6)
+    passage = prose(chance, 25)
+    lines = [f"{chance.randbytes(30).hex()} {passage}" for _ in range(300)]
+    rows = as_documents(chance, lines + [edited(chance, line, 3) for line in lines[:150]])
+    result = remove_repeated_lines(corpus(spark, rows), block_lines=4)
+    assert rows_of(result, *RESULT) == plain_dedup(rows, 3)
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_odd_rows_keep_their_text_and_columns(spark):
     line, blank = "a line that is long enough to count as a repeat", " " * 40
     rows = [*odd_rows(), (1, f"{line}\n{blank}\n{line}\n{blank}\nok\nok"), *[(2, f"{line}!")] * 2]
