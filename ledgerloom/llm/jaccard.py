@@ -31,7 +31,6 @@ from ledgerloom.llm.corpus import (
     keyed_rows,
     lookup_table,
     store,
-    store_measured,
     valid_text,
 )
 from ledgerloom.llm.overlaps import Block, least_connected, overlap_counts
@@ -79,8 +78,12 @@ def jaccard_groups(
         sets.select("node", "copies"),
         ["node"],
     )
-    blocks = store(_into_blocks(_by_rarity(matrix, min_percent), block_rows))
-    labels, edges = _connect(blocks, min_percent, count_links)
+    matrix = store(_by_rarity(matrix, min_percent))
+    if count_links:
+        edges = _every_product(matrix, min_percent, block_rows)
+        labels = _components(edges)
+    else:
+        labels = _connect(matrix, min_percent, block_rows)
 
     grouped = lookup_join(sets, labels, ["node"], "left").withColumn(
         "label", F.coalesce("label", "node")
@@ -191,6 +194,7 @@ def _by_rarity(matrix: DataFrame, percent: int) -> DataFrame:
 
     Of two linked rows, the smaller has a column among its ``indexed`` first that the other has among
     its ``leading`` first. A row's own columns would come first of all, and count against both.
+    ``home`` is the least leading column, which near copies mostly have in common.
     """
     entries = matrix.select("node", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -209,16 +213,71 @@ def _by_rarity(matrix: DataFrame, percent: int) -> DataFrame:
         .withColumn("leading", F.expr(first_few(percent, 100)))
         .withColumn("indexed", F.expr(first_few(2 * percent, 100 + percent)))
         .where(F.col("leading") > 0)
+        .withColumn("home", F.array_min(F.slice("shingles", 1, F.col("leading"))))
+        .withColumn("label", F.col("node"))
+    )
+
+
+def _connect(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """A common ``label`` for the linked nodes of each component.
+
+    First each block is multiplied with itself, and with one anchor block for each of its leading
+    columns. That connects nearly all there is to connect. The rows of the columns whose labels still
+    differ are then blocked anew, each large component by itself, for all products that can matter.
+    """
+    blocks = _into_blocks(matrix, block_rows)
+    leads = _crossing_leads(blocks)
+    labels = _components(_multiply(blocks, _block_pairs(leads, "anchor"), percent))
+
+    leads = _relabelled(leads, labels, "label")
+    disputed = leads.groupBy("shingle").agg(F.expr("min(label) < max(label) AS disputed"))
+    disputed = lookup_join(leads, lookup_table(disputed.where("disputed")), ["shingle"])
+    unsettled = lookup_table(disputed.select("node", "label").distinct())
+    if unsettled.isEmpty():
+        return labels
+    large = lookup_table(unsettled.groupBy("label").count().where(F.col("count") > block_rows))
+    rows = lookup_join(lookup_join(matrix.drop("label"), unsettled, ["node"]), large, ["label"], "left")
+    rows = store(rows.withColumn("home", F.expr("if(count IS NULL, home, xxhash64(home, label))")))
+    bridges = _every_product(rows, percent, block_rows)
+    merges = _components(_relabelled(_relabelled(bridges, labels, "node"), labels, "root"))
+    newly_linked = lookup_join(merges, labels, ["node"], "left_anti")
+    return lookup_table(_relabelled(labels, merges, "label").unionByName(newly_linked))
+
+
+def _every_product(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """The edges from all blocks that share a leading column, unless all its rows have one label.
+
+    The blocks of a column's most common label are only ever paired with the others.
+    """
+    blocks = _into_blocks(matrix, block_rows)
+    cells = store(
+        _crossing_leads(blocks)
+        .groupBy("shingle", "block")
+        .agg(
+            F.expr("if(min(label) = max(label), min(label), NULL) AS label"),
+            F.max("indexed").alias("indexed"),
+        )
+    )
+    most_common = (
+        cells.where("label IS NOT NULL")
+        .groupBy("shingle", "label")
+        .count()
+        .groupBy("shingle")
+        .agg(F.expr("max(struct(count, label)).label AS label"))
+    )
+    strays = lookup_join(cells, lookup_table(most_common), ["shingle", "label"], "left_anti")
+    met = cells.join(strays.selectExpr("shingle", "struct(*) AS stray"), "shingle").where(
+        "(indexed OR stray.indexed) AND NOT coalesce(label = stray.label, false)"
     )
+    return _multiply(blocks, _block_pairs(met, "stray.block"), percent)
 
 
 def _into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Gather rows by their least leading column, which near copies mostly have in common."""
-    rows = store(rows.withColumn("home", F.array_min(F.slice("shingles", 1, F.col("leading")))))
+    """Gather the rows of each ``home``, in several blocks if they are too many for one."""
     slots = f"sum(1 + size(shingles) DIV {_COLUMNS_PER_SLOT})"
     crowded = rows.groupBy("home").agg(F.expr(f"ceil({slots} / {block_rows}) AS parts"))
-    member = F.struct("node", "size", "copies", "leading", "indexed", "shingles")
-    return (
+    member = F.struct("node", "label", "size", "copies", "leading", "indexed", "shingles")
+    return store(
         lookup_join(rows, lookup_table(crowded.where("parts > 1")), ["home"], "left")
         .groupBy("home", F.expr("pmod(xxhash64(node), parts)"))
         .agg(F.min("node").alias("block"), F.collect_list(member).alias("rows"))
@@ -226,16 +285,13 @@ def _into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _connect(blocks: DataFrame, percent: int, every_product: bool) -> tuple[DataFrame, DataFrame]:
-    """A common ``label`` for the linked nodes of each component, and the edges of all products.
-
-    First each block is multiplied with itself, and with one anchor block for each of its leading
-    columns. Then come the pairs of blocks that could still connect what that has left apart.
-    """
+def _crossing_leads(blocks: DataFrame) -> DataFrame:
+    """The leading columns of each row that also lead in another block, with an ``anchor`` block."""
+    own = ("block", "node", "label")
     leads = (
         blocks.select("block", F.inline("rows"))
-        .select("block", "node", "indexed", F.posexplode(F.slice("shingles", 1, F.col("leading"))))
-        .selectExpr("block", "node", "col AS shingle", "pos < indexed AS indexed")
+        .select(*own, "indexed", F.posexplode(F.slice("shingles", 1, F.col("leading"))))
+        .selectExpr(*own, "col AS shingle", "pos < indexed AS indexed")
     )
     anchors = (
         leads.groupBy("shingle")
@@ -245,25 +301,7 @@ def _connect(blocks: DataFrame, percent: int, every_product: bool) -> tuple[Data
         )
         .where("crosses AND anchor IS NOT NULL")
     )
-    leads = store(lookup_join(leads, lookup_table(anchors.drop("crosses")), ["shingle"]))
-    anchored = store(_block_pairs(leads, "anchor"))
-    edges = store(_multiply(blocks, anchored, percent, with_diagonal=True))
-    labels = _components(edges)
-
-    known = labels.where(F.lit(not every_product))
-    remaining, found = store_measured(_undecided_pairs(leads, known).subtract(anchored))
-    if not found["rows"]:
-        return labels, edges
-    more = store(_multiply(blocks, remaining, percent, with_diagonal=False))
-    bridges = more
-    for end in ("node", "root"):
-        bridges = lookup_join(bridges, labels.toDF(end, "label"), [end], "left")
-        bridges = bridges.withColumn(end, F.coalesce("label", end)).drop("label")
-    merges = _components(bridges)
-    relabelled = lookup_join(labels, merges.toDF("label", "merged"), ["label"], "left")
-    relabelled = relabelled.selectExpr("node", "coalesce(merged, label) AS label")
-    newly_linked = lookup_join(merges, labels, ["node"], "left_anti")
-    return lookup_table(relabelled.unionByName(newly_linked)), edges.unionByName(more)
+    return store(lookup_join(leads, lookup_table(anchors.drop("crosses")), ["shingle"]))
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -271,44 +309,26 @@ def _components(edges: DataFrame) -> DataFrame:
     return lookup_table(found.toDF("node", "label"))
 
 
+def _relabelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """The rows with the node in ``column`` replaced by its label, if it has one."""
+    joined = lookup_join(rows, labels.toDF(column, "new"), [column], "left")
+    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+
+
 def _block_pairs(rows: DataFrame, other: str) -> DataFrame:
     pairs = rows.selectExpr(f"least(block, {other}) AS one", f"greatest(block, {other}) AS other")
     return pairs.where("one < other").distinct()
 
 
-def _undecided_pairs(leads: DataFrame, labels: DataFrame) -> DataFrame:
-    """The blocks that share a leading column, unless all its rows in both have the same label.
-
-    The blocks of a column's most common label are only ever paired with the others.
-    """
-    single = "count(label) = count(*) AND min(label) = max(label)"
-    cells = store(
-        lookup_join(leads, labels, ["node"], "left")
-        .groupBy("shingle", "block")
-        .agg(F.expr(f"if({single}, min(label), NULL) AS label"), F.max("indexed").alias("indexed"))
-    )
-    most_common = (
-        cells.where("label IS NOT NULL")
-        .groupBy("shingle", "label")
-        .count()
-        .groupBy("shingle")
-        .agg(F.expr("max(struct(count, label)).label AS label"))
-    )
-    strays = lookup_join(cells, lookup_table(most_common), ["shingle", "label"], "left_anti")
-    met = cells.join(strays.selectExpr("shingle", "struct(*) AS stray"), "shingle").where(
-        "(indexed OR stray.indexed) AND NOT coalesce(label = stray.label, false)"
-    )
-    return _block_pairs(met, "stray.block")
-
-
-def _multiply(blocks: DataFrame, pairs: DataFrame, percent: int, with_diagonal: bool) -> DataFrame:
+def _multiply(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The edges from multiplying every block with itself, and these pairs with each other."""
     tiles = pairs
+    # An anchor is in many pairs. Joined last, it meets rows heavy enough for Spark to split them.
     for side in ("other", "one"):
         tiles = lookup_join(tiles, blocks.toDF(side, f"{side}_rows"), [side])
     tiles = tiles.repartition("one", "other").select("one_rows", "other_rows")
-    if with_diagonal:
-        tiles = tiles.unionByName(blocks.selectExpr("rows AS one_rows"), allowMissingColumns=True)
-    return map_batches(tiles, partial(_link_tiles, percent), _EDGES)
+    tiles = tiles.unionByName(blocks.selectExpr("rows AS one_rows"), allowMissingColumns=True)
+    return store(map_batches(tiles, partial(_link_tiles, percent), _EDGES))
 
 
 def _link_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

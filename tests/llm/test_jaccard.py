@@ -76,7 +76,7 @@ def test_links_are_counted_exactly_also_on_the_threshold_and_on_odd_rows(spark):
     assert rows_of(result, "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
-def test_a_crowd_of_near_copies_takes_few_products(spark, monkeypatch):
+def test_a_crowd_of_near_copies_takes_few_products_despite_near_misses(spark, monkeypatch):
     products, multiply = [], jaccard._multiply
 
     def counting(blocks, pairs, *arguments, **options):
@@ -85,9 +85,12 @@ def test_a_crowd_of_near_copies_takes_few_products(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
     text = prose(random.Random(1), 100)
-    crowd = corpus(spark, [(nth, f"{text} copy{nth}") for nth in range(800)])
-    assert rows_of(jaccard_groups(crowd, block_rows=8).select("component_id").distinct()) == [(0,)]
-    assert sum(products) <= 100
+    rows = [(nth, f"{text} copy{nth}") for nth in range(800)]
+    rows += [(nth, f"{text} miss{nth} {prose(random.Random(nth), 31)}") for nth in range(800, 824)]
+    components = jaccard_groups(corpus(spark, rows), block_rows=8).select("component_id").distinct()
+    assert rows_of(components) == [(0,), *zip(range(800, 824))]
+    # A hundred blocks against one anchor and the three blocks of misses, not against each other.
+    assert sum(products) < 450
 
 
 def test_one_row_of_each_group_stays(spark):
