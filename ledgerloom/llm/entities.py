@@ -123,7 +123,7 @@ def _names(text: str) -> Iterator[Mention]:
         for place, word in enumerate(words[:-1]):
             title = TITLES.get(word.removesuffix("."))
             if title or word in GENDER_OF:
-                *given, surname = _one_name(words[place + bool(title) : place + 4])
+                *given, surname = _one_name(words[place + bool(title) : place + 5])
                 for name in given:
                     kinds.setdefault(name, GENDER_OF.get(name) or title or GENDER_OF[word])
                 kinds.setdefault(surname, GENDER_OF.get(surname, SURNAME))
@@ -137,10 +137,11 @@ def _names(text: str) -> Iterator[Mention]:
 
 
 def _one_name(words: list[str]) -> list[str]:
-    """Up to three words, as far as the first full stop that doesn't follow an initial or title."""
+    """A first word, any titles, initials and known given names, and a last word of one sentence."""
     name = []
-    for word in words[:3]:
-        name.append(word.removesuffix("."))
-        if word.endswith(".") and len(word) > 2 and name[-1] not in TITLES:
+    for word in words:
+        name.append(bare := word.removesuffix("."))
+        abbreviated = len(bare) == 1 or bare in TITLES
+        if not abbreviated and (bare != word or len(name) > 1 and bare not in GENDER_OF):
             break
     return name
