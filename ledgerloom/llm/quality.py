@@ -66,7 +66,7 @@ def text_statistics(text: Column) -> Column:
 
 
 def judge_quality(
-    documents: DataFrame, max_distance: float = 6.0, min_cohort: int = 50, support: float = 0.75
+    documents: DataFrame, max_distance: float = 8.0, min_cohort: int = 50, support: float = 0.75
 ) -> DataFrame:
     """For each row: ``doc_id``, its statistics, ``base_failed``, ``kept`` and ``distance``.
 
