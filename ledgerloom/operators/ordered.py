@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import task_rows
-from ledgerloom.storage.scratch import materialize_measured
+from ledgerloom.storage.scratch import materialize, materialize_measured
 
-# The hard limit on cut points, which bounds both of the broadcasts below.
+# The hard limits on cut points, which together bound their broadcast.
 MAX_CUTS = 50_000
+MAX_CUT_BYTES = 1_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
@@ -114,6 +115,7 @@ def _cut_points(placed: DataFrame, row_count: int) -> tuple[DataFrame, int]:
     cuts = (
         placed.select("_group", "_position")
         .where(f"pmod(xxhash64(_group, _position), {stride}) = 0")
+        .where(f"octet_length(string(struct(_group, _position))) <= {MAX_CUT_BYTES}")
         .withColumn("_nth", F.expr("row_number() OVER (PARTITION BY _group ORDER BY _position)"))
         .where(f"_nth % {_SAMPLES_PER_SLICE} = 0")
         .limit(MAX_CUTS)
@@ -160,6 +162,6 @@ def _scan_slices(
     return (
         _with_slice(placed.join(F.broadcast(cuts), "_group", "left"), most_cuts)
         .withColumns(_windows([*keys, "_slice"], order, scans))
-        .join(F.broadcast(carries), ["_group", "_slice"], "left")
+        .join(materialize(carries), ["_group", "_slice"], "left")
         .withColumns(completed)
     )
