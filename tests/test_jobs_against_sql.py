@@ -1,8 +1,12 @@
-"""Every job that has a SQL statement must return exactly that statement's rows."""
+"""Every job that has a SQL statement must return exactly that statement's rows.
+
+No plan that it returns or writes on the way may hold an operator that doesn't scale.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.crosscheck import has_sql, sql_for
 from ledgerloom.jobs import JOBS
@@ -15,10 +19,14 @@ AS_IF_LARGE = {TASK_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def compare(session, data_dir, job):
     result = JOBS[job](session, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     assert_matches_sql(result, data_dir, sql_for(job))
 
 
@@ -32,7 +40,14 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     }
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["job"], item.callspec.params["feeds"]) for item in selected]
-    with ThreadPoolExecutor(6) as pool:
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
         yield {(job, feeds): pool.submit(compare, *inputs[feeds], job) for job, feeds in cases}
         pool.shutdown(cancel_futures=True)
 
