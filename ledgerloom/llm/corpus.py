@@ -43,7 +43,7 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step to shared scratch space and free its shuffle files, which nothing needs again."""
+    """Write a step to shared scratch space, and free the shuffle files that led to it."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
 

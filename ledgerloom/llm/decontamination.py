@@ -171,7 +171,7 @@ def _search_shards(
 def _longest_matches(
     tokens: np.ndarray, text_at: np.ndarray, items: _Items, item_at: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """The length and source of the longest match at each place, and which text quotes which item."""
+    """The length and source of the longest match at each place, and who quotes which item."""
     suffixes = build_suffix_array(tokens, np.diff(items.starts).max(initial=0))
     lengths, sources = np.zeros((2, len(tokens)), np.int64)
     quoted = [_distinct(text=lengths[:0], item=lengths[:0])]

@@ -1,6 +1,6 @@
 """Finding personal data in a text.
 
-A mention's ``value`` is the same however it is written, which is what makes two mentions one entity.
+A mention's ``value`` is the same however it is written, which makes two mentions one entity.
 """
 
 import ipaddress
@@ -33,7 +33,8 @@ _STRUCTURED = regex.compile(
     (?![0-9])
   | (?<!\w|[0-9][.-])(?:
         (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
-      | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
+      | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}})
+      | (?P<card>[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
       | (?P<national_id>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
       | (?P<phone>(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}})
     )(?!\w|[.-][0-9])

@@ -52,12 +52,13 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     space and the gaps between blocks become one space.
 
     ``host_paths`` defaults to an election among these pages. A page that has none of its host's
-    paths, or no host, uses its own best container. Null or empty markup, and a page with nothing but
-    furniture, give an empty text. Repeated rows each vote and each get a result, and other columns
-    are ignored.
+    paths, or no host, uses its own best container. Null or empty markup, and a page with nothing
+    but furniture, give an empty text. Repeated rows each vote and each get a result, and other
+    columns are ignored.
     """
     host_paths = elect_host_paths(pages) if host_paths is None else host_paths
-    hosted = pages.select("page_id", "url", valid_text("html"), url_host(F.col("url")).alias("host"))
+    host = url_host(F.col("url")).alias("host")
+    hosted = pages.select("page_id", "url", valid_text("html"), host)
     extract = text_function(_extract, "text string, path string")
     return (
         lookup_join(hosted, lookup_table(host_paths.select("host", "paths")), ["host"], "left")

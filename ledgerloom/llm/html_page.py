@@ -102,7 +102,8 @@ class Page:
         scores: Counter[tuple[str, ...]] = Counter()
         for element in self._containers():
             if element.weight:
-                scores[element.steps] += element.weight * element.promise * (1 + element.headline / 2)
+                promise = element.promise * (1 + element.headline / 2)
+                scores[element.steps] += element.weight * promise
         return ">".join(max(scores, key=scores.get)) if scores else None
 
     def extract(self, paths: Sequence[str] = ()) -> tuple[str, str | None]:
@@ -222,4 +223,6 @@ def _classify(element: _Element, attributes: str) -> list[str]:
         element.promise, element.holds_article = 2.0, True
     elif not _ARTICLE_WORDS.isdisjoint(words):
         element.promise = 1.1
-    return sorted({_SERIAL.sub("*", name.lower()) for name in classes or values.get("id", "").split()})
+    return sorted(
+        {_SERIAL.sub("*", name.lower()) for name in classes or values.get("id", "").split()}
+    )

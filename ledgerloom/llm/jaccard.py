@@ -54,15 +54,15 @@ def jaccard_groups(
     """For each row: ``doc``, ``doc_id``, ``n_shingles``, ``component_id`` and ``is_first``.
 
     A document is the set of its shingles, after lower-casing A to Z and splitting at ASCII white
-    space; a shorter text is one shingle. Two link if their Jaccard similarity is ``min_percent``
-    or more. ``component_id`` is the least id reachable by links, and ``is_first`` marks the document
+    space; a shorter text is one shingle. Two link if their Jaccard similarity is ``min_percent`` or
+    more. ``component_id`` is the least id reachable by links, and ``is_first`` marks the document
     that has it. Shingles are compared by 64-bit hashes.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row links with. No product can
     be skipped then, so the work on a crowd of different near copies grows with its square.
 
-    A null, empty or blank text has no shingles and links with nothing. Repeated rows are copies like
-    any other. Rows with a null id link too, but come last. Other columns are ignored.
+    A null, empty or blank text has no shingles and links with nothing. Repeated rows are copies
+    like any other. Rows with a null id link too, but come last. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be at least 1, and min_percent from 1 to 100")
@@ -140,7 +140,7 @@ def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _incidence_rows(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's ``size`` and, unless it is proven to link with nothing, ``digest`` and ``shingles``.
+    """Each row's ``size`` and, unless it provably links with nothing, its digest and shingles.
 
     A row links only if at most ``100 - percent`` of its columns are its own. To prove more for a
     typical row, it is enough to count a fixed range of the columns half as large again.
@@ -192,9 +192,9 @@ def _incidence_rows(documents: DataFrame, width: int, percent: int) -> DataFrame
 def _by_rarity(matrix: DataFrame, percent: int) -> DataFrame:
     """Rows with just their shared ``shingles``, the rarest first, and how many of those lead.
 
-    Of two linked rows, the smaller has a column among its ``indexed`` first that the other has among
-    its ``leading`` first. A row's own columns would come first of all, and count against both.
-    ``home`` is the least leading column, which near copies mostly have in common.
+    Of two linked rows, the smaller has a column among its ``indexed`` first that the other has
+    among its ``leading`` first. A row's own columns would come first of all, and count against
+    both. ``home`` is the least leading column, which near copies mostly have in common.
     """
     entries = matrix.select("node", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -222,8 +222,9 @@ def _connect(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """A common ``label`` for the linked nodes of each component.
 
     First each block is multiplied with itself, and with one anchor block for each of its leading
-    columns. That connects nearly all there is to connect. The rows of the columns whose labels still
-    differ are then blocked anew, each large component by itself, for all products that can matter.
+    columns. That connects nearly all there is to connect. The rows of the columns whose labels
+    still differ are then blocked anew, each large component by itself, for all products that can
+    matter.
     """
     blocks = _into_blocks(matrix, block_rows)
     leads = _crossing_leads(blocks)
@@ -236,7 +237,8 @@ def _connect(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
     if unsettled.isEmpty():
         return labels
     large = lookup_table(unsettled.groupBy("label").count().where(F.col("count") > block_rows))
-    rows = lookup_join(lookup_join(matrix.drop("label"), unsettled, ["node"]), large, ["label"], "left")
+    rows = lookup_join(matrix.drop("label"), unsettled, ["node"])
+    rows = lookup_join(rows, large, ["label"], "left")
     rows = store(rows.withColumn("home", F.expr("if(count IS NULL, home, xxhash64(home, label))")))
     bridges = _every_product(rows, percent, block_rows)
     merges = _components(_relabelled(_relabelled(bridges, labels, "node"), labels, "root"))

@@ -2,7 +2,7 @@
 
 Each language gets a zstandard raw-content dictionary: plain text in that language, which the
 compressor can quote from. A text belongs to the language whose dictionary makes it smallest
-(Benedetto, Caglioti and Loreto, 2002). Learning is one aggregation, and predicting shuffles nothing.
+(Benedetto, Caglioti and Loreto, 2002). Learning is one aggregation; predicting needs no shuffle.
 """
 
 from collections import Counter, defaultdict

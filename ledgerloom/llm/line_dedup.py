@@ -4,9 +4,9 @@ This is a segment-partition join (Li, Deng, Wang and Feng, 2011). A line is inde
 ``max_edits + 1`` disjoint segments, of which that many edits must leave one whole. Another line
 probes the index with its substrings at the few places to which such a segment can have moved.
 
-Two things keep the probes few. Segment sizes are rounded, so lines of similar length share a layout.
-And half of the segments are counted from the line's end, so a difference in length doesn't move them.
-Only hashes are shuffled until two different lines are known to share a segment.
+Two things keep the probes few. Segment sizes are rounded, so lines of similar length share a
+layout. And half of the segments are counted from the line's end, so a difference in length doesn't
+move them. Only hashes are shuffled until two different lines are known to share a segment.
 """
 
 from collections.abc import Iterator
@@ -233,7 +233,9 @@ def _by_rare_segments(members: DataFrame, max_edits: int) -> DataFrame:
     rarest = store(top_n(counted, ["id"], "count, key", segments).drop("count"))
     probes = lines.where("probing").select("id", keys(max_edits))
     probes = lookup_join(probes, lookup_table(rarest.select("key").distinct()), ["key"])
-    entries = store(rarest.selectExpr("*", "true AS indexed").union(probes.selectExpr("*", "false")))
+    entries = store(
+        rarest.selectExpr("*", "true AS indexed").union(probes.selectExpr("*", "false"))
+    )
     shared = entries.groupBy("key").agg(F.expr("min(id) < max(id) AS shared")).where("shared")
     entries = lookup_join(entries, shared, ["key"], "left_semi")
     return entries.join(lines.select("id", *_PLACE, "line"), "id").select(

@@ -7,10 +7,10 @@ FEMALE, MALE, EITHER = "female_name", "male_name", "given_name"
 # Common given names that aren't also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("LATIN", FEMALE): (
-        "aisha alice amanda anna barbara camille carmen charlotte claudia elena elizabeth emily emma"
-        " fatima francesca gabriela hannah helga isabel jane jennifer jessica julia karen katharina"
-        " laura linda lisa lucia margaret maria marie mary monika nancy nathalie olivia patricia"
-        " priya sabine sarah sofia sophie susan thandiwe ursula"
+        "aisha alice amanda anna barbara camille carmen charlotte claudia elena elizabeth emily"
+        " emma fatima francesca gabriela hannah helga isabel jane jennifer jessica julia karen"
+        " katharina laura linda lisa lucia margaret maria marie mary monika nancy nathalie olivia"
+        " patricia priya sabine sarah sofia sophie susan thandiwe ursula"
     ).split(),
     ("LATIN", MALE): (
         "ahmed alejandro andrew anthony antonio carlos charles christopher daniel david diego"

@@ -82,7 +82,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join the ``ids`` of packed pieces into sequences, with the ``offsets`` at which pieces begin."""
+    """Join the ``ids`` of packed pieces into sequences, with the pieces' ``offsets``."""
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))

@@ -26,12 +26,12 @@ _REWRITTEN = "text string, entities array<struct<kind: string, start: long, stop
 
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
-    """For each row: ``doc_id``, the whole ``text`` with surrogates, ``n_entities`` and ``entities``.
+    """For each row: ``doc_id``, its ``text`` with surrogates, ``n_entities`` and ``entities``.
 
     Names, e-mail and IP addresses, phone, card, account and identity numbers, and credentials are
     replaced. An entity gets the same surrogate wherever and however it is written, and different
-    entities get different ones. Only a given name can be replaced by one that the corpus really has.
-    ``entities`` gives the ``kind`` of each surrogate and its characters in the new text.
+    entities get different ones. Only a given name can be replaced by one that the corpus really
+    has. ``entities`` gives the ``kind`` of each surrogate and its characters in the new text.
 
     A text without personal data is unchanged, and null stays null. Repeated rows and null ids each
     get a result, and other columns are ignored. Scratch space holds the real values until the
@@ -54,7 +54,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     return (
         lookup_join(texts, lookup_table(exceptions), ["doc"], "left")
         .select("doc.doc_id", rewrite("text", "retried").alias("new"))
-        .selectExpr("doc_id", "new.text", "bigint(size(new.entities)) AS n_entities", "new.entities")
+        .selectExpr(
+            "doc_id", "new.text", "bigint(size(new.entities)) AS n_entities", "new.entities"
+        )
     )
 
 
@@ -90,7 +92,9 @@ def _propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
             pairs = zip(batch["kind"].to_pylist(), batch["value"].to_pylist(), strict=True)
             yield [(*pair, attempt, surrogate_value(key, *pair, attempt)) for pair in pairs]
 
-    return map_batches(entities, propose, "kind string, value string, attempt int, surrogate string")
+    return map_batches(
+        entities, propose, "kind string, value string, attempt int, surrogate string"
+    )
 
 
 def _entities(texts: pa.Array) -> list[list[tuple[str, str]]]:

@@ -1,12 +1,12 @@
 """Minimum-covariance-determinant estimates for groups of any number and size.
 
 The estimate is the mean and covariance of the share of a group that lies tightest together. It is
-found by concentration steps (Rousseeuw and Van Driessen, 1999) from a start at the medians: take the
-rows nearest to the present estimate, and estimate again from them.
+found by concentration steps (Rousseeuw and Van Driessen, 1999) from a start at the medians: take
+the rows nearest to the present estimate, and estimate again from them.
 
 Every step uses every row, yet no task holds a group. The rows lie in small blocks. Each block sums
-its moments in narrow rings of distance, Spark adds up the rings of a group, and the nearest rows are
-the inner rings, with the ring on the border weighted to make up the exact number.
+its moments in narrow rings of distance, Spark adds up the rings of a group, and the nearest rows
+are the inner rings, with the ring on the border weighted to make up the exact number.
 """
 
 import math
@@ -117,7 +117,7 @@ def _starting_estimates(
         for axis in range(dimensions)
     ]
     scale = f"pow(pow((q[2] - q[0]) / 1.349, 2) + {ridge}, -0.5)"
-    diagonal = f"transform(quartiles, (q, i) -> transform(quartiles, (_, j) -> int(i = j) * {scale}))"
+    row = f"transform(quartiles, (_, j) -> int(i = j) * {scale})"
     return (
         members.groupBy("cohort")
         .agg(F.count("*").alias("size"), F.array(*quartiles).alias("quartiles"))
@@ -126,7 +126,7 @@ def _starting_estimates(
             "cohort",
             "size",
             "transform(quartiles, q -> q[1]) AS center",
-            f"flatten({diagonal}) AS whitening",
+            f"flatten(transform(quartiles, (q, i) -> {row})) AS whitening",
         )
     )
 

@@ -113,7 +113,7 @@ def _least_broadcast_count(vocabulary: DataFrame, most_tokens: int) -> int:
 
 
 def _count_common(common: Broadcast, texts: pa.Array) -> dict:
-    """What the broadcast counts tell of each text, in multiples of an unseen token's probability."""
+    """What the broadcast counts tell of each text, relative to one of unseen tokens."""
     known, counts = common.value
     tokens, places = token_hashes(texts)
     tokens, offsets = tokens[ranges(0, places) > 0].view(np.int64), offsets_of(places - 1)
@@ -183,7 +183,9 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
         .groupBy("row_id")
         .agg(F.collect_list(F.struct("number", "places", "levels")).alias("answers"))
     )
-    return map_batches(answers, partial(_score_answers, model.smoothing), "row_id long, score double")
+    return map_batches(
+        answers, partial(_score_answers, model.smoothing), "row_id long, score double"
+    )
 
 
 def _address_probes(

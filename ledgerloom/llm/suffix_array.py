@@ -44,7 +44,9 @@ def build_suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
     return suffixes
 
 
-def search_suffixes(tokens: np.ndarray, suffixes: np.ndarray, query: np.ndarray) -> Iterator[Matches]:
+def search_suffixes(
+    tokens: np.ndarray, suffixes: np.ndarray, query: np.ndarray
+) -> Iterator[Matches]:
     """Look up every suffix of ``query`` by binary search, one word further at each step.
 
     A pattern is named by its start in ``query``. The last step that has it is its longest match.

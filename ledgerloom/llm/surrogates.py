@@ -52,7 +52,9 @@ class _Draws:
     def word(self, script: str, length: int) -> str:
         """A word that can be pronounced and ends in a consonant."""
         consonants, vowels = ALPHABETS[script]
-        return "".join(self.pick(consonants if left % 2 else vowels) for left in range(length, 0, -1))
+        return "".join(
+            self.pick(consonants if left % 2 else vowels) for left in range(length, 0, -1)
+        )
 
     def _like(self, sign: str) -> str:
         if sign.isdecimal():

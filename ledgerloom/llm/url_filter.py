@@ -78,7 +78,7 @@ def mark_listed(
 def judge_urls(
     pages: DataFrame, listed_urls: DataFrame, rules: Sequence[UrlRule] = (), **settings: int
 ) -> DataFrame:
-    """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical``, ``listed``.
+    """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its listing.
 
     The longest rule that fits decides; of equally long ones, the first. Without one, ``rule`` is
     null, and a page is blocked if its canonical URL is that of a ``url`` in the list.

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+_AROUND_THE_HOST = r"(?s)^(.*@)?((www|m)\.(?=.*\..))?|\.?(:80|:443|:)?\z"
 
 # Query parameters that track a visitor and don't choose a page.
 _TRACKING = r"(?i)^(utm_\w+|fbclid|gclid|mc_cid|mc_eid|msclkid|ref|sessionid)(=|\z)"
@@ -34,7 +35,7 @@ def canonical_url(url: Column) -> Column:
     tracking parameters, an index file and empty or dotted path segments. It sorts the other
     parameters and spells escapes alike.
     """
-    host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?((www|m)\.(?=.*\..))?|\.?(:80|:443|:)?\z", "")
+    host = F.regexp_replace(url_host(url), _AROUND_THE_HOST, "")
     path = F.regexp_replace(_plain_escapes(url_path(url)), r"/index\.(html?|php)\z", "")
     segments = F.aggregate(
         F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".")),

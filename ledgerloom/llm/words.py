@@ -1,4 +1,4 @@
-"""Finding and hashing the words of a batch of texts, on its UTF-8 bytes and without Python loops."""
+"""Finding and hashing the words of a batch of texts, on its bytes and without Python loops."""
 
 from typing import NamedTuple
 

@@ -34,7 +34,9 @@ def test_each_stage_removes_its_own_case_and_keeps_clean_documents(spark, tmp_pa
         docs = store(stage(spark, with_clashes(docs), data_dir))
         left.remove(gone)
         assert docs.dtypes == layout
-        assert [doc_id for (doc_id,) in rows_of(docs.where("doc_id < 9000"), "doc_id")] == sorted(left)
+        assert [
+            doc_id for (doc_id,) in rows_of(docs.where("doc_id < 9000"), "doc_id")
+        ] == sorted(left)
     assert rows_of(docs.where("doc_id < 9000"), "doc_id", "text") == [*clean, (102, own)]
     assert docs.where("n_chars != length(text)").isEmpty()
 
@@ -43,4 +45,6 @@ def test_each_stage_removes_its_own_case_and_keeps_clean_documents(spark, tmp_pa
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus(spark, []), [])).isEmpty()
+    assert corpus_pipeline.run(
+        spark, write_tables(spark, tmp_path, corpus(spark, []), [])
+    ).isEmpty()

@@ -63,7 +63,9 @@ def test_repetitive_texts_and_odd_rows(spark, limits):
     found = find_contamination(
         with_clashes(corpus(spark, rows)), with_clashes(frame(spark, items, ITEMS)), **limits
     )
-    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == plain_contamination(rows, items)
+    assert rows_of(
+        found, "doc_id", "n_words", "n_hit", "item_ids"
+    ) == plain_contamination(rows, items)
 
 
 def test_longest_matches_are_located_and_their_documents_removed(spark):
@@ -76,7 +78,9 @@ def test_longest_matches_are_located_and_their_documents_removed(spark):
         *[(5, prose(random.Random(1), 50))] * 2,
         (None, " ".join(item).upper()),
     ]
-    documents, benchmark = with_clashes(corpus(spark, rows)), frame(spark, [(7, " ".join(item))], ITEMS)
+    documents, benchmark = with_clashes(corpus(spark, rows)), frame(
+        spark, [(7, " ".join(item))], ITEMS
+    )
     matches = find_contamination(documents, benchmark).where("doc_id = 1").first().matches
     assert [tuple(match) for match in matches] == [(1, 25, "7", 5), (27, 10, "7", 0)]
     clean = remove_contaminated(documents, benchmark)
@@ -88,7 +92,10 @@ def test_longest_matches_are_located_and_their_documents_removed(spark):
 
 def test_the_sample_tables(spark):
     data_dir = feeds_at("sf0.01")
-    rows, items = ([tuple(r.values()) for r in feed_rows(data_dir, name)] for name in ("documents", "benchmark"))
+    rows, items = (
+        [tuple(r.values()) for r in feed_rows(data_dir, name)]
+        for name in ("documents", "benchmark")
+    )
     expected = [
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in plain_contamination(rows, items)

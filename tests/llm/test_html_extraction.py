@@ -19,17 +19,38 @@ LINKS = "".join(f'<li><a href="/{nth}">Section {nth}</a>' for nth in range(5))
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<article><h1>A &amp; B</h1><p>x&#233;y &lt;b&gt;\n\t z<p>one<br>two</article>", "A & B xéy <b> z one two"),
+        (
+            "<article><h1>A &amp; B</h1><p>x&#233;y &lt;b&gt;\n\t z<p>one<br>two</article>",
+            "A & B xéy <b> z one two",
+        ),
         ("<p>un<b>bro</b>ken <a href='a>b'>link</a></p><P>1 < 2</P>", "unbroken link 1 < 2"),
-        ('<title>T</title><script>var t="</p><p>no";</script><style>p{}</style><!-- <p>no -->yes', "yes"),
-        (f"<header>{LONG}</header><nav>{LONG}</nav><main>Text.</main><aside>{LONG}<footer>x", "Text."),
-        (f'<div class="post">Text.</div><div id="comments"><article>{LONG}</article></div>', "Text."),
-        ('<article>One.<div class="ad-slot">Buy</div><form>Join</form><p hidden>no</p>Two.</article>', "One. Two."),
+        (
+            '<title>T</title><script>t="</p><p>no";</script><style>p{}</style><!-- <p>no -->yes',
+            "yes",
+        ),
+        (
+            f"<header>{LONG}</header><nav>{LONG}</nav><main>Text.</main><aside>{LONG}<footer>x",
+            "Text.",
+        ),
+        (
+            f'<div class="post">Text.</div><div id="comments"><article>{LONG}</article></div>',
+            "Text.",
+        ),
+        (
+            '<article>One.<div class="ad-1">Buy</div><form>Go</form><p hidden>no</p>Two.</article>',
+            "One. Two.",
+        ),
         (f'<div class="cookieNotice">{LONG}</div><div><ul>{LINKS}</ul><p>Text.</div>', "Text."),
         ('<form><div class="sidebar-layout"><main><p>Text.</main></div></form>', "Text."),
         ('<div class="page has-sidebar"><p class="lead shadow">Text.</div>', "Text."),
-        (f"<article><h1>Title</h1><section>Short.</section><div>{LONG}</div></article>", f"Title Short. {LONG.strip()}"),
-        ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></article>", "one two a b c"),
+        (
+            f"<article><h1>Title</h1><section>Short.</section><div>{LONG}</div></article>",
+            f"Title Short. {LONG.strip()}",
+        ),
+        (
+            "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></article>",
+            "one two a b c",
+        ),
         (f"<nav>{LINKS}</nav><footer>Only furniture</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ('</div></p>stray<a href="cut off', "stray"),
@@ -42,7 +63,7 @@ def test_single_pages(markup, text):
 
 def test_a_host_outvotes_a_misleading_page(spark):
     def page(number, story, teaser="Read on."):
-        return f'<div class="c{number} left"><p>{story}</p></div><div class="right"><p>{teaser}</p></div>'
+        return f'<div class="c{number} left"><p>{story}</div><div class="right"><p>{teaser}</div>'
 
     misleading = page(9, "A short story.", LONG)
     rows = [(nth, f"https://news.test/{nth}", page(nth, LONG)) for nth in range(5)]
@@ -65,12 +86,19 @@ def test_sample_pages_give_their_articles(spark):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert [row[:4] for row in rows_of(page_main_texts(spark, feeds_at("sf0.01")))] == in_order(expected)
+    assert [
+        row[:4] for row in rows_of(page_main_texts(spark, feeds_at("sf0.01")))
+    ] == in_order(expected)
 
 
 def test_odd_rows(spark):
     long = "\U0001f600 word " * 200_000 + "end"
-    rows = [(1, None, None), (2, "no scheme", ""), (None, "http://a/", f"<p>{long}"), *[(3, None, "x")] * 2]
+    rows = [
+        (1, None, None),
+        (2, "no scheme", ""),
+        (None, "http://a/", f"<p>{long}"),
+        *[(3, None, "x")] * 2,
+    ]
     result = extract_main_text(with_clashes(frame(spark, rows, PAGES)))
     assert rows_of(result, "page_id", "url", "text", "n_chars") == [
         (None, "http://a/", long, len(long)),

@@ -10,7 +10,15 @@ from ledgerloom.llm import jaccard
 from ledgerloom.llm.jaccard import jaccard_groups, keep_one_of_each_group
 from ledgerloom.llm.overlaps import Block, overlap_counts
 from ledgerloom.llm.queries import near_duplicate_groups
-from tests.llm.support import corpus, lower, odd_rows, prose, with_clashes, without_broadcasts, words_of
+from tests.llm.support import (
+    corpus,
+    lower,
+    odd_rows,
+    prose,
+    with_clashes,
+    without_broadcasts,
+    words_of,
+)
 from tests.support import feed_rows, feeds_at, in_order, rows_of
 
 
@@ -19,7 +27,12 @@ def plain_groups(rows, width=5, percent=75):
     sets = []
     for _, text, *_ in rows:
         words = words_of(lower(text))
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
+        sets.append(
+            {
+                tuple(words[at : at + width])
+                for at in range(max(len(words) - width + 1, bool(words)))
+            }
+        )
     groups, links = [{nth} for nth in range(len(rows))], [0] * len(rows)
     for one, other in combinations(range(len(rows)), 2):
         shared = len(sets[one] & sets[other])
@@ -36,7 +49,9 @@ def families(seed):
     """Crowds and chains of variants, many close to the threshold, and a passage in most of them."""
     chance, texts = random.Random(seed), []
     passage = prose(chance, 40)
-    for size, members, drifts in ((90, 60, False), (60, 30, True), (12, 20, False), (300, 10, True)):
+    for size, members, drifts in (
+        (90, 60, False), (60, 30, True), (12, 20, False), (300, 10, True)
+    ):
         original = prose(chance, size).split()
         for _ in range(members):
             words = list(original)
@@ -98,10 +113,14 @@ def test_one_row_of_each_group_stays(spark):
     documents = with_clashes(corpus(spark, rows))
     kept = keep_one_of_each_group(documents)
     assert kept.columns == documents.columns
-    assert rows_of(kept, "doc_id", "text") == in_order({row[:2] for row in odd_rows()} | {(1, "a b c"), (3, None)})
+    assert rows_of(kept, "doc_id", "text") == in_order(
+        {row[:2] for row in odd_rows()} | {(1, "a b c"), (3, None)}
+    )
     assert keep_one_of_each_group(corpus(spark, [])).isEmpty()
 
 
 def test_sample_documents(spark):
     rows = [tuple(row.values()) for row in feed_rows(feeds_at("sf0.001"), "documents")]
-    assert rows_of(near_duplicate_groups(spark, feeds_at("sf0.001"))) == [row[:3] for row in plain_groups(rows)]
+    assert rows_of(near_duplicate_groups(spark, feeds_at("sf0.001"))) == [
+        row[:3] for row in plain_groups(rows)
+    ]

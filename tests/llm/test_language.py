@@ -56,7 +56,9 @@ def test_the_sample_is_bounded_and_ignores_order_and_copies(spark):
     bounds = {"sample_rows": 4, "excerpt_chars": 50}
     dictionaries = learn_dictionaries(corpus(spark, labelled()), **bounds)
     assert list(dictionaries) == ["en", "xx"] and len(dictionaries["en"]) <= 4 * 51
-    assert learn_dictionaries(corpus(spark, labelled()[::-1] * 2).repartition(5), **bounds) == dictionaries
+    assert learn_dictionaries(
+        corpus(spark, labelled()[::-1] * 2).repartition(5), **bounds
+    ) == dictionaries
     with pytest.raises(ValueError, match="more than 1 values"):
         learn_dictionaries(corpus(spark, labelled()), max_languages=1)
 
@@ -77,4 +79,6 @@ def test_one_language_no_labels_and_no_rows(spark):
     # Bytes that aren't UTF-8, corrupted on purpose.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert broken.select(identify_language(valid_text(), {})["lang_pred"]).first()[0] == "und"
-    assert broken.select(identify_language(valid_text(), {"en": b"a"})["lang_pred"]).first()[0] == "en"
+    assert broken.select(
+        identify_language(valid_text(), {"en": b"a"})["lang_pred"]
+    ).first()[0] == "en"

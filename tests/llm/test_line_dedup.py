@@ -27,8 +27,12 @@ def edit_distance(one, other):
 
 def edited(chance, line, edits):
     for _ in range(edits):
-        place = chance.choice([0, len(line), chance.randrange(len(line)), chance.randrange(len(line))])
-        line = line[:place] + chance.choice(["", "q", "é", "\U0001f600"]) + line[place + chance.randint(0, 1) :]
+        place = chance.choice(
+            [0, len(line), chance.randrange(len(line)), chance.randrange(len(line))]
+        )
+        line = line[:place] + chance.choice(["", "q", "é", "\U0001f600"]) + line[
+            place + chance.randint(0, 1) :
+        ]
     return line
 
 
@@ -39,7 +43,9 @@ def plain_dedup(rows, max_edits):
         for line in text.split("\n"):
             if len(line) >= 20 and line in earlier:
                 exact += 1
-            elif len(line) >= 32 and any(len(e) >= 32 and within_edits(line, e, max_edits) for e in earlier):
+            elif len(line) >= 32 and any(
+                len(e) >= 32 and within_edits(line, e, max_edits) for e in earlier
+            ):
                 near += 1
             else:
                 kept.append(line)
@@ -73,7 +79,9 @@ def test_the_banded_check_on_long_lines():
 @pytest.mark.parametrize("max_edits", [0, 2, 3])
 def test_no_near_copy_is_missed_at_any_length(spark, max_edits):
     chance = random.Random(max_edits)
-    originals = [prose(chance, 200)[:size] for size in [*range(17, 100, 2), *range(124, 132), 255, 256]]
+    originals = [
+        prose(chance, 200)[:size] for size in [*range(17, 100, 2), *range(124, 132), 255, 256]
+    ]
     lines = [edited(chance, line, chance.randint(0, 4)) for line in originals for _ in range(12)]
     rows = as_documents(chance, lines)
     result = remove_repeated_lines(corpus(spark, rows), max_edits=max_edits)
@@ -115,7 +123,9 @@ def test_odd_rows_keep_their_text_and_columns(spark):
     documents = with_clashes(corpus(spark, rows))
     result = remove_repeated_lines(documents)
     changed = [(1, f"{line}\n{blank}\n{blank}\nok\nok", 1, 0), *[(2, "", 0, 1)] * 2]
-    assert rows_of(result, *RESULT) == in_order([*((*row[:2], 0, 0) for row in odd_rows()), *changed])
+    assert rows_of(result, *RESULT) == in_order(
+        [*((*row[:2], 0, 0) for row in odd_rows()), *changed]
+    )
     assert result.columns == [*documents.columns, "n_exact_removed", "n_near_removed"]
     counted = result.where("doc_id IN (1, 9000, 9001)")
     assert rows_of(counted, "n_lines", "line") == [(0, "extra"), (1, "extra"), (6, "extra")]

@@ -22,7 +22,8 @@ from ledgerloom.llm.tokens import DEFAULT_TOKENIZER, Encoder, tokenize_into_piec
 from tests.llm.support import corpus, odd_rows, with_clashes, without_broadcasts
 from tests.support import feed_rows, feeds_at, frame, in_order, rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\x1c", " ", " ", "\u0085", "the", "'s", "é", "12", "!", "東", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\u2003"]
+FRAGMENTS = [*SPACES, "the", "'s", "'", "é", "12", "!", ".", ",", "東", "<|endoftext|>"]
 
 
 @cache
@@ -64,7 +65,9 @@ def assert_encodes_like_the_tokenizer(text_of_definition, texts):
 
 
 @settings(max_examples=600, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_encoding_word_by_word_changes_no_id(texts):
     assert_encodes_like_the_tokenizer(definition(), texts)
 
@@ -89,7 +92,9 @@ def test_breeding_beats_best_fit_decreasing():
 
 def test_many_shards_pack_as_tightly_as_one_greedy_pass(spark):
     lengths = np.random.default_rng(1).integers(1, 129, 3000)
-    pieces = frame(without_broadcasts(spark), [(int(n), "x") for n in lengths], "length int, offset string")
+    pieces = frame(
+        without_broadcasts(spark), [(int(n), "x") for n in lengths], "length int, offset string"
+    )
     packed = pack_pieces(pieces, 128, Breeding(shard_pieces=400))
     island = Island(lengths, 128, np.random.default_rng(0))
     assert sorted(n for (n,) in rows_of(packed, "length")) == sorted(lengths)
@@ -100,7 +105,9 @@ def test_many_shards_pack_as_tightly_as_one_greedy_pass(spark):
 
 def test_sample_documents_are_packed_almost_without_waste(spark):
     packed = packed_documents(spark, feeds_at("sf0.01"))
-    expected = plain_pieces(tuple(row.values()) for row in feed_rows(feeds_at("sf0.01"), "documents"))
+    expected = plain_pieces(
+        tuple(row.values()) for row in feed_rows(feeds_at("sf0.01"), "documents")
+    )
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert count_sequences(packed, 2048) <= math.ceil(sum(row[3] for row in expected) / 2048) + 1
 
@@ -109,7 +116,10 @@ def test_sequences_decode_to_their_documents(spark):
     texts = [" a" * 7, " a" * 8, " b" * 15, "Short one.", ""]
     pieces = tokenize_into_pieces(corpus(spark, enumerate(texts)), max_tokens=8)
     packed = pack_pieces(pieces, 8)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in assemble_sequences(packed).collect()
+    }
     ids, lengths = defaultdict(list), defaultdict(list)
     for row in packed.orderBy("piece").collect():
         ids[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
@@ -121,6 +131,8 @@ def test_sequences_decode_to_their_documents(spark):
 
 def test_odd_rows(spark):
     packed = packing_manifest(with_clashes(corpus(spark, odd_rows())))
-    assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == plain_pieces(odd_rows())
+    assert rows_of(
+        packed, "doc_id", "piece", "start", "length", "ids_crc32"
+    ) == plain_pieces(odd_rows())
     assert count_sequences(packed, 2048)
     assert packing_manifest(corpus(spark, [])).isEmpty()

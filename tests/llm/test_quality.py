@@ -12,7 +12,9 @@ from ledgerloom.llm.robust import chi_square_cdf, chi_square_quantile, fit_robus
 from tests.llm.support import corpus, odd_rows, prose, with_clashes, words_of
 from tests.support import feed_rows, feeds_at, frame, in_order, rows_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def plain_statistics(text):
@@ -81,9 +83,13 @@ def test_sample_documents_are_measured_exactly_and_good_ones_kept(spark):
     data_dir = feeds_at("sf0.01")
     result = document_quality(spark, data_dir).cache()
     documents = feed_rows(data_dir, "documents")
-    assert rows_of(result, *BASE) == in_order((d["doc_id"], *plain_statistics(d["text"])) for d in documents)
+    assert rows_of(result, *BASE) == in_order(
+        (d["doc_id"], *plain_statistics(d["text"])) for d in documents
+    )
     kept = dict(rows_of(result, "doc_id", "kept"))
-    verdicts = Counter((row["quality"], kept[row["doc_id"]]) for row in feed_rows(data_dir, "labels"))
+    verdicts = Counter(
+        (row["quality"], kept[row["doc_id"]]) for row in feed_rows(data_dir, "labels")
+    )
     assert verdicts[1, True] >= 0.95 * (verdicts[1, True] + verdicts[1, False])
     assert verdicts[0, False] >= 0.8 * (verdicts[0, True] + verdicts[0, False])
 
@@ -97,7 +103,9 @@ def test_what_is_normal_depends_on_the_source(spark):
     rows = [(nth, prose(chance, 200), "en", "news") for nth in range(80)]
     rows += [(nth, table(), "en", "tables") for nth in range(80, 160)]
     rows += [(200, table(), "en", "news"), (201, prose(chance, 200), "en", "tables")]
-    assert rows_of(judge_quality(corpus(spark, rows)).where("NOT kept"), "doc_id") == [(200,), (201,)]
+    assert rows_of(
+        judge_quality(corpus(spark, rows)).where("NOT kept"), "doc_id"
+    ) == [(200,), (201,)]
 
 
 def test_odd_rows_and_the_edges_of_the_base_rule(spark):
@@ -114,5 +122,7 @@ def test_odd_rows_and_the_edges_of_the_base_rule(spark):
     result = judge_quality(with_clashes(corpus(spark, rows)))
     expected = [(row[0], *plain_statistics(row[1])) for row in rows]
     assert [row[-1] for row in expected[-6:-2]] == [True, False, False, True]
-    assert rows_of(result, *BASE, "kept", "distance") == in_order((*row, not row[-1], None) for row in expected)
+    assert rows_of(result, *BASE, "kept", "distance") == in_order(
+        (*row, not row[-1], None) for row in expected
+    )
     assert judge_quality(corpus(spark, [])).isEmpty()

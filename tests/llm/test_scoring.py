@@ -82,7 +82,9 @@ def test_levels_are_never_too_low_and_seldom_too_high(spark):
             yield batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()
 
     built = build_count_filter(frame(spark, halves, "key long, count long"), extract, len(halves))
-    excess = read_levels(*built.gather(), keys.view(np.uint64)) - np.pad(level_of(2 * counts), (0, 20_000))
+    excess = read_levels(*built.gather(), keys.view(np.uint64)) - np.pad(
+        level_of(2 * counts), (0, 20_000)
+    )
     assert excess.min() == 0 and (excess > 0).mean() < 0.02 and (excess > 1).mean() < 0.001
 
 

@@ -17,9 +17,15 @@ def pages(spark, urls):
 
 def test_parts_and_canonical_forms(spark):
     cases = {
-        "HTTPS://WWW.Site.test:443/A/b/?utm_source=x&z=1&a=2#top": ("www.site.test:443", "/A/b/", "site.test/A/b?a=2&z=1"),
-        "http://me@m.site.test.//a/./x/../index.html?ref=y": ("me@m.site.test.", "//a/./x/../index.html", "site.test/a"),
-        "http://site.test:8080/%7Euser%2fx%": ("site.test:8080", "/%7Euser%2fx%", "site.test:8080/~user%2Fx%"),
+        "HTTPS://WWW.Site.test:443/A/b/?utm_source=x&z=1&a=2#top": (
+            "www.site.test:443", "/A/b/", "site.test/A/b?a=2&z=1"
+        ),
+        "http://me@m.site.test.//a/./x/../index.html?ref=y": (
+            "me@m.site.test.", "//a/./x/../index.html", "site.test/a"
+        ),
+        "http://site.test:8080/%7Euser%2fx%": (
+            "site.test:8080", "/%7Euser%2fx%", "site.test:8080/~user%2Fx%"
+        ),
         "http://É.test?next=http://other.test/": ("É.test", "", "É.test?next=http://other.test/"),
         "http://m.test#/path": ("m.test", "", "m.test"),
         "file:///etc\n/x": ("", "/etc\n/x", None),
@@ -28,15 +34,21 @@ def test_parts_and_canonical_forms(spark):
         None: ("", "", None),
     }
     parts = (part(F.col("url")) for part in (url_host, url_path, canonical_url))
-    assert [row[1:] for row in rows_of(pages(spark, cases), "page_id", *parts)] == list(cases.values())
+    assert [
+        row[1:] for row in rows_of(pages(spark, cases), "page_id", *parts)
+    ] == list(cases.values())
 
 
-@pytest.mark.parametrize(("max_blocks", "false_hits"), [(1 << 19, range(30)), (8, range(1000, 9001))])
+@pytest.mark.parametrize(
+    ("max_blocks", "false_hits"), [(1 << 19, range(30)), (8, range(1000, 9001))]
+)
 def test_the_exact_join_removes_every_false_hit(spark, max_blocks, false_hits):
     urls = [f"https://site.test/{nth}" for nth in range(10_000)]
     listed = pages(spark, [f"http://www.site.test/{nth}/" for nth in range(0, 10_000, 10)])
     marked = mark_listed(pages(spark, urls), listed, max_blocks=max_blocks)
-    assert rows_of(marked, "row.page_id", "listed") == [(nth, nth % 10 == 0) for nth in range(10_000)]
+    assert rows_of(marked, "row.page_id", "listed") == [
+        (nth, nth % 10 == 0) for nth in range(10_000)
+    ]
     assert marked.where("suspected AND NOT listed").count() in false_hits
     assert not re.search("Python|Pandas|Arrow", plan_of(marked))
 
@@ -53,7 +65,9 @@ def test_the_longest_rule_wins_and_outranks_the_list(spark):
     }
     listed = pages(spark, ["https://example.org/en/2", "https://example.org/"])
     judged = judge_urls(pages(spark, cases), listed, rules)
-    assert [row[1:] for row in rows_of(judged, "page_id", "rule", "verdict")] == list(cases.values())
+    assert [
+        row[1:] for row in rows_of(judged, "page_id", "rule", "verdict")
+    ] == list(cases.values())
 
 
 def test_odd_rows(spark):
