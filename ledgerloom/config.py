@@ -107,7 +107,9 @@ def load_config(
     path = path or environment.get(CONFIG_VARIABLE) or next(found, None)
     if not path:
         places = " or ".join(DEFAULT_PLACES)
-        raise ConfigError(f"no configuration: name a file, set {CONFIG_VARIABLE}, or write {places}")
+        raise ConfigError(
+            f"no configuration: name a file, set {CONFIG_VARIABLE}, or write {places}"
+        )
     text = read_document(path, "configuration file")
     try:
         return _parse(yaml.safe_load(text))

@@ -14,9 +14,9 @@ def top_n(
     """Each group's first ``n`` rows in the SQL ``order``, numbered in column ``rank`` if given.
 
     Spark plans this form as a partial ``WindowGroupLimit``: every map task cuts each group to ``n``
-    rows before the shuffle, so a hot group arrives already reduced. For an ``n`` too large for that,
-    the groups are first cut in salted parts. The leading hash lets the sorts decide on one number
-    instead of on ids that all begin alike.
+    rows before the shuffle, so a hot group arrives already reduced. For an ``n`` too large for
+    that, the groups are first cut in salted parts. The leading hash lets the sorts decide on one
+    number instead of on ids that all begin alike.
     """
     if n < 1:
         raise ValueError("n must be at least 1")

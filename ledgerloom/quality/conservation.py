@@ -84,7 +84,9 @@ def require_each_transaction_once(warehouse: Warehouse) -> None:
         warehouse.silver("transactions").read().selectExpr("transaction_id", "'silver'"),
         *(table.read().selectExpr("transaction_id", "'gold'") for table in gold),
     ]
-    counts = (F.expr(f"count_if(layer = '{name}') AS {name}") for name in ("bronze", "silver", "gold"))
+    counts = (
+        F.expr(f"count_if(layer = '{name}') AS {name}") for name in ("bronze", "silver", "gold")
+    )
     wrong = (
         reduce(DataFrame.union, sightings)
         .groupBy("transaction_id")

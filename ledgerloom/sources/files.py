@@ -1,8 +1,8 @@
 """Reading a delivery of CSV or JSON-lines files, in one pass.
 
 Every record comes with ``file_name``, ``corrupt_record`` and ``seq_no``, its position in the
-delivery. A delivery may state the positions itself. Otherwise they rise, with gaps, by file name and
-then by line; in a single small file they are the line numbers.
+delivery. A delivery may state the positions itself. Otherwise they rise, with gaps, by file name
+and then by line; in a single small file they are the line numbers.
 """
 
 import csv

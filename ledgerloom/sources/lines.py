@@ -1,8 +1,8 @@
 """Parsing CSV and JSON lines without losing or altering any.
 
 Both functions take a DataFrame with a ``line_text`` column, keep its other columns, and replace the
-line by its fields and ``corrupt_record``: the whole line if it is malformed, else null. Files, tables
-of lines and streams all go through them, so a record is judged alike however it comes.
+line by its fields and ``corrupt_record``: the whole line if it is malformed, else null. Files,
+tables of lines and streams all go through them, so a record is judged alike however it comes.
 """
 
 from collections.abc import Sequence
@@ -76,9 +76,9 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is malformed unless it is exactly one object whose members fit the schema; all its fields
     are then null. A text field takes any JSON value as it was written, so ``1.50`` stays ``1.50``.
 
-    Spark's JSON readers ignore whatever follows the first value, and ``from_json`` respells numbers.
-    So the line is parsed as the first element of an array, which has the seal as its second only if
-    the line is one value. And the numbers of members are handed over as strings.
+    Spark's JSON readers ignore whatever follows the first value, and ``from_json`` respells
+    numbers. So the line is parsed as the first element of an array, which has the seal as its
+    second only if the line is one value. And the numbers of members are handed over as strings.
     """
     integers = [field.name for field in schema if isinstance(field.dataType, LongType)]
     fields = [StructField(f.name, StringType()) if f.name in integers else f for f in schema]
@@ -95,8 +95,8 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     ]
     has_container = " OR ".join(_is_container(f"_record.{path}") for path in text_paths(schema))
     # Inside a lambda this rare case gets no generated code, which would be too long for the JIT.
-    as_written = _as_written("parsed", "line_text", sealed.elementType)
-    restored = f"transform(array(_record), parsed -> {as_written})[0]"
+    restored = _let("parsed", "_record", _as_written("parsed", "line_text", sealed.elementType))
+    typed = (f"bigint(_record.{n}) {n}" if n in integers else f"_record.{n}" for n in schema.names)
     others = [name for name in lines.columns if name != "line_text"]
     return (
         lines.where(HAS_CONTENT)
@@ -104,16 +104,12 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("_parsed", F.explode(F.array(parsed)))
         .withColumn("_record", F.expr(f"CASE WHEN {' AND '.join(sound)} THEN {first} END"))
         .withColumn("_record", F.expr(f"if({has_container}, {restored}, _record)"))
-        .selectExpr(
-            *others,
-            *(f"bigint(_record.{n}) {n}" if n in integers else f"_record.{n}" for n in schema.names),
-            f"if(_record IS NULL, line_text, NULL) AS {CORRUPT_RECORD}",
-        )
+        .selectExpr(*others, *typed, f"if(_record IS NULL, line_text, NULL) AS {CORRUPT_RECORD}")
     )
 
 
 def _as_written(parsed: str, written: str, data_type: DataType) -> str:
-    """SQL for a parsed value in which an object or array in a text field is spelt as ``written``."""
+    """SQL for a parsed value, with an object or array in a text field spelt as ``written``."""
     if isinstance(data_type, StringType):
         return f"if({_is_container(written)}, {written}, {parsed})"
     if not isinstance(data_type, StructType):
@@ -122,9 +118,9 @@ def _as_written(parsed: str, written: str, data_type: DataType) -> str:
     fields = []
     for each in data_type:
         member = f"try_element_at(filter({members}, m -> m.name = '{each.name}'), -1).text"
-        fields.append(f"'{each.name}', {_as_written(f'{parsed}.{each.name}', member, each.dataType)}")
-    rebuilt = f"transform(array({_members(written)}), {members} -> named_struct({', '.join(fields)}))"
-    return f"if({parsed} IS NULL, NULL, {rebuilt}[0])"
+        fields += [f"'{each.name}'", _as_written(f"{parsed}.{each.name}", member, each.dataType)]
+    rebuilt = _let(members, _members(written), f"named_struct({', '.join(fields)})")
+    return f"if({parsed} IS NULL, NULL, {rebuilt})"
 
 
 def _members(written: str) -> str:
@@ -158,7 +154,12 @@ def _members(written: str) -> str:
         )
     )"""
     tokens = f"regexp_extract_all({written}, r'{_JSON_TOKEN}', 0)"
-    return f"transform(array({tokens}), tokens -> transform(array({cuts}), cuts -> {members})[0])[0]"
+    return _let("tokens", tokens, _let("cuts", cuts, members))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a value that is worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _is_container(text: str) -> str:

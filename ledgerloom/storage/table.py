@@ -75,9 +75,9 @@ class Version:
 class Table:
     """The table stored at ``path``.
 
-    ``partition_by`` is a date or number, fixed by the first write. If it is a column, Spark prunes
-    partitions by any filter on it. It may also be a SQL expression, such as a key's hash bucket.
-    Either way, the rows of some *labels* can be read or replaced without touching the others.
+    ``partition_by`` gives each row a short plain *label*, and is fixed by the first write. If it is
+    a column, such as a date, Spark prunes partitions by any filter on it. It may also be a SQL
+    expression, such as a key's hash bucket. The rows of some labels can be read or replaced alone.
 
     Every write returns its number of ``rows`` and the SQL aggregates given as further keywords. It
     may also be given:
@@ -273,10 +273,11 @@ class Table:
             aside = self._files.glob(f"{folder}/accepted=false{'/*=*' if partition_by else ''}")
             on_rejected(self.spark.read.schema(rows.schema).parquet(*aside).select(f"{REJECTED}.*"))
             self._files.remove(f"{folder}/accepted=false")
+        count = metrics["rows"]
         if not partition_by:
-            return [Folder(target, NULL_LABEL, metrics["rows"])] if metrics["rows"] else [], metrics
+            return [Folder(target, NULL_LABEL, count)] if count else [], metrics
         names = (path.rsplit("/", 1)[1] for path in self._files.glob(f"{self.path}/{target}/*=*"))
-        return [Folder(f"{target}/{n}", n.partition("=")[2], metrics["rows"]) for n in names], metrics
+        return [Folder(f"{target}/{name}", name.split("=")[1], count) for name in names], metrics
 
     def _widened(self, stored: dict, added: dict) -> dict:
         """The stored columns followed by the new ones. Files that lack a column read it as null."""

@@ -187,7 +187,7 @@ class Stream:
             return writer.start(checkpointLocation=self._checkpoint.path)
 
     def _watch(self, query: StreamingQuery) -> None:
-        """Wait until the query ends, or until nothing has run or been waiting for the quiet time."""
+        """Wait until the query ends or, if that is to stop it, has been idle for long enough."""
         quiet_seconds = self.settings.quiesce_timeout_seconds
         quiet_since, last_offset = time.monotonic(), None
         while not query.awaitTermination(min(self.settings.poll_interval_seconds, 1) or 1):
@@ -196,7 +196,8 @@ class Stream:
             offset = progress.sources[0].endOffset if progress else None
             if not progress or offset != last_offset or query.status["isDataAvailable"]:
                 quiet_since, last_offset = time.monotonic(), offset
-            if self.settings.stop_when == "quiet" and time.monotonic() - quiet_since > quiet_seconds:
+            idle = time.monotonic() - quiet_since
+            if self.settings.stop_when == "quiet" and idle > quiet_seconds:
                 log.info("no new files for %s seconds", quiet_seconds)
                 return
 
@@ -244,9 +245,9 @@ class Stream:
     def _portions(
         self, batch_id: int, records: DataFrame, resent: DataFrame, counts: Metrics
     ) -> Iterator[MicroBatch]:
-        taken = self._checkpoint.files_of(batch_id)
+        taken, size = self._checkpoint.files_of(batch_id), self.settings.max_files_per_batch
         across_files = None
-        for part in self._checkpoint.portions(batch_id, len(taken), self.settings.max_files_per_batch):
+        for part in self._checkpoint.portions(batch_id, len(taken), size):
             files = taken[part]
             known = resent if counts["resent"] else None
             if part.start and self._id_sets:
@@ -294,7 +295,9 @@ def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFr
         "file_name": f"left(source_file, length(source_file) - {len(FILE_SUFFIX)})",
         "landed_at": "received_at",
     }
-    stated = {name: F.coalesce(name, F.expr(of_file[name])) for name in of_file.keys() & schema.names}
+    stated = {
+        name: F.coalesce(name, F.expr(of_file[name])) for name in of_file.keys() & schema.names
+    }
     return parse_json(lines, schema).withColumns(stated)
 
 
@@ -319,4 +322,4 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("_split").agg(F.expr("min(_row) AS first"), F.expr("count(*) AS size"))
     offsets = scan_groups(splits, [], ["_split"], before=sum_before("size"))
     offsets = materialize(offsets.selectExpr("_split", "before - first + 1 AS _offset"))
-    return lines.join(offsets, "_split").withColumn("_number", F.expr("_offset + _row")).drop("_offset")
+    return lines.join(offsets, "_split").selectExpr("* EXCEPT (_offset)", "_offset + _row _number")

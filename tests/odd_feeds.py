@@ -163,7 +163,9 @@ class _Drawer:
         }
 
     def deliveries(self, draw: Callable[[], dict], count: int, *numbers: int) -> list[dict]:
-        return [row | {"delivery_no": number} for number in numbers for row in self.feed(draw, count)]
+        return [
+            row | {"delivery_no": number} for number in numbers for row in self.feed(draw, count)
+        ]
 
     def booking(self) -> dict:
         return {**self.transaction(), "merchant_subcategory": self.pick("abcdefg")}

@@ -46,18 +46,25 @@ def test_a_double_charge_comes_within_sixty_seconds(report):
 def test_a_burst_spans_six_hundred_seconds_and_shares_its_last_one(report):
     burst = [at(number, seconds) for number, seconds in enumerate([0, 1, 2, 600, 600])]
     slower = [at(10 + n, seconds, account_id="A2") for n, seconds in enumerate([0, 1, 2, 3, 601])]
-    found = report("debit_velocity", "seq_no recent_count recent_amount", raw_transactions=burst + slower)
+    found = report(
+        "debit_velocity", "seq_no recent_count recent_amount", raw_transactions=burst + slower
+    )
     assert found == [(3, 5, 50), (4, 5, 50)]
 
 
 @pytest.mark.parametrize(
     ("job", "feed", "span"),
-    [("reversal_matching", "raw_transactions", 30 * 86400), ("stream_reversal_matching", "stream_events", 3600)],
+    [
+        ("reversal_matching", "raw_transactions", 30 * 86400),
+        ("stream_reversal_matching", "stream_events", 3600),
+    ],
 )
 def test_a_reversal_takes_the_last_debit_within_exactly_its_span(report, job, feed, span):
     times = enumerate([-1, 0, span, span + 1], start=1)
     reversals = [at(number, seconds, transaction_type="REVERSAL") for number, seconds in times]
-    found = report(job, "seq_no debit_seq_no gap_seconds", **{feed: [*reversals, at(8, 0), at(9, 0)]})
+    found = report(
+        job, "seq_no debit_seq_no gap_seconds", **{feed: [*reversals, at(8, 0), at(9, 0)]}
+    )
     assert found == [(1, None, None), (2, 9, 0), (3, 9, span), (4, None, None)]
 
 
@@ -67,11 +74,21 @@ def test_an_outlier_needs_twenty_debits_and_lies_beyond_the_fence(report):
     debits = [transaction(number, amount=amount) for number, amount in enumerate(amounts)]
     too_few = [transaction(100 + n, account_id="A2", amount="1" if n else "999") for n in range(19)]
     columns = "amount debit_count lower_quartile upper_quartile"
-    assert report("amount_outliers", columns, raw_transactions=debits + too_few) == [(Decimal("45.01"), 20, 5, 15)]
+    assert report(
+        "amount_outliers", columns, raw_transactions=debits + too_few
+    ) == [(Decimal("45.01"), 20, 5, 15)]
 
 
 def test_a_recurring_payment_runs_over_the_new_year_until_a_month_has_two(report):
-    days = ["2025-11-30", "2025-12-01", "2026-01-31", "2026-02-01", "2026-02-28", "2026-03-05", "2026-04-05"]
+    days = [
+        "2025-11-30",
+        "2025-12-01",
+        "2026-01-31",
+        "2026-02-01",
+        "2026-02-28",
+        "2026-03-05",
+        "2026-04-05",
+    ]
     bills = [on(number, day, "DEBIT", "99") for number, day in enumerate(days)]
     found = report("recurring_payments", "first_date last_date month_count", raw_transactions=bills)
     assert found == [(date(2025, 11, 30), date(2026, 1, 31), 3)]
@@ -135,7 +152,9 @@ def test_categories_go_together_from_two_percent_of_the_baskets(report, baskets)
         raw_accounts=[account(1)],
         raw_customers=[customer(1)],
     )
-    assert found == ([("FOOD", 1, 0.02, 0.02, 1.0), ("FUEL", 1, 0.02, 1.0, 1.0)] if baskets == 50 else [])
+    assert found == (
+        [("FOOD", 1, 0.02, 0.02, 1.0), ("FUEL", 1, 0.02, 1.0, 1.0)] if baskets == 50 else []
+    )
 
 
 def test_history_takes_the_last_of_tied_updates_and_skips_those_that_change_nothing(report):
@@ -145,7 +164,10 @@ def test_history_takes_the_last_of_tied_updates_and_skips_those_that_change_noth
         "account_history",
         "version_no credit_limit valid_from valid_to is_current",
         raw_accounts=[account(1, credit_limit="5")],
-        account_updates=[account(1, seq_no=n, changed_at=time, credit_limit=limit) for n, (time, limit) in versions],
+        account_updates=[
+            account(1, seq_no=n, changed_at=time, credit_limit=limit)
+            for n, (time, limit) in versions
+        ],
     )
     assert found == [(1, 5, None, nine, False), (2, 7, nine, None, True)]
 
@@ -158,7 +180,9 @@ def test_a_rule_counts_first_hits_only_within_its_own_set(report):
         for n, (name, kind, field) in enumerate(checks)
     ]
     broken = [transaction(n, channel=None, amount=text) for n, text in enumerate([None, "", "1"])]
-    found = report("dq_rule_hits", "rule_id violations first_hits", raw_transactions=broken, dq_rules=rules)
+    found = report(
+        "dq_rule_hits", "rule_id violations first_hits", raw_transactions=broken, dq_rules=rules
+    )
     assert found == [(0, 1, 1), (1, 1, 1), (2, 3, 1), (3, 3, 3), (4, None, None)]
 
 
@@ -167,7 +191,9 @@ def test_risk_moves_halfway_to_the_mean_of_a_shared_device(report):
     found = report(
         "device_risk_spread",
         "customer_id device_count network_risk",
-        raw_transactions=[transaction(n, account_id=f"A{user}", metadata={"device_id": "D"}) for n, user in users],
+        raw_transactions=[
+            transaction(n, account_id=f"A{user}", metadata={"device_id": "D"}) for n, user in users
+        ],
         raw_accounts=[account(number) for number in (1, 2, 4)],
         raw_customers=[customer(n, risk_score=s) for n, s in enumerate(["1", "9", "10", "11"], 1)],
     )
@@ -182,7 +208,9 @@ def test_reconciliation_spans_a_missed_extract_ignores_resends_and_finds_a_cent(
         raw_accounts=[account(1, current_balance="100")],
         raw_transactions=[transaction(0)],
         daily_accounts=[account(1, delivery_no=n, current_balance=b) for n, b in balances.items()],
-        daily_transactions=[transaction(n, delivery_no=day) for day in (1, 2, 3) for n in range(day + 1)],
+        daily_transactions=[
+            transaction(n, delivery_no=day) for day in (1, 2, 3) for n in range(day + 1)
+        ],
     )
     assert found == [
         (3, 90, 2, Decimal("-0.01"), "BREAK"),

@@ -80,8 +80,12 @@ def test_top_n_is_cut_before_the_shuffle(spark):
     plan = plan_of(top_n(skewed(spark), ["key"], "id DESC", 50))
     assert plan.count("Exchange") == 1
     assert "row_number(), 50, Partial" in plan.partition("Exchange")[2]
-    deep = top_n(spark.range(5000).selectExpr("id", "id < 4990 AS key"), ["key"], "id", 1500, "rank")
-    assert rows_of(deep, "id", "rank") == [*zip(range(1500), range(1, 1501)), *zip(range(4990, 5000), range(1, 11))]
+    deep = top_n(
+        spark.range(5000).selectExpr("id", "id < 4990 AS key"), ["key"], "id", 1500, "rank"
+    )
+    assert rows_of(deep, "id", "rank") == [
+        *zip(range(1500), range(1, 1501)), *zip(range(4990, 5000), range(1, 11))
+    ]
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "ungrouped"])

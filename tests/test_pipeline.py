@@ -130,7 +130,9 @@ def test_a_stream_moves_onto_a_second_batch_run(site):
 
 def test_a_delivery_of_files_shows_in_the_catalog_and_survives_a_rebuild(site, capsys):
     def seen():
-        return rows_of(site.spark.table("site.fact_transactions"), "transaction_id", "merchant_subcategory")
+        return rows_of(
+            site.spark.table("site.fact_transactions"), "transaction_id", "merchant_subcategory"
+        )
 
     site.config["output"]["catalog_database"] = "site"
     assert site.run("batch") == 0

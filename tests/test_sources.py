@@ -111,7 +111,9 @@ def test_json_files_are_read_exactly_like_tables_of_lines(spark, tmp_path):
     (tmp_path / "t.jsonl").write_text("\n".join(ODD_JSON_LINES))
     lines = [{"seq_no": n, "line_text": text} for n, text in enumerate(ODD_JSON_LINES, start=1)]
     records = read_json_lines(spark, str(tmp_path), schemas.TRANSACTION).drop("file_name")
-    assert records.orderBy("seq_no").toArrow().to_pylist() == json_records(lines, schemas.TRANSACTION)
+    assert records.orderBy("seq_no").toArrow().to_pylist() == json_records(
+        lines, schemas.TRANSACTION
+    )
 
 
 @pytest.mark.parametrize("multiline", [False, True])

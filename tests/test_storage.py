@@ -117,7 +117,9 @@ def test_a_fold_reads_and_rewrites_only_the_buckets_of_its_keys(spark, path):
         read.append(rows.count())
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
-    for step, keys in enumerate([[f"k{number}" for number in range(2000)], [], [None], ["k7"], [None]]):
+    for step, keys in enumerate(
+        [[f"k{number}" for number in range(2000)], [], [None], ["k7"], [None]]
+    ):
         before = set(table.latest().folders)
         for _ in range(2):
             fold_into(table, pairs(spark, *((key, 1) for key in keys)), add_up, Step("feed", step))
@@ -139,14 +141,18 @@ def test_dates_are_pruned_and_files_do_not_multiply_with_tasks(spark, path):
     stored = read_table(spark, path)
     assert rows_of(stored) == rows_of(dated(spark))
     assert len(stored.inputFiles()) == 6
-    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >", plan_of(stored.where("day > '2026-03-03'")))
+    assert re.search(
+        r"PartitionFilters: \[[^]]*day#\d+ >", plan_of(stored.where("day > '2026-03-03'"))
+    )
 
 
 def test_a_catalog_name_shows_one_whole_version(spark, path):
     table = Table(spark, path, partition_by="day")
     table.replace(dated(spark))
     publish_view(table, "storage", "dated", ["day", "id"])
-    table.replace_partitions(frame(spark, [(date(1, 1, 1), 7)], "day date, id long"), ["2026-03-02"])
+    table.replace_partitions(
+        frame(spark, [(date(1, 1, 1), 7)], "day date, id long"), ["2026-03-02"]
+    )
     assert rows_of(spark.table("storage.dated")) == rows_of(dated(spark))
     publish_view(table, "storage", "dated", ["day", "id"])
     assert rows_of(spark.newSession().sql("SELECT * FROM storage.dated")) == rows_of(table.read())
