@@ -62,7 +62,7 @@ _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 
 # A container passes on this share of its text's weight, so the tightest one around it wins.
-_DECAY = 0.75
+_DECAY = 0.6
 
 
 @dataclass(slots=True)
@@ -73,10 +73,11 @@ class _Element:
     furniture: bool = False
     suspect: bool = False
     promise: float = 1.0
-    headline: bool = False
     holds_article: bool = False
+    in_article: bool = False
     weight: float = 0.0
     chars: int = 0
+    headline_chars: int = 0
     link_chars: int = 0
     links: int = 0
     chosen: bool = False
@@ -102,8 +103,7 @@ class Page:
         scores: Counter[tuple[str, ...]] = Counter()
         for element in self._containers():
             if element.weight:
-                promise = element.promise * (1 + element.headline / 2)
-                scores[element.steps] += element.weight * promise
+                scores[element.steps] += element.weight * element.promise
         return ">".join(max(scores, key=scores.get)) if scores else None
 
     def extract(self, paths: Sequence[str] = ()) -> tuple[str, str | None]:
@@ -163,6 +163,7 @@ class Page:
             element.steps = (*parent.steps[1 - _PATH_STEPS :], ".".join([tag, *names]))
         if tag in ("article", "main"):
             element.promise = 2.0
+        element.in_article = parent.in_article or tag == "article"
         self._open.append(element)
         self._open_tags[tag] += 1
         self._elements.append(element)
@@ -181,15 +182,24 @@ class Page:
         """Add up text from the inside out, and then mark all that lies inside furniture.
 
         A form or an ill-named element is furniture unless it turns out to be wrapped around the
-        article. A list or container with little but links is a menu.
+        article, or around the article's headline. A list or container with little but links is a
+        menu. A headline speaks for the innermost container that has it together with some text.
         """
         for element in reversed(self._elements[1:]):
             tag, parent = element.tag, element.parent
-            element.headline |= tag == "h1"
-            element.holds_article |= tag == "main" or tag == "article" and element.headline
-            if tag == "a":
+            if tag == "h1":
+                element.headline_chars = element.chars
+            elif tag == "a":
                 element.links, element.link_chars = 1, element.chars
                 element.weight /= 10
+            elif tag == "article":
+                element.weight = max(element.weight, element.chars - element.link_chars)
+            titled = element.headline_chars > 0
+            element.holds_article |= tag == "main" or tag == "article" and titled
+            if titled and element.in_article and (tag == "header" or not element.furniture):
+                element.furniture = element.suspect = False
+            if titled and tag in _CONTAINERS and element.chars > 2 * element.headline_chars:
+                element.promise, element.headline_chars = 2 * element.promise, 0
             is_menu = (
                 element.links >= _MENU_LINKS
                 and element.link_chars > _MENU_LINK_SHARE * element.chars
@@ -201,7 +211,7 @@ class Page:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.links += element.links
-                parent.headline |= element.headline
+                parent.headline_chars += element.headline_chars
                 parent.holds_article |= element.holds_article
         for element in self._elements[1:]:
             element.furniture |= element.parent.furniture

@@ -52,6 +52,12 @@ LINKS = "".join(f'<li><a href="/{nth}">Section {nth}</a>' for nth in range(5))
             "one two a b c",
         ),
         (f"<nav>{LINKS}</nav><footer>Only furniture</footer>", ""),
+        ("<article><header><h1>Title</h1></header>Text.<footer>Tags</footer>", "Title Text."),
+        (
+            "<div><div class=a><h1>Title</h1><div class=b>The story of the day.</div></div>"
+            "<div class=c><div>A reader writes at length.</div></div></div>",
+            "Title The story of the day.",
+        ),
         ("<div>" * 20_000 + "deep", "deep"),
         ('</div></p>stray<a href="cut off', "stray"),
     ],
