@@ -54,7 +54,7 @@ class Warehouse:
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """The accounts and the customers as they stand."""
         accounts = self.gold("dim_accounts").read().select(*DIM_ACCOUNT_COLUMNS)
-        return accounts, self.gold("dim_customers").read()
+        return accounts, self.gold("dim_customers").read().select(*DIM_CUSTOMER_COLUMNS)
 
     def publish_names(self) -> None:
         """Point the catalog at the current star, if this or an earlier run has named a database.

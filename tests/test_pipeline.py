@@ -146,6 +146,13 @@ def test_a_delivery_of_files_shows_in_the_catalog_and_survives_a_rebuild(site, c
     assert [site.run("silver"), site.run("gold"), site.run("delivery", "--number", "1")] == [0] * 3
     assert seen() == [("T1", None), ("T4", "BAKERY")]
 
+    (site.folder / "events").mkdir()
+    (site.folder / "events/1.jsonl").write_text(
+        "\n".join(json.dumps(transaction(n)) for n in (4, 6))
+    )
+    assert site.run("stream") == 0
+    assert site.rows("live/current_balances", "account_id", "current_balance")[0] == ("A1", 90)
+
     (site.folder / "transactions").write_text(json.dumps(transaction(5)))
     assert site.run("delivery", "--number", "1") == 1
     assert "needs a number above 1" in capsys.readouterr().out
