@@ -1,5 +1,8 @@
 WITH owners AS (
-    -- The owner of each account after each load, if that customer exists by then.
+    -- Each account's owner, if that customer exists: before the updates, and after each load.
+    SELECT 0 AS load_no, account_id, customer_id
+    FROM dim_accounts JOIN dim_customers USING (customer_id)
+    UNION ALL
     SELECT load_no, account_id, customer_id
     FROM (
         SELECT l.load_no, account_id, customer_id
@@ -22,7 +25,7 @@ merged AS (
 versions AS (
     SELECT *, 1 AS load_no, 'STREAM' AS origin FROM merged
     UNION ALL BY NAME
-    SELECT *, 1 AS load_no, 'BATCH' AS origin
+    SELECT *, 0 AS load_no, 'BATCH' AS origin
     FROM first_transactions ANTI JOIN merged USING (transaction_id)
     UNION ALL BY NAME
     SELECT *, 'DAILY' AS origin

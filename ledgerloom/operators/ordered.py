@@ -84,9 +84,9 @@ def scan_groups(
         rows, metrics = materialize_measured(rows)
         row_bound = metrics["rows"]
     if row_bound > small:
-        placed = rows.withColumns(
-            {"_group": F.struct(*keys) if keys else F.lit(0), "_position": F.struct(*order)}
-        )
+        # A zero that Spark could see through would turn the joins on it into nested loops.
+        group = F.struct(*keys) if keys else F.xxhash64(*order) % 1
+        placed = rows.withColumns({"_group": group, "_position": F.struct(*order)})
         cuts, most_cuts = _cut_points(placed, row_bound)
         if most_cuts:
             return _scan_slices(placed, cuts, most_cuts, keys, order, scans).select(
