@@ -2,6 +2,9 @@
 
 A worker function returns anything that Arrow can make an array of. For a struct or for whole rows,
 that is a list of tuples or a dict of columns.
+
+Spark's own batches are sized for short rows. With texts they take hundreds of megabytes outside the
+executor's heap, so using this module makes them smaller, unless the session has chosen a size.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,18 +14,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of at most ``limit`` bytes plus one text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -30,8 +35,7 @@ def text_function(
     work: Callable[..., Any], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that gives ``work`` slices of a text column and of any further ones."""
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
+    spark_type, arrow_type = _prepare(SparkSession.active(), returns)
 
     def on_texts(*columns: pa.Array) -> pa.Array:
         parts = ([column[part] for column in columns] for part in text_slices(columns[0], limit))
@@ -45,8 +49,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]], columns: str
 ) -> DataFrame:
     """The rows that ``work`` yields for the batches of each partition."""
-    spark_type = DataType.fromDDL(columns)
-    arrow_type = to_arrow_type(spark_type)
+    spark_type, arrow_type = _prepare(rows.sparkSession, columns)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(batches):
@@ -59,8 +62,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Any], columns: str
 ) -> DataFrame:
     """The rows that ``work`` returns for each group. The caller must bound the groups' size."""
-    spark_type = DataType.fromDDL(columns)
-    arrow_type = to_arrow_type(spark_type)
+    spark_type, arrow_type = _prepare(rows.sparkSession, columns)
 
     def on_group(group: pa.Table) -> pa.Table:
         return pa.Table.from_struct_array(_as_array(work(group), arrow_type))
@@ -73,6 +75,12 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
 
 
+def _prepare(spark: SparkSession, result: str) -> tuple[DataType, pa.DataType]:
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+    spark_type = DataType.fromDDL(result)
+    return spark_type, to_arrow_type(spark_type)
+
+
 def _as_array(values: Any, arrow_type: pa.DataType) -> pa.Array:
     if isinstance(values, dict):
         children = [_as_array(values[field.name], field.type) for field in arrow_type]
