@@ -54,6 +54,8 @@ def map_batches(
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(batches):
             yield pa.RecordBatch.from_struct_array(_as_array(result, arrow_type))
+            # Arrow would keep freed memory for itself, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(on_batches, spark_type)
 

@@ -115,20 +115,20 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **settings:
     return clean.select("row.*")
 
 
-def _number_words(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as one sequence, and their starts. Text ends and unknown words are 0."""
+def _number_words(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    """The texts as one sequence of word numbers. Text ends and unknown words are 0."""
     starts = offsets_of(words.counts + 1)
     tokens = np.zeros(starts[-1], np.int32)
     numbers = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
     tokens[ranges(starts[:-1], words.counts)] = numbers + 1
-    return tokens, starts
+    return tokens
 
 
 def _number_items(items: pa.Table, window: int) -> _Items:
     items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
     words = find_words(items["text"].combine_chunks(), ALPHANUMERIC)
     vocabulary = words.strings().unique()
-    tokens, starts = _number_words(words, vocabulary)
+    tokens, starts = _number_words(words, vocabulary), offsets_of(words.counts + 1)
     ids = items["item_id"].combine_chunks()
     return _Items(ids, vocabulary, tokens, starts, np.minimum(words.counts, window))
 
@@ -138,9 +138,11 @@ def _search_shards(
 ) -> Iterator[dict]:
     item_at = owners_of(np.diff(items.starts))
     for shard in sliced(batches, shard_bytes):
-        words = find_words(shard["text"], ALPHANUMERIC)
-        tokens, starts = _number_words(words, items.vocabulary)
-        text_at = owners_of(words.counts + 1)
+        # Finding words takes far more memory than holding their numbers, so it goes piece by piece.
+        pieces = (find_words(piece["text"], ALPHANUMERIC) for piece in sliced([shard]))
+        numbered = [(_number_words(words, items.vocabulary), words.counts) for words in pieces]
+        tokens, counts = map(np.concatenate, zip(*numbered, strict=True))
+        starts, text_at = offsets_of(counts + 1), owners_of(counts + 1)
         lengths, sources, quoted = _longest_matches(tokens, text_at, items, item_at)
 
         # A match that ends no later than an earlier one lies inside it.
@@ -157,7 +159,7 @@ def _search_shards(
         quoted = quoted.filter(items.ids.take(quoted["item"]).is_valid()).sort_by("text")
         yield {
             "doc": shard["doc"],
-            "n_words": words.counts,
+            "n_words": counts,
             "matches": to_lists(
                 pa.record_batch(matches).to_struct_array(), np.bincount(texts, minlength=len(shard))
             ),

@@ -26,17 +26,17 @@ def build_suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
     Each pass doubles the compared length, and sorts only suffixes that are still tied (Larsson and
     Sadakane, 2007).
     """
-    slots = np.arange(len(tokens))
-    packed = np.sort(tokens.astype(np.int64) << 32 | slots)
-    suffixes, keys = packed & 0xFFFFFFFF, packed >> 32
+    slots = np.arange(len(tokens), dtype=np.int32)
+    suffixes = np.sort(tokens.astype(np.int64) << 32 | slots).astype(np.int32)
+    keys = tokens[suffixes]
     first = run_starts(keys) | (keys == 0)
-    rank = np.empty(len(tokens), np.int64)
+    rank = np.empty(len(tokens), np.int32)
     compared = 1
     while compared < depth and len(slots):
         rank[suffixes[slots]] = np.maximum.accumulate(slots * first)
         slots = slots[~(first & np.roll(first, -1))]
         tied = suffixes[slots]
-        keys = rank[tied] << 32 | rank[tied + compared]
+        keys = rank[tied].astype(np.int64) << 32 | rank[tied + compared]
         order = np.argsort(keys)
         suffixes[slots] = tied[order]
         first = run_starts(keys[order])

@@ -2,9 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,12 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 500_000
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_IDS = 3_000_000
 _WORDS_PER_CALL = 1_000
 
-# Such words keep their ids when they are joined by line feeds, and are short enough to remember.
-_PLAIN_WORD = r"^ ?[^\x00-\x20\x85\p{Z}%s]{1,40}$"
+# Such words keep their ids when they are joined by line feeds.
+_PLAIN_WORD = r"^ ?[^\x00-\x20\x85\p{Z}%s]+$"
 
 _LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
 _STOPS = bytes(byte in b".," for byte in range(256))
@@ -53,7 +53,9 @@ def tokenize_into_pieces(
         if "TOKENIZER_DIR" not in os.environ:
             raise ConfigError("give tokenizer_file, or set TOKENIZER_DIR")
         tokenizer_file = f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"
-    work = partial(_cut_pieces, read_document(tokenizer_file, "tokenizer"), max_tokens, end_id)
+    definition = read_document(tokenizer_file, "tokenizer")
+    new_encoder = partial(Encoder, definition, is_plain_byte_level(definition))
+    work = partial(_cut_pieces, new_encoder, max_tokens, end_id)
     return map_batches(documents.select(document_id(), valid_text()), work, _PIECES)
 
 
@@ -65,34 +67,29 @@ class Encoder:
     Any other kind of tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_words: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        settings = json.loads(definition)
-        self._by_words = _is_plain_byte_level(settings)
-        if self._by_words:
-            added = {token["content"][0] for token in settings["added_tokens"]}
-            unsafe = {*_WIDE_SPACE_LEADS, *(sign.encode()[0] for sign in added)}
-            self._plain = _PLAIN_WORD % "".join(rf"\x{{{ord(sign):x}}}" for sign in added)
-            self._visible = bytes(byte > 32 and byte not in unsafe for byte in range(256))
-            [self._line_feed] = self._ids("\n")
+        self._by_words = by_words
+        added = {token.content[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        unsafe = {*_WIDE_SPACE_LEADS, *(sign.encode()[0] for sign in added)}
+        self._visible = bytes(byte > 32 and byte not in unsafe for byte in range(256))
+        self._plain = _PLAIN_WORD % "".join(rf"\x{{{ord(sign):x}}}" for sign in added)
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._sizes = np.zeros(0, ID_TYPE), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self._by_words:
-            encoded = [self._ids(text or "") for text in texts.to_pylist()]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+            return self._one_by_one(texts)
         data, text_offsets = joined_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        spellings = self._spell(words.dictionary.to_numpy(False))
-        sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // ID_TYPE.itemsize
-        which = words.indices.to_numpy()
-        counts = sizes[which]
-        ids = np.frombuffer(b"".join(spellings), ID_TYPE)[ranges(offsets_of(sizes)[which], counts)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        which = self._remember(words.dictionary)[words.indices.to_numpy()]
+        counts = self._sizes[which]
+        ids = self._ids[ranges(offsets_of(self._sizes)[which], counts)]
         return ids, sums_between(counts, np.searchsorted(cuts, text_offsets))
 
     def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
@@ -105,33 +102,45 @@ class Encoder:
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _spell(self, words: np.ndarray) -> list[bytes]:
-        """The packed ids of each word. New words are joined, so that one call encodes many."""
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among those remembered, to which new ones are added."""
+        if len(self._ids) > _REMEMBERED_IDS:
             # The words that came first are, by and large, the frequent ones.
-            known = self._known = dict(islice(known.items(), _REMEMBERED_WORDS // 2))
-        spellings = np.array(list(map(known.get, words)), object)
-        missing = np.flatnonzero(np.equal(spellings, None))
-        plain = pc.match_substring_regex(pa.array(words[missing], pa.string()), self._plain)
-        plain = plain.to_numpy(False)
-        for place in missing[~plain]:
-            spellings[place] = self._ids(words[place].decode()).tobytes()
-        for places in np.array_split(missing[plain], len(missing) // _WORDS_PER_CALL + 1):
-            ids = self._ids(b"\n".join([*words[places], b""]).decode())
-            stops = (np.flatnonzero(ids == self._line_feed) * ID_TYPE.itemsize).tolist()
-            packed, starts = ids.tobytes(), [0, *(stop + ID_TYPE.itemsize for stop in stops)]
-            spelt = [packed[start:stop] for start, stop in zip(starts, stops, strict=False)]
-            spellings[places] = np.array(spelt, object)
-            known.update(zip(words[places], spelt, strict=True))
-        return spellings.tolist()
-
-
-def _is_plain_byte_level(settings: dict) -> bool:
+            self._words = self._words[: len(self._words) // 2]
+            self._sizes = self._sizes[: len(self._words)]
+            self._ids = self._ids[: self._sizes.sum()]
+        among = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[among[among >= 0]] = np.flatnonzero(among >= 0)
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.take(new), self._plain).to_numpy(False)
+        calls = np.array_split(new[plain], len(new) // _WORDS_PER_CALL + 1)
+        encoded = [self._together(words.take(call)) for call in calls]
+        ids, sizes = zip(*encoded, self._one_by_one(words.take(new[~plain])), strict=True)
+        new = np.concatenate([new[plain], new[~plain]])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = np.concatenate([self._ids, *ids])
+        self._sizes = np.concatenate([self._sizes, *sizes])
+        return places
+
+    def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain words in one call, and part their ids at the line feeds."""
+        ids = np.array(self._ids_of("\n".join(["", *words.to_pylist(), ""])), ID_TYPE)
+        line_feeds = ids == ids[0]
+        return ids[~line_feeds], np.diff(np.flatnonzero(line_feeds)) - 1
+
+    def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids_of(text or "") for text in texts.to_pylist()]
+        return np.fromiter(chain(*encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def is_plain_byte_level(definition: str) -> bool:
+    """Whether an :class:`Encoder` may cut this tokenizer's texts into words."""
+    settings = json.loads(definition)
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
@@ -148,11 +157,14 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _cut_pieces(
-    definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    new_encoder: Callable[[], Encoder],
+    max_tokens: int,
+    end_id: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[dict]:
     encoder = None
     for batch in sliced(batches, _SLICE_BYTES):
-        encoder = encoder or Encoder(definition)
+        encoder = encoder or new_encoder()
         ids, counts = encoder.encode(batch["text"])
         ids = np.insert(ids, np.cumsum(counts), end_id)
         pieces = counts // max_tokens + 1

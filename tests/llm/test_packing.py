@@ -18,7 +18,12 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.genetic import Island
 from ledgerloom.llm.packing import Breeding, assemble_sequences, pack_pieces
 from ledgerloom.llm.queries import packed_documents, packing_manifest
-from ledgerloom.llm.tokens import DEFAULT_TOKENIZER, Encoder, tokenize_into_pieces
+from ledgerloom.llm.tokens import (
+    DEFAULT_TOKENIZER,
+    Encoder,
+    is_plain_byte_level,
+    tokenize_into_pieces,
+)
 from tests.llm.support import corpus, odd_rows, with_clashes, without_broadcasts
 from tests.support import feed_rows, feeds_at, frame, in_order, rows_of
 
@@ -33,7 +38,7 @@ def definition(name=DEFAULT_TOKENIZER):
 
 @cache
 def tokenizer_and_encoder(text):
-    return Tokenizer.from_str(text), Encoder(text)
+    return Tokenizer.from_str(text), Encoder(text, is_plain_byte_level(text))
 
 
 def plain_pieces(rows, size=2048):
