@@ -55,6 +55,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _TELLING = re.compile(r"class|id|role|hidden|style|itemprop", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SERIAL = re.compile(r"(?<![a-z])[0-9a-f]*\d[0-9a-f]*(?![a-z])|\d+")
 
 _PATH_STEPS = 8
@@ -115,7 +116,7 @@ class Page:
         for element in self._elements[1:]:
             is_root = element.chosen and element.tag in _CONTAINERS
             element.chosen = not element.furniture and (is_root or element.parent.chosen)
-        kept = (unescape(text) for element, text in self._pieces if not element or element.chosen)
+        kept = (_decoded(text) for element, text in self._pieces if not element or element.chosen)
         return " ".join("".join(kept).split()), path
 
     def _containers(self) -> list[_Element]:
@@ -183,7 +184,7 @@ class Page:
 
         A form or an ill-named element is furniture unless it turns out to be wrapped around the
         article, or around the article's headline. A list or container with little but links is a
-        menu. A headline speaks for the innermost container that has it together with some text.
+        menu. A headline speaks for its article, or else the innermost container with some text.
         """
         for element in reversed(self._elements[1:]):
             tag, parent = element.tag, element.parent
@@ -195,10 +196,11 @@ class Page:
             elif tag == "article":
                 element.weight = max(element.weight, element.chars - element.link_chars)
             titled = element.headline_chars > 0
-            element.holds_article |= tag == "main" or tag == "article" and titled
-            if titled and element.in_article and (tag == "header" or not element.furniture):
-                element.furniture = element.suspect = False
-            if titled and tag in _CONTAINERS and element.chars > 2 * element.headline_chars:
+            element.holds_article |= tag == "main" or titled and element.in_article
+            if tag == "header" and element.holds_article:
+                element.furniture = False
+            eligible = tag == "article" or tag in _CONTAINERS and not element.in_article
+            if titled and eligible and element.chars > 2 * element.headline_chars:
                 element.promise, element.headline_chars = 2 * element.promise, 0
             is_menu = (
                 element.links >= _MENU_LINKS
@@ -217,6 +219,11 @@ class Page:
             element.furniture |= element.parent.furniture
 
 
+def _decoded(text: str) -> str:
+    """The text with its character references resolved. Python would refuse a very long number."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _classify(element: _Element, attributes: str) -> list[str]:
     """Note what the attributes say of the element, and return its generalised names."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.llm.html_extraction import extract_main_text
 from ledgerloom.llm.html_page import Page
@@ -14,6 +16,10 @@ from tests.support import feed_rows, feeds_at, frame, in_order, rows_of
 PAGES = "page_id long, url string, html string"
 LONG = "Much more text than the article has. " * 20
 LINKS = "".join(f'<li><a href="/{nth}">Section {nth}</a>' for nth in range(5))
+TAGS = "a article b div form h1 header li main nav p script table td".split()
+SCRAPS = [
+    *(f"<{slash}{tag}" for tag in TAGS for slash in ("", "/")), *">>>\"'=", "<!--", "&#9999999"
+]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +64,12 @@ LINKS = "".join(f'<li><a href="/{nth}">Section {nth}</a>' for nth in range(5))
             "<div class=c><div>A reader writes at length.</div></div></div>",
             "Title The story of the day.",
         ),
+        (
+            f'<div class="menu-open"><article><div><h1>Title</h1>{LONG}</div>End.</article></div>',
+            f"Title {LONG}End.",
+        ),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("a&#" + "9" * 5000 + ";b", "a\ufffdb"),
         ('</div></p>stray<a href="cut off', "stray"),
     ],
     ids=lambda value: value[:20],
@@ -67,6 +78,13 @@ def test_single_pages(markup, text):
     assert Page(markup).extract()[0] == text
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=3), max_size=40).map("".join))
+def test_any_markup_gives_a_tidy_text(markup):
+    text, _ = Page(markup).extract(["body>div"])
+    assert text == " ".join(text.split())
+
+
 def test_a_host_outvotes_a_misleading_page(spark):
     def page(number, story, teaser="Read on."):
         return f'<div class="c{number} left"><p>{story}</div><div class="right"><p>{teaser}</div>'
