@@ -10,8 +10,10 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.errors import IntegrityError
+from ledgerloom.session import is_local, session_settings
 from ledgerloom.storage.filesystem import FileSystem
 from ledgerloom.storage.parquet import Metrics, write_measured
 
@@ -33,6 +36,9 @@ NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 Handler = Callable[[DataFrame], object]
 
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 2**31 - 1}
+_local_listing = Lock()
+
 
 class Step(NamedTuple):
     """A numbered unit of work, such as a micro-batch. A table takes each step only once."""
@@ -303,9 +309,11 @@ class Table:
         columns = StructType.fromJson(schema)
         reader = self.spark.read.schema(columns)
         paths = [f"{self.path}/{folder.path}" for folder in folders]
-        if not paths or self._latest.partition_by not in columns.names:
-            return reader.parquet(*paths)
-        return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*columns.names)
+        if paths and self._latest.partition_by in columns.names:
+            reader = reader.option("basePath", f"{self.path}/data")
+        with _listing(self.spark):
+            rows = reader.parquet(*paths)
+        return rows if rows.columns == columns.names else rows.select(*columns.names)
 
     def _has_version(self, number: int) -> bool:
         return self._files.exists(self._version_file(number))
@@ -317,3 +325,13 @@ class Table:
 def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The rows of any table that Ledgerloom has published, now or at an earlier version."""
     return Table(spark, path).read(version)
+
+
+@contextmanager
+def _listing(spark: SparkSession) -> Iterator[None]:
+    """A single machine lists a table's folders sooner than it can start a task for each."""
+    if not is_local(spark):
+        yield
+        return
+    with _local_listing, session_settings(spark, _LIST_WITHOUT_A_JOB):
+        yield
