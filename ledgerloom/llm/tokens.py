@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.errors import ConfigError
 from ledgerloom.llm.arrays import offsets_of, owners_of, ranges, sums_between
@@ -25,14 +27,20 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 2 << 20
 _REMEMBERED_IDS = 3_000_000
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 400
 
 # Such words keep their ids when they are joined by line feeds.
 _PLAIN_WORD = r"^ ?[^\x00-\x20\x85\p{Z}%s]+$"
 
+# Of those, words of Latin, Greek or Cyrillic letters needn't be split, which is half of the work.
+_BARE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+$"
+
 _LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
 _STOPS = bytes(byte in b".," for byte in range(256))
 
+# A token that could join a line feed to a bare word. Ċ spells that byte; Â begins none of them.
+_ACROSS_A_LINE_FEED = re.compile("[^Ċ]Ċ|Ċ[^ĊÂ]")
+
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -71,6 +79,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._by_words = by_words
         added = {token.content[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
         unsafe = {*_WIDE_SPACE_LEADS, *(sign.encode()[0] for sign in added)}
@@ -114,28 +124,34 @@ class Encoder:
         places[among[among >= 0]] = np.flatnonzero(among >= 0)
         new = np.flatnonzero(places < 0)
         plain = pc.match_substring_regex(words.take(new), self._plain).to_numpy(False)
-        calls = np.array_split(new[plain], len(new) // _WORDS_PER_CALL + 1)
-        encoded = [self._together(words.take(call)) for call in calls]
+        bare = plain & pc.match_substring_regex(words.take(new), _BARE_WORD).to_numpy(False)
+        encoded = [
+            _encode_together(tokenizer, words.take(call))
+            for tokenizer, chosen in ((self._unsplit, bare), (self._tokenizer, plain & ~bare))
+            for call in np.array_split(new[chosen], chosen.sum() // _WORDS_PER_CALL + 1)
+        ]
         ids, sizes = zip(*encoded, self._one_by_one(words.take(new[~plain])), strict=True)
-        new = np.concatenate([new[plain], new[~plain]])
+        new = np.concatenate([new[bare], new[plain & ~bare], new[~plain]])
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = np.concatenate([self._ids, *ids])
         self._sizes = np.concatenate([self._sizes, *sizes])
         return places
 
-    def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode plain words in one call, and part their ids at the line feeds."""
-        ids = np.array(self._ids_of("\n".join(["", *words.to_pylist(), ""])), ID_TYPE)
-        line_feeds = ids == ids[0]
-        return ids[~line_feeds], np.diff(np.flatnonzero(line_feeds)) - 1
-
     def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids_of(text or "") for text in texts.to_pylist()]
+        encoded = [_ids_of(self._tokenizer, text or "") for text in texts.to_pylist()]
         return np.fromiter(chain(*encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Encode plain words in one call, and part their ids at the line feeds."""
+    ids = np.array(_ids_of(tokenizer, "\n".join(["", *words.to_numpy(False), ""])), ID_TYPE)
+    line_feeds = ids == ids[0]
+    return ids[~line_feeds], np.diff(np.flatnonzero(line_feeds)) - 1
 
 
 def is_plain_byte_level(definition: str) -> bool:
@@ -148,6 +164,8 @@ def is_plain_byte_level(definition: str) -> bool:
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
         and "merges" in model
+        and not model.get("ignore_merges")
+        and not any(map(_ACROSS_A_LINE_FEED.search, model["vocab"]))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")

@@ -78,6 +78,7 @@ def test_encoding_word_by_word_changes_no_id(texts):
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
+    assert is_plain_byte_level(definition())
     spaced = json.loads(definition())
     spaced["pre_tokenizer"]["add_prefix_space"] = True
     for other in (definition("word_bpe_49k.json"), json.dumps(spaced)):
