@@ -63,6 +63,12 @@ def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def to_binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Runs of values as an Arrow column of their bytes, which Spark moves faster than lists."""
+    buffers = [None, pa.py_buffer(values.itemsize * offsets_of(counts)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+
+
 def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values of an Arrow list column, and the length of each list."""
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import GOLDEN, mix, offsets_of, run_starts
+from ledgerloom.llm.arrays import GOLDEN, mix, run_starts, to_binaries
 from ledgerloom.llm.batches import map_batches, map_groups
 from ledgerloom.llm.corpus import store_measured
 
@@ -106,6 +106,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys * GOLDEN >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
+def shard_order(keys: np.ndarray) -> np.ndarray:
+    """An order of the keys in which shards ascend, for any number of them, and equal keys meet."""
+    return np.argsort(keys * GOLDEN)
+
+
 def read_levels(
     words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
@@ -140,12 +145,11 @@ def _deal(
         keys, counts = sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
         packed = np.sort(shard_of(keys, shards) << 32 | np.arange(len(keys)))
         used, sizes = np.unique(packed >> 32, return_counts=True)
-        order, offsets = packed & 0xFFFFFFFF, pa.py_buffer(8 * offsets_of(sizes))
-        return {"shard": used} | {
-            name: pa.Array.from_buffers(
-                pa.large_binary(), len(used), [None, offsets, pa.py_buffer(values[order])]
-            )
-            for name, values in (("keys", keys), ("counts", counts))
+        order = packed & 0xFFFFFFFF
+        return {
+            "shard": used,
+            "keys": to_binaries(keys[order], sizes),
+            "counts": to_binaries(counts[order], sizes),
         }
 
     buffered, size = [], 0

@@ -1,8 +1,8 @@
 """Scoring documents with an n-gram model, beside an exact unigram baseline."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import (
-    factorize,
-    from_lists,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    sums_between,
-    to_lists,
-)
-from ledgerloom.llm.batches import map_batches, sliced, text_function
-from ledgerloom.llm.corpus import document_id, store, valid_text
-from ledgerloom.llm.count_filter import read_levels, shard_of
+from ledgerloom.llm.arrays import factorize, offsets_of, ranges, sums_between, to_lists
+from ledgerloom.llm.batches import map_batches, sliced
+from ledgerloom.llm.corpus import document_id, store, store_measured, valid_text
+from ledgerloom.llm.count_filter import CountFilter, read_levels
 from ledgerloom.llm.ngram_model import (
     ADDED_COUNT,
     NgramModel,
@@ -31,17 +22,26 @@ from ledgerloom.llm.ngram_model import (
     log_probabilities,
     token_hashes,
 )
+from ledgerloom.llm.shard_probes import ask_shards, spread_answers
 from ledgerloom.operators.joins import lookup_join
 
-_BASELINE = "n_tokens long, n_known long, log_counts double, rare array<long>"
-_PROBES = "number int, shard int, row_id long, places array<int>, keys array<long>"
-_ANSWERS = "number int, row_id long, places array<int>, levels array<tinyint>"
-_PROBES_PER_TASK = 1 << 24
+_SCANNED = (
+    "doc_id long, score double, n_tokens long, n_known long, log_counts double, rare array<long>"
+)
+_BUNDLES = "doc_ids array<long>, places array<long>, vocabulary binary, tokens binary"
 
 # Their keys repeat so often that it pays to probe each only once.
 _FILTERS_OF_SINGLE_TOKENS = (0, 2)
 
 
+class _Scorer(NamedTuple):
+    """What every task holds of a model: the commonest tokens' counts, and some or all filters."""
+
+    smoothing: Smoothing
+    common: Broadcast
+    filters: dict[int, Broadcast]
+
+
 def score_documents(
     documents: DataFrame,
     model: NgramModel,
@@ -55,30 +55,34 @@ def score_documents(
     training. A null or empty text is just its end token, and a model of no text scores 0. Repeated
     rows and null ids each get a result, and other columns are ignored.
 
-    Neither bound changes a result. Filters of up to ``broadcast_bytes`` are broadcast; larger ones
-    stay in their shards, and the probes travel to them. Up to ``broadcast_tokens`` of the most
-    frequent tokens are broadcast with their counts, and the others are joined.
+    Neither bound changes a result. As many filters as fit into ``broadcast_bytes`` are broadcast;
+    the others stay in their shards, and the probes travel to them. Up to ``broadcast_tokens`` of
+    the most frequent tokens are broadcast with their counts, and the others are joined.
     """
     context = documents.sparkSession.sparkContext
     least = _least_broadcast_count(model.vocabulary, broadcast_tokens)
     common = model.vocabulary.where(F.col("count") >= least).toArrow().sort_by("token")
-    common = context.broadcast((common["token"].to_numpy(), common["count"].to_numpy()))
-    fits = sum(counts.size_bytes for counts in model.filters) <= broadcast_bytes
-    filters = [context.broadcast(counts.gather()) for counts in model.filters if fits]
-    scorer = text_function(partial(_score_in_place, model.smoothing, filters), "double")
-    scanned = store(
-        documents.select(
-            document_id(),
-            text_function(partial(_count_common, common), _BASELINE)(valid_text()).alias("base"),
-            scorer(valid_text()).alias("score") if fits else valid_text(),
-        ).withColumn("row_id", F.monotonically_increasing_id())
+    scorer = _Scorer(
+        model.smoothing,
+        context.broadcast((common["token"].to_numpy(), common["count"].to_numpy())),
+        {
+            number: context.broadcast(model.filters[number].gather())
+            for number in _smallest_within(model.filters, broadcast_bytes)
+        },
     )
-    for sent in (common, *filters):
+    texts = documents.select(document_id(), valid_text())
+    if len(scorer.filters) == len(model.filters):
+        scanned = map_batches(texts, partial(_score_texts, scorer), _SCANNED)
+    else:
+        answered = _answered_bundles(texts, model, scorer)
+        scanned = map_batches(answered, partial(_score_bundles, scorer), _SCANNED)
+    scanned = store(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+    for sent in (scorer.common, *scorer.filters.values()):
         sent.destroy()
 
     rare = (
         lookup_join(
-            scanned.select("row_id", F.explode("base.rare").alias("token")),
+            scanned.select("row_id", F.explode("rare").alias("token")),
             model.vocabulary.where(F.col("count") < least),
             ["token"],
         )
@@ -88,16 +92,13 @@ def score_documents(
             F.sum(F.log10(F.col("count") / ADDED_COUNT + 1)).alias("rare_log_counts"),
         )
     )
-    if not fits:
-        scores = _score_by_shuffle(scanned.select("row_id", "text"), model)
-        scanned = scanned.drop("text").join(scores, "row_id")
     unseen = np.log10(ADDED_COUNT / (model.tokens + ADDED_COUNT * (model.distinct_tokens + 1)))
-    log_counts = F.expr("base.log_counts + coalesce(rare_log_counts, 0)")
+    log_counts = F.expr("log_counts + coalesce(rare_log_counts, 0)")
     return scanned.join(rare, "row_id", "left").select(
         "doc_id",
-        "base.n_tokens",
-        F.expr("base.n_known + coalesce(rare_known, 0) AS n_known"),
-        (log_counts + F.col("base.n_tokens") * float(unseen)).alias("base_score"),
+        "n_tokens",
+        F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
+        (log_counts + F.col("n_tokens") * float(unseen)).alias("base_score"),
         "score",
     )
 
@@ -112,127 +113,108 @@ def _least_broadcast_count(vocabulary: DataFrame, most_tokens: int) -> int:
     return 1
 
 
-def _count_common(common: Broadcast, texts: pa.Array) -> dict:
-    """What the broadcast counts tell of each text, relative to one of unseen tokens."""
-    known, counts = common.value
-    tokens, places = token_hashes(texts)
-    tokens, offsets = tokens[ranges(0, places) > 0].view(np.int64), offsets_of(places - 1)
-    distinct, which = np.unique(tokens, return_inverse=True)
-    slots = np.searchsorted(known, distinct)
-    found = slots < len(known)
-    found[found] = known[slots[found]] == distinct[found]
-    logs = np.zeros(len(distinct))
-    logs[found] = np.log10(counts[slots[found]] / ADDED_COUNT + 1)
-    n_known = sums_between(found[which], offsets)
-    return {
-        "n_tokens": places - 1,
-        "n_known": n_known,
-        "log_counts": sums_between(logs[which], offsets, np.float64),
-        "rare": to_lists(tokens[~found[which]], places - 1 - n_known),
-    }
-
-
-def _score_in_place(smoothing: Smoothing, filters: list[Broadcast], texts: pa.Array) -> np.ndarray:
-    tokens, places = token_hashes(texts)
-    keys = filter_keys(tokens, smoothing.order)
+def _smallest_within(filters: Sequence[CountFilter], room: int) -> Iterator[int]:
+    """The numbers of the smallest filters that together take at most ``room`` bytes."""
+    for size, number in sorted((each.size_bytes, number) for number, each in enumerate(filters)):
+        room -= size
+        if room >= 0:
+            yield number
 
-    def read(number: int, wanted: np.ndarray) -> np.ndarray:
-        if number not in _FILTERS_OF_SINGLE_TOKENS:
-            return read_levels(*filters[number].value, keys[number][wanted])
-        distinct, which = factorize(keys[number][wanted])
-        return read_levels(*filters[number].value, distinct)[which]
 
-    return log_probabilities(smoothing, places, read)
+def _answered_bundles(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
+    """The texts' tokens in bundles, each with the ``answers`` of the filters not broadcast.
 
-
-def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Sort the probes behind the shard that answers them, and gather the answers by text.
-
-    A shard with a very frequent key is asked more than others, and is copied to more tasks.
+    Those are asked one after another, so that only one filter's probes are on disk at a time.
     """
-    shards = [counts.shards for counts in model.filters]
-    probes = map_batches(texts, partial(_address_probes, model.smoothing.order, shards), _PROBES)
-    copies = store(
-        probes.groupBy("number", "shard").agg(
-            F.ceil(F.sum(F.size("keys")) / _PROBES_PER_TASK).alias("copies")
-        )
-    )
-    bits = reduce(
-        DataFrame.unionByName,
-        (
-            counts.table.select(F.lit(number).alias("number"), "shard", "bits")
-            for number, counts in enumerate(model.filters)
-        ),
-    )
-    offered = copies.join(bits, ["number", "shard"], "left").selectExpr(
-        "number",
-        "shard",
-        "explode(sequence(0, copies - 1)) AS copy",
-        "coalesce(bits, X'0000000000000000') AS bits",
-    )
-    queues = (
-        lookup_join(probes, copies, ["number", "shard"])
-        .withColumn("copy", F.expr("pmod(xxhash64(row_id), copies)"))
-        .drop("copies")
-        .unionByName(offered, allowMissingColumns=True)
-        .repartition("number", "shard", "copy")
-        .sortWithinPartitions("number", "shard", "copy", F.col("bits").isNull())
+    bundles, found = store_measured(
+        map_batches(texts, _bundle, _BUNDLES).withColumn("bundle", F.monotonically_increasing_id()),
+        places="coalesce(sum(octet_length(tokens) DIV 4), 0)",
     )
+
+    def ask(number: int) -> DataFrame:
+        keys_of = partial(_bundle_keys, number)
+        answers = ask_shards(model.filters[number], bundles, keys_of, found["places"])
+        return answers.withColumn("number", F.lit(number))
+
+    remote = [number for number in range(len(model.filters)) if number not in scorer.filters]
     answers = (
-        map_batches(queues, _answer_probes, _ANSWERS)
-        .groupBy("row_id")
-        .agg(F.collect_list(F.struct("number", "places", "levels")).alias("answers"))
-    )
-    return map_batches(
-        answers, partial(_score_answers, model.smoothing), "row_id long, score double"
+        reduce(DataFrame.unionByName, map(ask, remote))
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "shard", "levels"))).alias("answers"))
     )
+    return bundles.join(answers.hint("merge"), "bundle")
 
 
-def _address_probes(
-    order: int, shards: list[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in sliced(batches):
         tokens, places = token_hashes(batch["text"])
-        texts, depth = owners_of(places), ranges(0, places)
-        for number, keys in enumerate(filter_keys(tokens, order)):
-            addresses = texts << 32 | shard_of(keys, shards[number])
-            by_address = np.argsort(addresses)
-            addresses, sizes = np.unique(addresses, return_counts=True)
-            yield {
-                "number": np.full(len(sizes), number),
-                "shard": addresses & 0xFFFFFFFF,
-                "row_id": batch["row_id"].take(addresses >> 32),
-                "places": to_lists(depth[by_address], sizes),
-                "keys": to_lists(keys[by_address].view(np.int64), sizes),
-            }
+        vocabulary, which = factorize(tokens)
+        yield {
+            "doc_ids": to_lists(batch["doc_id"], np.array([len(batch)])),
+            "places": [places],
+            "vocabulary": [vocabulary.tobytes()],
+            "tokens": [which.astype(np.int32).tobytes()],
+        }
+
+
+def _bundle_tokens(bundle: pa.StructScalar) -> np.ndarray:
+    vocabulary = np.frombuffer(bundle["vocabulary"].as_py(), np.uint64)
+    return vocabulary[np.frombuffer(bundle["tokens"].as_py(), np.int32)]
 
 
-def _answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    words = None
+def _bundle_keys(number: int, bundle: pa.StructScalar) -> np.ndarray:
+    return filter_keys(_bundle_tokens(bundle), order=(number + 3) // 2)[number]
+
+
+def _score_bundles(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        is_shard = batch["bits"].is_valid().to_numpy(False)
-        bounds = [*np.flatnonzero(run_starts(np.cumsum(is_shard))).tolist(), len(batch)]
-        for start, stop in pairwise(bounds):
-            if is_shard[start]:
-                words = np.frombuffer(batch["bits"][start].as_py(), np.uint64)
-            asked = batch[start + int(is_shard[start]) : stop]
-            keys, sizes = from_lists(asked["keys"])
-            whole = np.array([0]), np.array([len(words)])
-            levels = read_levels(words, *whole, keys.to_numpy().view(np.uint64))
-            yield {name: asked[name] for name in ("number", "row_id", "places")} | {
-                "levels": to_lists(levels, sizes)
+        for bundle in batch.to_struct_array():
+            numbers, _, levels = bundle["answers"].values.flatten()
+            answers = {
+                number: b"".join(levels.filter(numbers.to_numpy() == number).to_pylist())
+                for number in numbers.unique().to_pylist()
             }
+            places = bundle["places"].values.to_numpy()
+            scores = _score(scorer, _bundle_tokens(bundle), places, answers)
+            yield {"doc_id": bundle["doc_ids"].values, **scores}
 
 
-def _score_answers(smoothing: Smoothing, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    def score(answers: pa.StructArray) -> float:
-        places, sizes = from_lists(answers.field("places"))
-        levels = np.zeros(len(places), np.uint8).reshape(2 * smoothing.order - 1, -1)
-        numbers = np.repeat(answers.field("number").to_numpy(), sizes)
-        levels[numbers, places.to_numpy()] = answers.field("levels").flatten().to_numpy()
-        length = np.array([levels.shape[1]])
-        return log_probabilities(smoothing, length, lambda number, at: levels[number, at])[0]
+def _score_texts(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in sliced(batches):
+        yield {"doc_id": batch["doc_id"], **_score(scorer, *token_hashes(batch["text"]), {})}
 
-    for batch in batches:
-        scores = [score(answers.values) for answers in batch["answers"]]
-        yield {"row_id": batch["row_id"], "score": scores}
+
+def _score(
+    scorer: _Scorer, tokens: np.ndarray, places: np.ndarray, answers: Mapping[int, bytes]
+) -> dict:
+    keys = filter_keys(tokens, scorer.smoothing.order)
+
+    def read(number: int, wanted: np.ndarray) -> np.ndarray:
+        if number not in scorer.filters:
+            return spread_answers(keys[number], answers[number])[wanted]
+        if number not in _FILTERS_OF_SINGLE_TOKENS:
+            return read_levels(*scorer.filters[number].value, keys[number][wanted])
+        distinct, which = factorize(keys[number][wanted])
+        return read_levels(*scorer.filters[number].value, distinct)[which]
+
+    scores = log_probabilities(scorer.smoothing, places, read)
+    return {"score": scores, **_count_common(scorer.common, tokens, places)}
+
+
+def _count_common(common: Broadcast, tokens: np.ndarray, places: np.ndarray) -> dict:
+    """What the broadcast counts tell of each text, relative to one of unseen tokens."""
+    known, counts = common.value
+    tokens, offsets = tokens[ranges(0, places) > 0].view(np.int64), offsets_of(places - 1)
+    distinct, which = np.unique(tokens, return_inverse=True)
+    slots = np.searchsorted(known, distinct)
+    found = slots < len(known)
+    found[found] = known[slots[found]] == distinct[found]
+    logs = np.zeros(len(distinct))
+    logs[found] = np.log10(counts[slots[found]] / ADDED_COUNT + 1)
+    n_known = sums_between(found[which], offsets)
+    return {
+        "n_tokens": places - 1,
+        "n_known": n_known,
+        "log_counts": sums_between(logs[which], offsets, np.float64),
+        "rare": to_lists(tokens[~found[which]], places - 1 - n_known),
+    }

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerloom.llm import shard_probes
 from ledgerloom.llm.count_filter import LEVEL_COUNTS, build_count_filter, level_of, read_levels
 from ledgerloom.llm.ngram_model import train_ngram_model
 from ledgerloom.llm.queries import language_model_scores
@@ -112,6 +113,19 @@ def test_odd_rows_score_the_same_whether_or_not_the_model_is_broadcast(spark):
     assert_same_rows(by_baseline(row[:4] for row in broadcast), by_baseline(expected))
 
 
+def test_copied_and_empty_shards_answer_like_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(shard_probes, "_PROBES_PER_TASK", 8)
+    chance = random.Random(4)
+    rows = [(nth, chained(chance, 12)) for nth in range(120)]
+    model = train_ngram_model(corpus(spark, rows[:3] * 3))
+    assert all(counts.table.count() < counts.shards for counts in model.filters)
+    documents = corpus(spark, rows).repartition(5)
+    half = sum(counts.size_bytes for counts in model.filters) // 2
+    partly = score_documents(documents, model, broadcast_bytes=half)
+    assert rows_of(partly) == rows_of(score_documents(documents, model))
+    assert score_documents(corpus(spark, []), model, broadcast_bytes=half).isEmpty()
+
+
 def test_no_training_text_and_no_documents(spark):
     model = train_ngram_model(corpus(spark, []))
     assert rows_of(score_documents(corpus(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
