@@ -54,9 +54,15 @@ def store_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Metrics
         return materialize_measured(rows, **measures)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store one side of a join. It is broadcast if its measured size allows, and else shuffled."""
+def measure_lookup(rows: DataFrame) -> tuple[DataFrame, int, bool]:
+    """One side of a join as stored, its row count, and whether it is small enough to broadcast."""
     size = f"sum(octet_length(cast(struct(*) AS string)) + {_BYTES_PER_HASHED_ROW})"
     stored, metrics = store_measured(rows, bytes=f"coalesce({size}, 0)")
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if metrics["bytes"] <= limit else stored
+    return stored, metrics["rows"], metrics["bytes"] <= limit
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store one side of a join. It is broadcast if its measured size allows, and else shuffled."""
+    stored, _, fits = measure_lookup(rows)
+    return F.broadcast(stored) if fits else stored

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import from_lists, ranges
 from ledgerloom.llm.batches import map_batches, text_slices
+from ledgerloom.llm.bloom import selective_join
 from ledgerloom.llm.corpus import (
     document_key,
     keyed_rows,
@@ -76,11 +77,8 @@ def find_repeated_lines(
         )
     )
     copies = lookup_table(_exact_copies(hashed))
-    originals = lookup_join(hashed, copies, ["doc"], "left").where(
-        "copies IS NULL OR NOT array_contains(copies, line_no)"
-    )
-    candidates = lookup_table(_sharing_a_segment(originals, max_edits, block_lines))
-    candidate_lines = lookup_join(lines.drop("chars"), candidates, _PLACE)
+    candidates = _sharing_a_segment(hashed, copies, max_edits, block_lines)
+    candidate_lines = selective_join(lines.drop("chars"), candidates, _PLACE)
     near = _near_copies(candidate_lines, max_edits, block_lines)
     exact = copies.select("doc", F.explode("copies").alias("line_no"), F.lit(True).alias("exact"))
     return exact.unionByName(near.withColumn("exact", F.lit(False)))
@@ -158,13 +156,22 @@ def _exact_copies(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_segment(originals: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """The lines that meet another in the index, each with the ``buckets`` in which it does."""
-    entries = originals.select(
-        "doc", "line_no", "chars", F.posexplode("keys").alias("nth", "key")
-    ).withColumn("indexed", F.col("nth") <= max_edits)
+def _sharing_a_segment(
+    hashed: DataFrame, copies: DataFrame, max_edits: int, block_lines: int
+) -> DataFrame:
+    """The lines, exact copies apart, that meet another in the index, and in which ``buckets``."""
+
+    def originals(lines: DataFrame) -> DataFrame:
+        marked = lookup_join(lines, copies, ["doc"], "left")
+        return marked.where("copies IS NULL OR NOT array_contains(copies, line_no)")
+
+    def entries(lines: DataFrame) -> DataFrame:
+        keyed = lines.select("doc", "line_no", "chars", F.posexplode("keys").alias("nth", "key"))
+        return keyed.withColumn("indexed", F.col("nth") <= max_edits)
+
     shared = (
-        entries.groupBy("key")
+        entries(originals(hashed))
+        .groupBy("key")
         .agg(
             F.count("*").alias("lines"),
             F.expr(f"sum(chars DIV {_CHARS_PER_SLOT}) AS extra_slots"),
@@ -174,7 +181,7 @@ def _sharing_a_segment(originals: DataFrame, max_edits: int, block_lines: int) -
         .selectExpr("key", f"ceil((lines + extra_slots) / {block_lines}) AS blocks")
     )
     return (
-        lookup_join(entries, lookup_table(shared), ["key"])
+        originals(selective_join(entries(hashed), shared, ["key"]))
         .groupBy("doc", "line_no")
         .agg(F.collect_set(F.struct("key", "indexed", "blocks")).alias("buckets"))
     )
@@ -232,7 +239,7 @@ def _by_rare_segments(members: DataFrame, max_edits: int) -> DataFrame:
     counted = lookup_join(own, own.groupBy("key").count(), ["key"])
     rarest = store(top_n(counted, ["id"], "count, key", segments).drop("count"))
     probes = lines.where("probing").select("id", keys(max_edits))
-    probes = lookup_join(probes, lookup_table(rarest.select("key").distinct()), ["key"])
+    probes = selective_join(probes, rarest.select("key").distinct(), ["key"])
     entries = store(
         rarest.selectExpr("*", "true AS indexed").union(probes.selectExpr("*", "false"))
     )

@@ -1,28 +1,22 @@
 """Judging URLs by a few rules and by a list of any length, with built-in Spark functions only.
 
-The list is summed up in a blocked Bloom filter (Putze, Sanders and Singler, 2007): a table in which
-a URL's bits all lie in one row. The filter is broadcast and clears nearly all unlisted URLs where
-they are. Only possible hits are shuffled to an exact join with the list.
+The list is summed up in a blocked Bloom filter, which is broadcast and clears nearly all unlisted
+URLs where they are. Only possible hits are shuffled to an exact hash join with the list.
 """
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import store, store_measured
+from ledgerloom.llm.bloom import BITS_PER_KEY, MAX_BLOCKS, mark_suspects
+from ledgerloom.llm.corpus import store_measured
 from ledgerloom.llm.urls import canonical_url, url_host, url_path
 from ledgerloom.operators.joins import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
 
-# A block is eight 64-bit words, and a URL sets one bit in each.
-_WORDS = tuple(f"word_{nth}" for nth in range(8))
-
 
 class UrlRule(NamedTuple):
     """A verdict for a host and its subdomains, on the paths that start with ``path``."""
@@ -37,7 +31,10 @@ class UrlRule(NamedTuple):
 
 
 def mark_listed(
-    rows: DataFrame, listed_urls: DataFrame, bits_per_url: int = 16, max_blocks: int = 1 << 19
+    rows: DataFrame,
+    listed_urls: DataFrame,
+    bits_per_url: int = BITS_PER_KEY,
+    max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
     """Each whole ``row``, its ``canonical`` URL, and whether that is ``suspected`` and ``listed``.
 
@@ -47,28 +44,9 @@ def mark_listed(
     canonical = canonical_url(F.col("url")).alias("canonical")
     listed, size = store_measured(listed_urls.select(canonical).distinct())
     listed = listed.dropna()
-    blocks = min(max(math.ceil(size["rows"] * bits_per_url / 64 / len(_WORDS)), 1), max_blocks)
-    place = {
-        "block": F.pmod(F.xxhash64("canonical"), F.lit(blocks)),
-        "draw": F.xxhash64(F.lit(1), "canonical"),
-    }
-    bits = {
-        word: F.expr(f"shiftleft(1L, int(shiftrightunsigned(draw, {6 * nth}) & 63))")
-        for nth, word in enumerate(_WORDS)
-    }
-    bloom = store(
-        listed.withColumns(place)
-        .groupBy("block")
-        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
-    )
-    all_set = reduce(and_, (bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items()))
     # Behind a generator, the canonical form is worked out once and not again in every filter.
-    screened = (
-        rows.select(F.struct("*").alias("row"), F.explode(F.array(canonical)).alias("canonical"))
-        .withColumns(place)
-        .join(F.broadcast(bloom), "block", "left")
-        .select("row", "canonical", F.coalesce(all_set, F.lit(False)).alias("suspected"))
-    )
+    urls = rows.select(F.struct("*").alias("row"), F.explode(F.array(canonical)).alias("canonical"))
+    screened = mark_suspects(urls, listed, ["canonical"], size["rows"], bits_per_url, max_blocks)
     exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     confirmed = lookup_join(screened.where("suspected"), exact, ["canonical"], "left")
     cleared = screened.where("NOT suspected")
