@@ -42,8 +42,13 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
+# Beside one of these, "sidebar" can name the layout of a whole page.
+_LAYOUT_WORDS = frozenset("container content layout main page site wrap wrapper".split())
+
 # Class names that tell of a page's state or subject, and not of what the element is.
-_INCIDENTAL = re.compile(r"(?:has|is|no|with|without|tag|category|author)[-_]")
+_INCIDENTAL = re.compile(
+    r"(?:has|is|no|with|without|tag|category|author)[-_]|.+[-_](?:open|closed|enabled|disabled)$"
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -65,6 +70,9 @@ _MENU_LINK_SHARE = 0.8
 # A container passes on this share of its text's weight, so the tightest one around it wins.
 _DECAY = 0.6
 
+# What an element lies in: no furniture, only such as may frame a whole page, or some other.
+_OPEN, _FRAMED, _COVERED = range(3)
+
 
 @dataclass(slots=True)
 class _Element:
@@ -73,6 +81,7 @@ class _Element:
     steps: tuple[str, ...]
     furniture: bool = False
     suspect: bool = False
+    cover: int = _OPEN
     promise: float = 1.0
     holds_article: bool = False
     in_article: bool = False
@@ -97,6 +106,7 @@ class Page:
         self._elements = list(self._open)
         self._pieces: list[tuple[_Element | None, str]] = []
         self._read(html)
+        self._look_through_frames()
         self._weigh()
 
     def best_path(self) -> str | None:
@@ -158,8 +168,11 @@ class Page:
         elif tag == "a":
             self._end("a")
         parent = self._open[-1]
-        element = _Element(tag, parent, parent.steps, tag in _FURNITURE, suspect=tag == "form")
+        element = _Element(tag, parent, parent.steps, tag in _FURNITURE)
+        if tag == "form":
+            element.suspect, element.cover = True, _FRAMED
         names = _classify(element, attributes) if _TELLING.search(attributes) else []
+        element.cover = _COVERED if element.furniture else max(element.cover, parent.cover)
         if tag in _CONTAINERS:
             element.steps = (*parent.steps[1 - _PATH_STEPS :], ".".join([tag, *names]))
         if tag in ("article", "main"):
@@ -179,6 +192,21 @@ class Page:
             if ended == tag:
                 return
 
+    def _look_through_frames(self) -> None:
+        """Keep the article of a page that is wrapped in a form, or in a layout with a sidebar.
+
+        Such a frame holds most of the text, and all the containers that are named like an article.
+        """
+        chars: Counter[int] = Counter()
+        named = []
+        for element in self._elements:
+            chars[element.cover] += element.chars
+            if element.promise > 1 and element.tag in _CONTAINERS and not element.suspect:
+                named.append(element)
+        if chars[_FRAMED] > 2 * chars[_OPEN] and all(each.cover != _OPEN for each in named):
+            for element in named:
+                element.holds_article |= element.cover == _FRAMED
+
     def _weigh(self) -> None:
         """Add up text from the inside out, and then mark all that lies inside furniture.
 
@@ -230,7 +258,9 @@ def _classify(element: _Element, attributes: str) -> list[str]:
     classes = [name for name in values.get("class", "").split() if not _INCIDENTAL.match(name)]
     labels = [*classes, *(values.get(name, "") for name in ("id", "role", "itemprop"))]
     words = {word.lower() for word in _NAME_WORD.findall(_SERIAL.sub(" ", " ".join(labels)))}
-    element.suspect |= not _FURNITURE_WORDS.isdisjoint(words)
+    if marks := words & _FURNITURE_WORDS:
+        is_layout = marks == {"sidebar"} and not _LAYOUT_WORDS.isdisjoint(words)
+        element.suspect, element.cover = True, _FRAMED if is_layout else _COVERED
     element.furniture |= (
         "hidden" in values
         or values.get("aria-hidden") == "true"

@@ -58,6 +58,15 @@ SCRAPS = [
             "one two a b c",
         ),
         (f"<nav>{LINKS}</nav><footer>Only furniture</footer>", ""),
+        (f'<form id="all"><ul>{LINKS}</ul><div class="content">Text.</div></form>', "Text."),
+        (
+            f'<div class="page sidebar-left"><div id="post">Text.</div><div id="sidebar">{LONG}',
+            "Text.",
+        ),
+        ('<article class="post comments-open"><h2>Title</h2>Text.</article>', "Title Text."),
+        (f'<div id="post">Text.</div><div class="sidebar-wrap"><div class="text">{LONG}', "Text."),
+        ('<div>The whole text.<form><div class="text">Sign up</div></form>', "The whole text."),
+        (f'<div class="comments-wrap"><div class="content">{LONG}</div></div>', ""),
         ("<article><header><h1>Title</h1></header>Text.<footer>Tags</footer>", "Title Text."),
         (
             "<div><div class=a><h1>Title</h1><div class=b>The story of the day.</div></div>"
