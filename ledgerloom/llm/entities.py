@@ -27,16 +27,24 @@ _STRUCTURED = regex.compile(
     (?:["'](?P<secret>[^\s"']{{8,}}+)["']|(?=[\w+/-]*\d)(?P<secret>[\w+/-]{{8,}}+))
   | \b(?:AKIA|gh[pousr]_|[sp]k[-_](?:live_|test_)?|xox[abp]-|Bearer[ ])
     (?=[a-z_-]*[A-Z0-9])(?P<secret>[A-Za-z0-9_-]{{16,}}+)
+  | \beyJ[\w-]++\.eyJ(?P<secret>[\w-]++\.[\w-]{{8,}}+)
   | \b(?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)\b
   | (?<![\w+])\+(?:[17][ .-]?|[0-9]{{2,3}}[ .-]|[0-9]{{2}})
     (?P<phone>\(?[0-9]{{3}}\)?[ .-]?[0-9]{{3}}[ .-]?[0-9]{{4}}|\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})
     (?![0-9])
+  | \b(?i:t[eé]l(?:[eé](?:phone|fono?))?|phone|mobile|fax)\b[.: ]{{1,3}}0?
+    (?P<phone>[1-9][0-9]{{6,10}})(?!\w|[.-][0-9])
   | (?<!\w|[0-9][.-])(?:
         (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
       | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}})
       | (?P<card>[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
       | (?P<national_id>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
-      | (?P<phone>(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}})
+      | (?:1[.-])?(?P<phone>(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}})
+      | (?<![0-9][ ])(?:
+            (?P<phone>[2-9][0-9]{{2}}[ ][0-9]{{3}}[ -][0-9]{{4}})
+          | 0(?P<phone>[1-9][0-9]{{1,2}}[ ][0-9]{{3,4}}[ ][0-9]{{4}})
+          | 0(?P<phone>[1-9][0-9]{{1,3}}[ /][0-9]{{6,8}}|[1-9](?:[ .][0-9]{{2}}){{4}})
+        )(?![ ][0-9])
     )(?!\w|[.-][0-9])
   | (?<![\w:])(?P<ipv6>[0-9A-Fa-f]{{1,4}}(?:::?[0-9A-Fa-f]{{1,4}}){{2,7}})(?![\w:])
     """,
@@ -44,7 +52,12 @@ _STRUCTURED = regex.compile(
 )
 
 # Every structured mention has one of these on its line, and most lines have none.
-_SIGN = re.compile(r"[0-9@=:_]|AKIA|Bearer|k-|xox")
+_SIGN = re.compile(r"[0-9@=:_]|AKIA|Bearer|eyJ|k-|xox")
+
+# The one mention that spans lines: the body of a private key in PEM form.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s++([\w+/=]++(?:\s++[\w+/=]++)*+)\s*+-----END"
+)
 
 _WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 _CAPITALISED = regex.compile(rf"{_WORD}(?!\w)")
@@ -63,7 +76,8 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """All mentions in order. Of two that overlap, the earlier and then the longer one counts."""
     mentions, reached = [], 0
-    for mention in sorted([*_structured(text), *_names(text)], key=lambda m: (m.start, -m.stop)):
+    found = [*_structured(text), *_private_keys(text), *_names(text)]
+    for mention in sorted(found, key=lambda each: (each.start, -each.stop)):
         if mention.start >= reached:
             mentions.append(mention)
             reached = mention.stop
@@ -96,6 +110,10 @@ def _structured(text: str) -> Iterator[Mention]:
                 yield Mention(*found.span(kind), kind, value)
 
 
+def _private_keys(text: str) -> Iterator[Mention]:
+    return (Mention(*found.span(1), "secret", found[1]) for found in _PRIVATE_KEY.finditer(text))
+
+
 def _value_of(kind: str, written: str) -> str | None:
     """The entity's one spelling, or None if the match is no such entity after all."""
     if kind in GROUPED_KINDS:
