@@ -46,15 +46,14 @@ _PLACE = ["doc", "line_no"]
 def find_repeated_lines(
     documents: DataFrame,
     max_edits: int = 3,
-    min_chars: int = 20,
     min_fuzzy_chars: int = 32,
     block_lines: int = 1024,
 ) -> DataFrame:
     """``doc``, ``line_no`` from 0 and ``exact`` for each line that repeats an earlier one.
 
     Lines end at a line feed and are ordered by ``doc_id`` and then by position. One repeats another
-    if they are equal and have ``min_chars`` characters, or if both have ``min_fuzzy_chars`` and are
-    within ``max_edits`` edits. Blank and shorter lines are alike by chance, and repeat nothing.
+    if they are equal, however short, or if both have ``min_fuzzy_chars`` characters and are within
+    ``max_edits`` edits. Blank lines only lay out a text, and repeat nothing.
 
     Lines that share a segment are compared in blocks of about ``block_lines``, which bounds a task
     and has no bearing on the result.
@@ -65,7 +64,7 @@ def find_repeated_lines(
         documents.select(document_key(), valid_text())
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("chars", F.length("line"))
-        .where((F.col("chars") >= min_chars) & F.col("line").rlike(r"\S"))
+        .where(F.col("line").rlike(r"\S"))
     )
     hashed = store(
         lines.select(

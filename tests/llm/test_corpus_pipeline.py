@@ -44,6 +44,13 @@ def test_each_stage_removes_its_own_case_and_keeps_clean_documents(spark, tmp_pa
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_a_copy_leaves_no_stub_of_its_short_lines(spark, tmp_path):
+    text = f"{prose(random.Random(2), 50)}\n\nThe end."
+    docs = corpus(spark, [(1, text), (2, text)])
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id", "text") == [(1, text)]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(
         spark, write_tables(spark, tmp_path, corpus(spark, []), [])

@@ -41,7 +41,7 @@ def plain_dedup(rows, max_edits):
     for doc_id, text in sorted(rows):
         kept, exact, near = [], 0, 0
         for line in text.split("\n"):
-            if len(line) >= 20 and line in earlier:
+            if line.strip() and line in earlier:
                 exact += 1
             elif len(line) >= 32 and any(
                 len(e) >= 32 and within_edits(line, e, max_edits) for e in earlier
@@ -117,12 +117,21 @@ def test_lines_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch
     assert sum(compared) < 20 * len(lines)
 
 
+def test_short_lines_go_when_equal_but_not_when_only_alike(spark):
+    rows = [(1, "Home\n\nx\nPage 1"), (2, "Home\n\nPage 2\nx"), (3, "x")]
+    assert rows_of(remove_repeated_lines(corpus(spark, rows)), *RESULT) == [
+        (*rows[0], 0, 0),
+        (2, "\nPage 2", 2, 0),
+        (3, "", 1, 0),
+    ]
+
+
 def test_odd_rows_keep_their_text_and_columns(spark):
     line, blank = "a line that is long enough to count as a repeat", " " * 40
     rows = [*odd_rows(), (1, f"{line}\n{blank}\n{line}\n{blank}\nok\nok"), *[(2, f"{line}!")] * 2]
     documents = with_clashes(corpus(spark, rows))
     result = remove_repeated_lines(documents)
-    changed = [(1, f"{line}\n{blank}\n{blank}\nok\nok", 1, 0), *[(2, "", 0, 1)] * 2]
+    changed = [(1, f"{line}\n{blank}\n{blank}\nok", 2, 0), *[(2, "", 0, 1)] * 2]
     assert rows_of(result, *RESULT) == in_order(
         [*((*row[:2], 0, 0) for row in odd_rows()), *changed]
     )
