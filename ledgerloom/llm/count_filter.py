@@ -69,19 +69,17 @@ def build_count_filter(
     rows: DataFrame,
     extract: Callable[[Iterator[pa.RecordBatch]], Iterable[Counts]],
     most_keys: int,
-    discount: int = 0,
     pass_on: Callable[[np.ndarray, np.ndarray], Counts] | None = None,
 ) -> CountFilter:
     """Sum the keys and counts that ``extract`` finds in all rows, and store them in a filter.
 
-    ``most_keys`` bounds how many it finds, and so the size of a shard. ``discount`` is taken off
-    every sum; a key with nothing left needs no room. Whatever ``pass_on`` derives from a shard's
-    exact sums is stored beside its bits, as the arrays ``keys`` and ``counts``.
+    ``most_keys`` bounds how many it finds, and so the size of a shard. Whatever ``pass_on`` derives
+    from a shard's exact sums is stored beside its bits, as the arrays ``keys`` and ``counts``.
     """
     shards = max(math.ceil(most_keys / _KEYS_PER_SHARD), _MIN_SHARDS)
     blocks = map_batches(rows, partial(_deal, extract, shards), _BLOCKS)
     table, found = store_measured(
-        map_groups(blocks, ["shard"], partial(_build_shard, discount, pass_on), _SHARDS),
+        map_groups(blocks, ["shard"], partial(_build_shard, pass_on), _SHARDS),
         bytes="coalesce(sum(octet_length(bits)), 0)",
         mass="coalesce(sum(mass), 0)",
     )
@@ -131,7 +129,8 @@ def read_levels(
 
 def _bits(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the pattern that stand for a mixed key at a level."""
-    hashes = keys * _MULTIPLIERS[level]
+    # Without the addend, the key 0 would have the same bits at every level.
+    hashes = keys * _MULTIPLIERS[level] + _DRAWS[-level]
     pattern = _PATTERNS[(hashes >> 19).view(np.int64) & len(_PATTERNS) - 1]
     return (hashes >> 33).view(np.int64) * sizes >> 31, pattern
 
@@ -164,13 +163,12 @@ def _deal(
 
 
 def _build_shard(
-    discount: int, pass_on: Callable[[np.ndarray, np.ndarray], Counts] | None, blocks: pa.Table
+    pass_on: Callable[[np.ndarray, np.ndarray], Counts] | None, blocks: pa.Table
 ) -> dict:
     keys, counts = sum_by_key(
         np.frombuffer(b"".join(blocks["keys"].to_pylist()), np.uint64),
         np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int64),
     )
-    keys, counts = keys[counts > discount], counts[counts > discount] - discount
     levels = level_of(counts)
     words = np.zeros(int(levels.sum()) * _BITS_PER_INSERTION // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):

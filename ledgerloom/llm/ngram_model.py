@@ -2,12 +2,12 @@
 
 A text's tokens are its words, with A to Z lower-cased, and one end token, which also serves as the
 history of the first word. Single tokens get additive smoothing. Longer n-grams are interpolated
-with shorter ones by absolute discounting (Ney, Essen and Kneser, 1994): each count gives up a whole
-``discount`` to the shorter history. An n-gram seen no more often than that has nothing left, and so
-takes no room, although all are counted.
+with shorter ones by absolute discounting (Ney, Essen and Kneser, 1994): when a text is scored, each
+count gives up a ``discount`` of less than one to the shorter history. So every n-gram is stored,
+and one that was seen once is likelier than it would be unseen.
 
 A model of order ``n`` has ``2n - 1`` filters: the tokens, and for each longer order the n-grams and
-the histories, which hold the sum of what their n-grams have left.
+the histories, which hold the number of different tokens that followed them.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,7 +28,6 @@ from ledgerloom.llm.count_filter import (
     CountFilter,
     Counts,
     build_count_filter,
-    level_of,
     sum_by_key,
 )
 from ledgerloom.llm.words import find_words
@@ -40,15 +39,12 @@ _END = np.uint64(0)
 # An n-gram's key begins with these bits of its history's hash, so no history need be shuffled.
 _HISTORY_BITS = np.uint64(0xFFFFFFFFFF000000)
 
-# Quantised counts can hide about this share of a history, which is therefore always left over.
-_LEAST_BACKOFF = 0.25
-
 
 class Smoothing(NamedTuple):
     """What a task needs, besides the filters, to turn levels into probabilities."""
 
     order: int
-    discount: int
+    discount: float
     token_mass: float
 
 
@@ -62,21 +58,21 @@ class NgramModel(NamedTuple):
     distinct_tokens: int
 
 
-def train_ngram_model(documents: DataFrame, order: int = 3, discount: int = 1) -> NgramModel:
+def train_ngram_model(documents: DataFrame, order: int = 3, discount: float = 0.75) -> NgramModel:
     """Count the n-grams of every whole ``text``. Null is empty, and repeated rows each count.
 
-    The filters grow with the corpus. A larger ``discount`` makes them much smaller.
+    The filters hold every n-gram, and grow with the corpus.
     """
-    if order < 1 or discount < 1:
-        raise ValueError("order and discount must be at least 1")
+    if order < 1 or not 0 < discount < 1:
+        raise ValueError("order must be at least 1, and discount above 0 and below 1")
     texts = documents.select(valid_text())
     most_tokens = texts.agg(F.expr("sum(coalesce(octet_length(text), 0) DIV 2 + 2)")).first()[0]
-    words = build_count_filter(texts, partial(_count, 1), most_tokens or 0, 0, lambda *sums: sums)
+    words = build_count_filter(texts, partial(_count, 1), most_tokens or 0, lambda *sums: sums)
     vocabulary = words.table.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("token", "count")
     tokens, distinct = vocabulary.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
     filters = [words]
     for size in range(2, order + 1):
-        grams = build_count_filter(texts, partial(_count, size), tokens, discount, _history_sums)
+        grams = build_count_filter(texts, partial(_count, size), tokens, _followers)
         sums = grams.table.select("keys", "counts")
         filters += [grams, build_count_filter(sums, _stored_counts, grams.size_bytes)]
     smoothing = Smoothing(order, discount, words.mass + ADDED_COUNT * (distinct + 1))
@@ -121,15 +117,15 @@ def log_probabilities(
     depth = ranges(0, places)
     shorter = levels(0, np.full(len(depth), MAX_LEVEL, np.uint8))
     probability = (LEVEL_COUNTS[shorter] + ADDED_COUNT) / smoothing.token_mass
-    shorter[shorter < level_of(smoothing.discount + 1)] = 0
     for size in range(2, smoothing.order + 1):
         history = np.roll(shorter, 1) * (depth >= size - 1)
-        kept = levels(2 * size - 2, history)
-        shorter = levels(2 * size - 3, np.minimum(kept, shorter))
-        seen = LEVEL_COUNTS[history] + (smoothing.discount if size > 2 else 0)
-        spare = np.maximum(seen - LEVEL_COUNTS[kept], _LEAST_BACKOFF * seen)
-        spare = np.maximum(spare, smoothing.discount)
-        probability = (LEVEL_COUNTS[shorter] + spare * probability) / (LEVEL_COUNTS[kept] + spare)
+        followers = levels(2 * size - 2, history)
+        # A history that nothing followed was a false answer.
+        history[followers == 0] = 0
+        shorter = levels(2 * size - 3, np.minimum(history, shorter))
+        spare = smoothing.discount * LEVEL_COUNTS[followers]
+        mass = np.maximum(LEVEL_COUNTS[shorter] - smoothing.discount, 0) + spare * probability
+        np.divide(mass, LEVEL_COUNTS[history], out=probability, where=history > 0)
     logs = np.log10(np.minimum(probability, 1)) * (depth > 0)
     return sums_between(logs, offsets_of(places), np.float64)
 
@@ -141,8 +137,8 @@ def _count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         yield np.unique(grams[ranges(0, places) >= max(size - 1, 1)], return_counts=True)
 
 
-def _history_sums(grams: np.ndarray, counts: np.ndarray) -> Counts:
-    return sum_by_key(grams & _HISTORY_BITS, counts)
+def _followers(grams: np.ndarray, counts: np.ndarray) -> Counts:
+    return sum_by_key(grams & _HISTORY_BITS, np.ones_like(counts))
 
 
 def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:

@@ -45,16 +45,15 @@ def plain_bigram_scores(texts, training):
         return list(zip([None, *tokens_of(text)], tokens_of(text), strict=False))
 
     singles = Counter(token for text in training for token in tokens_of(text))
-    doubles, kept = Counter(pair for text in training for pair in pairs(text)), Counter()
-    for (before, _), count in doubles.items():
-        kept[before] += count - 1
+    doubles = Counter(pair for text in training for pair in pairs(text))
+    followers = Counter(before for before, _ in doubles)
     mass = sum(map(quantised, singles.values())) + 0.1 * (len(singles) + 1)
 
     def probability(before, token):
-        seen, held = quantised(singles[before]), quantised(kept[before])
-        spare = max(seen - held, seen / 4, 1)
+        seen, spare = quantised(singles[before]), 0.75 * quantised(followers[before])
         single = (quantised(singles[token]) + 0.1) / mass
-        return (quantised(doubles[before, token] - 1) + spare * single) / (held + spare)
+        left = max(quantised(doubles[before, token]) - 0.75, 0)
+        return (left + spare * single) / seen if seen else single
 
     return [sum(math.log10(probability(*pair)) for pair in pairs(text)) for text in texts]
 
@@ -101,6 +100,16 @@ def test_scores_follow_the_exact_model_and_tell_order_from_disorder(spark):
     assert scores[2] < scores[1] < 3 * scores[0] < 0
 
 
+@pytest.mark.parametrize(
+    ("order", "texts"), [(2, ["a b", "c d", "a d"]), (3, ["a x b", "c x d", "a x d"])]
+)
+def test_an_ngram_seen_once_is_likelier_than_an_unseen_one(spark, order, texts):
+    model = train_ngram_model(corpus(spark, enumerate(texts[:2])), order=order)
+    scored = score_documents(corpus(spark, enumerate(texts)), model)
+    seen, _, unseen = (score for _, score in rows_of(scored, "doc_id", "score"))
+    assert seen > unseen + 0.1
+
+
 def test_odd_rows_score_the_same_whether_or_not_the_model_is_broadcast(spark):
     chance = random.Random(3)
     rows = [*((nth, chained(chance, 60)) for nth in range(60)), *odd_rows()]
