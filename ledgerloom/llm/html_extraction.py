@@ -6,41 +6,35 @@ the votes of each host, and all pages are read again along the paths that won.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import text_function
-from ledgerloom.llm.corpus import lookup_table, store, valid_text
+from ledgerloom.llm.corpus import lookup_table, valid_text
 from ledgerloom.llm.html_page import Page
 from ledgerloom.llm.urls import url_host
 from ledgerloom.operators.joins import lookup_join
 
 
-def elect_host_paths(
-    pages: DataFrame, templates: int = 3, min_votes: int = 2, min_share: float = 0.2
-) -> DataFrame:
-    """``host`` and its winning ``paths``, the most voted first and ties in alphabetical order.
+def elect_host_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """``host`` and all its ``paths`` that have ``min_votes``, the most trusted first.
 
-    A host has up to ``templates`` of them. Each needs ``min_votes``, and ``min_share`` of the
-    leading path's votes. Pages without a host or without text don't vote.
+    A path is trusted by the share of the pages with text there that vote for it. So the article of
+    a rare template comes before a teaser at a common template's path, and a box that is on every
+    page but seldom outweighs the article comes last. Ties go by votes and then by the alphabet.
+    Pages without a host or without text don't vote.
     """
-    ballot = text_function(_best_paths, "string")(valid_text("html"))
-    votes = store(
-        pages.select(url_host(F.col("url")).alias("host"), ballot.alias("path"))
-        .where("host != '' AND path IS NOT NULL")
+    ballot = text_function(_ballots, "best string, filled array<string>")(valid_text("html"))
+    rank = F.expr("struct(-votes / pages AS share, -votes AS votes, path)")
+    return (
+        pages.select(url_host(F.col("url")).alias("host"), ballot.alias("ballot"))
+        .where("host != ''")
+        .select("host", "ballot.best", F.explode("ballot.filled").alias("path"))
         .groupBy("host", "path")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.expr("count_if(path = best) AS votes"), F.count("*").alias("pages"))
         .where(F.col("votes") >= min_votes)
-    )
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    return (
-        votes.withColumn("rank", F.row_number().over(by_votes))
-        .where(F.col("rank") <= templates)
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "votes", "path"))).alias("ranked"))
-        .selectExpr(
-            "host", f"filter(ranked, r -> r.votes >= {min_share} * ranked[0].votes).path AS paths"
-        )
+        .agg(F.sort_array(F.collect_list(rank))["path"].alias("paths"))
     )
 
 
@@ -51,10 +45,10 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     adverts, forms, scripts, styles or reader comments. Character references are decoded, and white
     space and the gaps between blocks become one space.
 
-    ``host_paths`` defaults to an election among these pages. A page that has none of its host's
-    paths, or no host, uses its own best container. Null or empty markup, and a page with nothing
-    but furniture, give an empty text. Repeated rows each vote and each get a result, and other
-    columns are ignored.
+    ``host_paths`` defaults to an election among these pages. A page with text under none of its
+    host's paths, or with no host, uses its own best container. Null or empty markup, and a page
+    with nothing but furniture, give an empty text. Repeated rows each vote and each get a result,
+    and other columns are ignored.
     """
     host_paths = elect_host_paths(pages) if host_paths is None else host_paths
     host = url_host(F.col("url")).alias("host")
@@ -74,8 +68,9 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     )
 
 
-def _best_paths(pages: pa.Array) -> list[str | None]:
-    return [Page(html or "").best_path() for html in pages.to_pylist()]
+def _ballots(pages: pa.Array) -> list[tuple[str | None, list[str]]]:
+    parsed = (Page(html or "") for html in pages.to_pylist())
+    return [(page.best_path(), list(page.filled_paths())) for page in parsed]
 
 
 def _extract(pages: pa.Array, paths: pa.Array) -> list[tuple[str, str | None]]:

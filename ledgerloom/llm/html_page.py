@@ -117,17 +117,27 @@ class Page:
                 scores[element.steps] += element.weight * element.promise
         return ">".join(max(scores, key=scores.get)) if scores else None
 
+    def filled_paths(self) -> set[str]:
+        """The paths of the containers that hold any text besides furniture."""
+        return {">".join(element.steps) for element in self._containers() if element.chars}
+
     def extract(self, paths: Sequence[str] = ()) -> tuple[str, str | None]:
-        """The text under the first of the paths that the page has, or else under its own best."""
-        present = {">".join(element.steps) for element in self._containers()}
-        path = next((path for path in paths if path in present), None) or self.best_path()
+        """The text under the first of the paths that has any, or else under the page's own best."""
+        filled = self.filled_paths()
+        for path in paths:
+            if path in filled and (text := self._text_under(path)):
+                return text, path
+        path = self.best_path()
+        return self._text_under(path), path
+
+    def _text_under(self, path: str | None) -> str:
         for element in self._containers():
             element.chosen = ">".join(element.steps) == path
         for element in self._elements[1:]:
             is_root = element.chosen and element.tag in _CONTAINERS
             element.chosen = not element.furniture and (is_root or element.parent.chosen)
         kept = (_decoded(text) for element, text in self._pieces if not element or element.chosen)
-        return " ".join("".join(kept).split()), path
+        return " ".join("".join(kept).split())
 
     def _containers(self) -> list[_Element]:
         root, *others = self._elements

@@ -113,6 +113,28 @@ def test_a_host_outvotes_a_misleading_page(spark):
     ]
 
 
+def test_every_template_of_a_host_gives_its_article_and_not_a_teaser(spark):
+    def common(story, box):
+        return f'<div class="left">{story}</div><div class="right">{box}</div>', story.strip()
+
+    def rare(name):
+        return f'<div class="left">Read on.</div><div class="{name}">{LONG}</div>', LONG.strip()
+
+    pages = [common(LONG, "Read on.")] * 30 + [common("A short story.", LONG)] * 2
+    pages += [rare(name) for name in ("essay", "recipe", "letter", "poem")] * 2
+    rows = [(nth, f"https://news.test/{nth}", markup) for nth, (markup, _) in enumerate(pages)]
+    result = extract_main_text(frame(spark, rows, PAGES))
+    assert rows_of(result, "page_id", "text", "by_consensus") == [
+        (nth, text, True) for nth, (_, text) in enumerate(pages)
+    ]
+
+
+@pytest.mark.parametrize("filling", ["", "&nbsp;", "<nav>Home</nav>"])
+def test_an_elected_container_without_text_is_passed_over(filling):
+    page = Page(f"<div>{filling}</div><section>The story of the day.</section>")
+    assert page.extract(["body>div"]) == ("The story of the day.", "body>section")
+
+
 def test_sample_pages_give_their_articles(spark):
     expected = []
     for page in feed_rows(feeds_at("sf0.01"), "pages"):
