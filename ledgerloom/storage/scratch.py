@@ -24,15 +24,26 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := _checkpoint_folder(spark):
         return configured
     if not is_local(spark):
         raise ConfigError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
+def in_shared_root(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in the checkpoint folder, which all machines reach under one name."""
+    root = _checkpoint_folder(spark)
+    if not root:
+        return False
+    root, path = (FileSystem(spark, each).qualified(each).rstrip("/") for each in (root, path))
+    return f"{path}/".startswith(f"{root}/")
+
+
+def _checkpoint_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
     files = FileSystem(spark, root)
