@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ranking import top_n
+from ledgerloom.operators.screens import Screen, screen_of_repeated
 from ledgerloom.operators.skew import hot_keys
 from ledgerloom.session import parallelism
 
@@ -30,6 +31,11 @@ def first_copies(rows: DataFrame, *ids: str) -> DataFrame:
     return top_n(rows, [*ids, lone_seq_no(ids)], "seq_no", 1)
 
 
+def screen_of_copies(rows: DataFrame, *ids: str) -> Screen:
+    """A screen that catches all copies of every record that came more than once."""
+    return screen_of_repeated(rows, [*ids, lone_seq_no(ids)])
+
+
 def repeated_records(rows: DataFrame, *ids: str) -> DataFrame:
     """The distinct rows of every record that came more than once.
 

@@ -30,6 +30,11 @@ def present(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in names if name in rows.columns]
 
 
+def by_date(transactions: DataFrame) -> DataFrame:
+    """Bring each day's typed transactions together, as they are stored. Spark splits large days."""
+    return transactions.hint("rebalance", "transaction_date")
+
+
 def type_accounts(raw: DataFrame) -> DataFrame:
     """Turn money and dates into typed values; an invalid one becomes null."""
     money = {name: parse_money(name) for name in ("credit_limit", "current_balance")}

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.operators.dedup import DUPLICATE_FLAG, mark_copies
+from ledgerloom.operators.dedup import DUPLICATE_FLAG, mark_copies, screen_of_copies
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.screens import screen_of, screen_of_unknown, sift
 from ledgerloom.plans.ledger import EXTRACT_DATE
 from ledgerloom.plans.shaping import (
+    by_date,
     present,
     stamped,
     type_accounts,
@@ -48,7 +51,8 @@ def publish_customers(
 
 def firsts_and_copies(marked: DataFrame, accounts: DataFrame, rules: RuleBook) -> DataFrame:
     """Rows for a single write: first copies typed and flagged, later ones rejected as they came."""
-    copy = F.struct(*marked.columns, F.lit(DUPLICATE_FLAG).alias("dq_flag"))
+    sent = marked.drop("account_id_known").columns
+    copy = F.struct(*sent, F.lit(DUPLICATE_FLAG).alias("dq_flag"))
     routed = marked.withColumn(REJECTED, F.when(F.isnotnull("kept_seq_no"), copy))
     if "delivery_no" in routed.columns:
         routed = routed.withColumn("origin", F.when(F.isnotnull("delivery_no"), "DAILY"))
@@ -57,6 +61,33 @@ def firsts_and_copies(marked: DataFrame, accounts: DataFrame, rules: RuleBook) -
     return stamped(flagged).selectExpr(*schemas.SILVER_TRANSACTION_COLUMNS, *later, REJECTED)
 
 
+def transaction_rows(
+    raw: DataFrame, accounts: DataFrame, rules: RuleBook, resent: DataFrame | None = None
+) -> DataFrame:
+    """:func:`firsts_and_copies` of the raw rows, arranged by date.
+
+    ``resent`` has the ``stored_seq_no`` of ids that silver already holds; all their rows are later
+    copies. Only rows that may be copies or lack their account are shuffled by id and by account.
+    """
+    screens = [
+        screen_of_copies(raw, "transaction_id"),
+        screen_of_unknown(raw, accounts, "account_id"),
+    ]
+    if resent is not None:
+        screens.append(screen_of(resent, ["transaction_id"]))
+    doubtful, plain = sift(raw, *screens)
+    marked = mark_copies(doubtful, "transaction_id")
+    if resent is not None:
+        marked = (
+            lookup_join(marked, resent, ["transaction_id"], "left")
+            .withColumn("kept_seq_no", F.coalesce("stored_seq_no", "kept_seq_no"))
+            .drop("stored_seq_no")
+        )
+    plain = plain.selectExpr("*", "bigint(NULL) AS kept_seq_no", "true AS account_id_known")
+    marked, plain = (firsts_and_copies(rows, accounts, rules) for rows in (marked, plain))
+    return by_date(marked.unionByName(plain))
+
+
 def publish_transactions(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -69,10 +100,11 @@ def publish_transactions(
     accounts = raw_accounts.select("account_id").distinct()
     return published(
         warehouse.silver("transactions"),
-        firsts_and_copies(mark_copies(raw, "transaction_id"), accounts, rules),
+        transaction_rows(raw, accounts, rules),
         step=step,
         on_rejected=partial(warehouse.quarantine("duplicate_transactions").replace, step=step),
         check=check,
+        arranged=True,
     )
 
 

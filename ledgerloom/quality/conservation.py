@@ -9,7 +9,7 @@ from ledgerloom.errors import IntegrityError
 from ledgerloom.functions.money import TOTAL_TYPE, total
 from ledgerloom.functions.parsing import parse_money
 from ledgerloom.maintenance.facts import build_missing
-from ledgerloom.operators.dedup import DUPLICATE_FLAG, lone_seq_no
+from ledgerloom.operators.dedup import DUPLICATE_FLAG
 from ledgerloom.plans.bronze import sound_records
 from ledgerloom.plans.ledger import Ledger
 from ledgerloom.plans.warehouse import Warehouse, published
@@ -78,9 +78,10 @@ def require_each_transaction_once(warehouse: Warehouse) -> None:
     delivered = sound_records(warehouse.bronze("transactions").read())
     gold = (warehouse.gold("fact_transactions"), warehouse.quarantine("orphan_transactions"))
     sightings = [
-        delivered.selectExpr("transaction_id", lone_seq_no(["transaction_id"]))
-        .distinct()
+        delivered.where("transaction_id IS NULL")
+        .dropDuplicates(["seq_no"])
         .selectExpr("transaction_id", "'bronze' AS layer"),
+        delivered.where("transaction_id IS NOT NULL").selectExpr("transaction_id", "'bronze'"),
         warehouse.silver("transactions").read().selectExpr("transaction_id", "'silver'"),
         *(table.read().selectExpr("transaction_id", "'gold'") for table in gold),
     ]

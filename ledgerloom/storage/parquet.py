@@ -13,7 +13,12 @@ Metrics = dict[str, Any]
 
 
 def write_measured(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), /, **measures: str
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
+    /,
+    **measures: str,
 ) -> Metrics:
     """Write a new folder and return ``rows`` (the count) and the named SQL aggregates.
 
@@ -22,7 +27,8 @@ def write_measured(
     observation = Observation()
     aggregates = {"rows": "count(*)", **measures}
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    rows.observe(observation, *columns).write.partitionBy(*partition_by).parquet(folder)
+    writer = rows.observe(observation, *columns).write.partitionBy(*partition_by)
+    writer.parquet(folder, compression=codec)
     return observation.get
 
 

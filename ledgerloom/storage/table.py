@@ -10,7 +10,7 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from threading import Lock
@@ -39,6 +39,13 @@ Handler = Callable[[DataFrame], object]
 _LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 2**31 - 1}
 _local_listing = Lock()
 
+_CODEC_SETTING, _CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
+_SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 class Step(NamedTuple):
     """A numbered unit of work, such as a micro-batch. A table takes each step only once."""
@@ -91,6 +98,7 @@ class Table:
     - ``step``: it is recorded. Adding a step that the table already has does nothing.
     - ``on_rejected``: the rows carry the column ``rejected``, and where it is not null its fields
       go to this function instead of the table. One pass thus fills a table and its quarantine.
+    - ``arranged``: the rows of each partition already lie in few tasks, and aren't shuffled again.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -199,20 +207,23 @@ class Table:
         step: Step | None = None,
         on_rejected: Handler | None = None,
         check: Handler | None = None,
+        arranged: bool = False,
         **measures: str,
     ) -> Metrics:
         """Make ``rows`` the whole table. ``check`` sees them as written, and raises to refuse."""
-        return self._write(rows, None, step, on_rejected, check, **measures)
+        return self._write(rows, None, step, on_rejected, check, arranged, **measures)
 
     def append(
         self,
         rows: DataFrame,
         step: Step | None = None,
         on_rejected: Handler | None = None,
+        arranged: bool = False,
         **measures: str,
     ) -> Metrics:
         """Add rows, creating the table if it is missing."""
-        return self._write(rows, self.latest().folders, step, on_rejected, **measures)
+        kept = self.latest().folders
+        return self._write(rows, kept, step, on_rejected, arranged=arranged, **measures)
 
     def replace_partitions(
         self,
@@ -220,10 +231,11 @@ class Table:
         labels: Collection[str],
         step: Step | None = None,
         on_rejected: Handler | None = None,
+        arranged: bool = False,
     ) -> Metrics:
         """Drop the named partitions and add ``rows``, leaving all other files as they are."""
         kept = [each for each in self.latest().folders if each.partition not in labels]
-        return self._write(rows, kept, step, on_rejected)
+        return self._write(rows, kept, step, on_rejected, arranged=arranged)
 
     def rewrite(self, rows: DataFrame, step: Step | None = None) -> Metrics:
         """Make ``rows`` the whole table, as a change to it: the steps taken stay on record."""
@@ -236,6 +248,7 @@ class Table:
         step: Step | None = None,
         on_rejected: Handler | None = None,
         check: Handler | None = None,
+        arranged: bool = False,
         **measures: str,
     ) -> Metrics:
         """Publish the kept folders together with ``rows``. None also forgets the steps taken."""
@@ -245,7 +258,7 @@ class Table:
         previous = self.latest()
         number = previous.number + 1
         target = f"data/write={number:08d}-{uuid4().hex[:8]}"
-        added, metrics = self._write_folders(rows, target, on_rejected, measures)
+        added, metrics = self._write_folders(rows, target, on_rejected, arranged, measures)
         schema = (rows.drop(REJECTED) if on_rejected else rows).schema.jsonValue()
         if kept:
             schema = self._widened(previous.schema, schema)
@@ -259,7 +272,12 @@ class Table:
         return metrics
 
     def _write_folders(
-        self, rows: DataFrame, target: str, on_rejected: Handler | None, measures: dict[str, str]
+        self,
+        rows: DataFrame,
+        target: str,
+        on_rejected: Handler | None,
+        arranged: bool,
+        measures: dict[str, str],
     ) -> tuple[list[Folder], Metrics]:
         """Write the rows. Rejected ones get a folder too, which is handed over and not kept."""
         folder, partition_by = f"{self.path}/{target}", self._latest.partition_by
@@ -270,11 +288,14 @@ class Table:
         if partition_by:
             levels.append(partition_by if partition_by in rows.columns else "part")
             routed = routed.withColumn(levels[-1], F.expr(f"if(accepted, {partition_by}, NULL)"))
+        if partition_by and not arranged:
             # Otherwise every task writes a file into every partition. Spark splits large ones.
             routed = routed.hint("rebalance", levels[-1])
         if on_rejected:
             measures = {"rows": "count_if(accepted)", REJECTED: f"count({REJECTED})"} | measures
-        metrics = write_measured(routed, folder, levels, **measures)
+        codec = self.spark.conf.get(_CODEC_SETTING, _CODEC)
+        with _small_splits(self.spark) if partition_by and arranged else nullcontext():
+            metrics = write_measured(routed, folder, levels, codec, **measures)
         if on_rejected:
             aside = self._files.glob(f"{folder}/accepted=false{'/*=*' if partition_by else ''}")
             on_rejected(self.spark.read.schema(rows.schema).parquet(*aside).select(f"{REJECTED}.*"))
@@ -327,6 +348,14 @@ def read_table(spark: SparkSession, path: str, version: int | None = None) -> Da
     return Table(spark, path).read(version)
 
 
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """A task sorts what it writes by partition, and would spill the rows of a full-sized split."""
+    unset = {key: value for key, value in _SMALL_SPLITS.items() if not spark.conf.get(key, None)}
+    with session_settings(spark, unset):
+        yield
+
+
 @contextmanager
 def _listing(spark: SparkSession) -> Iterator[None]:
     """A single machine lists a table's folders sooner than it can start a task for each."""
