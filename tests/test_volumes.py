@@ -79,3 +79,10 @@ def test_silver_shuffles_a_plain_transaction_only_by_its_date(session, feeds):
     assert ROWS < sum(counts) < 1.2 * ROWS
     assert stored.count() == ROWS + 1
     assert rows_of(stored.where("dq_flag IS NOT NULL"), "account_id") == [("A2",)]
+
+
+def test_redelivered_transactions_are_compressed_and_read_back_whole(spark, feeds, tmp_path):
+    raw = [Ledger(spark, feeds).feed(f"raw_{source}") for source in SOURCES]
+    delivery = read_delivery(spark, redeliver(*raw, str(tmp_path / "sent")))
+    assert rows_of(delivery["transactions"], *raw[-1].columns) == rows_of(raw[-1])
+    assert sum(file.stat().st_size for file in tmp_path.glob("sent/transactions/*")) < 20 * ROWS
