@@ -18,11 +18,16 @@ from ledgerloom.quality.conservation import require_each_transaction_once
 from ledgerloom.storage.scratch import materialize
 
 _STAR_SUMMARY = """
-SELECT account_type, segment, count(*) AS fact_rows,
+WITH per_account AS (
+    SELECT account_sk, customer_sk, count(*) AS fact_rows, sum(amount) AS amount
+    FROM IDENTIFIER(:database || '.fact_transactions')
+    GROUP BY account_sk, customer_sk
+)
+SELECT account_type, segment, sum(fact_rows) AS fact_rows,
     count(DISTINCT account_sk) AS account_count,
     count(DISTINCT customer_sk) AS customer_count,
     CAST(coalesce(sum(amount), 0) AS DECIMAL(38, 2)) AS total_amount
-FROM IDENTIFIER(:database || '.fact_transactions')
+FROM per_account
 JOIN IDENTIFIER(:database || '.dim_accounts') USING (account_sk)
 JOIN IDENTIFIER(:database || '.dim_customers') USING (customer_sk)
 GROUP BY account_type, segment

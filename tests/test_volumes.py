@@ -86,3 +86,10 @@ def test_redelivered_transactions_are_compressed_and_read_back_whole(spark, feed
     delivery = read_delivery(spark, redeliver(*raw, str(tmp_path / "sent")))
     assert rows_of(delivery["transactions"], *raw[-1].columns) == rows_of(raw[-1])
     assert sum(file.stat().st_size for file in tmp_path.glob("sent/transactions/*")) < 20 * ROWS
+
+
+def test_the_catalog_summary_shuffles_accounts_and_not_facts(session, feeds):
+    with shuffled_for("fact_rows") as counts:
+        summary = JOBS["gold_catalog_publish"](session, feeds)
+    assert 0 < sum(counts) < 0.1 * ROWS
+    assert rows_of(summary, "fact_rows", "account_count", "total_amount") == [(ROWS, 1, 10 * ROWS)]
