@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.screens import Screen, screen_of, sift
 from ledgerloom.session import parallelism
 from ledgerloom.storage.scratch import materialize, materialize_measured
 from ledgerloom.storage.table import Step, Table
@@ -22,13 +23,17 @@ class Merge(NamedTuple):
     merged: DataFrame
     offered: DataFrame
     matched: DataFrame
+    offered_screen: Screen
 
     def with_actions(self) -> DataFrame:
         """The merged table, with ``merge_action`` INSERTED, UPDATED or KEPT on each row."""
-        offered = self.offered.withColumn("action", F.lit("INSERTED"))
-        both = offered.unionByName(self.matched.withColumn("action", F.lit("UPDATED")))
-        actions = both.groupBy(self.key).agg(F.expr("max(action) AS merge_action"))
-        labelled = lookup_join(self.merged, actions, [self.key], "left")
+        offered = self.offered.withColumn("matched", F.lit(False))
+        both = offered.unionByName(self.matched.withColumn("matched", F.lit(True)))
+        action = F.expr("if(max(matched), 'UPDATED', 'INSERTED') AS merge_action")
+        actions = both.groupBy(self.key).agg(action)
+        doubtful, kept = sift(self.merged, self.offered_screen)
+        labelled = lookup_join(doubtful, actions, [self.key], "left")
+        labelled = labelled.unionByName(kept, allowMissingColumns=True)
         return labelled.fillna("KEPT", "merge_action").select(*self.merged.columns, "merge_action")
 
 
@@ -37,18 +42,26 @@ def merge_into(table: Table, changes: DataFrame, key: str, step: Step | None = N
 
     ``changes`` holds each non-null key at most once, and may bring new columns. Only the partitions
     that hold a replaced row are rewritten; a row may move to another partition. Merging the same
-    changes again leaves the same rows.
+    changes again leaves the same rows. Stored rows that certainly stay are not shuffled.
     """
     changes = materialize(changes)
     offered = changes.select(key)
-    located = table.read().selectExpr(key, f"{table.label} AS part")
+    screen = screen_of(offered, [key])
+    located, _ = sift(table.read().selectExpr(key, f"{table.label} AS part"), screen)
     matched, found = materialize_measured(
         lookup_join(located, offered, [key], "left_semi"), labels="collect_set(part)"
     )
     labels = set(found["labels"])
-    unchanged = lookup_join(table.read_partitions(labels), offered, [key], "left_anti")
-    table.replace_partitions(unchanged.unionByName(changes, allowMissingColumns=True), labels, step)
-    return Merge(key, table.read(), offered, matched.select(key))
+    matched = matched.select(key)
+    doubtful, kept = sift(table.read_partitions(labels), screen_of(matched, [key]))
+    unchanged = lookup_join(doubtful, matched, [key], "left_anti")
+    moved = unchanged.unionByName(changes, allowMissingColumns=True)
+    if table.partition_by:
+        moved = moved.withColumn("_part", F.expr(table.partition_by))
+        moved = moved.hint("rebalance", "_part").drop("_part")
+    rows = kept.unionByName(moved, allowMissingColumns=True)
+    table.replace_partitions(rows, labels, step, arranged=True)
+    return Merge(key, table.read(), offered, matched, screen)
 
 
 def key_buckets(spark: SparkSession) -> int:

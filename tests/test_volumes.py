@@ -93,3 +93,14 @@ def test_the_catalog_summary_shuffles_accounts_and_not_facts(session, feeds):
         summary = JOBS["gold_catalog_publish"](session, feeds)
     assert 0 < sum(counts) < 0.1 * ROWS
     assert rows_of(summary, "fact_rows", "account_count", "total_amount") == [(ROWS, 1, 10 * ROWS)]
+
+
+def test_a_merge_leaves_the_rows_that_stay_out_of_its_shuffles(session, tmp_path):
+    table = Table(session, str(tmp_path / "table"), "day")
+    table.replace(session.range(ROWS).selectExpr("id", "id % 2 AS day"))
+    with shuffled_for("id") as counts:
+        merge = merge_into(table, frame(session, [(0, 1), (ROWS, 2)], "id long, day long"), "id")
+    assert 0 < sum(counts) < 0.1 * ROWS
+    changed = merge.with_actions().where("merge_action != 'KEPT'")
+    assert rows_of(changed) == [(0, 1, "UPDATED"), (ROWS, 2, "INSERTED")]
+    assert merge.with_actions().count() == ROWS + 1
