@@ -104,3 +104,14 @@ def test_a_merge_leaves_the_rows_that_stay_out_of_its_shuffles(session, tmp_path
     changed = merge.with_actions().where("merge_action != 'KEPT'")
     assert rows_of(changed) == [(0, 1, "UPDATED"), (ROWS, 2, "INSERTED")]
     assert merge.with_actions().count() == ROWS + 1
+
+
+def test_a_delivery_finds_its_resends_without_shuffling_the_history(session, feeds):
+    warehouse, ledger = Warehouse.under(session), Ledger(session, feeds)
+    build_missing(warehouse, ledger, with_bronze=True)
+    records = {source: ledger.feed(f"raw_{source}").where("seq_no = 1") for source in SOURCES}
+    with shuffled_for("stored_seq_no") as counts:
+        load_delivery(warehouse, Delivery(1, date(2026, 4, 2), records), ledger.rules)
+    assert 0 < sum(counts) < 0.1 * ROWS
+    copies = warehouse.quarantine("duplicate_transactions").read()
+    assert rows_of(copies, "transaction_id", "kept_seq_no") == [("T0", 0), ("T1", 1)]
