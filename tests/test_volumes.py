@@ -115,3 +115,17 @@ def test_a_delivery_finds_its_resends_without_shuffling_the_history(session, fee
     assert 0 < sum(counts) < 0.1 * ROWS
     copies = warehouse.quarantine("duplicate_transactions").read()
     assert rows_of(copies, "transaction_id", "kept_seq_no") == [("T0", 0), ("T1", 1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "batch_run",
+    ],
+)
+def test_facts_are_written_from_silver_without_being_shuffled(session, feeds, tmp_path, job):
+    with shuffled_for("transaction_sk") as counts:
+        JOBS[job](session, feeds, str(tmp_path / "out"))
+    assert 0 < sum(counts) < 0.1 * ROWS
+    facts = Warehouse.under(session, str(tmp_path / "out")).gold("fact_transactions")
+    assert facts.read().count() == ROWS
