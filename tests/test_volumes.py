@@ -121,6 +121,7 @@ def test_a_delivery_finds_its_resends_without_shuffling_the_history(session, fee
     "job",
     [
         "batch_run",
+        "fact_month_backfill",
     ],
 )
 def test_facts_are_written_from_silver_without_being_shuffled(session, feeds, tmp_path, job):
@@ -129,3 +130,12 @@ def test_facts_are_written_from_silver_without_being_shuffled(session, feeds, tm
     assert 0 < sum(counts) < 0.1 * ROWS
     facts = Warehouse.under(session, str(tmp_path / "out")).gold("fact_transactions")
     assert facts.read().count() == ROWS
+
+
+def test_facts_are_the_same_when_their_keys_are_too_many_to_broadcast(session, feeds):
+    session.conf.set("spark.ledgerloom.broadcastKeys", 0)
+    warehouse = Warehouse.under(session)
+    build_missing(warehouse, Ledger(session, feeds))
+    expected = JOBS["fact_transactions"](session, feeds).drop("ingestion_timestamp")
+    stored = warehouse.gold("fact_transactions").read()
+    assert rows_of(stored, *expected.columns) == rows_of(expected)
