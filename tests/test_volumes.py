@@ -122,6 +122,7 @@ def test_a_delivery_finds_its_resends_without_shuffling_the_history(session, fee
     [
         "batch_run",
         "fact_month_backfill",
+        "orphan_replay",
     ],
 )
 def test_facts_are_written_from_silver_without_being_shuffled(session, feeds, tmp_path, job):
