@@ -123,6 +123,7 @@ def test_a_delivery_finds_its_resends_without_shuffling_the_history(session, fee
         "batch_run",
         "fact_month_backfill",
         "orphan_replay",
+        "conservation_check",
     ],
 )
 def test_facts_are_written_from_silver_without_being_shuffled(session, feeds, tmp_path, job):
