@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.compare import differing_fields
-from ledgerloom.operators.dedup import DUPLICATE_FLAG, repeat_rows, repeated_records
+from ledgerloom.operators.dedup import (
+    DUPLICATE_FLAG,
+    repeat_rows,
+    repeated_records,
+    screen_of_copies,
+)
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.screens import sift
 from ledgerloom.plans import star
 from ledgerloom.plans.bronze import SOURCES, malformed_records, parse_line_feed
 from ledgerloom.plans.ledger import Ledger
@@ -18,7 +24,9 @@ from ledgerloom.storage.scratch import materialize
 def explain_duplicates(raw: DataFrame, id_column: str) -> DataFrame:
     """Every later copy, whole, with the fields in which it contradicts the copy that was kept."""
     fields = [name for name in raw.columns if name != "seq_no"]
-    repeated = materialize(repeated_records(raw, id_column)).withColumn("_sent", F.struct(*fields))
+    doubtful, _ = sift(raw, screen_of_copies(raw, id_column))
+    repeated = materialize(repeated_records(doubtful, id_column))
+    repeated = repeated.withColumn("_sent", F.struct(*fields))
     kept = repeated.where("seq_no = kept_seq_no").selectExpr("kept_seq_no", "_sent AS _kept")
     compared = lookup_join(repeated.where("surplus > 0"), kept, ["kept_seq_no"]).withColumns(
         {

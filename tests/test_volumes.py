@@ -141,3 +141,10 @@ def test_facts_are_the_same_when_their_keys_are_too_many_to_broadcast(session, f
     expected = JOBS["fact_transactions"](session, feeds).drop("ingestion_timestamp")
     stored = warehouse.gold("fact_transactions").read()
     assert rows_of(stored, *expected.columns) == rows_of(expected)
+
+
+def test_only_possible_copies_are_shuffled_whole_for_the_quarantine(session, feeds):
+    with shuffled_for("surplus") as counts:
+        copies = JOBS["duplicate_quarantine"](session, feeds)
+    assert 0 < sum(counts) < 0.1 * ROWS
+    assert rows_of(copies, "seq_no", "kept_seq_no") == [(ROWS, 0)]
