@@ -1,11 +1,16 @@
 """What all operators share on the Spark side: input columns, stored steps and lookups."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import session_settings
 from ledgerloom.storage.parquet import Metrics
-from ledgerloom.storage.scratch import materialize, materialize_measured
+from ledgerloom.storage.scratch import materialize, materialize_measured, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,6 +59,14 @@ def store_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Metrics
         return materialize_measured(rows, **measures)
 
 
+@contextmanager
+def interim_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the steps stored in the block when it ends. Gives a :func:`store` for those to keep."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, store)
+
+
 def measure_lookup(rows: DataFrame) -> tuple[DataFrame, int, bool]:
     """One side of a join as stored, its row count, and whether it is small enough to broadcast."""
     size = f"sum(octet_length(cast(struct(*) AS string)) + {_BYTES_PER_HASHED_ROW})"

@@ -37,12 +37,14 @@ _DRAWS = mix(GOLDEN * np.arange(1, 2**14 + 1, dtype=np.uint64))
 _PATTERNS = np.bitwise_or.reduce([1 << (_DRAWS >> 6 * n & 63) for n in range(_BITS_PER_PATTERN)])
 _MULTIPLIERS = _DRAWS[: MAX_LEVEL + 1] | 1
 
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+
 _MIN_SHARDS = 64
 _KEYS_PER_SHARD = 1 << 20
 _BUFFERED_KEYS = 1 << 20
 
 _BLOCKS = "shard int, keys binary, counts binary"
-_SHARDS = "shard int, bits binary, mass long, keys array<long>, counts array<long>"
+_SHARDS = "shard int, bits binary, mass long, keys binary, counts binary"
 
 
 class CountFilter(NamedTuple):
@@ -74,7 +76,7 @@ def build_count_filter(
     """Sum the keys and counts that ``extract`` finds in all rows, and store them in a filter.
 
     ``most_keys`` bounds how many it finds, and so the size of a shard. Whatever ``pass_on`` derives
-    from a shard's exact sums is stored beside its bits, as the arrays ``keys`` and ``counts``.
+    from a shard's exact sums is stored beside its bits, for :func:`unpack_counts` to read.
     """
     shards = max(math.ceil(most_keys / _KEYS_PER_SHARD), _MIN_SHARDS)
     blocks = map_batches(rows, partial(_deal, extract, shards), _BLOCKS)
@@ -86,12 +88,23 @@ def build_count_filter(
     return CountFilter(table, shards, found["bytes"], found["mass"])
 
 
+def unpack_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
+    """The packed ``keys`` and ``counts`` of each row that has any."""
+    for batch in batches:
+        for keys, counts in zip(batch["keys"], batch["counts"], strict=True):
+            keys, counts = np.frombuffer(keys.as_py(), np.uint64), counts.as_py()
+            if len(keys):
+                yield keys, np.frombuffer(counts, f"u{len(counts) // len(keys)}").astype(np.int64)
+
+
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> Counts:
     """The distinct keys in order, and the sum of each one's counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    # Most counts are 1, and keys sort much faster without them.
+    distinct, sums = np.unique(keys, return_counts=True)
+    others = np.flatnonzero(counts != 1)
+    others = others[np.argsort(keys[others])]
+    np.add.at(sums, np.searchsorted(distinct, keys[others]), counts[others] - 1)
+    return distinct, sums
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -109,6 +122,12 @@ def shard_order(keys: np.ndarray) -> np.ndarray:
     return np.argsort(keys * GOLDEN)
 
 
+def distinct_by_shard(keys: np.ndarray) -> np.ndarray:
+    """Each key once, in :func:`shard_order`."""
+    spread = np.sort(keys * GOLDEN)
+    return spread[run_starts(spread)] * _GOLDEN_INVERSE
+
+
 def read_levels(
     words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
@@ -119,7 +138,8 @@ def read_levels(
     climbing = np.arange(len(keys))
     for level in range(1, MAX_LEVEL + 1):
         word, mask = _bits(keys, level, sizes)
-        present = np.flatnonzero(words[starts + word] & mask == mask)
+        word += starts
+        present = np.flatnonzero(words.take(word) & mask == mask)
         if not len(present):
             break
         climbing, keys, starts, sizes = (each[present] for each in (climbing, keys, starts, sizes))
@@ -130,9 +150,20 @@ def read_levels(
 def _bits(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the pattern that stand for a mixed key at a level."""
     # Without the addend, the key 0 would have the same bits at every level.
-    hashes = keys * _MULTIPLIERS[level] + _DRAWS[-level]
-    pattern = _PATTERNS[(hashes >> 19).view(np.int64) & len(_PATTERNS) - 1]
-    return (hashes >> 33).view(np.int64) * sizes >> 31, pattern
+    hashes = keys * _MULTIPLIERS[level]
+    hashes += _DRAWS[-level]
+    choice = (hashes >> 19).view(np.int64)
+    choice &= len(_PATTERNS) - 1
+    hashes >>= 33
+    word = hashes.view(np.int64)
+    word *= sizes
+    word >>= 31
+    return word, _PATTERNS.take(choice)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest unsigned type that holds them all."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _deal(
@@ -141,14 +172,16 @@ def _deal(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[dict]:
     def blocks(parts: list[Counts]) -> dict:
-        keys, counts = sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
-        packed = np.sort(shard_of(keys, shards) << 32 | np.arange(len(keys)))
-        used, sizes = np.unique(packed >> 32, return_counts=True)
-        order = packed & 0xFFFFFFFF
+        keys, counts = map(np.concatenate, zip(*parts, strict=True))
+        spread, counts = sum_by_key(keys * GOLDEN, counts)
+        keys = spread * _GOLDEN_INVERSE
+        shard = shard_of(keys, shards)
+        starts = np.flatnonzero(run_starts(shard))
+        sizes = np.diff(starts, append=len(keys))
         return {
-            "shard": used,
-            "keys": to_binaries(keys[order], sizes),
-            "counts": to_binaries(counts[order], sizes),
+            "shard": shard[starts],
+            "keys": to_binaries(keys, sizes),
+            "counts": to_binaries(_narrowed(counts), sizes),
         }
 
     buffered, size = [], 0
@@ -165,19 +198,20 @@ def _deal(
 def _build_shard(
     pass_on: Callable[[np.ndarray, np.ndarray], Counts] | None, blocks: pa.Table
 ) -> dict:
-    keys, counts = sum_by_key(
-        np.frombuffer(b"".join(blocks["keys"].to_pylist()), np.uint64),
-        np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int64),
-    )
+    parts = unpack_counts(blocks.to_batches())
+    keys, counts = sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
     levels = level_of(counts)
     words = np.zeros(int(levels.sum()) * _BITS_PER_INSERTION // 64 + 1, np.uint64)
+    climbing, tops = mix(keys), levels
     for level in range(1, levels.max(initial=0) + 1):
-        np.bitwise_or.at(words, *_bits(mix(keys[levels >= level]), level, len(words)))
+        np.bitwise_or.at(words, *_bits(climbing, level, len(words)))
+        higher = np.flatnonzero(tops > level)
+        climbing, tops = climbing[higher], tops[higher]
     keys, counts = pass_on(keys, counts) if pass_on else (keys[:0], counts[:0])
     return {
         "shard": [blocks["shard"][0].as_py()],
         "bits": [words.tobytes()],
         "mass": [round(LEVEL_COUNTS[levels].sum())],
-        "keys": [keys.view(np.int64)],
-        "counts": [counts],
+        "keys": [keys.tobytes()],
+        "counts": [_narrowed(counts).tobytes()],
     }

@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import GOLDEN, mix, offsets_of, ranges, sums_between
-from ledgerloom.llm.batches import sliced
-from ledgerloom.llm.corpus import valid_text
+from ledgerloom.llm.batches import map_batches, sliced
+from ledgerloom.llm.corpus import interim_steps, valid_text
 from ledgerloom.llm.count_filter import (
     LEVEL_COUNTS,
     MAX_LEVEL,
     CountFilter,
     Counts,
     build_count_filter,
-    sum_by_key,
+    unpack_counts,
 )
 from ledgerloom.llm.words import find_words
 
@@ -61,20 +61,25 @@ class NgramModel(NamedTuple):
 def train_ngram_model(documents: DataFrame, order: int = 3, discount: float = 0.75) -> NgramModel:
     """Count the n-grams of every whole ``text``. Null is empty, and repeated rows each count.
 
-    The filters hold every n-gram, and grow with the corpus.
+    The filters hold every n-gram, and grow with the corpus. The exact sums behind them are several
+    times larger, so those of one order are freed before the next is counted.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("order must be at least 1, and discount above 0 and below 1")
     texts = documents.select(valid_text())
     most_tokens = texts.agg(F.expr("sum(coalesce(octet_length(text), 0) DIV 2 + 2)")).first()[0]
-    words = build_count_filter(texts, partial(_count, 1), most_tokens or 0, lambda *sums: sums)
-    vocabulary = words.table.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("token", "count")
+    with interim_steps(texts.sparkSession) as keep:
+        words = build_count_filter(texts, partial(_count, 1), most_tokens or 0, lambda *sums: sums)
+        sums = words.table.select("keys", "counts")
+        vocabulary = keep(map_batches(sums, _list_tokens, "token long, count long"))
+        filters = [_bits_alone(words, keep)]
     tokens, distinct = vocabulary.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
-    filters = [words]
     for size in range(2, order + 1):
-        grams = build_count_filter(texts, partial(_count, size), tokens, _followers)
-        sums = grams.table.select("keys", "counts")
-        filters += [grams, build_count_filter(sums, _stored_counts, grams.size_bytes)]
+        with interim_steps(texts.sparkSession) as keep:
+            grams = build_count_filter(texts, partial(_count, size), tokens, _followers)
+            sums = grams.table.select("keys", "counts")
+            histories = build_count_filter(sums, unpack_counts, grams.size_bytes)
+            filters += [_bits_alone(grams, keep), _bits_alone(histories, keep)]
     smoothing = Smoothing(order, discount, words.mass + ADDED_COUNT * (distinct + 1))
     return NgramModel(smoothing, filters, vocabulary, tokens, distinct)
 
@@ -138,10 +143,13 @@ def _count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
 
 
 def _followers(grams: np.ndarray, counts: np.ndarray) -> Counts:
-    return sum_by_key(grams & _HISTORY_BITS, np.ones_like(counts))
+    return np.unique(grams & _HISTORY_BITS, return_counts=True)
 
 
-def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
-    for batch in batches:
-        for keys, counts in zip(batch["keys"], batch["counts"], strict=True):
-            yield keys.values.to_numpy().view(np.uint64), counts.values.to_numpy()
+def _list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for tokens, counts in unpack_counts(batches):
+        yield {"token": tokens.view(np.int64), "count": counts}
+
+
+def _bits_alone(counts: CountFilter, keep: Callable[[DataFrame], DataFrame]) -> CountFilter:
+    return counts._replace(table=keep(counts.table.select("shard", "bits")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import factorize, offsets_of, ranges, sums_between, to_lists
 from ledgerloom.llm.batches import map_batches, sliced
-from ledgerloom.llm.corpus import document_id, store, store_measured, valid_text
+from ledgerloom.llm.corpus import document_id, interim_steps, store, store_measured, valid_text
 from ledgerloom.llm.count_filter import CountFilter, read_levels
 from ledgerloom.llm.ngram_model import (
     ADDED_COUNT,
@@ -30,8 +30,13 @@ _SCANNED = (
 )
 _BUNDLES = "doc_ids array<long>, places array<long>, vocabulary binary, tokens binary"
 
-# Their keys repeat so often that it pays to probe each only once.
-_FILTERS_OF_SINGLE_TOKENS = (0, 2)
+# Their keys repeat so often that it pays to probe each only once. A key's token stands so many
+# places back.
+_FILTERS_OF_SINGLE_TOKENS = {0: 0, 2: 1}
+
+# Every wave reads the texts and shuffles the filters again, so large inputs get larger waves.
+_MAX_WAVES = 4
+_TEXT_BYTES_PER_WAVE = 64 << 20
 
 
 class _Scorer(NamedTuple):
@@ -55,9 +60,10 @@ def score_documents(
     training. A null or empty text is just its end token, and a model of no text scores 0. Repeated
     rows and null ids each get a result, and other columns are ignored.
 
-    Neither bound changes a result. As many filters as fit into ``broadcast_bytes`` are broadcast;
-    the others stay in their shards, and the probes travel to them. Up to ``broadcast_tokens`` of
-    the most frequent tokens are broadcast with their counts, and the others are joined.
+    Neither bound changes a result. Filters that together fit into ``broadcast_bytes`` are
+    broadcast. Of a larger model only those of single tokens are, as far as they fit; the others
+    stay in their shards, and the probes travel to them. Up to ``broadcast_tokens`` of the most
+    frequent tokens are broadcast with their counts, and the others are joined.
     """
     context = documents.sparkSession.sparkContext
     least = _least_broadcast_count(model.vocabulary, broadcast_tokens)
@@ -67,16 +73,14 @@ def score_documents(
         context.broadcast((common["token"].to_numpy(), common["count"].to_numpy())),
         {
             number: context.broadcast(model.filters[number].gather())
-            for number in _smallest_within(model.filters, broadcast_bytes)
+            for number in _filters_to_broadcast(model.filters, broadcast_bytes)
         },
     )
     texts = documents.select(document_id(), valid_text())
     if len(scorer.filters) == len(model.filters):
-        scanned = map_batches(texts, partial(_score_texts, scorer), _SCANNED)
+        scanned = store(_numbered(map_batches(texts, partial(_score_texts, scorer), _SCANNED)))
     else:
-        answered = _answered_bundles(texts, model, scorer)
-        scanned = map_batches(answered, partial(_score_bundles, scorer), _SCANNED)
-    scanned = store(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+        scanned = reduce(DataFrame.union, _score_in_waves(texts, model, scorer))
     for sent in (scorer.common, *scorer.filters.values()):
         sent.destroy()
 
@@ -113,14 +117,37 @@ def _least_broadcast_count(vocabulary: DataFrame, most_tokens: int) -> int:
     return 1
 
 
-def _smallest_within(filters: Sequence[CountFilter], room: int) -> Iterator[int]:
-    """The numbers of the smallest filters that together take at most ``room`` bytes."""
-    for size, number in sorted((each.size_bytes, number) for number, each in enumerate(filters)):
+def _filters_to_broadcast(filters: Sequence[CountFilter], room: int) -> Iterator[int]:
+    """The numbers of the filters that every worker gets, together at most ``room`` bytes.
+
+    Once probes must travel anyway, an n-gram filter is not worth a copy in every worker's memory.
+    """
+    sizes = sorted((each.size_bytes, number) for number, each in enumerate(filters))
+    if sum(size for size, _ in sizes) > room:
+        sizes = [(size, number) for size, number in sizes if number in _FILTERS_OF_SINGLE_TOKENS]
+    for size, number in sizes:
         room -= size
         if room >= 0:
             yield number
 
 
+def _numbered(scanned: DataFrame, wave: int = 0) -> DataFrame:
+    return scanned.withColumn("row_id", F.monotonically_increasing_id() * _MAX_WAVES + wave)
+
+
+def _score_in_waves(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> Iterator[DataFrame]:
+    """The stored scores of all texts, in shares whose tokens and probes are on disk in turn."""
+    size = texts.agg(F.expr("coalesce(sum(octet_length(text)), 0)")).first()[0]
+    waves = min(size // _TEXT_BYTES_PER_WAVE + 1, _MAX_WAVES)
+    for wave in range(waves):
+        share = texts.where(f"pmod(xxhash64(text), {waves}) = {wave}")
+        with interim_steps(texts.sparkSession) as keep:
+            answered = _answered_bundles(share, model, scorer)
+            scanned = map_batches(answered, partial(_score_bundles, scorer), _SCANNED)
+            scanned = keep(_numbered(scanned, wave))
+        yield scanned
+
+
 def _answered_bundles(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
     """The texts' tokens in bundles, each with the ``answers`` of the filters not broadcast.
 
@@ -157,13 +184,14 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         }
 
 
-def _bundle_tokens(bundle: pa.StructScalar) -> np.ndarray:
+def _bundle_tokens(bundle: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and which of them stands at each place."""
     vocabulary = np.frombuffer(bundle["vocabulary"].as_py(), np.uint64)
-    return vocabulary[np.frombuffer(bundle["tokens"].as_py(), np.int32)]
+    return vocabulary, np.frombuffer(bundle["tokens"].as_py(), np.int32)
 
 
 def _bundle_keys(number: int, bundle: pa.StructScalar) -> np.ndarray:
-    return filter_keys(_bundle_tokens(bundle), order=(number + 3) // 2)[number]
+    return filter_keys(np.take(*_bundle_tokens(bundle)), order=(number + 3) // 2)[number]
 
 
 def _score_bundles(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -175,37 +203,48 @@ def _score_bundles(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterat
                 for number in numbers.unique().to_pylist()
             }
             places = bundle["places"].values.to_numpy()
-            scores = _score(scorer, _bundle_tokens(bundle), places, answers)
+            scores = _score(scorer, *_bundle_tokens(bundle), places, answers)
             yield {"doc_id": bundle["doc_ids"].values, **scores}
 
 
 def _score_texts(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in sliced(batches):
-        yield {"doc_id": batch["doc_id"], **_score(scorer, *token_hashes(batch["text"]), {})}
+        tokens, places = token_hashes(batch["text"])
+        yield {"doc_id": batch["doc_id"], **_score(scorer, *factorize(tokens), places, {})}
 
 
 def _score(
-    scorer: _Scorer, tokens: np.ndarray, places: np.ndarray, answers: Mapping[int, bytes]
+    scorer: _Scorer,
+    vocabulary: np.ndarray,
+    which: np.ndarray,
+    places: np.ndarray,
+    answers: Mapping[int, bytes],
 ) -> dict:
-    keys = filter_keys(tokens, scorer.smoothing.order)
+    which = which.astype(np.intp)
+    keys = filter_keys(vocabulary[which], scorer.smoothing.order)
 
     def read(number: int, wanted: np.ndarray) -> np.ndarray:
         if number not in scorer.filters:
             return spread_answers(keys[number], answers[number])[wanted]
         if number not in _FILTERS_OF_SINGLE_TOKENS:
             return read_levels(*scorer.filters[number].value, keys[number][wanted])
-        distinct, which = factorize(keys[number][wanted])
-        return read_levels(*scorer.filters[number].value, distinct)[which]
+        token = np.roll(which, _FILTERS_OF_SINGLE_TOKENS[number])
+        distinct = np.empty_like(vocabulary)
+        distinct[token] = keys[number]
+        return read_levels(*scorer.filters[number].value, distinct)[token[wanted]]
 
     scores = log_probabilities(scorer.smoothing, places, read)
-    return {"score": scores, **_count_common(scorer.common, tokens, places)}
+    return {"score": scores, **_count_common(scorer.common, vocabulary, which, places)}
 
 
-def _count_common(common: Broadcast, tokens: np.ndarray, places: np.ndarray) -> dict:
+def _count_common(
+    common: Broadcast, vocabulary: np.ndarray, which: np.ndarray, places: np.ndarray
+) -> dict:
     """What the broadcast counts tell of each text, relative to one of unseen tokens."""
     known, counts = common.value
-    tokens, offsets = tokens[ranges(0, places) > 0].view(np.int64), offsets_of(places - 1)
-    distinct, which = np.unique(tokens, return_inverse=True)
+    which, offsets = which[ranges(0, places) > 0], offsets_of(places - 1)
+    distinct, ranks = np.unique(vocabulary.view(np.int64), return_inverse=True)
+    which = ranks[which]
     slots = np.searchsorted(known, distinct)
     found = slots < len(known)
     found[found] = known[slots[found]] == distinct[found]
@@ -216,5 +255,5 @@ def _count_common(common: Broadcast, tokens: np.ndarray, places: np.ndarray) ->
         "n_tokens": places - 1,
         "n_known": n_known,
         "log_counts": sums_between(logs[which], offsets, np.float64),
-        "rare": to_lists(tokens[~found[which]], places - 1 - n_known),
+        "rare": to_lists(distinct[which[~found[which]]], places - 1 - n_known),
     }

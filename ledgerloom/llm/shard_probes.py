@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import run_starts, to_binaries
 from ledgerloom.llm.batches import map_batches
 from ledgerloom.llm.corpus import store
-from ledgerloom.llm.count_filter import CountFilter, read_levels, shard_of, shard_order
+from ledgerloom.llm.count_filter import (
+    CountFilter,
+    distinct_by_shard,
+    read_levels,
+    shard_of,
+    shard_order,
+)
 
 _PROBES = "shard int, bundle long, keys binary"
 _ANSWERS = "shard int, bundle long, levels binary"
@@ -62,9 +68,7 @@ def _address(
 ) -> Iterator[dict]:
     for batch in batches:
         for row in batch.to_struct_array():
-            keys = keys_of(row)
-            keys = keys[shard_order(keys)]
-            keys = keys[run_starts(keys)]
+            keys = distinct_by_shard(keys_of(row))
             asked, sizes = np.unique(shard_of(keys, shards), return_counts=True)
             bundle = np.full(len(asked), row["bundle"].as_py())
             yield {"shard": asked, "bundle": bundle, "keys": to_binaries(keys, sizes)}

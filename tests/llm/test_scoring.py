@@ -6,13 +6,21 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.llm import shard_probes
-from ledgerloom.llm.count_filter import LEVEL_COUNTS, build_count_filter, level_of, read_levels
+from ledgerloom.llm import scoring, shard_probes
+from ledgerloom.llm.count_filter import (
+    LEVEL_COUNTS,
+    CountFilter,
+    build_count_filter,
+    level_of,
+    read_levels,
+)
 from ledgerloom.llm.ngram_model import train_ngram_model
 from ledgerloom.llm.queries import language_model_scores
 from ledgerloom.llm.scoring import score_documents
+from ledgerloom.storage import scratch
 from tests.llm.support import corpus, lower, odd_rows, with_clashes, words_of
 from tests.support import assert_same_rows, feed_rows, feeds_at, frame, in_order, rows_of
 
@@ -135,6 +143,39 @@ def test_copied_and_empty_shards_answer_like_a_broadcast(spark, monkeypatch):
     assert score_documents(corpus(spark, []), model, broadcast_bytes=half).isEmpty()
 
 
+def test_sums_and_bundles_are_freed_and_waves_change_no_score(spark, tmp_path, monkeypatch):
+    def steps_with(column):
+        files = tmp_path.rglob("part-*.parquet")
+        return len({file.parent for file in files if column in pq.read_schema(file).names})
+
+    monkeypatch.setattr(scratch, "shared_root", lambda _: tmp_path.as_uri())
+    chance = random.Random(5)
+    rows = [*((nth, chained(chance, 30)) for nth in range(40)), *odd_rows()]
+    documents = corpus(spark, rows)
+    model = train_ngram_model(documents, order=2)
+    assert steps_with("keys") == 0
+
+    waves = []
+
+    def ask_and_note(counts, bundles, *others):
+        waves.append((steps_with("tokens"), bundles.selectExpr("explode(places)").count()))
+        return shard_probes.ask_shards(counts, bundles, *others)
+
+    monkeypatch.setattr(scoring, "ask_shards", ask_and_note)
+    monkeypatch.setattr(scoring, "_TEXT_BYTES_PER_WAVE", 100)
+    room = sum(counts.size_bytes for counts in model.filters) - 1
+    in_waves = rows_of(score_documents(documents, model, room, broadcast_tokens=50))
+    assert [stored for stored, _ in waves] == [1] * 4 and steps_with("tokens") == 0
+    assert sum(texts for _, texts in waves) == len(rows)
+    assert_same_rows(by_baseline(in_waves), by_baseline(rows_of(score_documents(documents, model))))
+
+
+@pytest.mark.parametrize(("room", "sent"), [(320, [0, 1, 2, 3, 4]), (319, [0, 2]), (15, [2])])
+def test_ngram_filters_are_broadcast_only_with_the_whole_model(room, sent):
+    filters = [CountFilter(None, 1, size, 0) for size in (12, 8, 90, 130, 80)]
+    assert sorted(scoring._filters_to_broadcast(filters, room)) == sent
+
+
 def test_no_training_text_and_no_documents(spark):
     model = train_ngram_model(corpus(spark, []))
     assert rows_of(score_documents(corpus(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
