@@ -76,11 +76,11 @@ def score_documents(
             for number in _filters_to_broadcast(model.filters, broadcast_bytes)
         },
     )
-    texts = documents.select(document_id(), valid_text())
     if len(scorer.filters) == len(model.filters):
+        texts = documents.select(document_id(), valid_text())
         scanned = store(_numbered(map_batches(texts, partial(_score_texts, scorer), _SCANNED)))
     else:
-        scanned = reduce(DataFrame.union, _score_in_waves(texts, model, scorer))
+        scanned = reduce(DataFrame.union, _score_in_waves(documents, model, scorer))
     for sent in (scorer.common, *scorer.filters.values()):
         sent.destroy()
 
@@ -135,12 +135,15 @@ def _numbered(scanned: DataFrame, wave: int = 0) -> DataFrame:
     return scanned.withColumn("row_id", F.monotonically_increasing_id() * _MAX_WAVES + wave)
 
 
-def _score_in_waves(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> Iterator[DataFrame]:
+def _score_in_waves(
+    documents: DataFrame, model: NgramModel, scorer: _Scorer
+) -> Iterator[DataFrame]:
     """The stored scores of all texts, in shares whose tokens and probes are on disk in turn."""
+    texts = documents.select(document_id(), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.expr("coalesce(sum(octet_length(text)), 0)")).first()[0]
     waves = min(size // _TEXT_BYTES_PER_WAVE + 1, _MAX_WAVES)
     for wave in range(waves):
-        share = texts.where(f"pmod(xxhash64(text), {waves}) = {wave}")
+        share = texts.where(f"pmod(xxhash64(text), {waves}) = {wave}").select("doc_id", valid_text())
         with interim_steps(texts.sparkSession) as keep:
             answered = _answered_bundles(share, model, scorer)
             scanned = map_batches(answered, partial(_score_bundles, scorer), _SCANNED)

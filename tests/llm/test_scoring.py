@@ -172,7 +172,7 @@ def test_sums_and_bundles_are_freed_and_waves_change_no_score(spark, tmp_path, m
 
 @pytest.mark.parametrize(("room", "sent"), [(320, [0, 1, 2, 3, 4]), (319, [0, 2]), (15, [2])])
 def test_ngram_filters_are_broadcast_only_with_the_whole_model(room, sent):
-    filters = [CountFilter(None, 1, size, 0) for size in (12, 8, 90, 130, 80)]
+    filters = [CountFilter(None, 1, size, 0) for size in (12, 90, 8, 130, 80)]
     assert sorted(scoring._filters_to_broadcast(filters, room)) == sent
 
 
