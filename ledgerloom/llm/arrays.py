@@ -69,6 +69,17 @@ def to_binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The first byte of every value, then the second and so on: small numbers compress well so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
+
+
+def from_planes(data: bytes, dtype: type) -> np.ndarray:
+    """The values that :func:`to_planes` was given."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return planes.T.ravel().view(dtype)
+
+
 def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values of an Arrow list column, and the length of each list."""
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)

@@ -5,19 +5,21 @@ level up to its own, and is read back by probing level after level until one is
 Osborne, 2007). A level is never read too low, and too high with a chance that falls geometrically.
 
 The filter is made of shards. Keys are summed in each task, shuffled once in packed blocks, and the
-task that finishes a shard's counts sets its bits, sized for just what that shard holds.
+task that finishes a shard's counts sets its bits, sized for just what that shard holds. It can also
+tell each block the levels of its keys, which then need not be shuffled again to be looked up.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import GOLDEN, mix, run_starts, to_binaries
+from ledgerloom.llm.arrays import GOLDEN, from_planes, mix, run_starts, to_binaries, to_planes
 from ledgerloom.llm.batches import map_batches, map_groups
 from ledgerloom.llm.corpus import store_measured
 
@@ -42,9 +44,13 @@ _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 _MIN_SHARDS = 64
 _KEYS_PER_SHARD = 1 << 20
 _BUFFERED_KEYS = 1 << 20
+_KEYS_PER_READ = 1 << 16
 
-_BLOCKS = "shard int, keys binary, counts binary"
-_SHARDS = "shard int, bits binary, mass long, keys binary, counts binary"
+_BLOCKS = "shard int, bundle long, keys binary, counts binary"
+_SHARDS = (
+    "shard int, bits binary, mass long, keys binary, counts binary, "
+    "answers array<struct<bundle: long, levels: binary>>"
+)
 
 
 class CountFilter(NamedTuple):
@@ -72,14 +78,19 @@ def build_count_filter(
     extract: Callable[[Iterator[pa.RecordBatch]], Iterable[Counts]],
     most_keys: int,
     pass_on: Callable[[np.ndarray, np.ndarray], Counts] | None = None,
+    answer: bool = False,
 ) -> CountFilter:
     """Sum the keys and counts that ``extract`` finds in all rows, and store them in a filter.
 
     ``most_keys`` bounds how many it finds, and so the size of a shard. Whatever ``pass_on`` derives
     from a shard's exact sums is stored beside its bits, for :func:`unpack_counts` to read.
+
+    With ``answer``, each row is a numbered ``bundle`` for which ``extract`` yields once. A shard's
+    ``answers`` then hold the ``levels`` of each bundle's distinct keys, in :func:`shard_order`.
+    Keys with a count of 0 are answered but not stored; a shard without others has null ``bits``.
     """
     shards = max(math.ceil(most_keys / _KEYS_PER_SHARD), _MIN_SHARDS)
-    blocks = map_batches(rows, partial(_deal, extract, shards), _BLOCKS)
+    blocks = map_batches(rows, partial(_deal_apart if answer else _deal, extract, shards), _BLOCKS)
     table, found = store_measured(
         map_groups(blocks, ["shard"], partial(_build_shard, pass_on), _SHARDS),
         bytes="coalesce(sum(octet_length(bits)), 0)",
@@ -92,11 +103,24 @@ def unpack_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
     """The packed ``keys`` and ``counts`` of each row that has any."""
     for batch in batches:
         for keys, counts in zip(batch["keys"], batch["counts"], strict=True):
-            keys, counts = np.frombuffer(keys.as_py(), np.uint64), counts.as_py()
+            keys, counts = unpack_keys(keys.as_py()), counts.as_py()
             if len(keys):
                 yield keys, np.frombuffer(counts, f"u{len(counts) // len(keys)}").astype(np.int64)
 
 
+def pack_by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """For keys in :func:`shard_order`: the shards that get any, their packed keys, and how many."""
+    shard = shard_of(keys, shards)
+    edges = np.append(np.flatnonzero(run_starts(shard)), len(keys))
+    packed = [_pack_keys(keys[start:stop]) for start, stop in pairwise(edges.tolist())]
+    return shard[edges[:-1]], packed, np.diff(edges)
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """The keys of one block."""
+    return from_planes(packed, np.uint64).cumsum() * _GOLDEN_INVERSE
+
+
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> Counts:
     """The distinct keys in order, and the sum of each one's counts."""
     # Most counts are 1, and keys sort much faster without them.
@@ -147,6 +171,15 @@ def read_levels(
     return levels
 
 
+def answer_blocks(words: np.ndarray, blocks: list[np.ndarray]) -> pa.Array:
+    """The levels that one shard's bits give each block of keys, a byte for each key."""
+    keys = np.concatenate([np.empty(0, np.uint64), *blocks])
+    read = partial(read_levels, words, np.array([0]), np.array([len(words)]))
+    runs = np.array_split(keys, len(keys) // _KEYS_PER_READ + 1)
+    levels = np.concatenate([read(run) for run in runs])
+    return to_binaries(levels, np.array([len(block) for block in blocks], np.int64))
+
+
 def _bits(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the pattern that stand for a mixed key at a level."""
     # Without the addend, the key 0 would have the same bits at every level.
@@ -166,40 +199,61 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """The gaps between keys in :func:`shard_order`, whose high bytes are zero and compress away."""
+    gaps = keys * GOLDEN
+    gaps[1:] = gaps[1:] - gaps[:-1]
+    return to_planes(gaps)
+
+
+def _sums_by_shard(keys: np.ndarray, counts: np.ndarray) -> Counts:
+    spread, counts = sum_by_key(keys * GOLDEN, counts)
+    return spread * _GOLDEN_INVERSE, counts
+
+
+def _blocks(parts: list[Counts], shards: int, bundle: int | None = None) -> dict:
+    keys, counts = _sums_by_shard(*map(np.concatenate, zip(*parts, strict=True)))
+    shard, packed, sizes = pack_by_shard(keys, shards)
+    return {
+        "shard": shard,
+        "bundle": [bundle] * len(shard),
+        "keys": packed,
+        "counts": to_binaries(_narrowed(counts), sizes),
+    }
+
+
 def _deal(
     extract: Callable[[Iterator[pa.RecordBatch]], Iterable[Counts]],
     shards: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[dict]:
-    def blocks(parts: list[Counts]) -> dict:
-        keys, counts = map(np.concatenate, zip(*parts, strict=True))
-        spread, counts = sum_by_key(keys * GOLDEN, counts)
-        keys = spread * _GOLDEN_INVERSE
-        shard = shard_of(keys, shards)
-        starts = np.flatnonzero(run_starts(shard))
-        sizes = np.diff(starts, append=len(keys))
-        return {
-            "shard": shard[starts],
-            "keys": to_binaries(keys, sizes),
-            "counts": to_binaries(_narrowed(counts), sizes),
-        }
-
     buffered, size = [], 0
     for part in extract(batches):
         buffered.append(part)
         size += len(part[0])
         if size >= _BUFFERED_KEYS:
-            yield blocks(buffered)
+            yield _blocks(buffered, shards)
             buffered, size = [], 0
     if size:
-        yield blocks(buffered)
+        yield _blocks(buffered, shards)
+
+
+def _deal_apart(
+    extract: Callable[[Iterator[pa.RecordBatch]], Iterable[Counts]],
+    shards: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[dict]:
+    for batch in batches:
+        for bundle, part in zip(batch["bundle"].to_pylist(), extract(iter([batch])), strict=True):
+            yield _blocks([part], shards, bundle)
 
 
 def _build_shard(
     pass_on: Callable[[np.ndarray, np.ndarray], Counts] | None, blocks: pa.Table
 ) -> dict:
-    parts = unpack_counts(blocks.to_batches())
+    parts = list(unpack_counts(blocks.to_batches()))
     keys, counts = sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
+    keys, counts = keys[counts > 0], counts[counts > 0]
     levels = level_of(counts)
     words = np.zeros(int(levels.sum()) * _BITS_PER_INSERTION // 64 + 1, np.uint64)
     climbing, tops = mix(keys), levels
@@ -207,11 +261,16 @@ def _build_shard(
         np.bitwise_or.at(words, *_bits(climbing, level, len(words)))
         higher = np.flatnonzero(tops > level)
         climbing, tops = climbing[higher], tops[higher]
-    keys, counts = pass_on(keys, counts) if pass_on else (keys[:0], counts[:0])
+    answers = []
+    if not blocks["bundle"].null_count:
+        found = answer_blocks(words, [asked for asked, _ in parts])
+        answers = list(zip(blocks["bundle"].to_pylist(), found.to_pylist(), strict=True))
+    keys, counts = _sums_by_shard(*pass_on(keys, counts)) if pass_on else (keys[:0], counts[:0])
     return {
         "shard": [blocks["shard"][0].as_py()],
-        "bits": [words.tobytes()],
+        "bits": [words.tobytes() if len(levels) else None],
         "mass": [round(LEVEL_COUNTS[levels].sum())],
-        "keys": [keys.tobytes()],
+        "keys": [_pack_keys(keys)],
         "counts": [_narrowed(counts).tobytes()],
+        "answers": [answers],
     }

@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import GOLDEN, mix, offsets_of, ranges, sums_between
-from ledgerloom.llm.batches import map_batches, sliced
-from ledgerloom.llm.corpus import interim_steps, valid_text
+from ledgerloom.llm.batches import map_batches
+from ledgerloom.llm.corpus import document_id, interim_steps, store, valid_text
 from ledgerloom.llm.count_filter import (
     LEVEL_COUNTS,
     MAX_LEVEL,
@@ -30,15 +30,17 @@ from ledgerloom.llm.count_filter import (
     build_count_filter,
     unpack_counts,
 )
-from ledgerloom.llm.words import find_words
+from ledgerloom.llm.token_bundles import bundle_texts, bundle_tokens
+from ledgerloom.session import session_settings
 
 ADDED_COUNT = 0.1
 
-_END = np.uint64(0)
-
 # An n-gram's key begins with these bits of its history's hash, so no history need be shuffled.
 _HISTORY_BITS = np.uint64(0xFFFFFFFFFF000000)
 
+# With Snappy, these large rows take much more of an executor's memory, and more disk.
+_COMPACT_STEPS = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 class Smoothing(NamedTuple):
     """What a task needs, besides the filters, to turn levels into probabilities."""
@@ -48,6 +50,14 @@ class Smoothing(NamedTuple):
     token_mass: float
 
 
+class OwnCorpus(NamedTuple):
+    """The documents behind a model, in bundles, with the answers of each n-gram filter."""
+
+    documents: DataFrame
+    bundles: DataFrame
+    answers: dict[int, DataFrame]
+
+
 class NgramModel(NamedTuple):
     """The filters, and the exact ``count`` of each hashed ``token`` in ``vocabulary``."""
 
@@ -56,42 +66,52 @@ class NgramModel(NamedTuple):
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
+    corpus: OwnCorpus | None = None
 
 
-def train_ngram_model(documents: DataFrame, order: int = 3, discount: float = 0.75) -> NgramModel:
+def train_ngram_model(
+    documents: DataFrame, order: int = 3, discount: float = 0.75, learn_from: Column | None = None
+) -> NgramModel:
     """Count the n-grams of every whole ``text``. Null is empty, and repeated rows each count.
 
     The filters hold every n-gram, and grow with the corpus. The exact sums behind them are several
-    times larger, so those of one order are freed before the next is counted.
+    times larger, so those of one order are freed before the next is counted, the longest first.
+
+    To score a corpus by its own model, pass all of it, and as ``learn_from`` the condition on the
+    rows to count. The shards then answer every row's n-grams as they build the filters, so scoring
+    this same DataFrame doesn't shuffle them again.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("order must be at least 1, and discount above 0 and below 1")
-    texts = documents.select(valid_text())
-    most_tokens = texts.agg(F.expr("sum(coalesce(octet_length(text), 0) DIV 2 + 2)")).first()[0]
-    with interim_steps(texts.sparkSession) as keep:
-        words = build_count_filter(texts, partial(_count, 1), most_tokens or 0, lambda *sums: sums)
-        sums = words.table.select("keys", "counts")
-        vocabulary = keep(map_batches(sums, _list_tokens, "token long, count long"))
-        filters = [_bits_alone(words, keep)]
-    tokens, distinct = vocabulary.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
-    for size in range(2, order + 1):
-        with interim_steps(texts.sparkSession) as keep:
-            grams = build_count_filter(texts, partial(_count, size), tokens, _followers)
-            sums = grams.table.select("keys", "counts")
-            histories = build_count_filter(sums, unpack_counts, grams.size_bytes)
-            filters += [_bits_alone(grams, keep), _bits_alone(histories, keep)]
+    spark, answer = documents.sparkSession, learn_from is not None
+    texts = documents.select(
+        document_id() if answer else F.lit(None).cast("long").alias("doc_id"),
+        valid_text(),
+        (learn_from.eqNullSafe(True) if answer else F.lit(True)).alias("counted"),
+    )
+    bound = F.expr("sum(coalesce(octet_length(text), 0) DIV 2 + 2)")
+    most_tokens = texts.where("counted").agg(bound).first()[0] or 0
+    with session_settings(spark, _COMPACT_STEPS), interim_steps(spark) as keep:
+        bundles = (keep if answer else store)(bundle_texts(texts))
+        with interim_steps(spark):
+            words = build_count_filter(bundles, partial(_count, 1), most_tokens, lambda *sums: sums)
+            sums = words.table.select("keys", "counts")
+            vocabulary = keep(map_batches(sums, _list_tokens, "token long, count long"))
+            words = _bits_alone(words, keep)
+        tokens, distinct = vocabulary.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
+        longer, answers = [], {}
+        for size in range(order, 1, -1):
+            with interim_steps(spark):
+                count = partial(_count, size)
+                grams = build_count_filter(bundles, count, tokens, _followers, answer)
+                sums = grams.table.select("keys", "counts")
+                histories = build_count_filter(sums, unpack_counts, grams.size_bytes)
+                longer = [_bits_alone(grams, keep), _bits_alone(histories, keep), *longer]
+                if answer:
+                    answers[2 * size - 3] = keep(grams.table.select("shard", F.inline("answers")))
     smoothing = Smoothing(order, discount, words.mass + ADDED_COUNT * (distinct + 1))
-    return NgramModel(smoothing, filters, vocabulary, tokens, distinct)
-
-
-def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words between two end tokens, and how many places each text takes."""
-    words = find_words(texts)
-    places = words.counts + 2
-    offsets = offsets_of(places)
-    tokens = np.full(offsets[-1], _END)
-    tokens[ranges(offsets[:-1] + 1, words.counts)] = words.hashes()
-    return tokens, places
+    corpus = OwnCorpus(documents, bundles, answers) if answer else None
+    return NgramModel(smoothing, [words, *longer], vocabulary, tokens, distinct, corpus)
 
 
 def filter_keys(tokens: np.ndarray, order: int) -> list[np.ndarray]:
@@ -136,10 +156,17 @@ def log_probabilities(
 
 
 def _count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
-    for batch in sliced(batches):
-        tokens, places = token_hashes(batch["text"])
-        grams = filter_keys(tokens, size)[max(2 * size - 3, 0)]
-        yield np.unique(grams[ranges(0, places) >= max(size - 1, 1)], return_counts=True)
+    """Each bundle's n-grams. Those that are void, or of a text that isn't counted, add nothing."""
+    for batch in batches:
+        for bundle in batch.to_struct_array():
+            vocabulary, which = bundle_tokens(bundle)
+            places = bundle["places"].values.to_numpy()
+            counted = np.repeat(bundle["counted"].values.to_numpy(zero_copy_only=False), places)
+            counted &= ranges(0, places) >= max(size - 1, 1)
+            if size == 1:
+                yield vocabulary, np.bincount(which[counted], minlength=len(vocabulary))
+            else:
+                yield filter_keys(vocabulary[which], size)[2 * size - 3], counted.astype(np.int64)
 
 
 def _followers(grams: np.ndarray, counts: np.ndarray) -> Counts:
@@ -152,4 +179,4 @@ def _list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _bits_alone(counts: CountFilter, keep: Callable[[DataFrame], DataFrame]) -> CountFilter:
-    return counts._replace(table=keep(counts.table.select("shard", "bits")))
+    return counts._replace(table=keep(counts.table.select("shard", "bits").dropna()))

@@ -85,7 +85,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a trigram model of the corpus, with a tenth kept aside as a test."""
     documents = read_corpus(spark, data_dir, "documents")
     held_out = _held_out(folds=10, fold=0)
-    model = train_ngram_model(documents.where(~held_out))
+    model = train_ngram_model(documents, learn_from=~held_out)
     return score_documents(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

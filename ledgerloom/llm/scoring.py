@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import factorize, offsets_of, ranges, sums_between, to_lists
 from ledgerloom.llm.batches import map_batches, sliced
-from ledgerloom.llm.corpus import document_id, interim_steps, store, store_measured, valid_text
+from ledgerloom.llm.corpus import document_id, interim_steps, store, valid_text
 from ledgerloom.llm.count_filter import CountFilter, read_levels
 from ledgerloom.llm.ngram_model import (
     ADDED_COUNT,
@@ -20,15 +20,14 @@ from ledgerloom.llm.ngram_model import (
     Smoothing,
     filter_keys,
     log_probabilities,
-    token_hashes,
 )
 from ledgerloom.llm.shard_probes import ask_shards, spread_answers
+from ledgerloom.llm.token_bundles import bundle_texts, bundle_tokens, token_hashes
 from ledgerloom.operators.joins import lookup_join
 
 _SCANNED = (
     "doc_id long, score double, n_tokens long, n_known long, log_counts double, rare array<long>"
 )
-_BUNDLES = "doc_ids array<long>, places array<long>, vocabulary binary, tokens binary"
 
 # Their keys repeat so often that it pays to probe each only once. A key's token stands so many
 # places back.
@@ -37,6 +36,7 @@ _FILTERS_OF_SINGLE_TOKENS = {0: 0, 2: 1}
 # Every wave reads the texts and shuffles the filters again, so large inputs get larger waves.
 _MAX_WAVES = 4
 _TEXT_BYTES_PER_WAVE = 64 << 20
+_BUNDLES_PER_WAVE = 128
 
 
 class _Scorer(NamedTuple):
@@ -64,8 +64,12 @@ def score_documents(
     broadcast. Of a larger model only those of single tokens are, as far as they fit; the others
     stay in their shards, and the probes travel to them. Up to ``broadcast_tokens`` of the most
     frequent tokens are broadcast with their counts, and the others are joined.
+
+    The model's own corpus already has the answers of the n-gram filters. Whatever its size, only
+    filters of single tokens are broadcast for it, and each remaining one is asked just once.
     """
     context = documents.sparkSession.sparkContext
+    own = model.corpus if model.corpus and model.corpus.documents is documents else None
     least = _least_broadcast_count(model.vocabulary, broadcast_tokens)
     common = model.vocabulary.where(F.col("count") >= least).toArrow().sort_by("token")
     scorer = _Scorer(
@@ -74,11 +78,14 @@ def score_documents(
         {
             number: context.broadcast(model.filters[number].gather())
             for number in _filters_to_broadcast(model.filters, broadcast_bytes)
+            if not own or number in _FILTERS_OF_SINGLE_TOKENS
         },
     )
     if len(scorer.filters) == len(model.filters):
         texts = documents.select(document_id(), valid_text())
         scanned = store(_numbered(map_batches(texts, partial(_score_texts, scorer), _SCANNED)))
+    elif own:
+        scanned = reduce(DataFrame.union, _score_own_corpus(model, scorer))
     else:
         scanned = reduce(DataFrame.union, _score_in_waves(documents, model, scorer))
     for sent in (scorer.common, *scorer.filters.values()):
@@ -135,6 +142,16 @@ def _numbered(scanned: DataFrame, wave: int = 0) -> DataFrame:
     return scanned.withColumn("row_id", F.monotonically_increasing_id() * _MAX_WAVES + wave)
 
 
+def _score_own_corpus(model: NgramModel, scorer: _Scorer) -> Iterator[DataFrame]:
+    """The stored scores of all texts, in shares, since shuffled bundles are on disk twice."""
+    _, bundles, known = model.corpus
+    answers = _answers(bundles, model, scorer, known)
+    waves = min(bundles.count() // _BUNDLES_PER_WAVE + 1, _MAX_WAVES)
+    for wave in range(waves):
+        share = f"pmod(xxhash64(bundle), {waves}) = {wave}"
+        yield store(_numbered(_scan(bundles.where(share), answers.where(share), scorer), wave))
+
+
 def _score_in_waves(
     documents: DataFrame, model: NgramModel, scorer: _Scorer
 ) -> Iterator[DataFrame]:
@@ -145,56 +162,39 @@ def _score_in_waves(
     for wave in range(waves):
         share = texts.where(f"pmod(xxhash64(text), {waves}) = {wave}").select("doc_id", valid_text())
         with interim_steps(texts.sparkSession) as keep:
-            answered = _answered_bundles(share, model, scorer)
-            scanned = map_batches(answered, partial(_score_bundles, scorer), _SCANNED)
-            scanned = keep(_numbered(scanned, wave))
+            bundles = store(bundle_texts(share.withColumn("counted", F.lit(False))))
+            answers = _answers(bundles, model, scorer, {})
+            scanned = keep(_numbered(_scan(bundles, answers, scorer), wave))
         yield scanned
 
 
-def _answered_bundles(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """The texts' tokens in bundles, each with the ``answers`` of the filters not broadcast.
+def _answers(
+    bundles: DataFrame, model: NgramModel, scorer: _Scorer, known: Mapping[int, DataFrame]
+) -> DataFrame:
+    """What the filters that aren't broadcast answer the stored bundles, by their ``number``.
 
-    Those are asked one after another, so that only one filter's probes are on disk at a time.
+    Those not yet ``known`` are asked in turn, so only one filter's probes are on disk at a time.
     """
-    bundles, found = store_measured(
-        map_batches(texts, _bundle, _BUNDLES).withColumn("bundle", F.monotonically_increasing_id()),
-        places="coalesce(sum(octet_length(tokens) DIV 4), 0)",
-    )
+    places = bundles.agg(F.expr("coalesce(sum(size), 0)")).first()[0]
 
     def ask(number: int) -> DataFrame:
         keys_of = partial(_bundle_keys, number)
-        answers = ask_shards(model.filters[number], bundles, keys_of, found["places"])
+        answers = known.get(number) or ask_shards(model.filters[number], bundles, keys_of, places)
         return answers.withColumn("number", F.lit(number))
 
     remote = [number for number in range(len(model.filters)) if number not in scorer.filters]
-    answers = (
-        reduce(DataFrame.unionByName, map(ask, remote))
-        .groupBy("bundle")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "shard", "levels"))).alias("answers"))
-    )
-    return bundles.join(answers.hint("merge"), "bundle")
-
-
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in sliced(batches):
-        tokens, places = token_hashes(batch["text"])
-        vocabulary, which = factorize(tokens)
-        yield {
-            "doc_ids": to_lists(batch["doc_id"], np.array([len(batch)])),
-            "places": [places],
-            "vocabulary": [vocabulary.tobytes()],
-            "tokens": [which.astype(np.int32).tobytes()],
-        }
+    return reduce(DataFrame.unionByName, map(ask, remote))
 
 
-def _bundle_tokens(bundle: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens, and which of them stands at each place."""
-    vocabulary = np.frombuffer(bundle["vocabulary"].as_py(), np.uint64)
-    return vocabulary, np.frombuffer(bundle["tokens"].as_py(), np.int32)
+def _scan(bundles: DataFrame, answers: DataFrame, scorer: _Scorer) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("number", "shard", "levels")))
+    gathered = answers.groupBy("bundle").agg(in_order.alias("answers"))
+    answered = bundles.join(gathered.hint("merge"), "bundle")
+    return map_batches(answered, partial(_score_bundles, scorer), _SCANNED)
 
 
 def _bundle_keys(number: int, bundle: pa.StructScalar) -> np.ndarray:
-    return filter_keys(np.take(*_bundle_tokens(bundle)), order=(number + 3) // 2)[number]
+    return filter_keys(np.take(*bundle_tokens(bundle)), order=(number + 3) // 2)[number]
 
 
 def _score_bundles(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -206,7 +206,7 @@ def _score_bundles(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterat
                 for number in numbers.unique().to_pylist()
             }
             places = bundle["places"].values.to_numpy()
-            scores = _score(scorer, *_bundle_tokens(bundle), places, answers)
+            scores = _score(scorer, *bundle_tokens(bundle), places, answers)
             yield {"doc_id": bundle["doc_ids"].values, **scores}
 
 

@@ -12,19 +12,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import run_starts, to_binaries
+from ledgerloom.llm.arrays import run_starts
 from ledgerloom.llm.batches import map_batches
 from ledgerloom.llm.corpus import store
 from ledgerloom.llm.count_filter import (
     CountFilter,
+    answer_blocks,
     distinct_by_shard,
-    read_levels,
-    shard_of,
+    pack_by_shard,
     shard_order,
+    unpack_keys,
 )
 
 _PROBES = "shard int, bundle long, keys binary"
@@ -68,10 +68,9 @@ def _address(
 ) -> Iterator[dict]:
     for batch in batches:
         for row in batch.to_struct_array():
-            keys = distinct_by_shard(keys_of(row))
-            asked, sizes = np.unique(shard_of(keys, shards), return_counts=True)
+            asked, packed, _ = pack_by_shard(distinct_by_shard(keys_of(row)), shards)
             bundle = np.full(len(asked), row["bundle"].as_py())
-            yield {"shard": asked, "bundle": bundle, "keys": to_binaries(keys, sizes)}
+            yield {"shard": asked, "bundle": bundle, "keys": packed}
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -84,11 +83,5 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 held = {shards[start]: np.frombuffer(bits, np.uint64)}
             words = held.get(shards[start], np.zeros(1, np.uint64))
             asked = batch[start:stop].select(["shard", "bundle", "keys"]).drop_null()
-            keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
-            levels = read_levels(words, np.array([0]), np.array([len(words)]), keys)
-            sizes = pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize
-            yield {
-                "shard": asked["shard"],
-                "bundle": asked["bundle"],
-                "levels": to_binaries(levels, sizes),
-            }
+            levels = answer_blocks(words, [unpack_keys(keys) for keys in asked["keys"].to_pylist()])
+            yield {"shard": asked["shard"], "bundle": asked["bundle"], "levels": levels}

@@ -8,14 +8,18 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import scoring, shard_probes
 from ledgerloom.llm.count_filter import (
     LEVEL_COUNTS,
     CountFilter,
     build_count_filter,
+    distinct_by_shard,
     level_of,
+    pack_by_shard,
     read_levels,
+    unpack_keys,
 )
 from ledgerloom.llm.ngram_model import train_ngram_model
 from ledgerloom.llm.queries import language_model_scores
@@ -170,6 +174,35 @@ def test_sums_and_bundles_are_freed_and_waves_change_no_score(spark, tmp_path, m
     assert_same_rows(by_baseline(in_waves), by_baseline(rows_of(score_documents(documents, model))))
 
 
+@pytest.mark.parametrize("condition", ["doc_id % 3 != 0", "doc_id = 1", "false"])
+def test_a_corpus_sends_its_ngrams_to_its_own_model_only_once(spark, monkeypatch, condition):
+    chance = random.Random(6)
+    rows = [*((nth, chained(chance, 30)) for nth in range(40)), *odd_rows()]
+    documents = with_clashes(corpus(spark, rows)).repartition(3)
+    expected = rows_of(score_documents(documents, train_ngram_model(documents.where(condition))))
+    model = train_ngram_model(documents, learn_from=F.expr(condition))
+    asked = []
+
+    def ask_and_note(counts, *others):
+        asked.append(counts)
+        return shard_probes.ask_shards(counts, *others)
+
+    monkeypatch.setattr(scoring, "ask_shards", ask_and_note)
+    monkeypatch.setattr(scoring, "_BUNDLES_PER_WAVE", 1)
+    assert_same_rows(by_baseline(rows_of(score_documents(documents, model))), by_baseline(expected))
+    assert len(asked) == 1 and asked[0] is model.filters[4]
+    others = rows_of(score_documents(documents.where("doc_id = 30"), model))
+    assert_same_rows(others, [row for row in expected if row[0] == 30])
+
+
+def test_packed_keys_read_back_and_compress():
+    keys = distinct_by_shard(np.random.default_rng(1).integers(0, 2**64, 200_000, np.uint64))
+    _, packed, sizes = pack_by_shard(keys, 64)
+    blocks = [unpack_keys(block) for block in packed]
+    assert np.array_equal(np.concatenate(blocks), keys) and list(map(len, blocks)) == list(sizes)
+    assert sum(len(zlib.compress(block)) for block in packed) < 0.85 * keys.nbytes
+
+
 @pytest.mark.parametrize(("room", "sent"), [(320, [0, 1, 2, 3, 4]), (319, [0, 2]), (15, [2])])
 def test_ngram_filters_are_broadcast_only_with_the_whole_model(room, sent):
     filters = [CountFilter(None, 1, size, 0) for size in (12, 90, 8, 130, 80)]
